@@ -115,7 +115,7 @@ def check_documents(messages: DataFrame) -> DataFrame:
     """Judge the JSON text in `payload`. Works on streams. Adds four columns:
 
     - `verdict`: valid, malformed JSON, or JSON that does not fit the document schema;
-    - `fault`: the path of a member that does not fit;
+    - `fault`: the path of a member that does not fit, such as 'midia.tipo';
     - `unknown_fields`: members outside the schema, which pass here but which a store refuses;
     - `document`: the typed document, if the verdict is valid.
     """
@@ -131,7 +131,7 @@ def check_documents(messages: DataFrame) -> DataFrame:
     return judged.select(
         *messages.columns,
         verdict.alias("verdict"),
-        F.expr("nullif(fault, '') AS fault"),
+        F.expr("nullif(replace(fault, '[]', ''), '') AS fault"),
         "unknown_fields",
         F.when(F.isnull("fault"), parsed.try_cast(DOCUMENT.spark_type)).alias("document"),
     )
