@@ -1,35 +1,16 @@
 """What every named query has to return: by its SQL, by a model, or by laws where output is open."""
 
-import inspect
 import json
 import re
 from importlib import import_module
 
+from folioflow.plans import named_queries
 from folioflow.plans.sql import equivalent_sql
 from tests.models import carts, ingest, search
 from tests.support.compare import assert_same_rows
 from tests.support.tables import grouped
 
-SUBJECTS = (
-    "shop",
-    "catalog",
-    "layout",
-    "extraction",
-    "corpus",
-    "ingest",
-    "search",
-    "classify",
-    "carts",
-    "monitoring",
-)
-
-QUERIES = {
-    name: function
-    for module in (import_module(f"folioflow.plans.{subject}") for subject in SUBJECTS)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__
-    if not name.startswith("_")
-}
+QUERIES = named_queries()
 
 
 def _approx_unique_buyers(tables, rows):
