@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from folioflow.functions import ColumnOrName
-from folioflow.functions.values import bind
+from folioflow.functions.values import as_column, bind
 
 MINUTE = 60
 HOUR = 3_600
@@ -16,6 +16,8 @@ _ISO_INSTANT = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# Its usual form, which has an offset and which Spark's own cast reads correctly and much faster.
+_FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def time_bucket(time: ColumnOrName, seconds: int) -> Column:
@@ -60,4 +62,6 @@ def parse_instant(text: ColumnOrName) -> Column:
         zone = F.btrim(part[6], F.lit("Z"))
         return F.try_make_timestamp(*(part[index] for index in range(6)), zone)
 
-    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)), bind(parts, instant))
+    text = as_column(text)
+    usual = F.when(text.rlike(_FULL_INSTANT), text.try_cast("timestamp_ltz"))
+    return usual.when(text.rlike(_ISO_INSTANT), bind(parts, instant))

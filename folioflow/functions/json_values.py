@@ -1,68 +1,93 @@
-"""Strict JSON reading on top of Spark's VARIANT type.
+"""Strict JSON reading.
 
-Spark's readers convert between JSON types and ignore whatever follows the first value. These
-expressions keep every value's own type and refuse trailing text.
+Spark's readers ignore whatever follows the first value, and one member of the wrong type can cost
+the others. These expressions refuse trailing text and judge each member by itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from folioflow.functions import ColumnOrName
-from folioflow.functions.values import as_column, bind
+from folioflow.functions.values import bind
 
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The kinds of JSON value that a column of each type takes. Text takes any kind.
+_KINDS_OF_TYPE = {"BIGINT": ("BIGINT",), "DOUBLE": NUMBER_KINDS, "BOOLEAN": ("BOOLEAN",)}
+
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "failure",
+}
+
+
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _sealed(text: ColumnOrName) -> Column:
-    """A JSON array of the text and a seal holding the text's hash.
+    """A JSON object whose list `pair` has the text and then a seal holding the text's hash.
 
     The seal comes out as the second element only if the text is exactly one value. A text cannot
     forge it, since it would have to contain its own hash.
     """
-    return F.concat(
-        F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]")
-    )
+    return F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]}"))
 
 
 def json_value(text: ColumnOrName) -> Column:
     """The text's one JSON value as a variant; null if it is malformed or repeats a member name."""
     return bind(
         F.try_parse_json(_sealed(text)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]._seal", "bigint") == F.xxhash64(text),
-            F.try_variant_get(pair, "$[0]", "variant"),
+        lambda parsed: F.when(
+            F.try_variant_get(parsed, "$.pair[1]._seal", "bigint") == F.xxhash64(text),
+            F.try_variant_get(parsed, "$.pair[0]", "variant"),
         ),
     )
 
 
-def json_members(text: ColumnOrName, names: Iterable[str]) -> Column:
-    """A struct of the named members as variants; null unless the text is one JSON object."""
-    members = "".join(f"`{name}`: VARIANT, " for name in names)
-    return bind(
-        F.from_json(_sealed(text), f"ARRAY<STRUCT<{members}_seal: BIGINT>>", _STRICT_SYNTAX),
-        lambda pair: F.when(F.get(pair, 1)["_seal"] == F.xxhash64(text), F.get(pair, 0)),
-    )
-
-
 def json_kind(value: ColumnOrName) -> Column:
-    """OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON's null) or one of `NUMBER_KINDS`."""
+    """A variant's kind: OBJECT, ARRAY, STRING, BOOLEAN, VOID (null) or one of `NUMBER_KINDS`."""
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
-def json_string(value: ColumnOrName) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))
+def _object(text: ColumnOrName, types: Mapping[str, str]) -> Column:
+    """A struct of the named members; null unless the text is one object in which they all fit."""
+    members = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
+    schema = f"pair ARRAY<STRUCT<{members}_seal: STRING>>, failure STRING"
+
+    def unsealed(parsed: Column) -> Column:
+        value, closing = (F.get(parsed["pair"], at) for at in (0, 1))
+        is_whole = parsed["failure"].isNull() & (closing["_seal"] == _seal(text))
+        return F.when(is_whole, value.dropFields("_seal"))
 
+    return bind(F.from_json(_sealed(text), schema, _STRICT_SYNTAX), unsealed)
 
-def json_integer(value: ColumnOrName) -> Column:
-    """The variant's value if it is a JSON integer of up to 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", as_column(value).try_cast("bigint"))
 
+def json_record(text: ColumnOrName, types: Mapping[str, str]) -> Column:
+    """A struct of members with the types STRING, BIGINT, DOUBLE or BOOLEAN.
 
-def json_number(value: ColumnOrName) -> Column:
-    """The variant's value if it is a JSON number, else null."""
-    return F.when(json_kind(value).isin(*NUMBER_KINDS), as_column(value).try_cast("double"))
+    It is null unless the text is one JSON object. A member of the wrong kind is null and the
+    others survive; only texts that have one are read a second time, through the slower variants.
+    """
+
+    def converted(value: Column, kind: str) -> Column:
+        fits = json_kind(value).isin(*_KINDS_OF_TYPE[kind]) if kind != "STRING" else F.lit(True)
+        return F.when(fits, value.try_cast(kind))
+
+    def salvaged(members: Column) -> Column:
+        values = (converted(members[name], kind).alias(name) for name, kind in types.items())
+        return F.when(members.isNotNull(), F.struct(*values))
+
+    as_variants = _object(text, dict.fromkeys(types, "VARIANT"))
+    return F.coalesce(_object(text, types), bind(as_variants, salvaged))
+
+
+def json_string(text: ColumnOrName, name: str) -> Column:
+    """The member `name` if the text is one JSON object in which that is a string, else null."""
+    return bind(
+        _object(text, {name: "VARIANT"})[name],
+        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
+    )

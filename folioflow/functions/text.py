@@ -6,6 +6,8 @@ and digits are always Unicode's.
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +29,17 @@ def regex(pattern: str, ignore_case: bool = False) -> str:
 
 
 def any_of(texts: Iterable[str]) -> str:
-    """A pattern for the longest of these literal texts; with no texts it matches nothing."""
-    longest_first = sorted(set(texts), key=lambda text: (-len(text), text))
-    return f"(?:{'|'.join(map(re.escape, longest_first))})" if longest_first else "(?!)"
+    """A pattern for the longest of these literal texts; with no texts it matches nothing.
+
+    Texts that begin alike share one branch, so a word list costs far less than a try per word.
+    """
+    ordered = sorted(set(texts), reverse=True)
+    if len(ordered) < 2:
+        return re.escape(ordered[0]) if ordered else "(?!)"
+    shared = commonprefix(ordered)
+    rests = (text.removeprefix(shared) for text in ordered)
+    branches = (any_of(alike) for _, alike in groupby(rests, key=lambda rest: rest[:1]))
+    return f"{re.escape(shared)}(?:{'|'.join(branches)})"
 
 
 def trim(text: ColumnOrName) -> Column:

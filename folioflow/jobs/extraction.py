@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.extraction.stages import Extraction
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.rules import read_rules
@@ -39,8 +40,10 @@ def write_rejects(extraction: Extraction, output_dir: str) -> DataFrame:
 
 def write_extraction(extraction: Extraction, output_dir: str) -> ExtractionOutputs:
     """Run the whole extraction and replace all three outputs in a folder."""
-    return ExtractionOutputs(
-        documents=write_json_lines(extraction.corpus(), output_dir, DOCUMENTS),
-        rejects=write_rejects(extraction, output_dir),
-        report=write_json_lines(extraction.report, output_dir, REPORT),
+    outputs = concurrently(
+        extraction.files.sparkSession,
+        lambda: write_json_lines(extraction.corpus(), output_dir, DOCUMENTS),
+        lambda: write_rejects(extraction, output_dir),
+        lambda: write_json_lines(extraction.report, output_dir, REPORT),
     )
+    return ExtractionOutputs(*outputs)

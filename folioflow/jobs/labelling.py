@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.classify.backfill import inferred_questions
 from folioflow.operators.classify.naive_bayes import NaiveBayes
 from folioflow.operators.classify.samples import LABELLED_YEAR, needs_label, training_set
@@ -30,18 +31,22 @@ def backfill_competences(
     questions = store.read()
     model = NaiveBayes.fit(training_set(questions, year), rules)
     can_infer = model.sample_count >= MIN_SAMPLES
-    if can_infer:
-        labelled = inferred_questions(questions, model, rules, year)
-        store.replace(questions.where(~needs_label(year)).unionByName(labelled))
-    per_year = (
-        questions.where(needs_label(year) & F.lit(can_infer))
-        .groupBy("ano")
-        .count()
-        .selectExpr("map_from_entries(sort_array(collect_list(struct(string(ano), count))))")
-    )
-    report = (
-        model.leave_one_out()
-        .selectExpr("count(*) AS samples", "max(accuracy) AS accuracy", "max(baseline) AS baseline")
-        .withColumn("inferred_per_year", per_year.scalar())
+
+    def write_labels() -> None:
+        if can_infer:
+            labelled = inferred_questions(questions, model, rules, year)
+            store.replace(questions.where(~needs_label(year)).unionByName(labelled))
+
+    _, tested = concurrently(spark, write_labels, model.leave_one_out)
+    inferred = questions.where(needs_label(year) & F.lit(can_infer))
+    return write_json_lines(_report(tested, inferred), report_dir, REPORT)
+
+
+def _report(tested: DataFrame, inferred: DataFrame) -> DataFrame:
+    counts = inferred.groupBy("ano").count()
+    per_year = counts.selectExpr(
+        "map_from_entries(sort_array(collect_list(struct(string(ano), count))))"
     )
-    return write_json_lines(report, report_dir, REPORT)
+    return tested.selectExpr(
+        "count(*) AS samples", "max(accuracy) AS accuracy", "max(baseline) AS baseline"
+    ).withColumn("inferred_per_year", per_year.scalar())

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.jobs.extraction import DOCUMENTS, REJECTS
 from folioflow.operators.ingest.routing import TOPIC_PARTITIONS, outgoing_messages
 from folioflow.operators.ingest.topics import DEAD_LETTERS_TOPIC, QUESTIONS_TOPIC, on_topic
@@ -31,14 +32,19 @@ def publish_lines(
     Lines are (line_no, payload). Message ids continue after those already published, so a later
     run's version of a document wins over an earlier one's.
     """
+    if messages_dir.rstrip("/") == dead_letters_dir.rstrip("/"):
+        raise ValueError("Messages and dead letters need a folder each.")
     already_used = last_message_id(documents.sparkSession, messages_dir, dead_letters_dir)
     messages = materialize(
         outgoing_messages(documents, rejects, partitions)
         .withColumn("message_id", F.col("line_no") + already_used)
         .drop("line_no")
     )
-    append_messages(on_topic(messages, QUESTIONS_TOPIC), messages_dir)
-    append_messages(on_topic(messages, DEAD_LETTERS_TOPIC), dead_letters_dir)
+    concurrently(
+        messages.sparkSession,
+        lambda: append_messages(on_topic(messages, QUESTIONS_TOPIC), messages_dir),
+        lambda: append_messages(on_topic(messages, DEAD_LETTERS_TOPIC), dead_letters_dir),
+    )
     return PublishCounts(*messages.selectExpr("count_if(motivo IS NULL)", "count(motivo)").first())
 
 

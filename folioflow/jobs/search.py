@@ -1,30 +1,44 @@
-"""Answering a table of searches and writing the responses."""
+"""Answering a table of searches over the stored corpus."""
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.search.batch import SearchBatch
-from folioflow.operators.search.index import SearchIndex
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import TextRules
 
-RESPONSES = "responses"
+
+class SearchAnswers(NamedTuple):
+    """The four parts of the answers as stored, each under its own name and keyed by search_id."""
+
+    hits: DataFrame
+    totals: DataFrame
+    facets: DataFrame
+    highlights: DataFrame
 
 
 def answer_searches(
-    searches: DataFrame, questions: DataFrame, rules: TextRules, index_dir: str | None = None
-) -> SearchBatch:
-    """The pages, totals, facets and highlights of searches over a stored corpus.
+    searches: DataFrame,
+    questions: DataFrame,
+    rules: TextRules,
+    output_dir: str,
+    index_dir: str | None = None,
+) -> SearchAnswers:
+    """Replace the pages, totals, facets and highlights in a folder by those of these searches.
 
     With `index_dir` they are scored from that stored index; without, the corpus is analysed anew.
     """
-    if index_dir:
-        index = IndexStore(questions.sparkSession, index_dir).read()
-    else:
-        index = SearchIndex.of_corpus(questions, rules)
-    return SearchBatch(searches, questions, index, rules)
+    spark = questions.sparkSession
+    index = IndexStore(spark, index_dir).read() if index_dir else None
+    batch = SearchBatch(searches, questions, rules, index)
 
+    def write(name: str, part: Callable[[], DataFrame]) -> DataFrame:
+        return write_json_lines(part(), output_dir, name)
 
-def write_responses(batch: SearchBatch, output_dir: str) -> DataFrame:
-    """Replace the responses in a folder by one JSON line per search, and return them as stored."""
-    return write_json_lines(batch.responses(), output_dir, RESPONSES)
+    parts = zip(SearchAnswers._fields, (batch.pages, batch.totals, batch.facets, batch.fragments))
+    return SearchAnswers(*concurrently(spark, *(partial(write, *part) for part in parts)))

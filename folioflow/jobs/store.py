@@ -17,7 +17,8 @@ def load_documents(questions: DataFrame, store_dir: str) -> None:
 def merge_messages(feed: DataFrame, store_dir: str) -> None:
     """Validate a batch of messages and merge the accepted documents into the store."""
     store = document_store(feed.sparkSession, store_dir)
-    store.upsert(latest_documents(admit(feed)), compact=True)
+    store.upsert(latest_documents(admit(feed)))
+    store.compact()
 
 
 def quarantine_messages(feed: DataFrame, dead_letters_dir: str) -> None:

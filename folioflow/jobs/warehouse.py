@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.shop.events import clean_events
 from folioflow.operators.shop.facts import logistics_summary, product_performance
 from folioflow.sources.catalog_tables import create_database, quoted
@@ -42,7 +43,13 @@ def load_warehouse(
     load_date = pick_load_date(archive, as_of)
     events = materialize(clean_events(archive.where(F.col(ARRIVAL_DATE) == load_date)))
     create_database(spark, database, location)
-    facts = {PRODUCT_FACTS: product_performance(events), LOGISTICS_FACTS: logistics_summary(events)}
-    for name, fact in facts.items():
-        fact.write.saveAsTable(quoted(f"{database}.{name}"), format="parquet", mode="overwrite")
+
+    def replace_table(name: str, facts: DataFrame) -> None:
+        facts.write.saveAsTable(quoted(f"{database}.{name}"), format="parquet", mode="overwrite")
+
+    concurrently(
+        spark,
+        lambda: replace_table(PRODUCT_FACTS, product_performance(events)),
+        lambda: replace_table(LOGISTICS_FACTS, logistics_summary(events)),
+    )
     return load_date

@@ -66,19 +66,23 @@ def _accounts(operations: DataFrame) -> Sequences:
     return accounts.sized_for(operations, MAX_OPERATIONS_PER_TASK)
 
 
-def _expiries(adds: DataFrame, accounts: Sequences) -> DataFrame:
+def _with_expiries(rows: DataFrame, accounts: Sequences) -> DataFrame:
+    """Add the `expiries` of each operation's user, of which there is at most one a day."""
+    adds = rows.where("op = 'add' AND is_known").select("user_id", "at", "held_since")
     if accounts.block is None:
-        return expiries_by_fold(adds)
-    busy = materialize(adds.groupBy("user_id").count().where(F.col("count") > MAX_OPERATIONS_PER_TASK))
+        return rows.join(expiries_by_fold(adds), "user_id", "left")
+    is_busy = F.col("count") > MAX_OPERATIONS_PER_TASK
+    busy = materialize(adds.groupBy("user_id").count().where(is_busy))
     of_busy = materialize(adds.join(busy, "user_id", "left_semi"))
     of_others = adds.join(busy, "user_id", "left_anti")
-    return expiries_by_fold(of_others).unionByName(expiries_by_refinement(of_busy))
+    expiries = expiries_by_fold(of_others).unionByName(expiries_by_refinement(of_busy))
+    return lookup(rows, materialize(expiries), ["user_id"], "request_id")
 
 
 def _replay(operations: DataFrame, questions: DataFrame, accounts: Sequences) -> DataFrame:
     """Each operation once, with its `status` and the numbers of `clears` and `lapses` before it."""
     stored = questions.selectExpr("id AS question_id", "true AS is_known")
-    rows = lookup(operations.drop("user_role").distinct(), stored, ["question_id"], "turn")
+    rows = lookup(operations.drop("user_role"), stored, ["question_id"], "request_id").distinct()
     rows = accounts.scan(
         rows.fillna({"question_id": "", "is_known": False}),
         clears=so_far.count(F.col("op") == "clear"),
@@ -90,8 +94,7 @@ def _replay(operations: DataFrame, questions: DataFrame, accounts: Sequences) ->
     )
     held_since = F.expr("IF(is_known AND previous.op = 'add', previous.at, NULL)")
     rows = materialize(rows.withColumn("held_since", held_since).drop("previous"))
-    adds = rows.where("op = 'add' AND is_known").select("user_id", "at", "held_since")
-    return rows.join(_expiries(adds, accounts), "user_id", "left").selectExpr(
+    return _with_expiries(rows, accounts).selectExpr(
         "*",
         "coalesce(array_size(filter(expiries, e -> e <= at)), 0) AS lapses",
         f"""CASE WHEN op = 'clear' THEN 204

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.values import entries_by_key
 from folioflow.operators.corpus.access import RESTRICTED_FIELDS, is_teacher, mask_by_role
+from folioflow.operators.joins import lookup
 
 SHEET_PASSAGE_LENGTH = 1_500
 
 
 def _documents(carts: DataFrame, owners: DataFrame, questions: DataFrame) -> DataFrame:
-    return carts.join(owners, "user_id").join(questions, F.col("question_id") == F.col("id"))
+    items = lookup(carts.withColumnRenamed("question_id", "id"), owners, ["user_id"], "id", "inner")
+    return lookup(items, questions, ["id"], "user_id", "inner")
 
 
 def cart_contents(carts: DataFrame, owners: DataFrame, questions: DataFrame) -> DataFrame:

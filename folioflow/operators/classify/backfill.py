@@ -10,8 +10,10 @@ from folioflow.operators.classify.samples import (
     question_tokens,
     statement_key,
 )
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
 from folioflow.sources.rules import TextRules
+from folioflow.sources.workspace import materialize
 
 INFERRED = "inferido"
 
@@ -26,13 +28,10 @@ def inferred_questions(
     targets = questions.where(needs_label(year)).withColumn("statement_key", statement_key())
     texts = targets.select("statement_key", "id", "texto_base", "enunciado", "alternativas")
     originals = first_per_key(texts, ["statement_key"], ["id"])
-    labels = (
-        model.predict(question_tokens(originals, rules))
-        .join(originals, "id")
-        .select("statement_key", "label")
-    )
+    statements = question_tokens(originals.withColumn("id", F.col("statement_key")), rules)
+    labels = materialize(model.predict(statements).selectExpr("id AS statement_key", "label"))
     return (
-        targets.join(labels, "statement_key")
+        lookup(targets, labels, ["statement_key"], "id", "inner")
         .withColumns({"competencias": F.array("label"), "fonte_metadados": F.lit(INFERRED)})
         .select(*questions.columns)
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.values import constant
 from folioflow.operators.classify.samples import stems
-from folioflow.operators.frames import broadcast_if_small, evaluate_once
+from folioflow.operators.frames import evaluate_once
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import top_per_key
 from folioflow.sources.rules import TextRules
 from folioflow.sources.workspace import materialize
@@ -28,7 +29,7 @@ _CLASSES = """ARRAY<STRUCT<
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A fitted model. The token counts stay distributed; only the totals per class are held here."""
+    """A fitted model. Token counts stay distributed; only the totals per class are held here."""
 
     samples: DataFrame
     token_counts: DataFrame
@@ -149,7 +150,7 @@ class NaiveBayes:
         others = "(token_count - IF(class_code = own_class, repeats, 0))"
         document = ["id", "own_class", "length"]
         return (
-            occurrences.join(broadcast_if_small(counts), "token", "left")
+            lookup(occurrences, counts, ["token"], "id")
             .groupBy(*document, "class_code")
             .agg(
                 F.expr(f"sum(repeats * ln({others} + 1)) AS weight"),

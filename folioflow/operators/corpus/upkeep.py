@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from folioflow.functions.ids import course_slug
 from folioflow.functions.text import any_of, regex
 from folioflow.functions.values import values_by_key
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
 from folioflow.sources.document_schema import CATCH_ALL_FIELD
+from folioflow.sources.workspace import materialize
 
 # The id prefixes under which load tests store their copies of documents.
 LOAD_TEST_PREFIXES = ("bvz", "bfc", "bfk", "bfe")
@@ -31,8 +33,9 @@ def canonical_names(questions: DataFrame) -> DataFrame:
     spellings = keyed.groupBy("slug", "curso").agg(
         F.count("*").alias("uses"), F.min("id").alias("first_use")
     )
+    leading = materialize(leading_spellings(spellings).withColumnRenamed("curso", "leading"))
     return (
-        keyed.join(leading_spellings(spellings).withColumnRenamed("curso", "leading"), "slug")
+        lookup(keyed, leading, ["slug"], "id", "inner")
         .withColumns({"changed": F.col("curso") != F.col("leading"), "curso": F.col("leading")})
         .select(*keyed.columns, "changed")
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from folioflow.functions.booklets import MAX_DRAFT_LENGTH, is_noise, mentions_draft
 from folioflow.functions.glyphs import WATERMARK, repair_line
 from folioflow.operators.frames import evaluate_once
+from folioflow.operators.joins import lookup
+from folioflow.sources.workspace import materialize
 
 
 def booklet_lines(lines: DataFrame) -> DataFrame:
@@ -20,23 +22,26 @@ def repair_lines(lines: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     )
 
 
-def drop_noise(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Booklet lines, repaired and without draft pages, blank lines and page furniture.
-
-    `headers` gives the running `header` of each file_id that has one.
-    """
-    drafts = (
+def content_pages(lines: DataFrame) -> DataFrame:
+    """The file_id and page of every page that is not a draft."""
+    return (
         lines.groupBy("file_id", "page")
         .agg(
             F.sum(F.length("line") + 1).alias("length"),
             F.bool_or(mentions_draft("line")).alias("says_draft"),
         )
-        .where(F.col("says_draft") & (F.col("length") <= MAX_DRAFT_LENGTH))
-    )
-    return (
-        evaluate_once(lines, line=repair_line("line"))
-        .join(drafts, ["file_id", "page"], "left_anti")
-        .join(headers, "file_id", "left")
-        .where(~is_noise("line", "header"))
-        .select(*lines.columns)
+        .where(~F.col("says_draft") | (F.col("length") > MAX_DRAFT_LENGTH))
+        .select("file_id", "page")
     )
+
+
+def drop_noise(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
+    """Booklet lines, repaired and without draft pages, blank lines and page furniture.
+
+    `headers` gives the running `header` of each file_id that has one; if `how` is 'inner', the
+    other files are left out. Both matters are settled per page, so the lines are joined only once.
+    """
+    pages = materialize(content_pages(lines).join(headers, "file_id", how))
+    kept = lookup(lines, pages, ["file_id", "page"], "line_no", "inner")
+    repaired = evaluate_once(kept, line=repair_line("line"))
+    return repaired.where(~is_noise("line", "header")).select(*lines.columns)

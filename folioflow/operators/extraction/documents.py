@@ -28,6 +28,8 @@ _MEDIA_ITEMS = f"""
             l.page AS pagina, l.media AS tipo, 'pendente' AS conversao,
             CAST(NULL AS STRING) AS conteudo, CAST(NULL AS STRING) AS table_text))))"""
 
+QUESTION_KEY = "struct(file_id, seq)"
+
 PROVENANCE = """struct(
     path AS pdf, first_page AS pagina_inicio, last_page AS pagina_fim,
     key_path AS pdf_gabarito, rubric_path AS pdf_padrao_resposta)"""
@@ -63,7 +65,7 @@ def with_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
         "file_id AS key_id", "false AS is_essay", "numero", "answer AS key_entry"
     )
     entry = F.col("key_entry")
-    return lookup(questions, entries, ["key_id", "is_essay", "numero"], "file_id").withColumns(
+    return lookup(questions, entries, ["key_id", "is_essay", "numero"], QUESTION_KEY).withColumns(
         {
             "gabarito": F.when(entry.isin(*OPTION_LETTERS), entry),
             "anulada": entry.eqNullSafe("ANULADA"),
@@ -76,7 +78,7 @@ def with_rubrics(questions: DataFrame, rubrics: DataFrame) -> DataFrame:
     by_position = rubrics.selectExpr(
         "file_id AS rubric_id", "ordinal AS essay_no", "rubric AS padrao_resposta"
     )
-    return lookup(questions, by_position, ["rubric_id", "essay_no"], "file_id")
+    return lookup(questions, by_position, ["rubric_id", "essay_no"], QUESTION_KEY)
 
 
 def with_metadata(questions: DataFrame, matrix_choices: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def with_metadata(questions: DataFrame, matrix_choices: DataFrame) -> DataFrame:
         startswith(IF(competencia = '', habilidade, competencia), 'FG_'),
         numero <= IF(is_essay, {GENERAL_ESSAYS}, {GENERAL_MULTIPLE_CHOICE}))"""
     return (
-        questions.join(official, ["file_id", "is_essay", "numero"], "left")
+        lookup(questions, official, ["file_id", "is_essay", "numero"], "seq")
         .selectExpr(
             "*",
             f"IF({is_general}, 'FG', 'CE') AS componente",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.glyphs import legibility
 from folioflow.operators.extraction.documents import PROVENANCE
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
 from folioflow.operators.sequences import Sequences, so_far
 
@@ -48,7 +49,7 @@ def with_reject_reason(findings: DataFrame, files: Sequences) -> DataFrame:
 
 
 def booklet_coverage(
-    booklets: DataFrame, verdicts: DataFrame, lines: DataFrame, answers: DataFrame
+    verdicts: DataFrame, booklets: DataFrame, lines: DataFrame, answers: DataFrame
 ) -> DataFrame:
     """Add to each booklet its counts, its `coverage` of the key and whether it is `held_back`."""
     questions = verdicts.groupBy("file_id").agg(
@@ -66,7 +67,7 @@ def booklet_coverage(
     )
     counts = [*questions.columns[1:], "ocr_pages", "key_entries", "expected"]
     return (
-        booklets.join(keys, "key_id", "left")
+        lookup(booklets, keys, ["key_id"], "file_id")
         .join(questions, "file_id", "left")
         .join(scanned, "file_id", "left")
         .fillna(0, counts)
@@ -89,7 +90,7 @@ def booklet_report(coverage: DataFrame, rubrics: DataFrame, matrix_choices: Data
     best = first_per_key(yields, ["ano", "slug"], [F.desc("valid"), "name"])
     has_matrix = F.col("accepted")
     return (
-        yields.join(rubric_counts, "rubric_id", "left")
+        lookup(yields, rubric_counts, ["rubric_id"], "file_id")
         .join(best.selectExpr("file_id", "true AS chosen"), "file_id", "left")
         .join(matrix_choices.select("file_id", "accepted"), "file_id", "left")
         .fillna({"rubrics": 0, "chosen": False})
@@ -98,21 +99,21 @@ def booklet_report(coverage: DataFrame, rubrics: DataFrame, matrix_choices: Data
     )
 
 
-def _of_chosen_booklets(verdicts: DataFrame, report: DataFrame) -> DataFrame:
+def _of_chosen_booklets(report: DataFrame, verdicts: DataFrame) -> DataFrame:
     chosen = report.where("chosen").select("file_id", "held_back", "recovered", "expected")
-    return verdicts.join(chosen, "file_id")
+    return lookup(verdicts, chosen, ["file_id"], "seq", "inner")
 
 
-def accepted_questions(verdicts: DataFrame, report: DataFrame) -> DataFrame:
+def accepted_questions(report: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The verdicts of the questions that go into the corpus."""
-    return _of_chosen_booklets(verdicts, report).where("motivo IS NULL AND NOT held_back")
+    return _of_chosen_booklets(report, verdicts).where("motivo IS NULL AND NOT held_back")
 
 
-def rejected_questions(verdicts: DataFrame, report: DataFrame) -> DataFrame:
+def rejected_questions(report: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every other question of a chosen booklet, rejected at the `level` of question or booklet."""
     booklet_reason = F.format_string(_HELD_BACK_REASON, "recovered", "expected")
     return (
-        _of_chosen_booklets(verdicts, report)
+        _of_chosen_booklets(report, verdicts)
         .where("motivo IS NOT NULL OR held_back")
         .select(
             "file_id",

@@ -1,11 +1,12 @@
 """The whole extraction, as stages that are computed when first asked for and then shared."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently, stage
 from folioflow.operators.catalog.courses import resolve_courses
 from folioflow.operators.catalog.files import BOOKLET, MATRIX_YEAR, source_files
 from folioflow.operators.catalog.pairing import pair_files
@@ -15,6 +16,7 @@ from folioflow.operators.extraction.answer_keys import read_answer_keys
 from folioflow.operators.extraction.cleaning import booklet_lines, drop_noise
 from folioflow.operators.extraction.rubrics import split_rubrics
 from folioflow.operators.file_order import line_order
+from folioflow.operators.joins import lookup
 from folioflow.operators.layout.lines import layout_lines
 from folioflow.operators.layout.matrices import matrix_versions
 from folioflow.sources.rules import TextRules
@@ -25,8 +27,9 @@ from folioflow.sources.workspace import materialize
 class Extraction:
     """One extraction over a folder listing and its decoded pages and lines.
 
-    Each property is a stage that several later ones read, and is materialized once. Each method is
-    a lazy result. Asking for something computes only the stages that it rests on.
+    Each stage is read by several later ones and is materialized once. Each method is a lazy
+    result. Asking for something computes only the stages that it rests on, side by side where
+    they do not depend on each other.
     """
 
     files: DataFrame
@@ -35,7 +38,7 @@ class Extraction:
     rules: TextRules
     matrix_year: int = MATRIX_YEAR
 
-    @cached_property
+    @stage
     def courses(self) -> DataFrame:
         """Every source file with its role and course."""
         sources = source_files(self.files, self.matrix_year)
@@ -54,71 +57,80 @@ class Extraction:
         """The files that each booklet was paired with."""
         return exams.companion_files(self.pairs(), self.files)
 
-    @cached_property
+    @stage
     def booklets(self) -> DataFrame:
         """Every booklet with the course and companions of its exam."""
         return materialize(exams.exam_booklets(self.courses, self.companions()))
 
-    @cached_property
+    @stage
     def answers(self) -> DataFrame:
         """The entries of all answer keys."""
         return materialize(read_answer_keys(self.lines))
 
-    @cached_property
+    @stage
     def rubrics(self) -> DataFrame:
         """The model answers of all rubric files."""
         return materialize(split_rubrics(self.lines))
 
-    @cached_property
+    @stage
+    def versions(self) -> DataFrame:
+        """The rows of all matrices, each with the booklet version that it describes."""
+        return materialize(matrix_versions(self.pages))
+
+    def best_versions(self) -> DataFrame:
+        """The matrix version that fits each booklet, going by the booklet's own companions."""
+        return self._best_versions(lambda: materialize(self.companions()))
+
+    @stage
     def matrix_choices(self) -> DataFrame:
         """The matrix version of each booklet's exam."""
-        versions = matrix_versions(self.pages)
-        return materialize(exams.choose_matrix_versions(self.booklets, versions, self.answers))
+        return materialize(self._best_versions(lambda: self.booklets))
 
-    @cached_property
+    @stage
     def clean_lines(self) -> DataFrame:
         """Each booklet's lines: from its layout if that was decoded, else from its plain text."""
         headers = self.headers()
-        laid_out = self.pages.select("file_id").distinct()
-        plain = drop_noise(booklet_lines(self.lines), headers).join(laid_out, "file_id", "left_anti")
-        lines = layout_lines(self.pages, headers).unionByName(plain, allowMissingColumns=True)
-        return materialize(lines.join(headers, "file_id", "left_semi"))
+        without_layout = headers.join(self.pages.select("file_id").distinct(), "file_id", "anti")
+        laid_out, plain = self._together(
+            lambda: materialize(layout_lines(self.pages, headers, "inner")),
+            lambda: materialize(drop_noise(booklet_lines(self.lines), without_layout, "inner")),
+        )
+        return laid_out.unionByName(plain, allowMissingColumns=True)
 
-    @cached_property
+    @stage
     def questions(self) -> DataFrame:
         """The content of every question of every booklet."""
         return materialize(documents.question_contents(self.clean_lines))
 
     def drafts(self) -> DataFrame:
         """Every question with its answer and rubric, before any is rejected."""
-        placed = self.questions.join(self.booklets, "file_id")
-        return documents.with_rubrics(documents.with_answers(placed, self.answers), self.rubrics)
+        return documents.with_rubrics(*self._together(self._answered, lambda: self.rubrics))
 
-    @cached_property
+    @stage
     def verdicts(self) -> DataFrame:
         """Every question's answer, metadata, id and reason for rejection, without its content."""
-        return materialize(
-            quality.content_findings(self.questions)
-            .join(self.booklets, "file_id")
-            .transform(documents.with_answers, self.answers)
-            .transform(documents.with_metadata, self.matrix_choices)
-            .transform(quality.with_reject_reason, line_order(self.questions))
+        findings, choices = self._together(
+            lambda: self._answered(quality.content_findings), lambda: self.matrix_choices
         )
+        annotated = documents.with_metadata(findings, choices)
+        return materialize(quality.with_reject_reason(annotated, line_order(self.questions)))
 
+    @stage
     def coverage(self) -> DataFrame:
         """How much of its answer key each booklet covers, and whether it is held back."""
-        return quality.booklet_coverage(self.booklets, self.verdicts, self.clean_lines, self.answers)
+        return materialize(
+            quality.booklet_coverage(self.verdicts, self.booklets, self.clean_lines, self.answers)
+        )
 
-    @cached_property
+    @stage
     def report(self) -> DataFrame:
         """The yield of every booklet, and which one is chosen for each exam."""
-        return materialize(
-            quality.booklet_report(self.coverage(), self.rubrics, self.matrix_choices)
-        )
+        coverage, rubrics = self._together(lambda: self.coverage, lambda: self.rubrics)
+        return materialize(quality.booklet_report(coverage, rubrics, self.matrix_choices))
 
     def rejects(self) -> DataFrame:
         """The questions of chosen booklets that stay out of the corpus, with reason and origin."""
-        return quality.rejected_questions(self.verdicts, self.report)
+        return quality.rejected_questions(self.report, self.verdicts)
 
     def corpus(self) -> DataFrame:
         """The accepted documents, each course under the spelling that most of them have."""
@@ -127,13 +139,27 @@ class Extraction:
             .groupBy("slug", "curso")
             .agg(F.sum("valid").alias("uses"), F.min("ano").alias("first_use"))
         )
+        contents = self.questions.select("file_id", "seq", *quality.CONTENT_COLUMNS)
         return (
-            quality.accepted_questions(self.verdicts, self.report)
+            quality.accepted_questions(self.report, self.verdicts)
             .drop("curso")
-            .join(leading_spellings(spellings), "slug")
+            .transform(lookup, leading_spellings(spellings), ["slug"], documents.QUESTION_KEY)
             .transform(documents.with_rubrics, self.rubrics)
-            .join(
-                self.questions.select("file_id", "seq", *quality.CONTENT_COLUMNS), ["file_id", "seq"]
-            )
+            .join(contents, ["file_id", "seq"])
             .transform(documents.nested_documents)
         )
+
+    def _best_versions(self, booklets: Callable[[], DataFrame]) -> DataFrame:
+        inputs = self._together(booklets, lambda: self.versions, lambda: self.answers)
+        return exams.choose_matrix_versions(*inputs)
+
+    def _answered(self, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The questions, reshaped first if asked, with their exam and their entry in its key."""
+        questions, booklets, answers = self._together(
+            lambda: self.questions, lambda: self.booklets, lambda: self.answers
+        )
+        placed = lookup(shape(questions) if shape else questions, booklets, ["file_id"], "seq")
+        return documents.with_answers(placed, answers)
+
+    def _together(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        return concurrently(self.files.sparkSession, *steps)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute and are filtered on afterwards.
@@ -17,11 +15,12 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(row)))
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a materialized frame, and mark it for broadcast only if it is small.
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The number of tasks over which the frame's session spreads a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Spark knows the size of a derived frame only after it has begun to shuffle the other side of
-    the join as well. A frame over the limit is returned as it is, for a shuffle join.
-    """
-    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return F.broadcast(frame) if (size or 0) <= max_bytes else frame
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the files behind a frame put it within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.json_values import json_members, json_string
+from folioflow.functions.json_values import json_string
 from folioflow.functions.text import has_text
 from folioflow.operators.ingest.topics import (
     DEAD_LETTERS_TOPIC,
@@ -23,12 +23,8 @@ FROM_EXTRACTOR = "extrator"
 FROM_DOCUMENT_FILE = "questoes.jsonl"
 
 
-def _string_member(name: str) -> Column:
-    return json_string(json_members("payload", [name])[name])
-
-
 def _extractor_reason() -> Column:
-    return F.coalesce(_string_member("motivo"), F.lit(MALFORMED))
+    return F.coalesce(json_string("payload", "motivo"), F.lit(MALFORMED))
 
 
 def admit(feed: DataFrame) -> DataFrame:
@@ -80,14 +76,14 @@ def outgoing_messages(
     from_documents = check_documents(documents.where(filled)).select(
         "line_no",
         "payload",
-        F.coalesce("document.id", _string_member("id")).alias("id"),
+        F.coalesce("document.id", json_string("payload", "id")).alias("id"),
         F.nullif("verdict", F.lit(VALID)).alias("motivo"),
         F.when(F.col("verdict") != VALID, FROM_DOCUMENT_FILE).alias("origem"),
     )
     from_rejects = rejects.where(filled).select(
         "line_no",
         "payload",
-        _string_member("id").alias("id"),
+        json_string("payload", "id").alias("id"),
         _extractor_reason().alias("motivo"),
         F.lit(FROM_EXTRACTOR).alias("origem"),
     )

@@ -1,27 +1,61 @@
-"""Left joins that spread a hot key, or the lack of one, over the cluster."""
+"""Joins that spread a hot key over the cluster.
+
+Spark splits a skewed join by itself only if both sides come straight from a shuffle and no later
+step reuses that shuffle. A join with an aggregate on the same key, the usual case here, never is.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.operators.frames import broadcast_if_small
+from folioflow.concurrency import concurrently
+from folioflow.operators.frames import is_small, shuffle_tasks
 from folioflow.sources.workspace import materialize
 
 TILE_SIDE = 2_000
 
 
-def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join on keys that are often null on the left.
+def lookup(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join `rows`, of which any share may have one key, to `details`, which has few rows per key.
 
-    Such rows match nothing, yet a shuffle would send them all to the same few tasks. They are
-    salted with the column `spread_by` instead.
+    With a small side this is a plain join. Otherwise the keys of `rows` are counted first. A key,
+    null included, that has more than one task's share of them is salted with the column `spread_by`,
+    and its details are copied to each salt. `how` is 'left' or 'inner'.
     """
-    lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    salted = left.withColumn("_salt", F.expr(f"IF({lacks_key}, xxhash64({spread_by}), 0)"))
-    # A constant salt on this side would be folded away and leave the join keys as they were.
-    unsalted = right.withColumn("_salt", F.expr(f"IF({lacks_key}, 1L, 0L)"))
-    return salted.join(unsalted, [*keys, "_salt"], "left").drop("_salt")
+    keys = list(keys)
+    if is_small(details) or is_small(rows):
+        return rows.join(details, keys, how)
+    hot = materialize(_hot_keys(rows, keys))
+    if hot.isEmpty():
+        return rows.join(details, keys, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
+        # Each hot key has more than one task's share, so there are fewer of them than tasks.
+        shared = side.join(F.broadcast(hot), same_key, "left").fillna({"_shares": 1})
+        return shared.withColumn("_salt", F.expr(salt)).drop("_key", "_shares")
+
+    return (
+        salted(rows, f"pmod(xxhash64({spread_by}), _shares)")
+        .join(salted(details, "explode(sequence(0L, _shares - 1))"), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows, and into how many parts to cut each.
+
+    Parts are a quarter of a share, since hashing may send several of them to the same task.
+    """
+    counts = rows.groupBy(*keys).count()
+    load = F.col("count") * shuffle_tasks(rows) / counts.agg(F.sum("count")).scalar()
+    return counts.where(load > 1).select(
+        F.struct(*keys).alias("_key"), F.ceil(4 * load).alias("_shares")
+    )
 
 
 def tiled_left_join(
@@ -29,18 +63,16 @@ def tiled_left_join(
 ) -> DataFrame:
     """Left-join on `key`, cutting the pairs of a large key into a grid of salted tiles.
 
-    Spark's own skew handling goes by input bytes, so it misses a key whose few megabytes multiply
-    into billions of pairs. Here each row of such a key picks one stripe of the grid and is copied
-    along it, so every pair meets in exactly one tile. Other keys are one tile and are not copied.
+    A key's few megabytes on both sides can multiply into billions of pairs. Each row of such a key
+    picks one stripe of the grid and is copied along it, so every pair meets in exactly one tile.
+    Other keys are one tile and are not copied.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Stored row numbers split even identical rows, and stay the same if a task is run again.
-    left, right = (
-        materialize(side.withColumn("_row", F.monotonically_increasing_id()))
-        for side in (left, right.dropna(subset=key))
+    tasks = shuffle_tasks(left)
+    left, right = concurrently(
+        left.sparkSession, partial(_numbered, left), partial(_numbered, right.dropna(subset=key))
     )
     keyed = left.dropna(subset=key)
-    grids = broadcast_if_small(materialize(_grids(keyed, right, key, tile_side, tasks)))
+    grids = materialize(_grids(keyed, right, key, tile_side, tasks))
     tile = [key, "_left_stripe", "_right_stripe"]
     # A stated number of partitions keeps Spark from merging tiles that are small only as input.
     left_tiles = _striped(keyed, grids, key, "_left", "_right").repartition(tasks, *tile)
@@ -50,6 +82,11 @@ def tiled_left_join(
     return pairs.unionByName(unkeyed, allowMissingColumns=True)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Stored row numbers split even identical rows, and stay the same if a task is run again."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def _grids(left: DataFrame, right: DataFrame, key: str, tile_side: int, tasks: int) -> DataFrame:
     """The number of stripes on each side, for the keys that need more than one tile."""
     sides = left.select(key, F.lit("_left").alias("side")).union(right.select(key, F.lit("_right")))

@@ -7,6 +7,7 @@ from folioflow.functions.booklets import is_noise
 from folioflow.functions.glyphs import legibility, repair_line
 from folioflow.operators.file_order import page_order
 from folioflow.operators.frames import evaluate_once
+from folioflow.operators.joins import lookup
 from folioflow.operators.layout.blocks import block_lines, in_reading_order, with_merged_ocr
 from folioflow.operators.layout.pages import booklet_pages, drop_decoration, label_pages, page_text
 from folioflow.operators.layout.tables import with_placements, with_tables
@@ -30,12 +31,12 @@ def _readable_blocks(pages: DataFrame) -> DataFrame:
     )
 
 
-def layout_lines(pages: DataFrame, headers: DataFrame) -> DataFrame:
+def layout_lines(pages: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Each booklet's repaired lines in reading order, without drafts and noise.
 
-    `headers` gives the running `header` of each file_id that has one. A table's text is replaced
-    by one marker line, whose column `table` holds its markdown and table_text. `media` repeats the
-    label of the line's page.
+    `headers` gives the running `header` of each file_id that has one; if `how` is 'inner', the
+    other files are left out. A table's text is replaced by one marker line, whose column `table`
+    holds its markdown and table_text. `media` repeats the label of the line's page.
     """
     booklets = booklet_pages(pages).drop("ocr_words")
     files = page_order(booklets)
@@ -47,9 +48,9 @@ def layout_lines(pages: DataFrame, headers: DataFrame) -> DataFrame:
         .transform(with_placements)
         .select("file_id", "page", "is_ocr", "is_draft", "media", "placements")
     )
-    page_columns = ("file_id", "page", "is_ocr", "media")
+    page_columns = ("file_id", "page", "is_ocr", "media", "header")
     lines = (
-        drop_decoration(arranged, files)
+        drop_decoration(lookup(arranged, headers, ["file_id"], "page", how), files)
         .where("NOT is_draft")
         # For an inner explode the optimizer would copy all page logic into an emptiness filter.
         .select(*page_columns, F.posexplode_outer("placements").alias("block_at", "block"))
@@ -65,11 +66,8 @@ def layout_lines(pages: DataFrame, headers: DataFrame) -> DataFrame:
             ),
         )
     )
-    content = (
-        evaluate_once(lines, line=repair_line("line"))
-        .join(headers, "file_id", "left")
-        .where(F.isnotnull("table") | ~is_noise("line", "header"))
-    )
+    repaired = evaluate_once(lines, line=repair_line("line"))
+    content = repaired.where(F.isnotnull("table") | ~is_noise("line", "header")).drop("header")
     numbered = files.then_by("block_at", "line_at").scan(
         content, line_no=so_far.count(), table_no=so_far.count(F.isnotnull("table"))
     )

@@ -17,6 +17,7 @@ SEARCHABLE_FIELDS = (
     RUBRIC_FIELD,
     *(f"alternativas.{letter}" for letter in OPTION_LETTERS),
 )
+TEXT_COLUMNS = tuple(dict.fromkeys(field.partition(".")[0] for field in SEARCHABLE_FIELDS))
 
 _TOKEN_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
 TOKEN = f"[{_TOKEN_CHARACTERS}]+"
@@ -29,7 +30,7 @@ def fold_tokens(text: ColumnOrName) -> Column:
 
 
 def reduce_to_terms(folded: ColumnOrName, rules: TextRules) -> Column:
-    """Cut each folded token's longest suffix and empty the stop words, keeping every space.
+    """Cut each folded token's longest suffix and empty the stop words; a space follows each.
 
     In the reversed text a suffix starts its token, so one pass that tries the longest rule first
     handles the whole text. A stem keeps at least three characters.
@@ -37,8 +38,8 @@ def reduce_to_terms(folded: ColumnOrName, rules: TextRules) -> Column:
     stop_word, suffix = (
         any_of(word[::-1] for word in words) for words in (rules.search_stop_words, rules.suffixes)
     )
-    ending = f"(?<![^ ])(?:{stop_word}(?![^ ])|{suffix}(?=[^ ]{{3}}))"
-    return F.reverse(F.regexp_replace(F.reverse(folded), ending, ""))
+    ending = f" (?:{stop_word}(?![^ ])|{suffix}(?=[^ ]{{3}}))"
+    return F.reverse(F.regexp_replace(F.concat(F.lit(" "), F.reverse(folded)), ending, " "))
 
 
 def field_texts(questions: DataFrame, *keep: str) -> DataFrame:

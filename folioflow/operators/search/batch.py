@@ -1,62 +1,65 @@
 """Answering a table of searches, as stages that are computed when first asked for."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from folioflow.operators.frames import broadcast_if_small
+from folioflow.concurrency import stage
+from folioflow.operators.corpus.access import SUMMARY_FIELDS
 from folioflow.operators.search import highlights, hits, scoring
-from folioflow.operators.search.clauses import search_clauses
-from folioflow.operators.search.index import SearchIndex
+from folioflow.operators.search.analysis import TEXT_COLUMNS
+from folioflow.operators.search.clauses import clause_parts, search_clauses
+from folioflow.operators.search.index import SearchIndex, term_filter
 from folioflow.sources.rules import TextRules
 from folioflow.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class SearchBatch:
-    """The results of `searches` over `questions` and their `index`.
+    """The results of `searches` over `questions`.
 
-    Each property is a stage that is shared by the results, and each method is a lazy result. An
-    invalid search shows up in the totals only and does not disturb the others.
+    They are scored from the corpus's stored `index`, or else from one pass over its text. Each
+    stage is shared by the results, and each method is a lazy result. An invalid search has no hits
+    and does not disturb the others.
     """
 
     searches: DataFrame
     questions: DataFrame
-    index: SearchIndex
     rules: TextRules
+    index: SearchIndex | None = None
 
-    @cached_property
-    def _validated(self) -> DataFrame:
-        return hits.validate_searches(self.searches)
+    @stage
+    def _clauses(self) -> DataFrame:
+        return materialize(search_clauses(self.searches, self.rules))
 
-    @cached_property
-    def _matches(self) -> DataFrame:
-        clauses = search_clauses(self._validated.where("is_valid"), self.rules)
-        occurrences = materialize(scoring.clause_occurrences(clauses, self.index))
-        return scoring.search_matches(clauses, occurrences)
+    @stage
+    def _needed_index(self) -> SearchIndex:
+        needed = term_filter(clause_parts(self._clauses))
+        if self.index:
+            return self.index.of_terms(needed)
+        return SearchIndex.of_corpus(self.questions, self.rules, needed)
 
-    @cached_property
+    @stage
     def _hits(self) -> DataFrame:
-        scores = scoring.best_field_scores(self._matches)
-        return hits.search_hits(self._validated.where("is_valid"), scores, self.questions)
+        valid = hits.validate_searches(self.searches).where("is_valid")
+        return materialize(hits.search_hits(valid, self.scores(), self.questions))
 
-    @cached_property
+    @stage
     def _page(self) -> DataFrame:
-        return broadcast_if_small(materialize(hits.requested_page(self._hits)))
+        shown = self.questions.select(*dict.fromkeys((*SUMMARY_FIELDS, *TEXT_COLUMNS)))
+        return materialize(materialize(hits.requested_page(self._hits)).join(shown, "id"))
 
-    @cached_property
-    def _matched_fields(self) -> DataFrame:
-        return highlights.matched_fields(self._page, self._matches, self.questions)
+    def scores(self) -> DataFrame:
+        """The score of every question that a search's text matches, before any filter."""
+        return scoring.best_field_scores(self._clauses, self._needed_index)
 
     def pages(self) -> DataFrame:
         """The ranked hits on each search's page, with answers and rubrics for teachers only."""
-        return hits.page_summaries(self._page, self.questions)
+        return hits.page_summaries(self._page)
 
     def totals(self) -> DataFrame:
         """Whether each search is valid, and its number of hits and pages."""
-        return hits.hit_totals(self._validated, self._hits)
+        return hits.hit_totals(hits.validate_searches(self.searches), self._hits)
 
     def facets(self) -> DataFrame:
         """The leading values of seven facets over all hits of each search."""
@@ -64,30 +67,11 @@ class SearchBatch:
 
     def fragments(self) -> DataFrame:
         """Marked excerpts of every field in which a returned question matched."""
-        return highlights.fragments(self._matched_fields)
+        return highlights.fragments(self._matched_fields())
 
     def full_texts(self) -> DataFrame:
         """The statement and passage of each returned question as marked HTML."""
-        return highlights.marked_full_texts(self._page, self._matched_fields, self.questions)
-
-    def responses(self) -> DataFrame:
-        """One row per search with its totals, its `hits` and their highlights, and its `facets`.
-
-        The lists are bounded by the page size and the facet limits, and null if they are empty.
-        """
-        excerpts = _nested(self.fragments(), ["search_id", "id"], "highlights")
-        page = self.pages().join(excerpts, ["search_id", "id"], "left")
-        return (
-            self.totals()
-            .join(_nested(page, ["search_id"], "hits", "hit_rank"), "search_id", "left")
-            .join(
-                _nested(self.facets(), ["search_id"], "facets", "facet", "facet_rank"),
-                "search_id",
-                "left",
-            )
-        )
-
-
-def _nested(rows: DataFrame, keys: list[str], name: str, *order: str) -> DataFrame:
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias(name))
+        return highlights.marked_full_texts(self._page, self._matched_fields())
+
+    def _matched_fields(self) -> DataFrame:
+        return highlights.matched_fields(self._page, self._clauses, self._needed_index.postings)

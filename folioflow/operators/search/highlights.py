@@ -6,35 +6,35 @@ from pyspark.sql import functions as F
 from folioflow.functions.markup import escape_html
 from folioflow.operators.frames import evaluate_once
 from folioflow.operators.search.analysis import TABLES_FIELD, TOKEN, field_texts
+from folioflow.operators.search.scoring import clause_occurrences, may_search_field
 
 FRAGMENT_LENGTH = 220
 MIN_MARKED_WORD_LENGTH = 3
 
 
-def matched_fields(page: DataFrame, matches: DataFrame, questions: DataFrame) -> DataFrame:
+def matched_fields(page: DataFrame, clauses: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per hit on the page and matching field, with the field's text cut into `pieces`.
 
-    Pieces are separators and tokens in turn; `matched` lists those that matched, counting from 1.
+    The page has to carry its questions' texts. Pieces are separators and tokens in turn; `matched`
+    lists those that matched, counting from 1.
     """
-    positions = (
-        matches.where(F.col("field") != TABLES_FIELD)
-        .join(page, ["search_id", "id"], "left_semi")
+    occurrences = clause_occurrences(clauses, postings.join(page, "id", "left_semi"))
+    pieces_of_clause = "flatten(transform(starts, at -> transform(offsets, o -> 2 * (at + o) + 2)))"
+    matches = (
+        page.select("search_id", "id")
+        .join(clauses, "search_id")
+        .join(occurrences, ["id", "clause"])
+        .where(may_search_field() & (F.col("field") != TABLES_FIELD))
         .groupBy("search_id", "id", "field")
-        .agg(F.expr("array_distinct(flatten(collect_list(positions))) AS positions"))
+        .agg(F.expr(f"array_distinct(flatten(collect_list({pieces_of_clause}))) AS matched"))
     )
     pieces = F.zip_with(
         F.split("text", TOKEN),
         F.regexp_extract_all("text", F.lit(TOKEN), 0),
         lambda separator, token: F.array(separator, token),
     )
-    texts = field_texts(questions.join(page, "id", "left_semi"))
-    return positions.join(texts, ["id", "field"]).select(
-        "search_id",
-        "id",
-        "field",
-        F.array_compact(F.flatten(pieces)).alias("pieces"),
-        F.expr("transform(positions, at -> 2 * at + 2) AS matched"),
-    )
+    texts = matches.join(field_texts(page, "search_id"), ["search_id", "id", "field"])
+    return evaluate_once(texts, pieces=F.array_compact(F.flatten(pieces))).drop("text")
 
 
 def _fitting(pieces: str, budget: str) -> str:
@@ -55,33 +55,30 @@ def _with_next_fragment(fields: DataFrame, name: str) -> DataFrame:
         f"greatest(CAST({room} / 3 AS INT), {room} - {following})",
     )
     taken = _fitting("slice(pieces, start, size(pieces))", str(FRAGMENT_LENGTH))
+    marked = """transform(slice(pieces, start, unused - start), (piece, i) ->
+        IF(array_contains(matched, start + i), concat('<mark>', piece, '</mark>'), piece))"""
     return (
         fields.withColumn("anchor", F.expr("array_min(filter(matched, at -> at >= unused))"))
         .withColumn("start", F.expr(f"anchor - {lead}"))
         .withColumn("unused", F.expr(f"greatest(start + {taken}, anchor + 1)"))
-        .withColumn(name, F.expr("array_join(slice(marked, start, unused - start), '')"))
+        .withColumn(name, F.array_join(F.expr(marked), ""))
     )
 
 
 def fragments(fields: DataFrame) -> DataFrame:
     """Up to two marked excerpts of each of `matched_fields`, cut between tokens."""
-    marked = """transform(pieces, (piece, i) ->
-        IF(array_contains(matched, i + 1), concat('<mark>', piece, '</mark>'), piece))"""
     return (
-        fields.selectExpr("*", f"{marked} AS marked", "1 AS unused")
+        fields.selectExpr("*", "size(matched) AS matched_tokens", "1 AS unused")
         .transform(_with_next_fragment, "fragment_1")
         .transform(_with_next_fragment, "fragment_2")
-        .selectExpr(
-            "search_id", "id", "field", "size(matched) AS matched_tokens", "fragment_1", "fragment_2"
-        )
+        .select("search_id", "id", "field", "matched_tokens", "fragment_1", "fragment_2")
     )
 
 
-def marked_full_texts(page: DataFrame, fields: DataFrame, questions: DataFrame) -> DataFrame:
+def marked_full_texts(page: DataFrame, fields: DataFrame) -> DataFrame:
     """Each hit's statement and passage as safe HTML, with its matched words marked throughout."""
     words = (
-        fields.selectExpr("search_id", "id", "pieces", "explode(matched) AS at")
-        .withColumn("word", F.expr("element_at(pieces, at)"))
+        fields.withColumn("word", F.expr("explode(transform(matched, at -> pieces[at - 1]))"))
         .where(F.length("word") >= MIN_MARKED_WORD_LENGTH)
         .groupBy("search_id", "id")
         .agg(F.expr("sort_array(collect_set(struct(length(word), word)), false).word AS words"))
@@ -89,7 +86,7 @@ def marked_full_texts(page: DataFrame, fields: DataFrame, questions: DataFrame)
     # Tokens hold no character that is special in a pattern. The longest word goes first.
     pattern = F.expr("coalesce(concat('(?iu)', array_join(words, '|')), '(?!)')")
     texts = ("enunciado", "texto_base")
-    hits = page.join(questions.select("id", *texts).fillna(""), "id")
+    hits = page.select("search_id", "id", *texts).fillna("")
     return evaluate_once(hits.join(words, ["search_id", "id"], "left"), pattern=pattern).select(
         "search_id",
         "id",

@@ -1,18 +1,15 @@
-"""Filtering, counting, faceting and paging the questions that searches match.
-
-Filters and facets both work on tags, texts such as 'ano=2021': a question has a set of them, and a
-filter is a list of which it must have one.
-"""
+"""Filtering, counting, faceting and paging the questions that searches match."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.text import has_text
 from folioflow.functions.values import constant
 from folioflow.operators.corpus.access import SUMMARY_FIELDS, mask_by_role
-from folioflow.operators.frames import evaluate_once
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import deep_top_per_key, top_per_key
 
 DEFAULT_PAGE_SIZE = 10
@@ -27,41 +24,47 @@ class Facet(NamedTuple):
 
     name: str
     limit: int
-    is_list: bool = False
 
 
-# The columns that can be filtered and faceted, the most selective first.
+# The columns that have a facet, the most selective first.
 FACETS = {
     "curso": Facet("curso", 50),
-    "objetos_conhecimento": Facet("objeto", 30, is_list=True),
-    "competencias": Facet("competencia", 30, is_list=True),
+    "objetos_conhecimento": Facet("objeto", 30),
+    "competencias": Facet("competencia", 30),
     "area": Facet("area", 50),
     "ano": Facet("ano", 30),
     "tipo_questao": Facet("tipo", 5),
     "componente": Facet("componente", 5),
 }
+_FILTERS = (*FACETS, "anulada")
+_LIST_COLUMNS = ("objetos_conhecimento", "competencias")
 
-_ANY_QUESTION = "array('anulada=false', 'anulada=true')"
-_NOT_ANNULLED = "array('anulada=false')"
 
+def _as_list(column: str) -> str:
+    return column if column in _LIST_COLUMNS else f"array({column})"
 
-def _tags_of(column: str, values: str) -> str:
-    return f"array_distinct(transform(array_compact({values}), v -> concat('{column}=', v)))"
 
+def _as_texts(values: str) -> str:
+    return f"array_distinct(CAST({values} AS ARRAY<STRING>))"
 
-def _question_tags() -> Column:
-    lists = [
-        _tags_of(column, column if facet.is_list else f"array({column})")
-        for column, facet in FACETS.items()
-    ]
-    lists.append("array(concat('anulada=', anulada))")
-    return F.expr(f"flatten(array_compact(array({', '.join(lists)})))")
+
+def _by_value(questions: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row per question, `attribute` among the columns, and `value` among its `own_values`."""
+    lists = ", ".join(f"'{column}', {_as_texts(_as_list(column))}" for column in columns)
+    return (
+        questions.selectExpr("*", f"stack({len(columns)}, {lists}) AS (attribute, own_values)")
+        .withColumn("value", F.explode("own_values"))
+        .where("value IS NOT NULL")
+    )
 
 
 def validate_searches(searches: DataFrame) -> DataFrame:
-    """Fill in the default paging, and add `is_valid`, `has_text` and `filters` (lists of tags)."""
-    filters = [f"IF(size({column}) > 0, {_tags_of(column, column)}, NULL)" for column in FACETS]
-    filters.append(f"IF(include_annulled = false, {_NOT_ANNULLED}, {_ANY_QUESTION})")
+    """Fill in the default paging, and add `is_valid`, `has_text` and `wanted`.
+
+    `wanted` has a list of values for each filtered column, and null for the others.
+    """
+    filters = [f"IF(size({column}) > 0, {column}, NULL) AS {column}" for column in FACETS]
+    filters.append("IF(include_annulled = false, array(false), array(false, true)) AS anulada")
     is_valid = f"""page_no BETWEEN 1 AND {MAX_PAGE_NO} AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}
         AND length(q) <= {MAX_TEXT_LENGTH}"""
     return searches.fillna({"page_no": 1, "page_size": DEFAULT_PAGE_SIZE, "q": ""}).select(
@@ -72,31 +75,44 @@ def validate_searches(searches: DataFrame) -> DataFrame:
         "page_size",
         F.expr(is_valid).alias("is_valid"),
         has_text("q").alias("has_text"),
-        F.expr(f"array_compact(array({', '.join(filters)}))").alias("filters"),
+        F.expr(f"struct({', '.join(filters)})").alias("wanted"),
+    )
+
+
+def _browsed(searches: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each search with the questions that pass its most selective filter.
+
+    That is an equi-join on the filter's values, so a narrow filter is not tried on every question.
+    """
+    first_filter = ", ".join(
+        f"""IF(wanted.{column} IS NULL, NULL,
+            struct('{column}' AS attribute, {_as_texts(f"wanted.{column}")} AS values))"""
+        for column in _FILTERS
+    )
+    anchored = searches.selectExpr("*", f"coalesce({first_filter}) AS anchor").selectExpr(
+        "*", "anchor.attribute", "explode(anchor.values) AS value"
+    )
+    pairs = lookup(_by_value(questions, _FILTERS), anchored, ["attribute", "value"], "id", "inner")
+    # A question with several of the filter's values was joined through each of them.
+    return pairs.where(
+        "size(own_values) = 1 OR value = array_min(array_intersect(anchor.values, own_values))"
     )
 
 
 def search_hits(valid: DataFrame, scores: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per valid search and question that it matches and that passes its filters.
 
-    A search without text matches everything with score 1. It finds its questions by an equi-join
-    on the tags of its most selective filter, so a narrow filter is not tried on every question.
+    A search without text matches everything, with score 1.
     """
-    tagged = evaluate_once(questions, tags=_question_tags()).select("id", "tags")
-    by_text = scores.join(tagged, "id").join(valid, "search_id")
-    by_tag = (
-        tagged.withColumn("tag", F.explode("tags"))
-        .join(valid.where("NOT has_text").selectExpr("*", "explode(filters[0]) AS tag"), "tag")
-        # A question with several of the filter's tags was joined through each of them.
-        .where("tag = array_min(array_intersect(filters[0], tags))")
-        .withColumn("score", F.lit(1.0))
-        .drop("tag")
-    )
-    return (
-        by_text.unionByName(by_tag)
-        .where("forall(filters, wanted -> arrays_overlap(wanted, tags))")
-        .select("search_id", "user_role", "page_no", "page_size", "id", "score", "tags")
+    attributes = questions.select("id", *_FILTERS)
+    passes = " AND ".join(
+        f"(wanted.{column} IS NULL OR arrays_overlap(wanted.{column}, {_as_list(column)}))"
+        for column in _FILTERS
     )
+    columns = ("search_id", "user_role", "page_no", "page_size", "id", "score", *FACETS)
+    scored = lookup(scores.join(attributes, "id"), valid, ["search_id"], "id", "inner")
+    browsed = _browsed(valid.where("NOT has_text"), attributes).withColumn("score", F.lit(1.0))
+    return scored.where(passes).select(*columns).union(browsed.where(passes).select(*columns))
 
 
 def hit_totals(validated: DataFrame, hits: DataFrame) -> DataFrame:
@@ -111,27 +127,19 @@ def hit_totals(validated: DataFrame, hits: DataFrame) -> DataFrame:
 
 def hit_facets(hits: DataFrame) -> DataFrame:
     """The leading values of every facet over all hits of each search; years go newest first."""
+    counts = _by_value(hits, FACETS).groupBy("search_id", "attribute", "value").count()
+    weight = F.expr("IF(attribute = 'ano', try_cast(value AS BIGINT), count)")
+    deepest = max(facet.limit for facet in FACETS.values())
     facets = constant(
         {column: facet._asdict() for column, facet in FACETS.items()},
         "MAP<STRING, STRUCT<name: STRING, limit: INT>>",
     )
-    counts = (
-        hits.selectExpr("search_id", "explode(tags) AS tag")
-        .groupBy("search_id", "tag")
-        .agg(F.count("*").alias("total"))
-        .withColumns(
-            {
-                "facet": facets[F.substring_index("tag", "=", 1)],
-                "facet_value": F.expr("substring(tag, instr(tag, '=') + 1)"),
-            }
-        )
-    )
-    weight = F.expr("IF(facet.name = 'ano', try_cast(facet_value AS BIGINT), total)")
-    deepest = max(facet.limit for facet in FACETS.values())
     return (
-        top_per_key(counts, ["search_id", "facet"], [weight.desc(), "facet_value"], deepest)
+        top_per_key(counts, ["search_id", "attribute"], [weight.desc(), "value"], deepest)
+        .withColumn("facet", facets[F.col("attribute")])
         .where("rank <= facet.limit")
-        .selectExpr("search_id", "facet.name AS facet", "facet_value", "total", "rank AS facet_rank")
+        .select("search_id", "facet.name", "value", "count", "rank")
+        .toDF("search_id", "facet", "facet_value", "total", "facet_rank")
     )
 
 
@@ -144,13 +152,12 @@ def requested_page(hits: DataFrame) -> DataFrame:
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "id"]
     depth = F.expr("page_no * page_size")
     return (
-        deep_top_per_key(hits.drop("tags"), ["search_id"], best_first, depth, "id", "hit_rank")
+        deep_top_per_key(hits, ["search_id"], best_first, depth, "id", "hit_rank")
         .where("hit_rank > (page_no - 1) * page_size")
         .select("search_id", "user_role", "hit_rank", "id", "score")
     )
 
 
-def page_summaries(page: DataFrame, questions: DataFrame) -> DataFrame:
-    """The hits of a page with what the searching user may see of each question."""
-    shown = mask_by_role(page.join(questions.select(*SUMMARY_FIELDS), "id"))
-    return shown.select("search_id", "hit_rank", "id", "score", *SUMMARY_FIELDS[1:])
+def page_summaries(page: DataFrame) -> DataFrame:
+    """What the searching user may see of each hit, given with all columns of its question."""
+    return mask_by_role(page).select("search_id", "hit_rank", "id", "score", *SUMMARY_FIELDS[1:])

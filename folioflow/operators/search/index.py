@@ -2,39 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.operators.joins import lookup
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.sources.rules import TextRules
 from folioflow.sources.workspace import materialize
 
-# Up to this many terms are written into the scan as a filter; more are joined.
+# Up to this many wanted terms are written into the plan as a filter. With more, all terms are kept
+# and the join with the searches picks them out.
 MAX_LISTED_TERMS = 10_000
 
+TermFilter = Callable[[Column], Column]
 
-def postings_of(fields: DataFrame) -> DataFrame:
-    """One row per field, term and question, with the term's `positions`.
 
-    A field's terms are grouped by sorting them within its row. Indexing therefore needs no shuffle
-    at all, and a term that is in every document is no hot key.
+def _any_term(term: Column) -> Column:
+    return term != ""
+
+
+def term_filter(wanted: DataFrame, max_listed: int = MAX_LISTED_TERMS) -> TermFilter:
+    """A cheap test that passes at least the terms in the column `term`."""
+    listed = [row.term for row in wanted.select("term").distinct().take(max_listed + 1)]
+    return _any_term if len(listed) > max_listed else lambda term: term.isin(listed)
+
+
+def _inverted(fields: DataFrame, keep: TermFilter) -> DataFrame:
+    """Replace each field's `terms` by `postings`: its distinct terms, each with its positions.
+
+    The terms are grouped by sorting them within their row. Indexing therefore needs no shuffle at
+    all, and a term that is in every document is no hot key.
     """
-    placed = "sort_array(arrays_zip(terms, positions))"
-    run_ends = """filter(sequence(1, size(placed)),
-        i -> i = size(placed) OR placed[i].terms != placed[i - 1].terms)"""
-    runs = """zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (start, stop) -> struct(
-        placed[start].terms AS term, slice(placed, start + 1, stop - start).positions AS positions))"""
+    positions = F.expr("sequence(0, size(terms) - 1)")
+    placed = F.arrays_zip(F.col("terms").alias("term"), positions.alias("at"))
+    run_edges = """filter(sequence(0, size(placed)),
+        i -> i = 0 OR i = size(placed) OR placed[i].term != placed[i - 1].term)"""
+    runs = """transform(slice(edges, 2, size(edges)), (stop, run) -> struct(
+        placed[stop - 1].term AS term,
+        transform(sequence(edges[run], stop - 1), i -> placed[i].at) AS positions))"""
     return (
-        fields.withColumn("positions", F.expr("sequence(0, size(terms) - 1)"))
-        .selectExpr("field", "id", "field_length", f"{placed} AS placed")
-        .withColumn("ends", F.expr(run_ends))
-        .selectExpr("field", "id", "field_length", f"inline({runs})")
-        .where("term != ''")
+        fields.withColumn("placed", F.sort_array(F.filter(placed, lambda each: keep(each["term"]))))
+        .withColumn("edges", F.expr(run_edges))
+        .selectExpr("field", "id", "field_length", f"{runs} AS postings")
     )
 
 
+def _unnested(inverted: DataFrame) -> DataFrame:
+    # For an inner explode the optimizer would copy the whole inversion into an emptiness filter.
+    postings = inverted.select("field", "id", "field_length", F.inline_outer("postings"))
+    return postings.where("term IS NOT NULL")
+
+
+def postings_of(fields: DataFrame) -> DataFrame:
+    """One row per field, term and question, with the term's `positions` in rising order."""
+    return _unnested(_inverted(fields, _any_term))
+
+
 def field_statistics(fields: DataFrame) -> DataFrame:
     """Per field, how many questions have a term in it and how many terms they have together."""
     return fields.groupBy("field").agg(
@@ -51,10 +77,14 @@ class SearchIndex:
     field_stats: DataFrame
 
     @classmethod
-    def of_corpus(cls, questions: DataFrame, rules: TextRules) -> SearchIndex:
-        """An index that is not stored, for answering one batch of searches."""
-        fields = analyze_fields(questions, rules)
-        return cls(postings_of(fields), field_statistics(fields))
+    def of_corpus(cls, questions: DataFrame, rules: TextRules, keep: TermFilter) -> SearchIndex:
+        """The index of some terms, from one pass over a corpus that has no stored index."""
+        inverted = materialize(_inverted(analyze_fields(questions, rules), keep))
+        return cls(_unnested(inverted), field_statistics(inverted))
+
+    def of_terms(self, keep: TermFilter) -> SearchIndex:
+        """The part of a stored index that some terms need. The filter reaches its files."""
+        return SearchIndex(materialize(self.postings.where(keep(F.col("term")))), self.field_stats)
 
     def term_statistics(self) -> DataFrame:
         """Per field and term, in how many questions it occurs and how often in all."""
@@ -62,28 +92,15 @@ class SearchIndex:
             F.count("*").alias("doc_freq"), F.sum(F.size("positions")).alias("total_freq")
         )
 
-    def annotated_postings(self, few_terms: bool = False) -> DataFrame:
-        """The postings with everything that scoring needs: doc_freq, field_docs and avg_length."""
-        frequencies = self.term_statistics().drop("total_freq")
-        # There is one row for each of the nine searchable fields.
-        lengths = F.broadcast(
-            self.field_stats.selectExpr(
-                "field", "field_docs", "try_divide(total_length, field_docs) AS avg_length"
-            )
+    def scoring_statistics(self) -> DataFrame:
+        """Per field and term, what scoring needs: doc_freq, field_docs and avg_length."""
+        lengths = self.field_stats.selectExpr(
+            "field", "field_docs", "try_divide(total_length, field_docs) AS avg_length"
         )
-        return self.postings.join(
-            F.broadcast(frequencies) if few_terms else frequencies, ["field", "term"]
-        ).join(lengths, "field")
-
-    def lookup(self, terms: DataFrame, max_listed: int = MAX_LISTED_TERMS) -> DataFrame:
-        """The annotated postings of the terms in the column `term`."""
-        wanted = terms.select("term").distinct()
-        listed = wanted.take(max_listed + 1)
-        few_terms = len(listed) <= max_listed
-        if few_terms:
-            # Terms consist of letters and digits, so they need no escaping.
-            literals = "', '".join(row.term for row in listed)
-            found = self.postings.where(f"term IN ('{literals}')")
-        else:
-            found = self.postings.join(wanted, "term", "left_semi")
-        return SearchIndex(materialize(found), self.field_stats).annotated_postings(few_terms)
+        # There is one row for each of the nine searchable fields.
+        return self.term_statistics().drop("total_freq").join(F.broadcast(lengths), "field")
+
+    def annotated_postings(self) -> DataFrame:
+        """The postings, each with the `scoring_statistics` of its field and term."""
+        statistics = materialize(self.scoring_statistics())
+        return lookup(self.postings, statistics, ["field", "term"], "id", "inner")

@@ -1,68 +1,85 @@
 """BM25 (Robertson and Zaragoza, 2009) for terms and phrases, keeping each question's best field."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.values import constant
 from folioflow.operators.corpus.access import is_teacher
+from folioflow.operators.frames import evaluate_once
+from folioflow.operators.joins import lookup
 from folioflow.operators.search.analysis import RUBRIC_FIELD
 from folioflow.operators.search.clauses import clause_parts
 from folioflow.operators.search.index import SearchIndex
+from folioflow.sources.workspace import materialize
 
 K1 = 1.2
 B = 0.75
 FIELD_WEIGHTS = {"enunciado": 3.0, "texto_base": 1.5}
 
 
-def clause_occurrences(clauses: DataFrame, index: SearchIndex) -> DataFrame:
-    """One row per clause, question and field in which it occurs: its `score` and `positions`.
+def may_search_field() -> Column:
+    """Whether the row's `user_role` may match in its `field`.
 
-    A clause is scored once, however many searches use it. A phrase starts wherever all of its terms
-    agree once each is shifted back by its offset, so there is no join between terms.
+    Rubrics are taken from students before anything is scored or highlighted; otherwise the hits
+    alone would tell them what a model answer says.
     """
-    parts = clause_parts(clauses)
-    length_norm = f"{1 - B}D + {B}D * field_length / avg_length"
-    return (
-        index.lookup(parts)
-        .join(parts, "term")
-        .groupBy("id", "field", "clause", "terms")
-        .agg(
-            F.expr("sum(ln(1 + (field_docs - doc_freq + 0.5D) / (doc_freq + 0.5D))) AS idf"),
-            F.expr(f"max({length_norm}) AS length_norm"),
-            F.expr("collect_list(offset) AS offsets"),
-            F.expr("collect_list(transform(positions, at -> at - offset)) AS shifted"),
-        )
-        .where("size(offsets) = terms")
-        .withColumn("starts", F.expr("reduce(shifted, shifted[0], (a, b) -> array_intersect(a, b))"))
-        .where("size(starts) > 0")
-        .selectExpr(
-            "clause",
-            "id",
-            "field",
-            f"idf * size(starts) * {K1 + 1}D / (size(starts) + {K1}D * length_norm) AS score",
-            "flatten(transform(starts, at -> transform(offsets, o -> at + o))) AS positions",
-        )
-    )
+    return is_teacher() | (F.col("field") != RUBRIC_FIELD)
 
 
-def search_matches(clauses: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The occurrences that each search may see.
+def clause_occurrences(clauses: DataFrame, postings: DataFrame) -> DataFrame:
+    """One row per clause, question and field in which it occurs.
 
-    Rubrics are removed for students before anything is scored or highlighted; otherwise the hits
-    alone would tell them what a model answer says.
+    `starts` lists where it does, and `offsets` where its terms stand from a start. A clause is
+    looked for once, however many searches use it. A single term needs nothing but its posting. A
+    phrase starts wherever all of its terms agree once each is shifted back by its offset.
     """
-    return occurrences.join(clauses, "clause").where(is_teacher() | (F.col("field") != RUBRIC_FIELD))
+    found = lookup(postings, clause_parts(clauses), ["term"], "id", "inner")
+    place = ("clause", "id", "field", "field_length")
+    words = found.where("terms = 1").selectExpr(
+        *place, "positions AS starts", "array(offset) AS offsets"
+    )
+    agreed = F.expr(
+        """reduce(parts, transform(parts[0].positions, at -> at - parts[0].offset),
+            (starts, p) -> array_intersect(starts, transform(p.positions, at -> at - p.offset)))"""
+    )
+    complete = (
+        found.where("terms > 1")
+        .groupBy(*place, "terms")
+        .agg(F.expr("collect_list(struct(offset, positions)) AS parts"))
+        .where("size(parts) = terms")
+    )
+    phrases = evaluate_once(complete, starts=agreed, offsets=F.col("parts.offset"))
+    return words.union(phrases.where("size(starts) > 0").select(*words.columns))
+
+
+def _clause_weights(clauses: DataFrame, index: SearchIndex) -> DataFrame:
+    """Per search, clause and field that it may match in: its idf times the field's `weight`."""
+    idf = F.expr("sum(ln(1 + (field_docs - doc_freq + 0.5D) / (doc_freq + 0.5D)))")
+    boost = F.coalesce(constant(FIELD_WEIGHTS, "MAP<STRING, DOUBLE>")[F.col("field")], F.lit(1.0))
+    return (
+        index.scoring_statistics()
+        .join(clause_parts(clauses), "term")
+        .groupBy("clause", "field", "avg_length")
+        .agg((idf * boost).alias("weight"))
+        .join(clauses, "clause")
+        .where(may_search_field())
+        .select("clause", "field", "search_id", "weight", "avg_length")
+    )
 
 
-def best_field_scores(matches: DataFrame) -> DataFrame:
+def best_field_scores(clauses: DataFrame, index: SearchIndex) -> DataFrame:
     """One `score` per search and matching question: that of its best weighted field."""
-    weight = F.coalesce(constant(FIELD_WEIGHTS, "MAP<STRING, DOUBLE>")[F.col("field")], F.lit(1.0))
+    occurrences = clause_occurrences(clauses, index.postings).withColumn("tf", F.size("starts"))
+    weights = materialize(_clause_weights(clauses, index))
+    length_norm = f"{1 - B}D + {B}D * field_length / avg_length"
+    score = f"weight * tf * {K1 + 1}D / (tf + {K1}D * ({length_norm})) AS score"
     return (
-        matches.select("search_id", "id", "field", "score")
+        lookup(occurrences, weights, ["clause", "field"], "id", "inner")
+        .selectExpr("search_id", "id", "field", score)
         # One shuffle by question serves both aggregations and the later join with the corpus.
         .repartition("id")
         .groupBy("search_id", "id", "field")
         .agg(F.sum("score").alias("score"))
         .groupBy("search_id", "id")
-        .agg(F.max(F.col("score") * weight).alias("score"))
+        .agg(F.max("score").alias("score"))
     )

@@ -4,24 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.clock import utc_text
-from folioflow.functions.json_values import json_members
+from folioflow.functions.json_values import json_record
+from folioflow.operators.frames import evaluate_once
+from folioflow.sources.stores import ALERT_FAMILIES
 
 _ALERT_TYPES = {
-    "row_key": "string",
-    "product_id": "string",
-    "click_count": "bigint",
-    "window_start": "string",
-    "window_end": "string",
-    "alert_trend": "boolean",
-}
-
-# The column family and qualifier under which each field of an alert is stored.
-_CELLS = {
-    "product_id": ("cf_metrics", "product_id"),
-    "click_count": ("cf_metrics", "click_count"),
-    "window_start": ("cf_metrics", "window_start"),
-    "window_end": ("cf_metrics", "window_end"),
-    "alert_trend": ("cf_alerts", "is_trend"),
+    "row_key": "STRING",
+    "product_id": "STRING",
+    "click_count": "BIGINT",
+    "window_start": "STRING",
+    "window_end": "STRING",
+    "alert_trend": "BOOLEAN",
 }
 
 
@@ -39,32 +32,45 @@ def alert_records(counts: DataFrame) -> DataFrame:
 
 
 def parse_alerts(lines: DataFrame) -> DataFrame:
-    """Alert records from JSON in the column `line`; what is malformed or missing becomes null."""
-    return lines.select(json_members("line", _ALERT_TYPES).alias("alert")).selectExpr(
-        *(f"try_cast(alert.{name} AS {kind}) AS {name}" for name, kind in _ALERT_TYPES.items())
-    )
+    """Replace the column `payload` by the alert that it holds as JSON.
+
+    What is malformed or missing becomes null.
+    """
+    parsed = evaluate_once(lines, payload=json_record("payload", _ALERT_TYPES))
+    return parsed.select("*", "payload.*").drop("payload")
 
 
-def alerts_to_cells(alerts: DataFrame) -> DataFrame:
-    """Five cells for each complete alert. Incomplete ones are skipped, never half written."""
-    cells = ", ".join(
-        f"'{family}', '{qualifier}', CAST({name} AS STRING)"
-        for name, (family, qualifier) in _CELLS.items()
+def complete_alerts(alerts: DataFrame) -> DataFrame:
+    """The alerts that have all their fields."""
+    fields = {name: F.col(name) for name in _ALERT_TYPES}
+    return evaluate_once(alerts, **fields).dropna(subset=list(fields))
+
+
+def alerts_to_rows(alerts: DataFrame) -> DataFrame:
+    """A row of five text cells for each alert. Incomplete ones are skipped, never half written."""
+    families = (
+        F.struct(*(F.col(name).cast("string").alias(name) for name in qualifiers)).alias(family)
+        for family, qualifiers in ALERT_FAMILIES.items()
     )
-    return (
-        alerts.dropna(subset=list(_ALERT_TYPES))
-        .withColumn("alert_trend", F.expr("IF(alert_trend, 'True', 'False')"))
-        .selectExpr("row_key", f"stack({len(_CELLS)}, {cells}) AS (family, qualifier, cell_value)")
+    flag = F.expr("IF(alert_trend, 'True', 'False')")
+    return complete_alerts(alerts).withColumn("is_trend", flag).select("row_key", *families)
+
+
+def rows_to_alerts(rows: DataFrame) -> DataFrame:
+    """The alert records that the table's rows hold."""
+    texts = rows.select("row_key", *(f"{family}.*" for family in ALERT_FAMILIES))
+    return texts.withColumnRenamed("is_trend", "alert_trend").select(
+        *(F.col(name).cast(kind) for name, kind in _ALERT_TYPES.items())
     )
 
 
-def cells_to_alerts(cells: DataFrame) -> DataFrame:
-    """The alert records that a cell table holds."""
-    return cells.groupBy("row_key").agg(
-        *(
-            F.max(F.when(F.col("qualifier") == qualifier, F.col("cell_value")))
-            .cast(_ALERT_TYPES[name])
-            .alias(name)
-            for name, (_, qualifier) in _CELLS.items()
-        )
+def rows_to_cells(rows: DataFrame) -> DataFrame:
+    """The table cell by cell: row_key, family, qualifier and cell_value."""
+    cells = [
+        f"'{family}', '{qualifier}', {family}.{qualifier}"
+        for family, qualifiers in ALERT_FAMILIES.items()
+        for qualifier in qualifiers
+    ]
+    return rows.selectExpr(
+        "row_key", f"stack({len(cells)}, {', '.join(cells)}) AS (family, qualifier, cell_value)"
     )

@@ -1,10 +1,10 @@
 """From raw log lines to typed shop events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.clock import parse_instant, utc_date
-from folioflow.functions.json_values import json_integer, json_members, json_number, json_string
+from folioflow.functions.json_values import json_record
 from folioflow.operators.frames import evaluate_once
 
 CLICK = "click"
@@ -12,22 +12,17 @@ ADD_TO_CART = "add_to_cart"
 CHECKOUT = "checkout"
 DELIVERY_UPDATE = "delivery_status_update"
 
-
-def _text(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-# The members of an event line, and how each is read.
+# The members of an event line.
 _MEMBERS = {
-    "event_id": _text,
-    "timestamp": json_string,
-    "user_id": json_integer,
-    "product_id": json_integer,
-    "product_name": _text,
-    "category": _text,
-    "action": _text,
-    "price": json_number,
-    "delivery_status": _text,
+    "event_id": "STRING",
+    "timestamp": "STRING",
+    "user_id": "BIGINT",
+    "product_id": "BIGINT",
+    "product_name": "STRING",
+    "category": "STRING",
+    "action": "STRING",
+    "price": "DOUBLE",
+    "delivery_status": "STRING",
 }
 
 
@@ -36,11 +31,9 @@ def parse_events(log: DataFrame) -> DataFrame:
 
     A member of the wrong type becomes null and the rest of the event survives. Works on streams.
     """
-    objects = evaluate_once(log, line=json_members("line", _MEMBERS)).where("line IS NOT NULL")
-    typed = objects.withColumns(
-        {name: read(F.col(f"line.{name}")) for name, read in _MEMBERS.items()}
-    )
-    return evaluate_once(typed.drop("line"), event_ts=parse_instant("timestamp")).drop("timestamp")
+    objects = evaluate_once(log, line=json_record("line", _MEMBERS)).where("line IS NOT NULL")
+    timed = evaluate_once(objects, event_ts=parse_instant("line.timestamp"))
+    return timed.select("*", "line.*").drop("line", "timestamp")
 
 
 def identified(events: DataFrame) -> DataFrame:

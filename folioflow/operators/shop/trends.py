@@ -1,19 +1,16 @@
 """Trending products: engagement in sliding windows, its sales, and the cost of late events."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.clock import (
-    HOUR,
-    MINUTE,
-    floor_time,
-    seconds_between,
-    time_bucket,
-)
+from folioflow.functions.clock import HOUR, MINUTE, floor_time, seconds_between, time_bucket
+from folioflow.operators.joins import lookup
 from folioflow.operators.sequences import Sequences, before
 from folioflow.operators.shop.events import CHECKOUT, engagement, identified, with_action
+from folioflow.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -41,35 +38,55 @@ class TrendRule:
 DEFAULT_RULE = TrendRule()
 
 
-def _window_counts(rows: DataFrame, count: Column, rule: TrendRule) -> DataFrame:
+def _window_counts(rows: DataFrame, rule: TrendRule, *aggregates: str) -> DataFrame:
+    """Aggregate per product and window. One of the aggregates has to be `click_count`."""
     window = F.window("event_ts", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds")
-    return (
-        rows.groupBy("product_id", window)
-        .agg(count.alias("click_count"))
-        .select(
-            "product_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "click_count",
-            (F.col("click_count") >= rule.threshold).alias("alert_trend"),
-        )
+    counts = rows.groupBy("product_id", window).agg(*map(F.expr, aggregates))
+    return counts.selectExpr(
+        "product_id",
+        "window.start AS window_start",
+        "window.end AS window_end",
+        *counts.columns[2:],
+        f"click_count >= {rule.threshold} AS alert_trend",
     )
 
 
+def _history_counts(events: DataFrame, rule: TrendRule) -> DataFrame:
+    """`sliding_counts` with the `last_arrival` among each window's events.
+
+    Events are counted per slide first, which leaves even the hottest product one row per slide.
+    Those rows meet by product, so copying them into overlapping windows costs no further shuffle.
+    """
+    slides = (
+        engagement(events)
+        .groupBy("product_id", floor_time("event_ts", rule.slide_seconds).alias("event_ts"))
+        .agg(F.count("*").alias("events"), F.max("arrived_at").alias("arrival"))
+        .repartition("product_id")
+    )
+    totals = ("sum(events) AS click_count", "max(arrival) AS last_arrival")
+    return _window_counts(slides, rule, *totals)
+
+
 def sliding_counts(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
-    """Engagement and trend flag per product and window, over a whole history.
+    """Engagement and trend flag per product and window, over a whole history."""
+    return _history_counts(events, rule).drop("last_arrival")
+
+
+def revised_counts(events: DataFrame, since: Column, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
+    """The rows of `sliding_counts` that the events which arrived from `since` on add or change.
 
-    Events are counted per slide first, so only those counts are copied into overlapping windows.
+    History that is too old to share a window with any of these events is not counted again.
     """
-    slide = floor_time("event_ts", rule.slide_seconds).alias("event_ts")
-    slides = engagement(events).groupBy("product_id", slide).count()
-    return _window_counts(slides, F.sum("count"), rule)
+    newcomers = engagement(events).where(F.col("arrived_at") >= since)
+    reach = newcomers.agg(F.min("event_ts") - timedelta(seconds=rule.window_seconds)).scalar()
+    counts = _history_counts(events.where(F.col("event_ts") > reach), rule)
+    return counts.where(F.col("last_arrival") >= since).drop("last_arrival")
 
 
 def live_sliding_counts(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """`sliding_counts` for a stream. Only engagement moves the clock that closes windows."""
     timed = engagement(events).withWatermark("event_ts", f"{rule.tolerance_seconds} seconds")
-    return _window_counts(timed, F.count("*"), rule)
+    return _window_counts(timed, rule, "count(*) AS click_count")
 
 
 def trending_spells(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
@@ -134,7 +151,7 @@ def late_event_audit(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
     )
     closed_until = F.floor((F.unix_seconds("front") - rule.tolerance_seconds) / rule.slide_seconds)
     overdue = F.greatest(closed_until - time_bucket("event_ts", rule.slide_seconds), F.lit(0))
-    measured = used.join(overtaken, "arrived_at", "left").select(
+    measured = lookup(used, materialize(overtaken), ["arrived_at"], "event_ts").select(
         floor_time("arrived_at", HOUR).alias("arrival_hour"),
         F.greatest(seconds_between("event_ts", "front"), F.lit(0.0)).alias("behind"),
         F.least(overdue, F.lit(rule.windows_per_event)).alias("missed"),

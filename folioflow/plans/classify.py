@@ -13,7 +13,7 @@ from folioflow.sources.workspace import scratch_folder
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "questions")
+    return read_table(spark, data_dir, "questions", spread=True)
 
 
 def _model(questions: DataFrame, rules: TextRules) -> NaiveBayes:
@@ -22,8 +22,8 @@ def _model(questions: DataFrame, rules: TextRules) -> NaiveBayes:
 
 def classifier_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question as the word stems that the classifier reads."""
-    questions = read_table(spark, data_dir, "questions", spread=True)
-    return samples.question_tokens(questions, read_rules(spark, data_dir)).selectExpr(
+    questions, rules = _questions(spark, data_dir), read_rules(spark, data_dir)
+    return samples.question_tokens(questions, rules).selectExpr(
         "id", "array_join(tokens, ' ') AS tokens", "size(tokens) AS token_count"
     )
 

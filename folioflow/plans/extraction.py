@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.values import values_by_key
 from folioflow.jobs.extraction import open_extraction, write_extraction, write_rejects
-from folioflow.operators.extraction import anatomy, answer_keys, cleaning, exams, rubrics, segments
-from folioflow.operators.layout.matrices import matrix_versions
+from folioflow.operators.extraction import anatomy, answer_keys, cleaning, rubrics, segments
 from folioflow.sources.tables import read_table
 from folioflow.sources.workspace import scratch_folder
 
@@ -74,12 +73,7 @@ def split_rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_matrix_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix version that agrees best with each booklet's key, and whether to trust it."""
-    extraction = open_extraction(spark, data_dir)
-    return exams.choose_matrix_versions(
-        extraction.companions(),
-        matrix_versions(extraction.pages),
-        answer_keys.read_answer_keys(extraction.lines),
-    ).drop("items")
+    return open_extraction(spark, data_dir).best_versions().drop("items")
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +127,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its key each booklet covers, and whether a poor scan holds it back."""
-    coverage = open_extraction(spark, data_dir).coverage()
+    coverage = open_extraction(spark, data_dir).coverage
     return coverage.select("file_id", "ocr_pages", "expected", "recovered", "coverage", "held_back")
 
 

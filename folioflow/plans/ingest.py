@@ -85,7 +85,7 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the message stream into an empty store, and show the store."""
     work = scratch_folder(spark, "ingest")
-    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH)
+    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH, spread=True)
     start_ingest(messages, f"{work}/store", f"{work}/dead", f"{work}/progress").awaitTermination()
     stored = document_store(spark, f"{work}/store").read()
     return stored.select(

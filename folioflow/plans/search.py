@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from folioflow.jobs.search import answer_searches
-from folioflow.operators.search import analysis, clauses, scoring
+from folioflow.operators.search import analysis, clauses
 from folioflow.operators.search.batch import SearchBatch
-from folioflow.operators.search.index import SearchIndex
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.messages import FILES_PER_BATCH
 from folioflow.sources.rules import read_rules
@@ -24,7 +23,7 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answers(spark: SparkSession, data_dir: str) -> SearchBatch:
     rules = read_rules(spark, data_dir)
-    return answer_searches(_searches(spark, data_dir), _questions(spark, data_dir), rules)
+    return SearchBatch(_searches(spark, data_dir), _questions(spark, data_dir), rules)
 
 
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work, rules = scratch_folder(spark, "index"), read_rules(spark, data_dir)
     store = IndexStore(spark, f"{work}/index")
     store.rebuild(_questions(spark, data_dir), rules)
-    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH)
+    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH, spread=True)
     start_index_updates(messages, f"{work}/index", rules, f"{work}/progress").awaitTermination()
     return store.read().term_statistics()
 
@@ -69,16 +68,13 @@ def expand_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_best_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BM25 score of every question that a search text matches, before any filter."""
-    rules = read_rules(spark, data_dir)
-    wanted = clauses.search_clauses(_searches(spark, data_dir), rules)
-    index = SearchIndex.of_corpus(_questions(spark, data_dir), rules)
-    matches = scoring.search_matches(wanted, scoring.clause_occurrences(wanted, index))
-    return scoring.best_field_scores(matches)
+    return _answers(spark, data_dir).scores()
 
 
 def search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's page of ranked, filtered hits, with answers hidden from students."""
-    return _answers(spark, data_dir).pages()
+    """Write the full answer to every search, and show its page of ranked, filtered, masked hits."""
+    inputs = (_searches(spark, data_dir), _questions(spark, data_dir), read_rules(spark, data_dir))
+    return answer_searches(*inputs, scratch_folder(spark, "answers")).hits
 
 
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.functions.clock import utc_date
+from folioflow.functions.clock import DAY, floor_time, utc_date
+from folioflow.jobs.alerts import refresh_alerts
 from folioflow.jobs.warehouse import LOGISTICS_FACTS, PRODUCT_FACTS, load_warehouse
 from folioflow.operators.shop import alerts, events, facts, trends
 from folioflow.sources.event_log import ARRIVAL_DATE, read_archive, read_feed
 from folioflow.sources.stores import alert_table
 from folioflow.sources.tables import read_table, stream_table
-from folioflow.sources.workspace import materialize, scratch_folder, unique_name
+from folioflow.sources.workspace import scratch_folder, unique_name
 from folioflow.streaming.landing import start_archive, start_feed, start_landing
 from folioflow.streaming.shop import funnel_table, start_funnel, start_trend_alerts
 
@@ -114,22 +115,21 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_alert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the alerts known before the last arrival day, then those which that day changes."""
-    history = _events(spark, data_dir).withColumn(ARRIVAL_DATE, utc_date("arrived_at"))
-    last_day = history.agg(F.max(ARRIVAL_DATE)).scalar()
-    known = materialize(trends.sliding_counts(history.where(F.col(ARRIVAL_DATE) < last_day)))
-    table = alert_table(spark, scratch_folder(spark, "alerts"))
-    for counts in (known, trends.sliding_counts(history).subtract(known)):
-        table.upsert(alerts.alerts_to_cells(alerts.alert_records(counts)))
-    return table.read()
+    history, alerts_dir = _events(spark, data_dir), scratch_folder(spark, "alerts")
+    last_day = history.agg(floor_time(F.max("arrived_at"), DAY)).scalar()
+    refresh_alerts(history.where(F.col("arrived_at") < last_day), alerts_dir)
+    refresh_alerts(history, alerts_dir, since=last_day)
+    return alerts.rows_to_cells(alert_table(spark, alerts_dir).read())
 
 
 def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the raw log to the live trend job, and show the alerts of the windows that closed."""
     work = scratch_folder(spark, "trends")
+    feed_dir, alerts_dir = f"{work}/live", f"{work}/alerts"
     log = stream_table(spark, data_dir, "shop_log")
-    start_feed(log, f"{work}/live", f"{work}/feed_progress").awaitTermination()
-    start_trend_alerts(spark, f"{work}/live", f"{work}/alerts", f"{work}/progress").awaitTermination()
-    return alerts.cells_to_alerts(alert_table(spark, f"{work}/alerts").read())
+    start_feed(log, feed_dir, f"{work}/feed_progress").awaitTermination()
+    start_trend_alerts(spark, feed_dir, alerts_dir, f"{work}/progress").awaitTermination()
+    return alerts.rows_to_alerts(alert_table(spark, alerts_dir).read())
 
 
 def stream_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,21 @@ class DiskUsage(NamedTuple):
     size_bytes: int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is missing."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -34,12 +35,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def disk_usage(spark: SparkSession, path: str) -> DiskUsage:
     """The number and total size of the files at or under a path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     summary = filesystem.getContentSummary(location)
     return DiskUsage(summary.getFileCount(), summary.getLength())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.operators.search.index import SearchIndex, field_statistics, postings_of
-from folioflow.sources.keyed_table import MAX_CHANGE_SETS
 from folioflow.sources.rules import TextRules
-from folioflow.sources.versions import Version, VersionedFolder
+from folioflow.sources.versions import MAX_CHANGE_SETS, Version, VersionedFolder
 from folioflow.sources.workspace import materialize
 
 _TABLES = {
-    "fields": "id STRING, message_id BIGINT, field STRING, terms ARRAY<STRING>, field_length BIGINT",
+    "fields": (
+        "id STRING, message_id BIGINT, field STRING, terms ARRAY<STRING>, field_length BIGINT"
+    ),
     "postings": "field STRING, id STRING, field_length BIGINT, term STRING, positions ARRAY<INT>",
     "field_stats": "field STRING, field_docs BIGINT, total_length BIGINT",
 }
@@ -104,9 +106,13 @@ class IndexStore:
             fields.write.parquet(f"{folder}/fields")
             written = self._scan(folder, "fields")
             # Sorted files let Parquet skip every page that holds none of a search's terms.
-            postings_of(written).sortWithinPartitions("term").write.parquet(f"{folder}/postings")
+            postings = postings_of(written).sortWithinPartitions("term")
             statistics = field_statistics(written)
             if other_statistics is not None:
                 sums = (F.sum(name).alias(name) for name in ("field_docs", "total_length"))
                 statistics = statistics.unionByName(other_statistics).groupBy("field").agg(*sums)
-            statistics.write.parquet(f"{folder}/field_stats")
+            concurrently(
+                self._spark,
+                lambda: postings.write.parquet(f"{folder}/postings"),
+                lambda: statistics.write.parquet(f"{folder}/field_stats"),
+            )

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioflow.operators.ranking import first_per_key
-from folioflow.sources.versions import Version, VersionedFolder
-
-MAX_CHANGE_SETS = 64
+from folioflow.sources.versions import MAX_CHANGE_SETS, Version, VersionedFolder
 
 
 class KeyedTable:
@@ -34,13 +32,30 @@ class KeyedTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
-        self._newest_by = [newest_by] if newest_by else []
+        self._newest_by = newest_by
         self._max_change_sets = max_change_sets
         self.versions = VersionedFolder(spark, path)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not affect the returned frame."""
-        return self._newest_rows([self._scan(version) for version in self.versions.current()])
+        """The table as it is now; later writes do not affect the returned frame.
+
+        Only the changes are ranked. The snapshot is filtered by their keys, so while those are few
+        enough for Spark to broadcast, none of its rows is shuffled.
+        """
+        current = self.versions.current()
+        if not current:
+            return self._spark.range(0).select().to(self._schema)
+        snapshot, *changes = map(self._scan, current)
+        if not changes:
+            return snapshot
+        old, new = snapshot.alias("old"), self._newest_rows(changes).alias("new")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._keys))
+        if not self._newest_by:
+            return old.join(new, same_key, "left_anti").unionByName(new)
+        # Inside a struct, null compares as the lowest value.
+        is_stale = F.expr(f"struct(new.{self._newest_by}) < struct(old.{self._newest_by})")
+        kept = old.join(new, same_key & ~is_stale, "left_anti")
+        return kept.unionByName(new.join(old, same_key & is_stale, "left_anti"))
 
     def label(self) -> str | None:
         """The label given with the latest write."""
@@ -51,17 +66,15 @@ class KeyedTable:
         """Make `rows`, which hold each key once, the whole table."""
         self._write(rows, is_full=True, label=label)
 
-    def upsert(self, rows: DataFrame, compact: bool = False) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Add or replace `rows`, which hold each key once.
 
-        With `compact`, or when enough change sets have piled up to slow readers down, the merged
-        table is written as a new snapshot.
+        When enough change sets have piled up to slow readers down, the table is compacted.
         """
         current = self.versions.current()
-        if compact or not current or len(current) > self._max_change_sets:
-            self.replace(self._newest_rows([*map(self._scan, current), rows.to(self._schema)]))
-        else:
-            self._write(rows, is_full=False)
+        self._write(rows, is_full=not current)
+        if len(current) > self._max_change_sets:
+            self.compact()
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of `rows` whose non-null key is not stored yet.
@@ -78,6 +91,11 @@ class KeyedTable:
             rows = rows.join(stored, self._keys, "left_anti")
         self.upsert(rows)
 
+    def compact(self) -> None:
+        """Write the merged table as a new snapshot, if there are changes to merge."""
+        if len(self.versions.current()) > 1:
+            self.replace(self.read())
+
     def _scan(self, *versions: Version) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(each.path for each in versions))
 
@@ -86,11 +104,9 @@ class KeyedTable:
             rows.to(self._schema).write.parquet(path)
 
     def _newest_rows(self, layers: list[DataFrame]) -> DataFrame:
-        if not layers:
-            return self._spark.range(0).select().to(self._schema)
         if len(layers) == 1:
             return layers[0]
         numbered = (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers))
-        order = [F.desc(name) for name in (*self._newest_by, "_layer")]
+        order = [F.desc(name) for name in (self._newest_by, "_layer") if name]
         stacked = reduce(DataFrame.unionByName, numbered)
         return first_per_key(stacked, self._keys, order).drop("_layer")

@@ -5,6 +5,12 @@ from pyspark.sql import SparkSession
 from folioflow.sources.document_schema import DOCUMENT
 from folioflow.sources.keyed_table import KeyedTable
 
+# The column families of the alert table, and the qualifiers of the text cells in each.
+ALERT_FAMILIES = {
+    "cf_metrics": ("product_id", "click_count", "window_start", "window_end"),
+    "cf_alerts": ("is_trend",),
+}
+
 
 def document_store(spark: SparkSession, path: str) -> KeyedTable:
     """Whole documents by id, with the `message_id` that brought each one, if any did.
@@ -22,6 +28,9 @@ def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Trend alerts in the shape of a wide-column store: one row per text cell."""
-    schema = "row_key STRING, family STRING, qualifier STRING, cell_value STRING"
-    return KeyedTable(spark, path, schema, ["row_key", "family", "qualifier"])
+    """Trend alerts in the shape of a wide-column store: a struct of text cells per family."""
+    families = ", ".join(
+        f"{family} STRUCT<{', '.join(f'{name}: STRING' for name in qualifiers)}>"
+        for family, qualifiers in ALERT_FAMILIES.items()
+    )
+    return KeyedTable(spark, path, f"row_key STRING, {families}", ["row_key"])

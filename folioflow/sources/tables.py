@@ -52,32 +52,39 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_MIN_BYTES_PER_TASK = 256 * 1024
+_MIN_BYTES_PER_TASK = 128 * 1024
 
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table.
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that has fewer row groups than the cluster has cores.
 
-    Set `spread` before costly per-row work. A Parquet row group is read by one task, so a table
-    with fewer row groups than the cluster has cores is dealt out first. Larger tables are
-    parallel as they are and never pay for that shuffle.
+    A Parquet row group is read by one task. Larger tables are parallel as they are and never pay
+    for this shuffle.
     """
-    path = _table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return table
+    spark = table.sparkSession
     usage = disk_usage(spark, path)
-    row_groups = max(usage.files, math.ceil(usage.size_bytes / _ROW_GROUP_BYTES))
+    row_groups = max(usage.files, math.ceil(usage.size_bytes / _ROW_GROUP_BYTES), 1)
     tasks = min(spark.sparkContext.defaultParallelism, usage.size_bytes // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks >= 2 * max(row_groups, 1) else table
+    return table.repartition(tasks) if tasks >= 2 * row_groups else table
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table. Set `spread` before costly per-row work, to use every core."""
+    path = _table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(table, path) if spread else table
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Read one input table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -85,4 +92,5 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob but no single file, and a table may be either.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return reader.parquet(_table_path(folder, f"{{{name}}}"))
+    stream = reader.parquet(_table_path(folder, f"{{{name}}}"))
+    return _spread(stream, _table_path(data_dir, name)) if spread else stream

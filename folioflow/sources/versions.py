@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from folioflow.sources.filesystem import child_names, create_marker, exists
 
+# Readers open every change since the last full version; beyond this many, a writer merges them.
+MAX_CHANGE_SETS = 64
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|change)(?:-(.+))?")
 

@@ -6,21 +6,26 @@ Every executor can reach that folder, so losing an executor loses nothing.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.sources.filesystem import locate
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured checkpoint folder. Only a single-machine session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="folioflow-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="folioflow-"))
+    return context.getCheckpointDir()
 
 
 def unique_name(purpose: str) -> str:
@@ -34,6 +39,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, for frames that several steps read."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once and cut its lineage, for frames that several steps read.
+
+    It is written as Parquet. Unlike with a checkpoint, later steps then read only the columns they
+    need, and Spark knows the true size when it decides what to broadcast. The folder made here is
+    removed when the enclosing `temporary_stages` block ends, or else with the application.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stage")
+    frame.write.parquet(path, mode="errorifexists")
+    filesystem, own_folder = locate(spark, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(filesystem.delete, own_folder, True)
+    else:
+        filesystem.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Free what the block materializes when it ends, so that a long-running job leaves no trail."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

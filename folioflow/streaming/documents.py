@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.ingest.routing import admit, latest_documents, refused_documents
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import TextRules
@@ -40,8 +41,11 @@ def start_ingest(
 
     def write(batch: DataFrame) -> None:
         judged = materialize(batch)
-        store.upsert(latest_documents(judged))
-        quarantine.insert_new(refused_documents(judged))
+        concurrently(
+            batch.sparkSession,
+            lambda: store.upsert(latest_documents(judged)),
+            lambda: quarantine.insert_new(refused_documents(judged)),
+        )
 
     return start_batches(admitted, write, checkpoint_dir, poll_interval)
 

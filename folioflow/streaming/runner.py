@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from folioflow.sources.workspace import temporary_stages
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, poll_interval: str | None) -> StreamingQuery:
+
+def start(
+    writer: DataStreamWriter, checkpoint_dir: str, poll_interval: str | None
+) -> StreamingQuery:
     """Start a stream that records its progress in `checkpoint_dir`."""
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
@@ -24,5 +28,10 @@ def start_batches(
     Progress is recorded only after `write` returns, so after a crash it gets the same batch again
     and has to be idempotent.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: write(batch))
+
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_stages():
+            write(batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     return start(writer, checkpoint_dir, poll_interval)

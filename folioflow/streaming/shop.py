@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from folioflow.operators.shop.alerts import alert_records, alerts_to_cells
+from folioflow.operators.shop.alerts import alert_records, alerts_to_rows
 from folioflow.operators.shop.events import parse_events
 from folioflow.operators.shop.facts import daily_funnel
 from folioflow.operators.shop.trends import DEFAULT_RULE, TrendRule, live_sliding_counts
@@ -28,8 +28,8 @@ def start_trend_alerts(
 ) -> StreamingQuery:
     """Watch a folder of JSON-lines events and store each product's windows as they close."""
     counts = live_sliding_counts(parse_events(watch_feed(spark, feed_dir)), rule)
-    cells = alerts_to_cells(alert_records(counts))
-    return start_batches(cells, alert_table(spark, alerts_dir).upsert, checkpoint_dir, poll_interval)
+    rows = alerts_to_rows(alert_records(counts))
+    return start_batches(rows, alert_table(spark, alerts_dir).upsert, checkpoint_dir, poll_interval)
 
 
 def funnel_table(spark: SparkSession, path: str) -> KeyedTable:
