@@ -20,7 +20,7 @@ _DRAFT_WORD = regex(r"\bRASCUNHO\b", ignore_case=True)
 MAX_DRAFT_LENGTH = 399
 
 # Print codes, labels of empty space, and page numbers.
-_FURNITURE = regex(r"^(?:\*R\d+\*|[ÁA]rea livre|RASCUNHO|\d{1,3})?\z", ignore_case=True)
+_FURNITURE = regex(r"^\s*+(?:\*R\d+\*|[ÁA]rea livre|RASCUNHO|\d{1,3})?\s*+\z", ignore_case=True)
 
 
 def mentions_draft(text: ColumnOrName) -> Column:
@@ -31,4 +31,6 @@ def mentions_draft(text: ColumnOrName) -> Column:
 def is_noise(line: ColumnOrName, header: ColumnOrName) -> Column:
     """Whether a line is blank, page furniture, or the running header, which may be null."""
     content = trim(line)
-    return content.rlike(_FURNITURE) | F.equal_null(F.lower(content), F.lower(header))
+    # Changing case is the costly part, and a line of another length needs none.
+    same_length = F.equal_null(F.length(content), F.length(header))
+    return F.rlike(line, F.lit(_FURNITURE)) | (same_length & (F.lower(content) == F.lower(header)))

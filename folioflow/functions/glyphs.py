@@ -17,6 +17,7 @@ _LIGATURES = {"ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl"}
 _STAND_INS = {"Ɵ": "ti", "Ʃ": "tt"}
 
 _CONTROL_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]+"
+_REPLACEABLE = r"[\x00-\x1F\xADƟƩﬀ-ﬄ]"
 
 # Closing one gap can put a ligature in front of the next gap ('ff i x'). That only happens within
 # two letters of the gap just closed (\G), so the second branch reaches the fixed point in one pass.
@@ -47,9 +48,12 @@ def repair_ligatures(text: ColumnOrName) -> Column:
 
 def repair_line(line: ColumnOrName, watermark: str = WATERMARK) -> Column:
     """A line without tabs, soft hyphens and watermarks, and with its ligatures repaired."""
-    plain = _spell_out(as_column(line), {"\t": " ", "\xad": "", "Ɵ": "ti"})
-    unmarked = F.regexp_replace(plain, regex(watermark, ignore_case=True), "")
-    return repair_ligatures(_spell_out(unmarked, _LIGATURES))
+    line, mark = as_column(line), regex(watermark, ignore_case=True)
+    plain = _spell_out(line, {"\t": " ", "\xad": "", "Ɵ": "ti"})
+    respelled = repair_ligatures(_spell_out(F.regexp_replace(plain, mark, ""), _LIGATURES))
+    # Most lines have no character to replace, and skip the dozen steps that do so.
+    rejoined = F.regexp_replace(F.regexp_replace(line, mark, ""), _LIGATURE_GAP, "$1")
+    return F.when(line.rlike(_REPLACEABLE), respelled).otherwise(rejoined)
 
 
 class Legibility(NamedTuple):

@@ -7,8 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.corpus.upkeep import with_catch_all_text
-from folioflow.sources.catalog_tables import point_alias, quoted
+from folioflow.sources.catalog_tables import point_alias, quoted, save_table
 
 
 class MigrationError(RuntimeError):
@@ -19,7 +20,7 @@ def serve_if_absent(documents: DataFrame, table: str, alias: str) -> None:
     """Create the first table and its alias, unless the alias exists already."""
     spark = documents.sparkSession
     if not spark.catalog.tableExists(quoted(alias)):
-        documents.write.saveAsTable(quoted(table), format="parquet", mode="ignore")
+        save_table(documents, table, "ignore")
         point_alias(spark, alias, table)
 
 
@@ -37,8 +38,8 @@ def migrate(
         raise MigrationError(f"The table {old_table} does not exist.")
     if spark.catalog.tableExists(new):
         raise MigrationError(f"The table {new_table} exists already.")
-    convert(spark.table(old)).write.saveAsTable(new, format="parquet")
-    expected, copied = spark.table(old).count(), spark.table(new).count()
+    save_table(convert(spark.table(old)), new_table, "errorifexists")
+    expected, copied = concurrently(spark, spark.table(old).count, spark.table(new).count)
     if copied != expected:
         raise MigrationError(f"{new_table} has {copied} rows, but {old_table} has {expected}.")
     point_alias(spark, alias, new_table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from folioflow.concurrency import concurrently
 from folioflow.operators.shop.events import clean_events
 from folioflow.operators.shop.facts import logistics_summary, product_performance
-from folioflow.sources.catalog_tables import create_database, quoted
+from folioflow.sources.catalog_tables import create_database, save_table
 from folioflow.sources.event_log import ARRIVAL_DATE, archive_days, read_archive
 from folioflow.sources.workspace import materialize
 
@@ -43,13 +43,9 @@ def load_warehouse(
     load_date = pick_load_date(archive, as_of)
     events = materialize(clean_events(archive.where(F.col(ARRIVAL_DATE) == load_date)))
     create_database(spark, database, location)
-
-    def replace_table(name: str, facts: DataFrame) -> None:
-        facts.write.saveAsTable(quoted(f"{database}.{name}"), format="parquet", mode="overwrite")
-
     concurrently(
         spark,
-        lambda: replace_table(PRODUCT_FACTS, product_performance(events)),
-        lambda: replace_table(LOGISTICS_FACTS, logistics_summary(events)),
+        lambda: save_table(product_performance(events), f"{database}.{PRODUCT_FACTS}", "overwrite"),
+        lambda: save_table(logistics_summary(events), f"{database}.{LOGISTICS_FACTS}", "overwrite"),
     )
     return load_date

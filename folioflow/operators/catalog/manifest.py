@@ -57,13 +57,19 @@ def pending_files(wanted: DataFrame, files: DataFrame) -> DataFrame:
 def manifest_size(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """The number and size of the wanted entries per year, and overall under a null year."""
     sizes = files.selectExpr("path AS target_path", "size_bytes")
-    return (
+    years = (
         wanted.join(sizes, "target_path", "left")
-        .rollup("ano")
+        .groupBy("ano")
         .agg(
             F.expr("count(*) AS files"),
             F.expr("count_if(size_bytes IS NULL) AS unknown_sizes"),
-            F.expr("coalesce(sum(size_bytes), 0) AS total_bytes"),
+            F.expr("sum(size_bytes) AS total_bytes"),
         )
+    )
+    counts = years.columns[1:]
+    overall = years.agg(*(F.sum(name).alias(name) for name in counts))
+    return (
+        years.unionByName(overall, allowMissingColumns=True)
+        .fillna(0, counts)
         .withColumn("megabytes", F.col("total_bytes") / 1_000_000)
     )

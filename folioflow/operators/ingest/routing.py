@@ -35,9 +35,8 @@ def admit(feed: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.nullif("verdict", F.lit(VALID)), F.when(F.size("unknown_fields") > 0, REFUSED_BY_STORE)
     )
-    return check_documents(on_topic(feed, QUESTIONS_TOPIC)).select(
-        *feed.columns, reason.alias("motivo"), "document"
-    )
+    messages = on_topic(feed, QUESTIONS_TOPIC).drop("motivo", "origem")
+    return check_documents(messages).select(*messages.columns, reason.alias("motivo"), "document")
 
 
 def latest_documents(admitted: DataFrame) -> DataFrame:

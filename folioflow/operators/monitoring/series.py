@@ -15,9 +15,11 @@ from folioflow.functions.clock import (
     seconds_between,
     time_bucket,
 )
+from folioflow.operators.sequences import Sequences, before
 
 COUNTER_SUFFIX = "_total"
 BUCKET_SUFFIX = "_bucket"
+CACHE_COUNTERS = {"hits": "cache_hits_total", "misses": "cache_misses_total"}
 
 RATE_STEP_SECONDS = 10
 RATE_RANGE_SECONDS = MINUTE
@@ -64,17 +66,21 @@ def _at_each_step(spans: DataFrame, step_seconds: int) -> DataFrame:
     )
 
 
+def _growth(earlier: Column) -> Column:
+    """How far a counter's `value` has risen. If it fell, the counter restarted from 0."""
+    value = F.col("value")
+    return F.when(value < earlier, value).otherwise(value - earlier)
+
+
 def _increases(counters: DataFrame, step_seconds: int, range_seconds: int) -> DataFrame:
     """Per series and step with two samples in range, the `increase` and the `duration` it took.
 
-    Each pair of neighbouring samples counts at the steps that have both in range. A value that
-    fell means that the counter restarted from 0.
+    Each pair of neighbouring samples counts at the steps that have both in range.
     """
     in_time = _in_time()
-    value, earlier = F.col("value"), F.lag("value").over(in_time)
     pairs = _in_blocks(counters, step_seconds, range_seconds).withColumns(
         {
-            "increase": F.when(value < earlier, value).otherwise(value - earlier),
+            "increase": _growth(F.lag("value").over(in_time)),
             "since": F.lag("ts").over(in_time),
             "last_step": F.lag("last_step").over(in_time),
         }
@@ -110,6 +116,25 @@ def counter_rates(
     )
 
 
+def scraped_hit_rates(
+    samples: DataFrame, step_seconds: int = RATE_STEP_SECONDS, range_seconds: int = 5 * MINUTE
+) -> DataFrame:
+    """The cache's hits and misses per second over a trailing range, and the share that hit."""
+    metric = F.col("metric")
+    counters = samples.where(metric.isin(*CACHE_COUNTERS.values()))
+    rates = (
+        F.sum(F.when(metric == counter, F.col("rate"))).alias(f"{outcome}_per_second")
+        for outcome, counter in CACHE_COUNTERS.items()
+    )
+    share = F.expr("try_divide(hits_per_second, hits_per_second + misses_per_second)")
+    steps = counter_rates(counters, step_seconds, range_seconds).groupBy("step_ts").agg(*rates)
+    return steps.withColumn("hit_rate", share)
+
+
+def _buckets(samples: DataFrame) -> DataFrame:
+    return samples.where(F.col("metric").endswith(BUCKET_SUFFIX) & F.col("label").rlike(_BOUND))
+
+
 def _quantile(percent: int) -> Column:
     """Interpolate within the bucket that holds the rank; the overflow bucket gives its floor."""
     return F.expr(
@@ -122,21 +147,15 @@ def _quantile(percent: int) -> Column:
     )
 
 
-def histogram_quantiles(
-    samples: DataFrame,
-    step_seconds: int = RATE_STEP_SECONDS,
-    range_seconds: int = RATE_RANGE_SECONDS,
-) -> DataFrame:
-    """Percentiles over a trailing range, from buckets whose label is their upper bound.
+def _quantiles(increases: DataFrame, *keys: str) -> DataFrame:
+    """The percentiles of each histogram, from the increases of its buckets.
 
     A missed scrape can leave a bucket below a smaller one, so counts are first made to rise.
     """
-    buckets = samples.where(F.col("metric").endswith(BUCKET_SUFFIX) & F.col("label").rlike(_BOUND))
-    histogram = Window.partitionBy("metric", "step_ts")
+    histogram = Window.partitionBy(*keys)
     rising = histogram.orderBy("bound")
     return (
-        _increases(buckets, step_seconds, range_seconds)
-        .groupBy("metric", "step_ts", F.col("label").try_cast("double").alias("bound"))
+        increases.groupBy(*keys, F.col("label").try_cast("double").alias("bound"))
         .agg(F.sum("increase").alias("upto"))
         .withColumns(
             {"upto": F.max("upto").over(rising), "is_overflow": F.col("bound") == float("inf")}
@@ -150,11 +169,29 @@ def histogram_quantiles(
             }
         )
         .where("observations > 0 AND buckets > 1")
-        .groupBy("metric", "step_ts", "observations")
+        .groupBy(*keys, "observations")
         .agg(*map(_quantile, QUANTILE_PERCENTS))
     )
 
 
+def histogram_quantiles(
+    samples: DataFrame,
+    step_seconds: int = RATE_STEP_SECONDS,
+    range_seconds: int = RATE_RANGE_SECONDS,
+) -> DataFrame:
+    """Percentiles over a trailing range, from buckets whose label is their upper bound."""
+    increases = _increases(_buckets(samples), step_seconds, range_seconds)
+    return _quantiles(increases, "metric", "step_ts")
+
+
+def histogram_summary(samples: DataFrame) -> DataFrame:
+    """Each histogram's percentiles over all of the samples, such as those of one ingest run."""
+    series = Sequences(_SERIES, ["ts"], time_bucket("ts", HOUR))
+    buckets = _buckets(samples).where("value IS NOT NULL")
+    pairs = series.scan(buckets, earlier=before.nearest("value")).where("earlier IS NOT NULL")
+    return _quantiles(pairs.withColumn("increase", _growth(F.col("earlier"))), "metric")
+
+
 def resample_gauges(
     samples: DataFrame,
     step_seconds: int = GAUGE_STEP_SECONDS,

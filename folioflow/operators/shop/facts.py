@@ -1,5 +1,7 @@
 """Warehouse facts: which products convert, and what happens to orders."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,16 +78,16 @@ def approx_unique_buyers(events: DataFrame, precision: int = SKETCH_PRECISION) -
         .groupBy("category", "product_id")
         .agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", precision).alias("users"))
     )
-    level = "CASE grouping_id() WHEN 0 THEN 'product' WHEN 1 THEN 'category' ELSE 'all' END"
-    return (
-        products.rollup("category", "product_id")
-        .agg(
-            F.expr(level).alias("level"),
-            F.sum("events").alias("events"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("unique_buyers"),
-        )
-        .select("level", "category", "product_id", "events", "unique_buyers")
+    merged = (F.sum("events").alias("events"), F.hll_union_agg("users").alias("users"))
+    categories = products.groupBy("category").agg(*merged)
+    levels = {"product": products, "category": categories, "all": categories.agg(*merged)}
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (sketches.withColumn("level", F.lit(level)) for level, sketches in levels.items()),
     )
+    return stacked.selectExpr(
+        "level", "category", "product_id", "events", "hll_sketch_estimate(users) AS unique_buyers"
+    ).fillna(0, ["events", "unique_buyers"])
 
 
 def _checkouts(events: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ A query that runs a job gives it a fresh folder under `spark.checkpoint.dir` and
 job stored there.
 """
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.discovery import public_functions
 from folioflow.plans import (
     carts,
     catalog,
@@ -29,10 +29,4 @@ _SUBJECTS = (shop, catalog, layout, extraction, corpus, ingest, search, classify
 
 def named_queries() -> dict[str, Query]:
     """Every query by name: the public functions that this package's modules define."""
-    return {
-        name: member
-        for subject in _SUBJECTS
-        for name, member in vars(subject).items()
-        if inspect.isfunction(member) and inspect.getmodule(member) is subject
-        if not name.startswith("_")
-    }
+    return public_functions(*_SUBJECTS)

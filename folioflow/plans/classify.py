@@ -20,6 +20,11 @@ def _model(questions: DataFrame, rules: TextRules) -> NaiveBayes:
     return NaiveBayes.fit(samples.training_set(questions), rules)
 
 
+def _backfill(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    load_documents(_questions(spark, data_dir), f"{work}/store")
+    return labelling.backfill_competences(spark, f"{work}/store", work, read_rules(spark, data_dir))
+
+
 def classifier_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question as the word stems that the classifier reads."""
     questions, rules = _questions(spark, data_dir), read_rules(spark, data_dir)
@@ -52,9 +57,8 @@ def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_competences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus, infer its missing competences, and show every question's label."""
-    questions, work = _questions(spark, data_dir), scratch_folder(spark, "labelling")
-    load_documents(questions, f"{work}/store")
-    labelling.backfill_competences(spark, f"{work}/store", work, read_rules(spark, data_dir))
+    questions, work = read_table(spark, data_dir, "questions"), scratch_folder(spark, "labelling")
+    _backfill(spark, data_dir, work)
     earlier = questions.select("id", samples.needs_label().alias("was_unlabelled"))
     labelled = document_store(spark, f"{work}/store").read().join(earlier, "id")
     return labelled.selectExpr(
@@ -64,3 +68,12 @@ def backfill_competences(spark: SparkSession, data_dir: str) -> DataFrame:
         "fonte_metadados",
         "was_unlabelled AND competencia IS NOT NULL AS inferred",
     )
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the backfill and show its report: labels inferred per year, and how far to trust them."""
+    report = _backfill(spark, data_dir, scratch_folder(spark, "labelling"))
+    years = report.selectExpr("*", "explode_outer(inferred_per_year) AS (ano, inferred)")
+    return years.selectExpr(
+        "CAST(ano AS INT)", "coalesce(inferred, 0) AS inferred", "samples", "accuracy", "baseline"
+    )

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.values import values_by_key
 from folioflow.jobs.extraction import open_extraction, write_extraction, write_rejects
+from folioflow.jobs.publishing import publish_extraction
 from folioflow.operators.extraction import anatomy, answer_keys, cleaning, rubrics, segments
+from folioflow.sources.messages import watch_messages
+from folioflow.sources.stores import document_store
 from folioflow.sources.tables import read_table
 from folioflow.sources.workspace import scratch_folder
+from folioflow.streaming.documents import start_ingest
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +160,21 @@ def union_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_exam_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extraction, and show the documents that it wrote as flat rows."""
     outputs = write_extraction(open_extraction(spark, data_dir), scratch_folder(spark, "corpus"))
-    return outputs.documents.select(
+    return _flat_documents(outputs.documents)
+
+
+def ingest_extracted_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the corpus, publish its files, consume the messages, and show the store."""
+    work = scratch_folder(spark, "archive")
+    write_extraction(open_extraction(spark, data_dir), work)
+    publish_extraction(spark, work, f"{work}/messages", f"{work}/dead_letters")
+    messages = watch_messages(spark, f"{work}/messages")
+    start_ingest(messages, f"{work}/store", f"{work}/dead", f"{work}/progress").awaitTermination()
+    return _flat_documents(document_store(spark, f"{work}/store").read())
+
+
+def _flat_documents(documents: DataFrame) -> DataFrame:
+    return documents.select(
         "id",
         "ano",
         "area",

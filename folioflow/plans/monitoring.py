@@ -58,11 +58,21 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.counter_rates(_samples(spark, data_dir))
 
 
+def scraped_cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache's hit rate over the trailing five minutes, from the service's scraped counters."""
+    return series.scraped_hit_rates(_samples(spark, data_dir))
+
+
 def histogram_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over the trailing minute, from cumulative histogram buckets."""
     return series.histogram_quantiles(_samples(spark, data_dir))
 
 
+def histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request and write latency percentiles over the whole span of the scrapes."""
+    return series.histogram_summary(_samples(spark, data_dir))
+
+
 def resample_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gauge on a five-second grid, as sum and maximum across its series."""
     return series.resample_gauges(_samples(spark, data_dir))

@@ -77,6 +77,14 @@ def search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_searches(*inputs, scratch_folder(spark, "answers")).hits
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the search index, then score from its files alone and show each search's page."""
+    questions, rules = _questions(spark, data_dir), read_rules(spark, data_dir)
+    store = IndexStore(spark, scratch_folder(spark, "index"))
+    store.rebuild(questions, rules)
+    return SearchBatch(_searches(spark, data_dir), questions, rules, store.read()).pages()
+
+
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each search is valid, and its exact number of hits and pages."""
     return _answers(spark, data_dir).totals()

@@ -14,6 +14,7 @@ from folioflow.sources.stores import alert_table
 from folioflow.sources.tables import read_table, stream_table
 from folioflow.sources.workspace import scratch_folder, unique_name
 from folioflow.streaming.landing import start_archive, start_feed, start_landing
+from folioflow.streaming.runner import await_all
 from folioflow.streaming.shop import funnel_table, start_funnel, start_trend_alerts
 
 
@@ -25,8 +26,7 @@ def land_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw log, then count the lines in each archive folder and in the live feed."""
     work = scratch_folder(spark, "landing")
     log = stream_table(spark, data_dir, "shop_log")
-    for query in start_landing(log, f"{work}/archive", f"{work}/live", f"{work}/progress"):
-        query.awaitTermination()
+    await_all(start_landing(log, f"{work}/archive", f"{work}/live", f"{work}/progress"))
     archived = read_archive(spark, f"{work}/archive").selectExpr(
         f"CAST({ARRIVAL_DATE} AS STRING) AS folder", "line"
     )

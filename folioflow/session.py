@@ -12,8 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark reclaim the checkpoints of frames that are no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has hundreds of generated classes, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader per session, streams share those classes and they compile faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Databases, tables and views in the session's catalog."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def quoted(name: str) -> str:
@@ -17,6 +17,18 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(statement)
 
 
+def save_table(rows: DataFrame, table: str, mode: str) -> None:
+    """Write an external Parquet table in its database's folder.
+
+    Dropping such a table leaves its files, and overwriting it works even if the catalog is one
+    that forgets its tables between runs.
+    """
+    catalog = rows.sparkSession.catalog
+    database, _, name = table.rpartition(".")
+    folder = catalog.getDatabase(quoted(database or catalog.currentDatabase())).locationUri
+    rows.write.saveAsTable(quoted(table), format="parquet", mode=mode, path=f"{folder}/{name}")
+
+
 def point_alias(spark: SparkSession, alias: str, table: str) -> None:
     """Make the view `alias` show the table.
 

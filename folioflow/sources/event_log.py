@@ -9,6 +9,16 @@ from folioflow.sources.filesystem import child_names
 ARRIVAL_DATE = "arrival_date"
 
 
+def watch_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
+    """The lines of the log files put in a folder, as a stream of (line, arrived_at).
+
+    A line arrives when its file was last written, so a replayed batch lands in the same day.
+    """
+    return spark.readStream.text(inbox_dir).selectExpr(
+        "value AS line", "_metadata.file_modification_time AS arrived_at"
+    )
+
+
 def archive_days(spark: SparkSession, archive_dir: str) -> list[date]:
     """The days that have a folder in the archive, oldest first."""
     prefix = f"{ARRIVAL_DATE}="
@@ -18,6 +28,8 @@ def archive_days(spark: SparkSession, archive_dir: str) -> list[date]:
 
 def read_archive(spark: SparkSession, archive_dir: str, skip_unreadable: bool = False) -> DataFrame:
     """The archive's lines with their arrival date. A filter on that date prunes the folders."""
+    if not archive_days(spark, archive_dir):
+        return spark.range(0).selectExpr("'' AS line", f"CAST(NULL AS DATE) AS {ARRIVAL_DATE}")
     return (
         spark.read.schema(f"line STRING, {ARRIVAL_DATE} STRING")
         .options(ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
@@ -32,7 +44,7 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def watch_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The live feed's lines as a stream. A file whose name starts with '_' is still being written."""
+    """The live feed's lines as a stream. Files whose names start with '_' are unfinished."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

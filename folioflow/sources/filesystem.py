@@ -19,6 +19,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark reports it for the files that it reads."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = locate(spark, path)

@@ -58,7 +58,7 @@ def watch_messages(
 ) -> DataFrame:
     """A folder's messages as a stream, from the earliest and in bounded batches."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).drop("motivo", "origem")
+    return reader.parquet(folder)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -86,6 +86,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def send_to_kafka(messages: DataFrame, servers: str) -> None:
+    """Send messages to their topics, each key's in order. Needs Spark's Kafka connector."""
+    in_order = messages.repartition("msg_key").sortWithinPartitions("message_id")
+    options = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": True}
+    to_kafka_records(in_order).write.format("kafka").options(**options).save()
+
+
 def watch_kafka(
     spark: SparkSession, servers: str, topic: str, messages_per_batch: int = KAFKA_MESSAGES_PER_BATCH
 ) -> DataFrame:

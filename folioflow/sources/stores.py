@@ -1,9 +1,10 @@
 """The keyed tables that several jobs share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from folioflow.sources.document_schema import DOCUMENT
 from folioflow.sources.keyed_table import KeyedTable
+from folioflow.sources.tables import read_table
 
 # The column families of the alert table, and the qualifiers of the text cells in each.
 ALERT_FAMILIES = {
@@ -21,6 +22,16 @@ def document_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["id"], newest_by="message_id")
 
 
+def read_corpus(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The documents of a store, or without one those of the `questions` table."""
+    if store_dir is None:
+        return read_table(spark, data_dir, "questions", spread=True)
+    store = document_store(spark, store_dir)
+    if not store.versions.current():
+        raise FileNotFoundError(f"There is no document store at {store_dir}.")
+    return store.read()
+
+
 def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
     """Refused messages, untouched, with the reason (`motivo`) and who refused them (`origem`)."""
     schema = "message_id BIGINT, msg_key STRING, payload STRING, motivo STRING, origem STRING"

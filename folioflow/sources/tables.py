@@ -4,6 +4,7 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from folioflow.sources.document_schema import DOCUMENT
 from folioflow.sources.filesystem import disk_usage
@@ -79,6 +80,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread(table, path) if spread else table
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Replace one input table."""
+    declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
+    declared.write.parquet(_table_path(data_dir, name), mode="overwrite")
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

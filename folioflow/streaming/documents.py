@@ -1,12 +1,13 @@
 """Consuming document messages into the store and into the search index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folioflow.concurrency import concurrently
 from folioflow.operators.ingest.routing import admit, latest_documents, refused_documents
 from folioflow.sources.index_store import IndexStore
+from folioflow.sources.messages import send_to_kafka, watch_messages
 from folioflow.sources.rules import TextRules
 from folioflow.sources.stores import dead_letter_table, document_store
 from folioflow.sources.workspace import materialize
@@ -64,3 +65,18 @@ def start_index_updates(
         index.update(latest_documents(batch), rules)
 
     return start_batches(admit(messages), write, checkpoint_dir, poll_interval)
+
+
+def start_kafka_relay(
+    spark: SparkSession,
+    messages_dir: str,
+    servers: str,
+    checkpoint_dir: str,
+    poll_interval: str | None = None,
+) -> StreamingQuery:
+    """Send a folder's messages on to Kafka, each at least once."""
+
+    def write(batch: DataFrame) -> None:
+        send_to_kafka(batch, servers)
+
+    return start_batches(watch_messages(spark, messages_dir), write, checkpoint_dir, poll_interval)

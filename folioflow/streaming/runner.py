@@ -1,6 +1,6 @@
 """Starting streams in one uniform way."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +16,16 @@ def start(
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of these streams end. If one fails, stop the others and raise its error."""
+    try:
+        while running := [query for query in queries if not query.awaitTermination(1)]:
+            queries = running
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame], None],

@@ -99,10 +99,6 @@ def _highlight_fragments(tables, rows):
         assert second is None or max(_stretches(second, text, matched))[0] >= end
 
 
-def _stream_cache_hit_rate(tables, rows):
-    assert_same_rows(rows, tables.sql(equivalent_sql()["cache_hit_rate"])[1])
-
-
 _LAWS = {
     "approx_unique_buyers": _approx_unique_buyers,
     "approx_latency_percentiles": _approx_latency_percentiles,
@@ -110,12 +106,19 @@ _LAWS = {
     "publish_documents": _publish_documents,
     "export_carts": _export_carts,
     "highlight_fragments": _highlight_fragments,
-    "stream_cache_hit_rate": _stream_cache_hit_rate,
+}
+
+# Queries that reach the result of another one by a different route.
+_SAME_RESULT = {
+    "stream_cache_hit_rate": "cache_hit_rate",
+    "search_stored_index": "search_questions",
+    "ingest_extracted_corpus": "extract_exam_corpus",
 }
 
 
 def assert_query_result(name, tables, rows):
     """Check the rows that a query gave on these tables."""
+    name = _SAME_RESULT.get(name, name)
     if name in _LAWS:
         _LAWS[name](tables, rows)
     elif statement := equivalent_sql().get(name):

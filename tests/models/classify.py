@@ -116,3 +116,10 @@ def backfill_competences(tables):
             inferred |= {question.id: (label, "inferido", True) for question in same}
     for q in tables.questions:
         yield q.id, q.ano, *inferred.get(q.id, (_first_label(q), q.fonte_metadados, False))
+
+
+def classification_report(tables):
+    tested = list(leave_one_out(tables))
+    quality = (len(tested), *(tested[0][-2:] if tested else (None, None)))
+    years = Counter(year for _, year, *_, inferred in backfill_competences(tables) if inferred)
+    return [(year, years[year], *quality) for year in years or [None]]

@@ -1,19 +1,55 @@
-"""Every named query against its independent definition."""
+"""Every named query against its independent definition, on four kinds of input."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
+from tests.awkward import write_awkward_tables
 from tests.expectations import QUERIES, assert_query_result
+from tests.support.build import write_tables
 from tests.support.compare import rows_of
+from tests.support.settings import as_if_large
 from tests.support.tables import Tables
 
+# Without any line to load, the nightly job has to fail rather than empty the warehouse.
+NEED_INPUT = ("daily_warehouse_load", "daily_logistics_load")
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward_as_if_large", "empty"])
+def case(request):
+    return request.param
+
 
 @pytest.fixture(scope="module")
-def sample_tables(data_root):
-    return Tables(data_root / "sf0.01")
+def tables(spark, case, data_root, tmp_path_factory):
+    if case == "sample":
+        return Tables(data_root / "sf0.01")
+    folder = tmp_path_factory.mktemp(case)
+    return write_tables(folder) if case == "empty" else write_awkward_tables(folder, seed=case)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, case, tables):
+    """The future rows of each selected query. Small queries mostly wait, so several run at once."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = [test.callspec.params["name"] for test in tests if test.callspec.params["case"] == case]
+
+    def run(name):
+        return rows_of(QUERIES[name](spark, tables.folder))
+
+    settings = as_if_large(spark) if case == "awkward_as_if_large" else nullcontext()
+    with settings:
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_sample_tables(spark, sample_tables, name):
-    rows = rows_of(QUERIES[name](spark, sample_tables.folder))
-    assert rows
-    assert_query_result(name, sample_tables, rows)
+def test_query(case, tables, results, name):
+    if case == "empty" and name in NEED_INPUT:
+        assert isinstance(results[name].exception(), LookupError)
+        return
+    rows = results[name].result()
+    assert rows or case == "empty"
+    assert_query_result(name, tables, rows)
