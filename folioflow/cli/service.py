@@ -33,7 +33,8 @@ def watch_carts(
     poll: str | None = None,
 ) -> None:
     """Keep the table of live carts current as files are added to api_log."""
-    requests, corpus = stream_table(spark, data, "api_log"), partial(read_corpus, spark, data, store)
+    requests = stream_table(spark, data, "api_log")
+    corpus = partial(read_corpus, spark, data, store)
     start_carts(requests, corpus, carts, progress, poll).awaitTermination()
 
 

@@ -17,7 +17,8 @@ def file_name(path: ColumnOrName) -> Column:
 
 def plain_name(name: ColumnOrName) -> Column:
     """The name as lower-case ASCII words with single spaces, without a '.pdf' ending."""
-    ascii_only = F.regexp_replace(decompose(F.lower(name), compatibility=True), r"[^\x00-\x7F]+", "")
+    decomposed = decompose(F.lower(name), compatibility=True)
+    ascii_only = F.regexp_replace(decomposed, r"[^\x00-\x7F]+", "")
     return F.trim(F.regexp_replace(ascii_only, r"(?:\.pdf\z|[_\-.\s])++", " "))
 
 

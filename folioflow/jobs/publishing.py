@@ -51,7 +51,7 @@ def publish_lines(
 def publish_extraction(
     spark: SparkSession, extraction_dir: str, messages_dir: str, dead_letters_dir: str
 ) -> PublishCounts:
-    """Publish what `write_extraction` left in a folder. Rejects are numbered after the documents."""
+    """Publish what `write_extraction` left in a folder. Rejects are numbered after documents."""
     documents = numbered_lines(spark, f"{extraction_dir}/{DOCUMENTS}")
     rejects = numbered_lines(spark, f"{extraction_dir}/{REJECTS}").withColumn(
         "line_no", F.col("line_no") + documents.count()

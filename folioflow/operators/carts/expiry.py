@@ -2,14 +2,15 @@
 
 A cart expires a lifetime after its last successful add, and adding a question again succeeds only
 if the cart has expired since it went in. Both functions take the adds of existing questions, as
-(user_id, at, held_since) in epoch microseconds, and give each user's sorted `expiries`, the last of
-which ends the user's final cart.
+(request_id, user_id, at, held_since) with times in epoch microseconds, and give each user's sorted
+`expiries`, the last of which ends the user's final cart.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.clock import DAY, MICROS_PER_SECOND
+from folioflow.operators.joins import lookup
 from folioflow.sources.workspace import materialize
 
 LIFETIME_MICROS = DAY * MICROS_PER_SECOND
@@ -42,7 +43,8 @@ def expiries_by_refinement(adds: DataFrame) -> DataFrame:
     """
     expiries = materialize(_silences(adds.where("held_since IS NULL")))
     while True:
-        refined = materialize(_silences(adds.join(expiries, "user_id").where(f"NOT {STILL_HELD}")))
+        judged = lookup(adds, expiries, ["user_id"], "request_id")
+        refined = materialize(_silences(judged.where(f"NOT {STILL_HELD}")))
         if refined.subtract(expiries).isEmpty():
             return refined
         expiries = refined

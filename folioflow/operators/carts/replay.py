@@ -8,7 +8,6 @@ shared account with a third of all operations over the cluster.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.clock import MICROS_PER_SECOND, MINUTE
 from folioflow.operators.carts.expiry import (
     LIFETIME_MICROS,
     STILL_HELD,
@@ -19,6 +18,7 @@ from folioflow.operators.joins import lookup
 from folioflow.operators.sequences import Sequences, after, before, overall, so_far
 from folioflow.sources.workspace import materialize
 
+# If an account has more operations than this, accounts are replayed in blocks.
 MAX_OPERATIONS_PER_TASK = 250_000
 
 CART_SCHEMA = (
@@ -60,21 +60,19 @@ def restoring_operations(carts: DataFrame) -> DataFrame:
     )
 
 
-def _accounts(operations: DataFrame) -> Sequences:
-    minute = F.floor(F.col("at") / (MINUTE * MICROS_PER_SECOND))
-    accounts = Sequences(["user_id"], ["at", "turn"], minute)
-    return accounts.sized_for(operations, MAX_OPERATIONS_PER_TASK)
+def _accounts(operations: DataFrame) -> tuple[Sequences, DataFrame]:
+    accounts = Sequences(["user_id"], ["at", "turn", "request_id"])
+    return accounts.fitted_to(operations, MAX_OPERATIONS_PER_TASK)
 
 
 def _with_expiries(rows: DataFrame, accounts: Sequences) -> DataFrame:
     """Add the `expiries` of each operation's user, of which there is at most one a day."""
-    adds = rows.where("op = 'add' AND is_known").select("user_id", "at", "held_since")
+    adds = rows.where("op = 'add' AND is_known").select("request_id", "user_id", "at", "held_since")
     if accounts.block is None:
         return rows.join(expiries_by_fold(adds), "user_id", "left")
-    is_busy = F.col("count") > MAX_OPERATIONS_PER_TASK
-    busy = materialize(adds.groupBy("user_id").count().where(is_busy))
-    of_busy = materialize(adds.join(busy, "user_id", "left_semi"))
-    of_others = adds.join(busy, "user_id", "left_anti")
+    busy = adds.groupBy("user_id").count().where(F.col("count") > MAX_OPERATIONS_PER_TASK)
+    counted = materialize(lookup(adds, materialize(busy), ["user_id"], "request_id"))
+    of_busy, of_others = counted.where("count IS NOT NULL"), counted.where("count IS NULL")
     expiries = expiries_by_fold(of_others).unionByName(expiries_by_refinement(of_busy))
     return lookup(rows, materialize(expiries), ["user_id"], "request_id")
 
@@ -110,19 +108,20 @@ def operation_statuses(operations: DataFrame, questions: DataFrame) -> DataFrame
     An add gives 201, or 404 for an unknown question, or 409 for one that is in the cart already.
     A remove gives 204, or 404 for a question that is not in the cart. A clear gives 204.
     """
-    accounts = _accounts(operations)
+    accounts, operations = _accounts(operations)
     growth = F.expr("CASE WHEN status = 201 THEN 1 WHEN op = 'remove' AND status = 204 THEN -1 END")
     return (
         accounts.within("clears", "lapses")
         .scan(_replay(operations, questions, accounts), size=so_far.sum(growth))
-        .selectExpr("request_id", "user_id", "op", "status", "CAST(nvl(size, 0) AS INT) AS cart_size")
+        .selectExpr("request_id", "user_id", "op", "status", "int(nvl(size, 0)) AS cart_size")
     )
 
 
 def final_carts(operations: DataFrame, questions: DataFrame, as_of: Column) -> DataFrame:
     """The items of the carts that are alive at `as_of`, a time after all operations."""
+    accounts, operations = _accounts(operations)
     return (
-        _replay(operations, questions, _accounts(operations))
+        _replay(operations, questions, accounts)
         .where("status = 201 AND removed_later IS NOT TRUE")
         .where("clears = all_clears AND lapses = size(expiries) - 1")
         .selectExpr(
@@ -138,11 +137,10 @@ def final_carts(operations: DataFrame, questions: DataFrame, as_of: Column) -> D
 
 def with_cart_positions(carts: DataFrame) -> DataFrame:
     """Add each item's `cart_pos` in the order of adding, and its cart's `total`."""
-    by_user = Sequences(["user_id"], ["added_at", "request_id"], F.unix_seconds("added_at"))
-    numbered = by_user.sized_for(carts, MAX_OPERATIONS_PER_TASK).scan(
-        carts, cart_pos=so_far.count(), total=overall.count()
-    )
-    return numbered.withColumns({name: F.col(name).cast("int") for name in ("cart_pos", "total")})
+    by_user = Sequences(["user_id"], ["added_at", "request_id"])
+    by_user, items = by_user.fitted_to(carts, MAX_OPERATIONS_PER_TASK)
+    numbered = by_user.scan(items, position=so_far.count(), size=overall.count())
+    return numbered.selectExpr(*carts.columns, "int(position) AS cart_pos", "int(size) AS total")
 
 
 def current_carts(requests: DataFrame, questions: DataFrame) -> DataFrame:

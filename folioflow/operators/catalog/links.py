@@ -75,7 +75,9 @@ def classify_links(links: DataFrame) -> DataFrame:
     kinds = (F.when(F.col(place).rlike(clue), kind) for place, clue, kind in _KIND_CLUES)
     mentions = F.concat_ws(" ", "label", "address")
     variants = (F.when(mentions.contains(name), name) for name in reversed(_VARIANTS))
-    version = F.coalesce(_number_in("address", _VERSION_IN_ADDRESS), _number_in("label", r"(\d+)\z"))
+    version = F.coalesce(
+        _number_in("address", _VERSION_IN_ADDRESS), _number_in("label", r"(\d+)\z")
+    )
     years = (_number_in("url", place).try_cast("int") for place in _YEAR_IN_ADDRESS)
     return links.withColumns({"address": F.lower("url"), "label": F.lower("rotulo")}).select(
         *links.columns,

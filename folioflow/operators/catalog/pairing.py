@@ -20,8 +20,10 @@ from folioflow.operators.catalog.files import (
     RUBRIC,
     pairing_tokens,
 )
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import top_per_key
 from folioflow.sources.rules import TextRules
+from folioflow.sources.workspace import materialize
 
 # The Jaccard similarity that a pair needs, and the lead that it needs over the runner-up.
 MIN_SIMILARITY = Fraction(2, 5)
@@ -47,10 +49,11 @@ def _candidates(files: DataFrame) -> DataFrame:
 
 def _pairs_by_subset(names: DataFrame) -> DataFrame:
     subset_masks = "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask"
+    chosen_words = F.expr("filter(words, (word, i) -> getbit(mask, i) = 1)")
     subsets = (
         names.selectExpr("*", subset_masks)
         .where(_at_least("bit_count(mask)", "size(words)", MIN_SIMILARITY))
-        .withColumn("subset", F.expr("concat_ws(' ', filter(words, (w, i) -> getbit(mask, i) = 1))"))
+        .withColumn("subset", F.concat_ws(" ", chosen_words))
         .drop("mask")
     )
     shortest = top_per_key(
@@ -59,7 +62,8 @@ def _pairs_by_subset(names: DataFrame) -> DataFrame:
         [F.size("candidate_words"), "candidate_id"],
         limit=2,
     )
-    return _booklets(subsets).join(shortest, ["ano", "subset"])
+    # Spark would take the exploded subsets to be as small as the names, and might broadcast them.
+    return lookup(_booklets(subsets), materialize(shortest), ["ano", "subset"], "file_id", "inner")
 
 
 def _pairs_by_rare_word(names: DataFrame, max_subset_words: int) -> DataFrame:
@@ -71,11 +75,12 @@ def _pairs_by_rare_word(names: DataFrame, max_subset_words: int) -> DataFrame:
     frequencies = words.groupBy("ano", "word").agg(F.count("*").alias("frequency"))
     needed = F.ceil(F.size("words") * MIN_SIMILARITY.numerator / MIN_SIMILARITY.denominator)
     rarest = top_per_key(
-        words.join(frequencies, ["ano", "word"]),
+        lookup(words, frequencies, ["ano", "word"], "file_id"),
         ["file_id"],
         ["frequency", "word"],
         limit=F.size("words") - needed + 1,
-    ).drop("frequency", "rank")
+    )
+    rarest = materialize(rarest.drop("frequency", "rank"))
     # Candidates with equal names score alike, so two of them settle the outcome for all.
     candidates = top_per_key(
         _candidates(rarest), ["ano", "word", "file_role", "candidate_words"], ["candidate_id"], 2
@@ -83,11 +88,11 @@ def _pairs_by_rare_word(names: DataFrame, max_subset_words: int) -> DataFrame:
     booklets = _booklets(rarest)
     is_long = F.size("words") > max_subset_words
     long_candidates = candidates.where(F.size("candidate_words") > max_subset_words)
-    return (
-        booklets.where(is_long)
-        .join(candidates, ["ano", "word"])
-        .unionByName(booklets.where(~is_long).join(long_candidates, ["ano", "word"]))
+    of_long, of_short = (
+        lookup(booklets.where(which), partners, ["ano", "word"], "file_id", "inner")
+        for which, partners in ((is_long, candidates), (~is_long, long_candidates))
     )
+    return of_long.unionByName(of_short)
 
 
 def _most_similar(names: DataFrame, max_subset_words: int) -> DataFrame:
@@ -153,7 +158,7 @@ def pair_files(
         "file_id", "ano", "file_role", pairing_tokens("norm", rules).alias("words")
     ).where("size(words) > 0")
     return (
-        wanted.join(registered, ["ano", "slug", "file_role"], "left")
+        lookup(wanted, registered, ["ano", "slug", "file_role"], "file_id")
         .join(_most_similar(names, max_subset_words), ["file_id", "file_role"], "left")
         .selectExpr(
             "file_id",

@@ -66,4 +66,5 @@ def training_set(questions: DataFrame, year: int = LABELLED_YEAR) -> DataFrame:
 
 def needs_label(year: int = LABELLED_YEAR) -> Column:
     """Whether a question is a general one of another year and has no competence."""
-    return (F.col("ano") != year) & F.expr("componente = 'FG' AND nvl(array_size(competencias), 0) = 0")
+    unlabelled = F.expr("coalesce(array_size(competencias), 0) = 0")
+    return (F.col("ano") != year) & (F.col("componente") == "FG") & unlabelled

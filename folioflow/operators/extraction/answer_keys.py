@@ -47,9 +47,10 @@ def _readings(tokens: DataFrame, files: Sequences) -> DataFrame:
         previous=before.nearest(F.struct("pair_number", "grid_number")),
     )
     is_number = F.isnotnull("grid_number")
+    opens_run = is_number & F.isnull("previous.grid_number")
     in_runs = files.scan(
         placed,
-        run_start=so_far.max(F.when(is_number & F.isnull("previous.grid_number"), F.col("position"))),
+        run_start=so_far.max(F.when(opens_run, F.col("position"))),
         run_end=so_far.max(F.when(is_number, F.col("position"))),
     )
     halves = in_runs.selectExpr(

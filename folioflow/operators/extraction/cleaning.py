@@ -35,13 +35,15 @@ def content_pages(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_noise(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
-    """Booklet lines, repaired and without draft pages, blank lines and page furniture.
+def drop_noise(
+    lines: DataFrame, pages: DataFrame, headers: DataFrame, how: str = "left"
+) -> DataFrame:
+    """The booklet lines of the `content_pages`, repaired and without blank lines and furniture.
 
     `headers` gives the running `header` of each file_id that has one; if `how` is 'inner', the
-    other files are left out. Both matters are settled per page, so the lines are joined only once.
+    other files are left out. It is joined to the pages, so that the lines are joined only once.
     """
-    pages = materialize(content_pages(lines).join(headers, "file_id", how))
+    pages = materialize(lookup(pages, headers, ["file_id"], "page", how))
     kept = lookup(lines, pages, ["file_id", "page"], "line_no", "inner")
     repaired = evaluate_once(kept, line=repair_line("line"))
     return repaired.where(~is_noise("line", "header")).select(*lines.columns)

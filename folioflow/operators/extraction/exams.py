@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.operators.catalog.files import BOOKLET, KEY, MATRIX, RUBRIC
+from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
 
 # A matrix version that agrees less than this with the answer key describes some other booklet.
@@ -14,7 +15,7 @@ def companion_files(pairs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per paired booklet, with the id and path of its key, rubric and matrix."""
     paths = files.selectExpr("file_id AS paired_id", "path")
     return (
-        pairs.join(paths, "paired_id")
+        lookup(pairs.where("paired_id IS NOT NULL"), paths, ["paired_id"], "file_id")
         .groupBy("file_id")
         .agg(
             *(
@@ -38,7 +39,8 @@ def exam_booklets(courses: DataFrame, companions: DataFrame) -> DataFrame:
         .join(companions, "file_id", "left")
         .drop("file_id")
     )
-    return booklets.select("file_id", "name", "path", "ano", "slug").join(exams, ["ano", "slug"])
+    members = booklets.select("file_id", "name", "path", "ano", "slug")
+    return lookup(members, exams, ["ano", "slug"], "file_id")
 
 
 def choose_matrix_versions(
@@ -47,14 +49,18 @@ def choose_matrix_versions(
     """For each booklet with a matrix, the version that agrees best with its answer key.
 
     `booklets` needs file_id, matrix_id and key_id. The winner's rows, at most 100, come along as
-    `items`; they are to be trusted only if the version is `accepted`.
+    `items`; they are to be trusted only if the version is `accepted`. A matrix is compared with
+    a key once, however many booklets share the two.
     """
     key_answers = answers.selectExpr("file_id AS key_id", "numero AS item", "answer")
+    # As a struct, a pair still equals itself if the key is missing.
+    paired = booklets.select("file_id", F.struct("matrix_id", "key_id").alias("pair"))
+    pairs = paired.select("pair").distinct().select("pair", "pair.*")
+    rows = versions.withColumnRenamed("file_id", "matrix_id")
     tallies = (
-        booklets.select("file_id", "matrix_id", "key_id")
-        .join(versions.withColumnRenamed("file_id", "matrix_id"), "matrix_id")
-        .join(key_answers, ["key_id", "item"], "left")
-        .groupBy("file_id", "matrix_id", "version")
+        lookup(rows, pairs, ["matrix_id"], "row_no", "inner")
+        .transform(lookup, key_answers, ["key_id", "item"], "struct(matrix_id, row_no)")
+        .groupBy("pair", "matrix_id", "version")
         .agg(
             F.expr("CAST(count(*) AS INT) AS item_count"),
             F.expr("CAST(count_if(gabarito = answer) AS INT) AS matches"),
@@ -64,8 +70,9 @@ def choose_matrix_versions(
         )
     )
     best_first = [F.desc("matches"), F.desc("item_count"), "version"]
-    return first_per_key(tallies, ["file_id"], best_first).selectExpr(
+    winners = first_per_key(tallies, ["pair"], best_first).selectExpr(
         "*",
         "matches / item_count AS agreement",
         f"100 * matches >= {MIN_AGREEMENT_PERCENT} * item_count AS accepted",
     )
+    return lookup(paired, winners, ["pair"], "file_id", "inner").drop("pair")

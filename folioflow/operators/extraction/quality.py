@@ -66,6 +66,7 @@ def booklet_coverage(
         F.expr("count(*) AS key_entries"), F.expr("count_if(answer RLIKE '^[A-E]') AS expected")
     )
     counts = [*questions.columns[1:], "ocr_pages", "key_entries", "expected"]
+    too_few = f"100 * recovered < {MIN_OCR_COVERAGE_PERCENT} * expected"
     return (
         lookup(booklets, keys, ["key_id"], "file_id")
         .join(questions, "file_id", "left")
@@ -74,7 +75,7 @@ def booklet_coverage(
         .selectExpr(
             "*",
             "coalesce(try_divide(recovered, expected), 1) AS coverage",
-            f"ocr_pages > 0 AND 100 * recovered < {MIN_OCR_COVERAGE_PERCENT} * expected AS held_back",
+            f"ocr_pages > 0 AND {too_few} AS held_back",
         )
     )
 

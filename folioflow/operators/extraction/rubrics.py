@@ -20,19 +20,20 @@ def split_rubrics(lines: DataFrame) -> DataFrame:
     """One row per rubric, with its `ordinal` in the file.
 
     Headings and words may be broken across lines, so the patterns run on joined text. Nothing can
-    match across the start of a line that opens with a whole heading, so a file is joined only in
-    sections between such lines, never as a whole.
+    match across the start of a heading that stands whole on one line, so a file is joined only in
+    sections between such headings, never as a whole.
     """
-    rubric_lines = lines.where("kind = 'padrao'").select("file_id", "line_no", "line")
-    files = line_order(rubric_lines)
-    opens_section = F.col("line").rlike(regex(r"^\s*") + _HEADING)
+    rubric_lines = lines.where("kind = 'padrao'")
+    files = line_order(rubric_lines).then_by("part_no")
+    line_parts = F.split(F.concat("line", F.lit("\n")), f"(?={_HEADING})")
+    parts = rubric_lines.select(
+        "file_id", "line_no", F.posexplode(line_parts).alias("part_no", "part")
+    )
     sections = (
-        files.scan(rubric_lines, section=so_far.count(opens_section))
+        files.scan(parts, section=so_far.count(F.col("part").rlike(_HEADING)))
         .groupBy("file_id", "section")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text"),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(line_no, part_no, part))) AS parts"))
+        .selectExpr("file_id", "parts[0] AS first", "array_join(parts.part, '') AS text")
     )
     rubric = F.col("piece")
     for ending in _ENDINGS:
@@ -40,11 +41,12 @@ def split_rubrics(lines: DataFrame) -> DataFrame:
     pieces = (
         sections.select(
             "file_id",
-            "line_no",
+            "first.line_no",
+            "first.part_no",
             F.posexplode(F.split(repair_ligatures("text"), _HEADING)).alias("at", "piece"),
         )
         .where("at > 0")
-        .select("file_id", "line_no", "at", collapse_space(rubric).alias("rubric"))
+        .select("file_id", "line_no", "part_no", "at", collapse_space(rubric).alias("rubric"))
     )
     numbered = files.then_by("at").scan(pieces, ordinal=so_far.count())
     return numbered.select("file_id", F.col("ordinal").cast("int"), "rubric")

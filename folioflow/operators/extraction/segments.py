@@ -61,9 +61,9 @@ def _landmarks(lines: DataFrame, files: Sequences) -> DataFrame:
     placed = files.scan(sparse, position=so_far.count("is_filled"), scanned=overall.max("is_ocr"))
     printed = F.regexp_extract("line", HEADING, 2).try_cast("int")
     number = F.coalesce(printed, F.when(F.col("scanned"), _misread_number("line")))
-    essay_word = F.concat(*(F.regexp_extract("line", form, 1) for form in (HEADING, MISREAD_HEADING)))
+    essay_words = (F.regexp_extract("line", form, 1) for form in (HEADING, MISREAD_HEADING))
     heading = F.struct(
-        (essay_word != "").alias("is_essay"),
+        (F.concat(*essay_words) != "").alias("is_essay"),
         number.alias("numero"),
         printed.isNull().alias("is_noisy"),
     )

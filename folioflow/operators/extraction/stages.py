@@ -13,7 +13,7 @@ from folioflow.operators.catalog.pairing import pair_files
 from folioflow.operators.corpus.upkeep import leading_spellings
 from folioflow.operators.extraction import documents, exams, quality
 from folioflow.operators.extraction.answer_keys import read_answer_keys
-from folioflow.operators.extraction.cleaning import booklet_lines, drop_noise
+from folioflow.operators.extraction.cleaning import booklet_lines, content_pages, drop_noise
 from folioflow.operators.extraction.rubrics import split_rubrics
 from folioflow.operators.file_order import line_order
 from folioflow.operators.joins import lookup
@@ -86,14 +86,24 @@ class Extraction:
         """The matrix version of each booklet's exam."""
         return materialize(self._best_versions(lambda: self.booklets))
 
+    @stage
+    def text_pages(self) -> DataFrame:
+        """The pages of booklets decoded as plain text, without the drafts."""
+        return materialize(content_pages(booklet_lines(self.lines)))
+
+    def plain_lines(self) -> DataFrame:
+        """The clean lines of everything that was decoded as a booklet's plain text."""
+        pages, headers = self._together(lambda: self.text_pages, self.headers)
+        return drop_noise(booklet_lines(self.lines), pages, headers)
+
     @stage
     def clean_lines(self) -> DataFrame:
         """Each booklet's lines: from its layout if that was decoded, else from its plain text."""
-        headers = self.headers()
-        without_layout = headers.join(self.pages.select("file_id").distinct(), "file_id", "anti")
+        pages, headers = self._together(lambda: self.text_pages, self.headers)
+        no_layout = headers.join(self.pages.select("file_id").distinct(), "file_id", "left_anti")
         laid_out, plain = self._together(
             lambda: materialize(layout_lines(self.pages, headers, "inner")),
-            lambda: materialize(drop_noise(booklet_lines(self.lines), without_layout, "inner")),
+            lambda: materialize(drop_noise(booklet_lines(self.lines), pages, no_layout, "inner")),
         )
         return laid_out.unionByName(plain, allowMissingColumns=True)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.clock import MINUTE, next_tick, seconds_between, time_bucket
+from folioflow.functions.clock import next_tick, seconds_between
 from folioflow.operators.ingest.routing import admit
 from folioflow.operators.ingest.topics import QUESTIONS_TOPIC, on_topic
 from folioflow.operators.sequences import Sequences, so_far
@@ -17,17 +17,18 @@ def batch_metrics(feed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Stored and dead messages per batch of offsets, with running totals and throughput."""
     batches = (
         admit(feed)
-        .selectExpr("message_id", "partition_no", "offset_no", "sent_at", "motivo IS NULL AS stored")
+        .select("message_id", "partition_no", "offset_no", "sent_at", "motivo")
         .distinct()
         .groupBy("partition_no", F.floor(F.col("offset_no") / batch_size).alias("batch_no"))
         .agg(
             F.expr("max(sent_at) AS closed_at"),
-            F.expr("count_if(stored) AS stored"),
-            F.expr("count_if(NOT stored) AS dead"),
+            F.expr("count_if(motivo IS NULL) AS stored"),
+            F.expr("count(motivo) AS dead"),
         )
     )
-    closing = Sequences([], ["closed_at", "partition_no", "batch_no"], time_bucket("closed_at", MINUTE))
-    totals = closing.scan(batches, total_stored=so_far.sum("stored"), total_dead=so_far.sum("dead"))
+    totals = Sequences([], ["closed_at", "partition_no", "batch_no"]).scan_ranges(
+        batches, total_stored=so_far.sum("stored"), total_dead=so_far.sum("dead")
+    )
     start = on_topic(feed, QUESTIONS_TOPIC).agg(F.min("sent_at")).scalar()
     rate = F.try_divide("total_stored", seconds_between(start, "closed_at"))
     return totals.withColumn("docs_per_second", F.coalesce(rate, F.lit(0.0)))

@@ -23,8 +23,8 @@ def lookup(
     """Join `rows`, of which any share may have one key, to `details`, which has few rows per key.
 
     With a small side this is a plain join. Otherwise the keys of `rows` are counted first. A key,
-    null included, that has more than one task's share of them is salted with the column `spread_by`,
-    and its details are copied to each salt. `how` is 'left' or 'inner'.
+    null included, that has more than one task's share of them is salted with the SQL expression
+    `spread_by`, and its details are copied to each salt. `how` is 'left' or 'inner'.
     """
     keys = list(keys)
     if is_small(details) or is_small(rows):
@@ -101,7 +101,7 @@ def _striped(rows: DataFrame, grids: DataFrame, key: str, own: str, other: str)
     own_stripe = F.pmod(F.xxhash64("_row"), F.greatest(own, F.lit(1)))
     crossing = F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))
     return (
-        rows.join(grids, key, "left")
+        lookup(rows, grids, [key], "_row")
         .select("*", own_stripe.alias(f"{own}_stripe"), crossing.alias(f"{other}_stripe"))
         .drop("_row", own, other)
     )

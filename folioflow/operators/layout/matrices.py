@@ -1,4 +1,4 @@
-"""Matrices: the official tables that give each question its answer, competence, skill and topics."""
+"""Matrices: the official tables of each question's answer, competence, skill and topics."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def _matrix_pages(pages: DataFrame) -> DataFrame:
 
 
 def _codes(letters: str) -> Column:
-    """Each cell's text from a code such as 'C03.' on; a page break may have put debris before it."""
+    """Each cell's text from a code such as 'C03.' on; a page break may leave debris before it."""
     code = regex(rf"(?:FG\s*)?{letters}\d\d\..*")
     found = F.transform(
         "cells", lambda cell: F.regexp_replace(F.regexp_extract(cell, code, 0), "^FG *", "FG_")

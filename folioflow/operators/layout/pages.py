@@ -90,7 +90,8 @@ def page_gutters(pages: DataFrame) -> DataFrame:
             transform(sequence({first}, {last}), p -> struct(p AS percent, width * p / 100 AS x)),
             g -> 100 * size(filter(body, w -> w.x1 <= g.x)) > {fair_share}
                 AND 100 * size(filter(body, w -> w.x0 >= g.x)) > {fair_share}),
-        g -> struct(size(filter(body, w -> w.x0 < g.x AND g.x < w.x1)) AS crossing, g AS gutter)))"""
+        g -> struct(
+            size(filter(body, w -> w.x0 < g.x AND g.x < w.x1)) AS crossing, g AS gutter)))"""
     is_clear = (
         f"words >= {MIN_GUTTER_WORDS} AND 100 * best.crossing < words * {MAX_CROSSING_PERCENT}"
     )

@@ -118,7 +118,8 @@ def hourly_latency(requests: DataFrame, accuracy: int = RANK_ACCURACY) -> DataFr
 def cache_lookups(requests: DataFrame) -> DataFrame:
     """Each search once, with the start of its window and whether the cache answered it."""
     window_start = floor_time("ts", CACHE_WINDOW_SECONDS).alias("window_start")
-    return requests.where("op = 'search'").select("request_id", window_start, "cache_hit").distinct()
+    searches = requests.where("op = 'search'")
+    return searches.select("request_id", window_start, "cache_hit").distinct()
 
 
 def cache_counts(lookups: DataFrame) -> DataFrame:

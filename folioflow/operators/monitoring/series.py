@@ -33,9 +33,9 @@ _BOUND = r"^(?:\+Inf|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\z"
 
 def _in_blocks(samples: DataFrame, step_seconds: int, reach_seconds: int) -> DataFrame:
     """Each sample once per `block` of steps that it reaches: from `first_step` to `last_step`."""
-    steps_per_block = max(HOUR, reach_seconds) // step_seconds + 1
+    block_steps = max(HOUR, reach_seconds) // step_seconds + 1
     out_of_reach = F.timestamp_micros(F.unix_micros("ts") + reach_seconds * MICROS_PER_SECOND)
-    blocks = f"sequence(floor(first_step / {steps_per_block}), floor(last_step / {steps_per_block}))"
+    blocks = f"sequence(floor(first_step / {block_steps}), floor(last_step / {block_steps}))"
     return (
         samples.where("value IS NOT NULL")
         .withColumns(
@@ -47,8 +47,8 @@ def _in_blocks(samples: DataFrame, step_seconds: int, reach_seconds: int) -> Dat
         .selectExpr("*", f"explode({blocks}) AS block")
         .withColumns(
             {
-                "first_step": F.expr(f"greatest(first_step, block * {steps_per_block})"),
-                "last_step": F.expr(f"least(last_step, (block + 1) * {steps_per_block} - 1)"),
+                "first_step": F.expr(f"greatest(first_step, block * {block_steps})"),
+                "last_step": F.expr(f"least(last_step, (block + 1) * {block_steps} - 1)"),
             }
         )
     )
@@ -204,10 +204,11 @@ def resample_gauges(
     metric = F.col("metric")
     gauges = samples.where(~metric.endswith(COUNTER_SUFFIX) & ~metric.endswith(BUCKET_SUFFIX))
     final_step = gauges.where("value IS NOT NULL").agg(time_bucket(F.max("ts"), step_seconds))
+    holds_until = F.least("last_step", F.col("replaced_at") - 1, final_step.scalar())
     held = (
         _in_blocks(gauges, step_seconds, stale_seconds)
         .withColumn("replaced_at", F.lead("first_step").over(_in_time()))
-        .withColumn("last_step", F.least("last_step", F.col("replaced_at") - 1, final_step.scalar()))
+        .withColumn("last_step", holds_until)
     )
     return (
         _at_each_step(held, step_seconds)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from folioflow.functions.values import constant
 from folioflow.operators.sequences import Sequences, overall, so_far
 
-# Blocks are about 0.1% of a value wide; beyond 710 the logarithm is infinite or not a number.
-_VALUE_BLOCK = "floor(signum(nanvl(value, 1)) * least(log1p(abs(value)), 710) * 1000)"
-
 
 def exact_percentiles(
     frame: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
@@ -18,7 +15,7 @@ def exact_percentiles(
     """One row per non-null key and named fraction: `percentile` (the name) and its `value`.
 
     The result equals Spark's `percentile`, which interpolates at position fraction * (n - 1) but
-    holds all of a group's values in one task's memory. Here they are ranked in blocks of nearby
+    holds all of a group's values in one task's memory. Here they are ranked in ranges of
     values, and only the two around each position are brought together.
     """
     counts = (
@@ -26,7 +23,7 @@ def exact_percentiles(
         .groupBy(*keys, F.col(column).cast("double").alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    ranked = Sequences(keys, ["value"], F.expr(_VALUE_BLOCK)).scan(
+    ranked = Sequences(keys, ["value"]).scan_ranges(
         counts, reached=so_far.sum("copies"), size=overall.sum("copies")
     )
     wanted = F.explode(constant(fractions, "MAP<STRING, DOUBLE>")).alias("percentile", "fraction")

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions import ColumnOrName
+from folioflow.operators.frames import shuffle_tasks
+
+MERGED_SHARES = 64
 
 
 def top_per_key(
@@ -39,8 +42,13 @@ def deep_top_per_key(
     spread_by: str,
     rank: str = "rank",
 ) -> DataFrame:
-    """`top_per_key` in two passes: within salted shares of each group, then among their leaders."""
-    shares = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shares))
-    leaders = top_per_key(frame, [*keys, salt], order, limit, rank).drop(rank)
-    return top_per_key(leaders, keys, order, limit, rank)
+    """`top_per_key` as a tournament: within salted shares of each group, then among their leaders.
+
+    After the first pass no task sees more than `MERGED_SHARES` times the limit of one group.
+    """
+    shares = 2 ** (shuffle_tasks(frame) - 1).bit_length()
+    while shares > 1:
+        salt = F.pmod(F.xxhash64(spread_by), F.lit(shares))
+        frame = top_per_key(frame, [*keys, salt], order, limit, rank).drop(rank)
+        shares //= MERGED_SHARES
+    return top_per_key(frame, keys, order, limit, rank)

@@ -40,7 +40,8 @@ def matched_fields(page: DataFrame, clauses: DataFrame, postings: DataFrame) ->
 def _fitting(pieces: str, budget: str) -> str:
     """SQL for how many of the leading pieces fit into `budget` characters."""
     return f"""reduce({pieces}, struct({budget} AS room, 0 AS taken), (s, piece) -> struct(
-        s.room - length(piece) AS room, s.taken + IF(length(piece) <= s.room, 1, 0) AS taken)).taken"""
+        s.room - length(piece) AS room,
+        s.taken + IF(length(piece) <= s.room, 1, 0) AS taken)).taken"""
 
 
 def _with_next_fragment(fields: DataFrame, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from folioflow.functions.values import as_column
 from folioflow.sources.workspace import materialize
 
 _BLOCK = "_block"
+_RANGE = "_range"
 
 Step = Callable[[Column, Column], Column]
 
@@ -112,12 +113,17 @@ class Sequences:
         statistics usually settle that without reading any rows.
         """
         beyond = frame.where(~F.col(number).between(0, block_size - 1))
-        return cls([key], [number], None if beyond.isEmpty() else F.floor(F.col(number) / block_size))
+        block = None if beyond.isEmpty() else F.floor(F.col(number) / block_size)
+        return cls([key], [number], block)
 
-    def sized_for(self, frame: DataFrame, max_rows: int) -> Sequences:
-        """These sequences without blocks, if none has more than `max_rows` rows in the frame."""
-        longer = frame.groupBy(*self.keys).count().where(F.col("count") > max_rows)
-        return replace(self, block=None) if longer.isEmpty() else self
+    def fitted_to(self, frame: DataFrame, max_rows: int) -> tuple[Sequences, DataFrame]:
+        """These sequences and their rows, cut by range if any has more than `max_rows` rows.
+
+        The rows then have one more column, which has to reach every scan.
+        """
+        if frame.groupBy(*self.keys).count().where(F.col("count") > max_rows).isEmpty():
+            return self, frame
+        return replace(self, block=F.col(_RANGE)), materialize(self._in_ranges(frame))
 
     def within(self, *keys: str) -> Sequences:
         """The finer sequences that further keys make."""
@@ -148,6 +154,11 @@ class Sequences:
         }
         return rows.join(carried, block_keys).withColumns(corrected).select(*frame.columns, *scans)
 
+    def scan_ranges(self, frame: DataFrame, **scans: Scan) -> DataFrame:
+        """`scan` in blocks of about equal size, for an order that suggests no blocks of its own."""
+        ranged = replace(self, block=F.col(_RANGE))
+        return ranged.scan(self._in_ranges(frame), **scans).drop(_RANGE)
+
     def run_machine(self, frame: DataFrame, step: Step, states: int) -> DataFrame:
         """Add `state`: the state in which a finite state machine meets each row.
 
@@ -164,6 +175,10 @@ class Sequences:
         steps = blocks.select(*self.keys, F.inline(_trace(F.col("rows"), F.col("entry"), step)))
         return steps.select(*self.keys, "item.*", "state")
 
+    def _in_ranges(self, frame: DataFrame) -> DataFrame:
+        ranges = frame.repartitionByRange(*self.keys, *self.order)
+        return ranges.withColumn(_RANGE, F.spark_partition_id())
+
     def _local(self, scan: Scan, keys: Sequence[str]) -> Column:
         return scan.aggregate(scan.value).over(scan.span.window(keys, self.order))
 

@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.clock import HOUR, MINUTE, floor_time, seconds_between, time_bucket
-from folioflow.operators.joins import lookup
 from folioflow.operators.sequences import Sequences, before
 from folioflow.operators.shop.events import CHECKOUT, engagement, identified, with_action
-from folioflow.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -138,29 +136,25 @@ def late_event_audit(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
     """Per hour of arrival, how far engagement ran out of order and how many windows it missed.
 
     An event is measured against the front: the latest event time among all earlier arrivals.
+    Events that arrive together are taken oldest first, so none of them can put another behind.
     """
-    used = engagement(events).select("arrived_at", "event_ts")
-    instants = used.groupBy("arrived_at").agg(
-        F.min("event_ts").alias("earliest"), F.max("event_ts").alias("latest")
-    )
-    overtaken = (
-        Sequences([], ["arrived_at"], time_bucket("arrived_at", MINUTE))
-        .scan(instants, front=before.max("latest"))
-        .where("front > earliest")
-        .select("arrived_at", "front")
+    timings = engagement(events).groupBy("arrived_at", "event_ts").count()
+    fronts = Sequences([], ["arrived_at", "event_ts"]).scan_ranges(
+        timings, front=before.max("event_ts")
     )
+    behind = F.greatest(seconds_between("event_ts", "front"), F.lit(0.0))
     closed_until = F.floor((F.unix_seconds("front") - rule.tolerance_seconds) / rule.slide_seconds)
     overdue = F.greatest(closed_until - time_bucket("event_ts", rule.slide_seconds), F.lit(0))
-    measured = lookup(used, materialize(overtaken), ["arrived_at"], "event_ts").select(
-        floor_time("arrived_at", HOUR).alias("arrival_hour"),
-        F.greatest(seconds_between("event_ts", "front"), F.lit(0.0)).alias("behind"),
-        F.least(overdue, F.lit(rule.windows_per_event)).alias("missed"),
-    )
-    return measured.groupBy("arrival_hour").agg(
-        F.count("*").alias("events"),
-        F.count_if(F.col("behind") > 0).alias("out_of_order"),
-        F.count_if(F.col("behind") > rule.tolerance_seconds).alias("late"),
-        F.count_if(F.col("missed") == rule.windows_per_event).alias("dropped"),
-        F.sum("missed").alias("missed_windows"),
-        F.max("behind").alias("max_behind_seconds"),
+    missed = F.least(overdue, F.lit(rule.windows_per_event))
+
+    def total(per_event: Column) -> Column:
+        return F.sum(F.col("count") * per_event.cast("bigint"))
+
+    return fronts.groupBy(floor_time("arrived_at", HOUR).alias("arrival_hour")).agg(
+        F.sum("count").alias("events"),
+        total(behind > 0).alias("out_of_order"),
+        total(behind > rule.tolerance_seconds).alias("late"),
+        total(missed == rule.windows_per_event).alias("dropped"),
+        total(missed).alias("missed_windows"),
+        F.max(behind).alias("max_behind_seconds"),
     )

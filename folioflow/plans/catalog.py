@@ -84,7 +84,8 @@ def detect_running_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booklet's course, degree and area, and where they were found."""
-    booklets = files.source_files(_files(spark, data_dir)).where(F.col("file_role") == files.BOOKLET)
+    sources = files.source_files(_files(spark, data_dir))
+    booklets = sources.where(F.col("file_role") == files.BOOKLET)
     pages = read_table(spark, data_dir, "exam_pages")
     return courses.resolve_courses(booklets, pages, read_rules(spark, data_dir)).select(
         "file_id", "slug", "curso", "grau", "area", "origin"

@@ -33,7 +33,9 @@ def classifier_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_set(spark: SparkSession, data_dir: str, year: int = samples.LABELLED_YEAR) -> DataFrame:
+def training_set(
+    spark: SparkSession, data_dir: str, year: int = samples.LABELLED_YEAR
+) -> DataFrame:
     """The officially labelled general questions, one sample per statement."""
     return samples.training_set(_questions(spark, data_dir), year).drop("text")
 

@@ -31,8 +31,7 @@ def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booklet lines without draft pages, blank lines, page furniture and running headers."""
-    extraction = open_extraction(spark, data_dir)
-    return cleaning.drop_noise(cleaning.booklet_lines(extraction.lines), extraction.headers())
+    return open_extraction(spark, data_dir).plain_lines()
 
 
 def accept_headings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,8 @@ def lettered_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulleted_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five options of scanned questions whose letters OCR read as bullets."""
-    return anatomy.option_rows(_raw_questions(spark, data_dir).where("touches_ocr"), anatomy.BULLETS)
+    scanned = _raw_questions(spark, data_dir).where("touches_ocr")
+    return anatomy.option_rows(scanned, anatomy.BULLETS)
 
 
 def split_passage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,16 @@ def _loaded_fact(spark: SparkSession, data_dir: str, table: str, as_of: date | N
     return spark.table(f"{database}.{table}").select(F.lit(load_date).alias("load_date"), "*")
 
 
-def daily_warehouse_load(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def daily_warehouse_load(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Archive the raw log, run the nightly load, and show its product fact table."""
     return _loaded_fact(spark, data_dir, PRODUCT_FACTS, as_of)
 
 
-def daily_logistics_load(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def daily_logistics_load(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Archive the raw log, run the nightly load, and show its logistics fact table."""
     return _loaded_fact(spark, data_dir, LOGISTICS_FACTS, as_of)
 

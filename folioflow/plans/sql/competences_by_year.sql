@@ -6,7 +6,8 @@ leaders AS (
         ano,
         competencia,
         count(DISTINCT id) AS total,
-        row_number() OVER (PARTITION BY ano ORDER BY total DESC, competencia)::INT AS competence_rank
+        row_number() OVER (PARTITION BY ano ORDER BY total DESC, competencia)::INT
+            AS competence_rank
     FROM (SELECT id, ano, unnest(competencias) AS competencia FROM questions)
     WHERE competencia IS NOT NULL
     GROUP BY ano, competencia

@@ -7,7 +7,7 @@ SELECT
     count(*) FILTER (action = 'checkout') AS total_checkouts,
     sum(CASE WHEN action = 'checkout' THEN price ELSE 0 END) AS total_revenue,
     count(DISTINCT user_id) AS unique_buyers,
-    CASE WHEN total_clicks = 0 THEN 0 ELSE 100 * total_checkouts / total_clicks END AS conversion_rate
+    if(total_clicks = 0, 0, 100 * total_checkouts / total_clicks) AS conversion_rate
 FROM shop_events
 WHERE event_id IS NOT NULL
 GROUP BY category, product_id, product_name

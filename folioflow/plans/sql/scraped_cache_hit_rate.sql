@@ -5,7 +5,8 @@ WITH samples AS (
 ), in_range AS (
     SELECT *, (micros + 9999999) // 10000000 + unnest(range(30)) AS step FROM samples
 ), pairs AS (
-    SELECT *, lag(value) OVER (PARTITION BY metric, instance, label, step ORDER BY micros) AS earlier
+    SELECT *,
+        lag(value) OVER (PARTITION BY metric, instance, label, step ORDER BY micros) AS earlier
     FROM in_range
 ), rates AS (
     SELECT metric, step,

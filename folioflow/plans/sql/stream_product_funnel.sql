@@ -5,7 +5,7 @@ SELECT
     count(*) FILTER (action = 'add_to_cart') AS total_cart_additions,
     count(*) FILTER (action = 'checkout') AS total_checkouts,
     coalesce(sum(price) FILTER (action = 'checkout'), 0) AS total_revenue,
-    CASE WHEN total_clicks = 0 THEN 0 ELSE 100 * total_checkouts / total_clicks END AS conversion_rate
+    if(total_clicks = 0, 0, 100 * total_checkouts / total_clicks) AS conversion_rate
 FROM shop_events
 WHERE event_id IS NOT NULL
 GROUP BY dt, product_id

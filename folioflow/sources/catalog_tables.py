@@ -1,5 +1,7 @@
 """Databases, tables and views in the session's catalog."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,7 +27,7 @@ def save_table(rows: DataFrame, table: str, mode: str) -> None:
     """
     catalog = rows.sparkSession.catalog
     database, _, name = table.rpartition(".")
-    folder = catalog.getDatabase(quoted(database or catalog.currentDatabase())).locationUri
+    folder = unquote(catalog.getDatabase(quoted(database or catalog.currentDatabase())).locationUri)
     rows.write.saveAsTable(quoted(table), format="parquet", mode=mode, path=f"{folder}/{name}")
 
 

@@ -72,7 +72,8 @@ class KeyedTable:
         When enough change sets have piled up to slow readers down, the table is compacted.
         """
         current = self.versions.current()
-        self._write(rows, is_full=not current)
+        is_empty = not current or (len(current) == 1 and self._scan(*current).isEmpty())
+        self._write(rows, is_full=is_empty)
         if len(current) > self._max_change_sets:
             self.compact()
 

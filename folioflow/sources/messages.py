@@ -94,7 +94,10 @@ def send_to_kafka(messages: DataFrame, servers: str) -> None:
 
 
 def watch_kafka(
-    spark: SparkSession, servers: str, topic: str, messages_per_batch: int = KAFKA_MESSAGES_PER_BATCH
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    messages_per_batch: int = KAFKA_MESSAGES_PER_BATCH,
 ) -> DataFrame:
     """A Kafka topic's messages as a stream. Needs Spark's Kafka connector on the class path."""
     options = {

@@ -45,5 +45,5 @@ def start_funnel(
     An event counts however late it is, so there is no watermark. The state is one row of counters
     per day and product and does not grow with the number of events.
     """
-    table = funnel_table(events.sparkSession, funnel_dir)
-    return start_batches(daily_funnel(events), table.upsert, checkpoint_dir, poll_interval, "update")
+    changes, table = daily_funnel(events), funnel_table(events.sparkSession, funnel_dir)
+    return start_batches(changes, table.upsert, checkpoint_dir, poll_interval, "update")

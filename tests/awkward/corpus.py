@@ -68,7 +68,8 @@ def _question(rng, number):
         objetos_conhecimento=[some(rng, ["Ética", "Arte", None], 3), None],
         competencias=[some(rng, _LABELS, 3), [f"C{number}. Rara"], None],
     )
-    return document(rng.choice([whole] * 9 + [f"q{number}", f"a-{number}", f"-{number}-"]), **members)
+    short = [f"q{number}", f"a-{number}", f"-{number}-"]
+    return document(rng.choice([whole] * 9 + short), **members)
 
 
 def questions(rng):
@@ -112,13 +113,14 @@ def question_feed(rng, stored):
 
 
 def searches(rng):
+    odd_texts = ["segredo", "bancos de dados", "de a", "\xa0", "r " * 151, None]
     unset = [None] * 8 + [[]]
     return [
         row(
             rng,
             search_id=[number],
             user_role=["professor", "estudante", "admin"],
-            q=[_text(rng, 3)] * 8 + ["segredo", "bancos de dados", "de a", "\xa0", "r " * 151, None],
+            q=[_text(rng, 3)] * 8 + odd_texts,
             area=[*unset, ["Saúde", None], ["a=b"]],
             curso=[*unset, ["Medicina", "Medicina", ""], [None]],
             ano=[*unset, [2025, 2019]],

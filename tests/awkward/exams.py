@@ -128,7 +128,8 @@ def _booklet_page(rng, lines, header):
     is_broken = rng.random() < 0.25
     is_scanned = rng.random() < (0.9 if is_broken else 0.1)
     starts = rng.choice([[20, 200, 330, 500], [20, 200, 330, 500] * 9 + [280], range(0, 550, 25)])
-    words = [_box(rng.choice(starts), 10 * at, 60, 8, text="w") for at in range(rng.randint(45, 80))]
+    heights = range(0, 10 * rng.randint(45, 80), 10)
+    words = [_box(rng.choice(starts), y, 60, 8, text="w") for y in heights]
     rules = [_box(0, 0, 40, 2.5), _box(0, 0, 2, 20)] * rng.randint(1, 3)
     return {
         "kind": "prova",

@@ -56,7 +56,10 @@ def _as_json(value):
     """A stored question the way JSON shows it, without null members."""
     if hasattr(value, "__dict__"):
         members = {name: item for name, item in vars(value).items() if item is not None}
-        return {n: dict(item) if n == "alternativas" else _as_json(item) for n, item in members.items()}
+        return {
+            name: dict(item) if name == "alternativas" else _as_json(item)
+            for name, item in members.items()
+        }
     return [_as_json(item) for item in value] if isinstance(value, list) else value
 
 

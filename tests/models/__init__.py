@@ -1,5 +1,5 @@
 """Brute-force definitions of the queries that SQL cannot state well.
 
-A function named after a query takes `Tables` and gives that query's rows as tuples. The models share
+A function named after a query takes `Tables` and gives its rows as tuples. The models share
 no code with the library and trade all speed for being evidently right.
 """

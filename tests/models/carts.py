@@ -67,10 +67,11 @@ def cart_contents(tables):
 def mock_exam_sheet(tables):
     for user, cart, position, q in _items(tables):
         if cart.is_teacher:
-            options = "\n".join(f"{letter}) {text}" for letter, text in sorted(q.alternativas or []))
+            options = "\n".join(map(") ".join, sorted(q.alternativas or [])))
             answer = "ANULADA" if q.anulada else q.gabarito or "discursiva"
             passage = (q.texto_base or "")[:1500]
-            yield user, position, q.curso, q.ano, q.componente, passage, q.enunciado, options, answer
+            printed = (passage, q.enunciado, options, answer)
+            yield user, position, q.curso, q.ano, q.componente, *printed
 
 
 def exports(tables):

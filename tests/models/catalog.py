@@ -133,7 +133,8 @@ def match_course_registry(tables):
     registry = rules_of(tables, "course", "target", "curso", "grau", "area")
     for file_id, name in _names(tables).items():
         for rule in _matching(registry, name):
-            stated = [each for each in ("Licenciatura", "Bacharelado") if each.lower() in norm(name)]
+            degrees = ("Licenciatura", "Bacharelado")
+            stated = [each for each in degrees if each.lower() in norm(name)]
             degree = [*stated, rule.grau][0]
             slug = rule.target if degree == rule.grau else f"{rule.target}-{degree.lower()}"
             yield file_id, rule.rule_id, slug, rule.curso, degree, rule.area
@@ -229,7 +230,9 @@ def pair_files(tables):
         for role in ("key", "rubric", "matrix")[: 3 if year == 2025 else 2]:
             others = [file.file_id for file in shelves.get((year, role), [])]
             registered = [o for o in others if role != "matrix" and registry_slugs.get(o) == slug]
-            scores = [(Fraction(len(own & tokens[o]), len(own | tokens[o]) or 1), o) for o in others]
+            scores = [
+                (Fraction(len(own & tokens[o]), len(own | tokens[o]) or 1), o) for o in others
+            ]
             good = sorted((pair for pair in scores if pair[0] >= Fraction(2, 5)), reverse=True)
             if registered:
                 yield file_id, role, "registry", registered[0], None

@@ -13,7 +13,8 @@ from tests.support.tables import grouped, terms_of
 def _tokens(tables, question):
     options = [text for _, text in sorted(question.alternativas or [])]
     text = " ".join(filter(None, [question.texto_base, question.enunciado, *options])).lower()
-    plain = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+    decomposed = unicodedata.normalize("NFD", text)
+    plain = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
     words = [word for word in re.split("[^a-z]", plain) if len(word) >= 4]
     return [word[:7] for word in words if word not in terms_of(tables, "label_stop")]
 

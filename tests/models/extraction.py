@@ -198,7 +198,8 @@ def split_rubrics(tables):
         _, *pieces = re.split(r"(?i)PADR[ÃA]O\s+(?:DE\s+)?RESPOSTA", text)
         for ordinal, piece in enumerate(pieces, 1):
             piece = re.sub(r"(?is)QUEST[ÃA]O\s+DISCURSIVA\s+\d.*", "", piece)
-            piece = re.sub(r"(?is)\n\s*(NOVEMBRO|FORMA[ÇC][ÃA]O GERAL|COMPONENTE ESPEC).*", "", piece)
+            header = r"(?is)\n\s*(NOVEMBRO|FORMA[ÇC][ÃA]O GERAL|COMPONENTE ESPEC).*"
+            piece = re.sub(header, "", piece)
             yield file_id, ordinal, squeeze(piece)
 
 
@@ -225,7 +226,8 @@ def choose_matrix_version(tables):
         ]
         if tallies:
             matches, size, version = max(tallies)
-            yield file_id, matrix_id, -version, size, matches, matches / size, 5 * matches >= 4 * size
+            accepted = 5 * matches >= 4 * size
+            yield file_id, matrix_id, -version, size, matches, matches / size, accepted
 
 
 def _reason(doc, earlier):
@@ -286,7 +288,8 @@ def _booklets(tables):
     }
     with_pages = {page.file_id for page in tables.exam_pages}
     booklets = [SimpleNamespace(**vars(catalog.source_files(tables)[each])) for each in courses]
-    for exam in grouped(booklets, lambda b: (b.ano, courses[b.file_id][0]), lambda b: b.name).values():
+    by_exam = grouped(booklets, lambda b: (b.ano, courses[b.file_id][0]), lambda b: b.name)
+    for exam in by_exam.values():
         lead = exam[0].file_id
         for booklet in exam:
             decoded = layout.laid_out_lines if booklet.file_id in with_pages else _plain_lines
@@ -313,7 +316,8 @@ def assemble_documents(tables):
 
 
 def join_official_metadata(tables):
-    return [(b.file_id, d.seq, d.id, d.component, *d.official, d.source) for b, d in _drafts(tables)]
+    for b, d in _drafts(tables):
+        yield b.file_id, d.seq, d.id, d.component, *d.official, d.source
 
 
 def question_media(tables):

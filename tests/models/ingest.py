@@ -8,7 +8,10 @@ from tests.support.tables import grouped
 
 
 def _text(*allowed):
-    return lambda value, path: [] if type(value) is str and value in (allowed or [value]) else [path]
+    def check(value, path):
+        return [] if type(value) is str and value in (allowed or [value]) else [path]
+
+    return check
 
 
 def _text_or_null(value, path):
@@ -89,7 +92,8 @@ def _messages(tables, topic):
 def _unknown(document):
     paths = set(document) - DOCUMENT.names - {"texto_completo"}
     paths |= {f"origem.{name}" for name in set(document["origem"]) - ORIGIN.names}
-    return paths | {f"midia.{n}" for item in document.get("midia", []) for n in set(item) - MEDIA.names}
+    media = document.get("midia", [])
+    return paths | {f"midia.{n}" for item in media for n in set(item) - MEDIA.names}
 
 
 @cache

@@ -30,7 +30,7 @@ def _area(box):
 
 def _label(page):
     whole = page.width * page.height
-    solid = [shape for shape in page.drawings if min(_sides(shape)) > 4 and _area(shape) < whole / 2]
+    solid = [box for box in page.drawings if min(_sides(box)) > 4 and _area(box) < whole / 2]
     findings = [
         (None, is_draft(_text(page))),
         ("imagem", any(_area(image) >= 0.03 * whole for image in page.images)),

@@ -43,7 +43,7 @@ def _term(tables, token):
 def field_texts(question):
     names = ("enunciado", "texto_base", "tabelas_texto", "padrao_resposta")
     texts = {name: getattr(question, name) for name in names}
-    texts |= {f"alternativas.{key}": text for key, text in dict(question.alternativas or []).items()}
+    texts |= {f"alternativas.{key}": text for key, text in question.alternativas or []}
     return {name: text for name, text in texts.items() if text}
 
 
@@ -54,7 +54,8 @@ def _analyzed(tables, questions):
         for name, text in field_texts(question).items():
             terms = [_term(tables, token) for token in _folded(text)]
             if counts := Counter(filter(None, terms)):
-                fields.append(SimpleNamespace(id=question.id, name=name, terms=terms, counts=counts))
+                field = SimpleNamespace(id=question.id, name=name, terms=terms, counts=counts)
+                fields.append(field)
     return fields
 
 
@@ -86,7 +87,8 @@ def build_search_index(tables):
 
 def stream_index_updates(tables):
     final = {question.id: question for question in tables.questions} | ingest.winners(tables)
-    counts = [(f.name, *pair) for f in _analyzed(tables, final.values()) for pair in f.counts.items()]
+    fields = _analyzed(tables, final.values())
+    counts = [(f.name, *pair) for f in fields for pair in f.counts.items()]
     for key, own in grouped(counts, lambda count: count[:2]).items():
         yield *key, len(own), sum(count[2] for count in own)
 
@@ -179,7 +181,8 @@ def _answers(tables):
 def search_totals(tables):
     for search in tables.searches:
         if answer := _answers(tables).get(search.search_id):
-            yield search.search_id, True, len(answer.hits), math.ceil(len(answer.hits) / answer.size)
+            total = len(answer.hits)
+            yield search.search_id, True, total, math.ceil(total / answer.size)
         else:
             yield search.search_id, False, None, None
 
@@ -218,7 +221,8 @@ def _marked(text, words):
     entities = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
     text, at, pieces = (text or "").translate(str.maketrans(entities)), 0, []
     while at < len(text):
-        size = max((len(w) for w in words if text[at : at + len(w)].lower() == w.lower()), default=0)
+        starting = (word for word in words if text[at : at + len(word)].lower() == word.lower())
+        size = max(map(len, starting), default=0)
         pieces.append(f"<mark>{text[at : at + size]}</mark>" if size else text[at])
         at += size or 1
     return "".join(pieces)

@@ -41,7 +41,8 @@ def _events(tables):
         event = SimpleNamespace(line_id=row.line_id, **{name: members.get(name) for name in texts})
         for name in ("user_id", "product_id"):
             setattr(event, name, members[name] if type(members.get(name)) is int else None)
-        event.price = float(members["price"]) if type(members.get("price")) in (int, float) else None
+        price = members.get("price")
+        event.price = float(price) if type(price) in (int, float) else None
         event.time = _instant(members.get("timestamp"))
         event.dt = event.time and event.time.date()
         event.arrival_date = row.arrived_at.date()
@@ -85,7 +86,8 @@ def daily_logistics_load(tables):
         (checkout, status)
         for checkout in events
         if checkout.action == "checkout"
-        for status in [u.delivery_status for u in updates if u.user_id == checkout.user_id] or [None]
+        for status in [u.delivery_status for u in updates if u.user_id == checkout.user_id]
+        or [None]
     ]
     for key, own in grouped(pairs, lambda pair: (pair[0].dt, pair[1])).items():
         orders = sum(checkout.user_id is not None for checkout, _ in own)
