@@ -36,38 +36,42 @@ class TrendRule:
 DEFAULT_RULE = TrendRule()
 
 
-def _window_counts(rows: DataFrame, rule: TrendRule, *aggregates: str) -> DataFrame:
-    """Aggregate per product and window. One of the aggregates has to be `click_count`."""
-    window = F.window("event_ts", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds")
-    counts = rows.groupBy("product_id", window).agg(*map(F.expr, aggregates))
-    return counts.selectExpr(
+def _flagged(counts: DataFrame, rule: TrendRule) -> DataFrame:
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + rule.window_seconds)
+    return counts.select(
         "product_id",
-        "window.start AS window_start",
-        "window.end AS window_end",
-        *counts.columns[2:],
-        f"click_count >= {rule.threshold} AS alert_trend",
+        "window_start",
+        end.alias("window_end"),
+        "click_count",
+        (F.col("click_count") >= rule.threshold).alias("alert_trend"),
     )
 
 
 def _history_counts(events: DataFrame, rule: TrendRule) -> DataFrame:
-    """`sliding_counts` with the `last_arrival` among each window's events.
+    """The `click_count` of each product and window, and the `last_arrival` among its events.
 
     Events are counted per slide first, which leaves even the hottest product one row per slide.
-    Those rows meet by product, so copying them into overlapping windows costs no further shuffle.
+    Those rows meet by product, so copying them into overlapping windows costs no further shuffle,
+    as it would with Spark's `window`.
     """
     slides = (
         engagement(events)
-        .groupBy("product_id", floor_time("event_ts", rule.slide_seconds).alias("event_ts"))
+        .groupBy("product_id", time_bucket("event_ts", rule.slide_seconds).alias("slide"))
         .agg(F.count("*").alias("events"), F.max("arrived_at").alias("arrival"))
         .repartition("product_id")
     )
-    totals = ("sum(events) AS click_count", "max(arrival) AS last_arrival")
-    return _window_counts(slides, rule, *totals)
+    first_slides = F.sequence(F.col("slide") - rule.windows_per_event + 1, "slide")
+    start = F.timestamp_seconds(F.col("first_slide") * rule.slide_seconds)
+    return (
+        slides.withColumn("first_slide", F.explode(first_slides))
+        .groupBy("product_id", start.alias("window_start"))
+        .agg(F.sum("events").alias("click_count"), F.max("arrival").alias("last_arrival"))
+    )
 
 
 def sliding_counts(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """Engagement and trend flag per product and window, over a whole history."""
-    return _history_counts(events, rule).drop("last_arrival")
+    return _flagged(_history_counts(events, rule), rule)
 
 
 def revised_counts(events: DataFrame, since: Column, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
@@ -78,13 +82,15 @@ def revised_counts(events: DataFrame, since: Column, rule: TrendRule = DEFAULT_R
     newcomers = engagement(events).where(F.col("arrived_at") >= since)
     reach = newcomers.agg(F.min("event_ts") - timedelta(seconds=rule.window_seconds)).scalar()
     counts = _history_counts(events.where(F.col("event_ts") > reach), rule)
-    return counts.where(F.col("last_arrival") >= since).drop("last_arrival")
+    return _flagged(counts.where(F.col("last_arrival") >= since), rule)
 
 
 def live_sliding_counts(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """`sliding_counts` for a stream. Only engagement moves the clock that closes windows."""
     timed = engagement(events).withWatermark("event_ts", f"{rule.tolerance_seconds} seconds")
-    return _window_counts(timed, rule, "count(*) AS click_count")
+    window = F.window("event_ts", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds")
+    counts = timed.groupBy("product_id", window).agg(F.count("*").alias("click_count"))
+    return _flagged(counts.withColumn("window_start", F.col("window.start")), rule)
 
 
 def trending_spells(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
