@@ -19,7 +19,7 @@ from folioflow.sources.workspace import temporary_stages
 # What the options mean that several commands share.
 _OPTION_HELP = {
     "data": "folder of the input tables",
-    "output": "folder for the results; each replaces the sub-folder of its own name",
+    "output": "folder for the results; each run adds a version that replaces the one before",
     "store": "folder of the document store",
     "index": "folder of the search index",
     "alerts": "folder of the alert table",

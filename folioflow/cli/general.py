@@ -5,7 +5,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from folioflow.plans import named_queries
-from folioflow.sources.versions import VersionedFolder
+from folioflow.sources.versions import VersionedFolder, current_output, replacing
 
 
 def queries(_spark: SparkSession) -> None:
@@ -21,12 +21,18 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         raise SystemExit(f"There is no query named {name}; the command 'queries' lists them.")
     result = known[name](spark, data)
     if output:
-        result.write.parquet(f"{output}/{name}", mode="overwrite")
+        with replacing(spark, output, name) as path:
+            result.write.parquet(path)
     else:
         result.show()
 
 
-def superseded(spark: SparkSession, table: str) -> None:
-    """List the old versions in a store's or index's folder, which no new reader will open."""
-    for version in VersionedFolder(spark, table).superseded():
+def current(spark: SparkSession, output: str, name: str) -> None:
+    """Print the folder that holds a job's named output now, for other tools to read."""
+    print(current_output(spark, output, name))
+
+
+def superseded(spark: SparkSession, folder: str) -> None:
+    """List the old versions of a store, index, table or output, which no new reader will open."""
+    for version in VersionedFolder(spark, folder).superseded():
         print(version.path)

@@ -9,7 +9,9 @@ from folioflow.operators.extraction.stages import Extraction
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.rules import read_rules
 from folioflow.sources.tables import read_table
+from folioflow.sources.versions import replacing
 
+EXTRACTION = "extraction"
 DOCUMENTS = "documents"
 REJECTS = "rejects"
 REPORT = "report"
@@ -35,15 +37,18 @@ def open_extraction(spark: SparkSession, data_dir: str) -> Extraction:
 
 def write_rejects(extraction: Extraction, output_dir: str) -> DataFrame:
     """Replace the quarantine of rejected questions in a folder, and return it as stored."""
-    return write_json_lines(extraction.rejects(), output_dir, REJECTS)
+    with replacing(extraction.files.sparkSession, output_dir, REJECTS) as path:
+        return write_json_lines(extraction.rejects(), path)
 
 
 def write_extraction(extraction: Extraction, output_dir: str) -> ExtractionOutputs:
-    """Run the whole extraction and replace all three outputs in a folder."""
-    outputs = concurrently(
-        extraction.files.sparkSession,
-        lambda: write_json_lines(extraction.corpus(), output_dir, DOCUMENTS),
-        lambda: write_rejects(extraction, output_dir),
-        lambda: write_json_lines(extraction.report, output_dir, REPORT),
-    )
+    """Run the whole extraction, and replace all three outputs in a folder at the same moment."""
+    spark = extraction.files.sparkSession
+    with replacing(spark, output_dir, EXTRACTION) as folder:
+        outputs = concurrently(
+            spark,
+            lambda: write_json_lines(extraction.corpus(), f"{folder}/{DOCUMENTS}"),
+            lambda: write_json_lines(extraction.rejects(), f"{folder}/{REJECTS}"),
+            lambda: write_json_lines(extraction.report, f"{folder}/{REPORT}"),
+        )
     return ExtractionOutputs(*outputs)

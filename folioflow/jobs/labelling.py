@@ -10,6 +10,7 @@ from folioflow.operators.classify.samples import LABELLED_YEAR, needs_label, tra
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.rules import TextRules
 from folioflow.sources.stores import document_store
+from folioflow.sources.versions import replacing
 
 MIN_SAMPLES = 10
 REPORT = "classification"
@@ -39,7 +40,8 @@ def backfill_competences(
 
     _, tested = concurrently(spark, write_labels, model.leave_one_out)
     inferred = questions.where(needs_label(year) & F.lit(can_infer))
-    return write_json_lines(_report(tested, inferred), report_dir, REPORT)
+    with replacing(spark, report_dir, REPORT) as path:
+        return write_json_lines(_report(tested, inferred), path)
 
 
 def _report(tested: DataFrame, inferred: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from folioflow.operators.catalog.manifest import manifest_entries
 from folioflow.sources.formats import write_json_lines
+from folioflow.sources.versions import replacing
 
 MANIFEST = "manifest"
 
@@ -11,4 +12,5 @@ MANIFEST = "manifest"
 def write_manifest(pages: DataFrame, output_dir: str) -> DataFrame:
     """Replace the manifest in a folder by that of these listing pages, and return it as stored."""
     entries = manifest_entries(pages).orderBy("ano", "tipo", "arquivo", "url")
-    return write_json_lines(entries, output_dir, MANIFEST)
+    with replacing(pages.sparkSession, output_dir, MANIFEST) as path:
+        return write_json_lines(entries, path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioflow.concurrency import concurrently
 from folioflow.operators.corpus.upkeep import with_catch_all_text
-from folioflow.sources.catalog_tables import point_alias, quoted, save_table
+from folioflow.sources.catalog_tables import overwrite_table, point_alias, quoted
 
 
 class MigrationError(RuntimeError):
@@ -20,7 +20,8 @@ def serve_if_absent(documents: DataFrame, table: str, alias: str) -> None:
     """Create the first table and its alias, unless the alias exists already."""
     spark = documents.sparkSession
     if not spark.catalog.tableExists(quoted(alias)):
-        save_table(documents, table, "ignore")
+        if not spark.catalog.tableExists(quoted(table)):
+            overwrite_table(documents, table)
         point_alias(spark, alias, table)
 
 
@@ -32,13 +33,18 @@ def migrate(
     drop_old: bool = False,
     convert: Callable[[DataFrame], DataFrame] = with_catch_all_text,
 ) -> int:
-    """Copy the old table through `convert`, move the alias, and return the number of rows."""
+    """Copy the old table through `convert`, move the alias, and return the number of rows.
+
+    `drop_old` then takes the old table out of the catalog. Its files stay, as a way back.
+    """
     old, new = quoted(old_table), quoted(new_table)
     if not spark.catalog.tableExists(old):
         raise MigrationError(f"The table {old_table} does not exist.")
     if spark.catalog.tableExists(new):
         raise MigrationError(f"The table {new_table} exists already.")
-    save_table(convert(spark.table(old)), new_table, "errorifexists")
+    if drop_old and spark.catalog.getTable(old).tableType != "EXTERNAL":
+        raise MigrationError(f"The table {old_table} is not external, so drop it yourself.")
+    overwrite_table(convert(spark.table(old)), new_table)
     expected, copied = concurrently(spark, spark.table(old).count, spark.table(new).count)
     if copied != expected:
         raise MigrationError(f"{new_table} has {copied} rows, but {old_table} has {expected}.")

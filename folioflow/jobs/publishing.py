@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.concurrency import concurrently
-from folioflow.jobs.extraction import DOCUMENTS, REJECTS
+from folioflow.jobs.extraction import DOCUMENTS, EXTRACTION, REJECTS
 from folioflow.operators.ingest.routing import TOPIC_PARTITIONS, outgoing_messages
 from folioflow.operators.ingest.topics import DEAD_LETTERS_TOPIC, QUESTIONS_TOPIC, on_topic
 from folioflow.sources.messages import append_messages, last_message_id, numbered_lines
+from folioflow.sources.versions import current_output
 from folioflow.sources.workspace import materialize
 
 
@@ -48,12 +49,20 @@ def publish_lines(
     return PublishCounts(*messages.selectExpr("count_if(motivo IS NULL)", "count(motivo)").first())
 
 
-def publish_extraction(
-    spark: SparkSession, extraction_dir: str, messages_dir: str, dead_letters_dir: str
+def publish_files(
+    spark: SparkSession, folder: str, messages_dir: str, dead_letters_dir: str
 ) -> PublishCounts:
-    """Publish what `write_extraction` left in a folder. Rejects are numbered after documents."""
-    documents = numbered_lines(spark, f"{extraction_dir}/{DOCUMENTS}")
-    rejects = numbered_lines(spark, f"{extraction_dir}/{REJECTS}").withColumn(
+    """Publish the JSON lines under a folder's `documents` and then those under its `rejects`."""
+    documents = numbered_lines(spark, f"{folder}/{DOCUMENTS}")
+    rejects = numbered_lines(spark, f"{folder}/{REJECTS}").withColumn(
         "line_no", F.col("line_no") + documents.count()
     )
     return publish_lines(documents, rejects, messages_dir, dead_letters_dir)
+
+
+def publish_extraction(
+    spark: SparkSession, output_dir: str, messages_dir: str, dead_letters_dir: str
+) -> PublishCounts:
+    """Publish what `write_extraction` last wrote to a folder."""
+    folder = current_output(spark, output_dir, EXTRACTION)
+    return publish_files(spark, folder, messages_dir, dead_letters_dir)

@@ -11,6 +11,9 @@ from folioflow.operators.search.batch import SearchBatch
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import TextRules
+from folioflow.sources.versions import replacing
+
+ANSWERS = "answers"
 
 
 class SearchAnswers(NamedTuple):
@@ -36,9 +39,12 @@ def answer_searches(
     spark = questions.sparkSession
     index = IndexStore(spark, index_dir).read() if index_dir else None
     batch = SearchBatch(searches, questions, rules, index)
+    parts = (batch.pages, batch.totals, batch.facets, batch.fragments)
+    with replacing(spark, output_dir, ANSWERS) as folder:
+        paths = (f"{folder}/{name}" for name in SearchAnswers._fields)
+        writes = (partial(_write, part, path) for part, path in zip(parts, paths))
+        return SearchAnswers(*concurrently(spark, *writes))
 
-    def write(name: str, part: Callable[[], DataFrame]) -> DataFrame:
-        return write_json_lines(part(), output_dir, name)
 
-    parts = zip(SearchAnswers._fields, (batch.pages, batch.totals, batch.facets, batch.fragments))
-    return SearchAnswers(*concurrently(spark, *(partial(write, *part) for part in parts)))
+def _write(part: Callable[[], DataFrame], path: str) -> DataFrame:
+    return write_json_lines(part(), path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from folioflow.concurrency import concurrently
 from folioflow.operators.shop.events import clean_events
 from folioflow.operators.shop.facts import logistics_summary, product_performance
-from folioflow.sources.catalog_tables import create_database, save_table
+from folioflow.sources.catalog_tables import create_database, overwrite_table
 from folioflow.sources.event_log import ARRIVAL_DATE, archive_days, read_archive
 from folioflow.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def load_warehouse(
     create_database(spark, database, location)
     concurrently(
         spark,
-        lambda: save_table(product_performance(events), f"{database}.{PRODUCT_FACTS}", "overwrite"),
-        lambda: save_table(logistics_summary(events), f"{database}.{LOGISTICS_FACTS}", "overwrite"),
+        lambda: overwrite_table(product_performance(events), f"{database}.{PRODUCT_FACTS}"),
+        lambda: overwrite_table(logistics_summary(events), f"{database}.{LOGISTICS_FACTS}"),
     )
     return load_date

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from folioflow.functions.values import entries_by_key
 from folioflow.operators.corpus.access import RESTRICTED_FIELDS, is_teacher, mask_by_role
 from folioflow.operators.joins import lookup
+from folioflow.sources.document_schema import DOCUMENT
+from folioflow.sources.workspace import materialize
 
 SHEET_PASSAGE_LENGTH = 1_500
 
 
 def _documents(carts: DataFrame, owners: DataFrame, questions: DataFrame) -> DataFrame:
     items = lookup(carts.withColumnRenamed("question_id", "id"), owners, ["user_id"], "id", "inner")
-    return lookup(items, questions, ["id"], "user_id", "inner")
+    # Once their size is known, few items can be sent to the corpus instead of shuffling its texts.
+    return lookup(materialize(items), questions, ["id"], "user_id", "inner")
 
 
 def cart_contents(carts: DataFrame, owners: DataFrame, questions: DataFrame) -> DataFrame:
@@ -45,9 +48,9 @@ def cart_exports(carts: DataFrame, owners: DataFrame, questions: DataFrame) -> D
 
     `status` is 403 for other users, 404 for an empty cart and 200 for an export.
     """
-    serialized = questions.selectExpr("id", "to_json(struct(*)) AS json")
     exports = (
-        _documents(carts, owners.where(is_teacher()), serialized)
+        _documents(carts, owners.where(is_teacher()), questions)
+        .withColumn("json", F.to_json(F.struct(*DOCUMENT.members)))
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(cart_pos, id, json))) AS items"))
     )

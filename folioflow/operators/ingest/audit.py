@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from folioflow.functions.clock import next_tick, seconds_between
 from folioflow.operators.ingest.routing import admit
 from folioflow.operators.ingest.topics import QUESTIONS_TOPIC, on_topic
-from folioflow.operators.sequences import Sequences, so_far
+from folioflow.operators.sequences import Sequences, before, overall, so_far
+from folioflow.sources.workspace import materialize
 
 BATCH_SIZE = 100
 LAG_STEP_SECONDS = 10
@@ -34,14 +35,8 @@ def batch_metrics(feed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     return totals.withColumn("docs_per_second", F.coalesce(rate, F.lit(0.0)))
 
 
-def consumer_lag(
-    feed: DataFrame, samples: DataFrame, step_seconds: int = LAG_STEP_SECONDS
-) -> DataFrame:
-    """How many messages were sent but not yet committed, at each step in which any was sent.
-
-    Offsets and commits are first reduced to one row per partition and step, so the as-of lookup
-    costs the same however busy a partition is.
-    """
+def _offset_changes(feed: DataFrame, samples: DataFrame, step_seconds: int) -> DataFrame:
+    """Per partition and `tick` in which either moved, the new `log_end` and the latest `commit`."""
     sent = on_topic(feed, QUESTIONS_TOPIC).select(
         "partition_no", next_tick("sent_at", step_seconds).alias("tick"), "offset_no"
     )
@@ -55,33 +50,50 @@ def consumer_lag(
             F.struct("ts", "value").alias("commit"),
         )
     )
-    in_time = Window.partitionBy("partition_no").orderBy("tick")
-    committed = F.greatest(F.floor(F.max("commit").over(in_time)["value"]), F.lit(0))
-    changes = (
+    return (
         sent.unionByName(commits, allowMissingColumns=True)
         .groupBy("partition_no", "tick")
         .agg(F.expr("max(offset_no) + 1 AS log_end"), F.max("commit").alias("commit"))
+    )
+
+
+def consumer_lag(
+    feed: DataFrame, samples: DataFrame, step_seconds: int = LAG_STEP_SECONDS
+) -> DataFrame:
+    """How many messages were sent but not yet committed, at each step in which any was sent.
+
+    Offsets and commits are first reduced to one row per partition and tick, so the as-of lookup
+    costs the same however busy a partition is. A lag is carried forward by step number rather than
+    by time, so a long silence or a stray timestamp costs nothing.
+    """
+    changes = materialize(_offset_changes(feed, samples, step_seconds))
+    ticks = Sequences([], ["tick"]).scan_ranges(
+        changes.groupBy("tick").agg(F.expr("count(log_end) > 0 AS is_step")),
+        step=before.count("is_step"),
+        steps=overall.count("is_step"),
+    )
+    ticks = ticks.fillna({"step": 0})
+    in_time = Window.partitionBy("partition_no").orderBy("tick")
+    committed = F.greatest(F.floor(F.max("commit").over(in_time)["value"]), F.lit(0))
+    lags = (
+        changes.join(ticks, "tick")
         .select(
-            "tick",
-            F.isnotnull("log_end").alias("saw_message"),
-            F.greatest(F.max("log_end").over(in_time) - committed, F.lit(0)).alias("lag"),
-            F.lead("tick").over(in_time).alias("next_change"),
+            "step",
+            F.coalesce(F.lead("step").over(in_time), "steps").alias("next_change"),
+            (F.max("log_end").over(in_time) - committed).alias("lag"),
         )
-        .withColumn("last_tick", sent.agg(F.max("tick")).scalar())
-        .where("tick <= last_tick")
+        .where("lag > 0 AND step < next_change")
+        .selectExpr("explode(sequence(step, next_change - 1)) AS step", "lag")
     )
-    lasts_until = "IF(lag = 0, tick, least(next_change - 1, last_tick))"
     return (
-        changes.selectExpr("*", f"explode(sequence(tick, {lasts_until})) AS step")
-        .groupBy(F.timestamp_seconds(F.col("step") * step_seconds).alias("step_ts"))
+        ticks.where("is_step")
+        .join(lags, "step", "left")
+        .groupBy(F.timestamp_seconds(F.col("tick") * step_seconds).alias("step_ts"))
         .agg(
-            F.expr("sum(lag) AS total_lag"),
-            F.expr("max(lag) AS max_lag"),
-            F.expr("count_if(lag > 0) AS lagging_partitions"),
-            F.expr("bool_or(saw_message AND step = tick) AS saw_message"),
+            F.expr("coalesce(sum(lag), 0) AS total_lag"),
+            F.expr("coalesce(max(lag), 0) AS max_lag"),
+            F.expr("count(lag) AS lagging_partitions"),
         )
-        .where("saw_message")
-        .drop("saw_message")
     )
 
 

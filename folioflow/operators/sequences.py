@@ -171,7 +171,8 @@ class Sequences:
             blocks = frame.groupBy(*self.keys).agg(rows, F.lit(0).alias("entry"))
         else:
             blocks = materialize(frame.groupBy(*self.keys, self.block.alias(_BLOCK)).agg(rows))
-            blocks = blocks.join(self._entry_states(blocks, step, states), [*self.keys, _BLOCK])
+            entries = self._entry_states(blocks, step, states)
+            blocks = blocks.join(entries, [*self.keys, _BLOCK], "left").fillna({"entry": 0})
         steps = blocks.select(*self.keys, F.inline(_trace(F.col("rows"), F.col("entry"), step)))
         return steps.select(*self.keys, "item.*", "state")
 
@@ -187,18 +188,25 @@ class Sequences:
         return scan.aggregate(F.col(summary)).over(span.window(self.keys, [_BLOCK]))
 
     def _entry_states(self, blocks: DataFrame, step: Step, states: int) -> DataFrame:
-        """Run each block from every state, then chain the outcomes to find the one it starts in."""
+        """The state in which the machine enters each block but the first of its sequence.
+
+        Every block that another one follows is run from every state, and the outcomes are chained.
+        """
+        block_keys = [*self.keys, _BLOCK]
+        successor = F.lead(_BLOCK).over(Window.partitionBy(*self.keys).orderBy(_BLOCK))
+        followed = blocks.select(*block_keys, successor.alias("successor")).dropna()
         exits = F.transform(
             F.sequence(F.lit(0), F.lit(states - 1)), lambda entry: F.aggregate("rows", entry, step)
         )
         chains = (
-            blocks.select(*self.keys, F.struct(_BLOCK, exits.alias("exits")).alias("link"))
+            blocks.join(followed, block_keys)
+            .select(*self.keys, F.struct("successor", exits.alias("exits")).alias("link"))
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list("link")).alias("links"))
         )
-        entries = _trace(F.col("links"), F.lit(0), lambda state, link: link["exits"][state])
-        return chains.select(*self.keys, F.inline(entries)).select(
-            *self.keys, f"item.{_BLOCK}", F.col("state").alias("entry")
+        passes = _trace(F.col("links"), F.lit(0), lambda state, link: link["exits"][state])
+        return chains.select(*self.keys, F.inline(passes)).selectExpr(
+            *self.keys, f"item.successor AS {_BLOCK}", "item.exits[state] AS entry"
         )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.clock import HOUR, MINUTE, floor_time, seconds_between, time_bucket
+from folioflow.operators.frames import shuffle_tasks
 from folioflow.operators.sequences import Sequences, before
 from folioflow.operators.shop.events import CHECKOUT, engagement, identified, with_action
 
@@ -58,7 +59,8 @@ def _history_counts(events: DataFrame, rule: TrendRule) -> DataFrame:
         engagement(events)
         .groupBy("product_id", time_bucket("event_ts", rule.slide_seconds).alias("slide"))
         .agg(F.count("*").alias("events"), F.max("arrived_at").alias("arrival"))
-        .repartition("product_id")
+        # A stated number keeps Spark from merging partitions that are about to grow fivefold.
+        .repartition(shuffle_tasks(events), "product_id")
     )
     first_slides = F.sequence(F.col("slide") - rule.windows_per_event + 1, "slide")
     start = F.timestamp_seconds(F.col("first_slide") * rule.slide_seconds)

@@ -6,7 +6,7 @@ from folioflow.jobs.reports import write_cart_exports
 from folioflow.operators.carts import replay, views
 from folioflow.sources.tables import read_table, stream_table
 from folioflow.sources.workspace import scratch_folder
-from folioflow.streaming.carts import cart_table, start_carts
+from folioflow.streaming.carts import cart_table, live_carts, start_carts
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +28,7 @@ def stream_cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/carts",
         f"{work}/progress",
     ).awaitTermination()
-    carts = replay.with_cart_positions(cart_table(spark, f"{work}/carts").read())
+    carts = replay.with_cart_positions(live_carts(cart_table(spark, f"{work}/carts")))
     return carts.select("user_id", "question_id", "cart_pos", "added_at")
 
 

@@ -15,7 +15,7 @@ from folioflow.streaming.documents import start_ingest
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "exam_lines", spread=True)
+    return read_table(spark, data_dir, "exam_lines")
 
 
 def _raw_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _raw_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line without watermarks and control characters, and with split words rejoined."""
-    return cleaning.repair_lines(_lines(spark, data_dir))
+    return cleaning.repair_lines(read_table(spark, data_dir, "exam_lines", spread=True))
 
 
 def drop_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,31 +4,43 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.sources.versions import replacing
+
 
 def quoted(name: str) -> str:
     """A possibly dotted name, safe to place in a SQL statement."""
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
+def _location_clause(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent, by default in the catalog's warehouse folder."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
-    if location:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement)
+    place = _location_clause(location) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
 
 
-def save_table(rows: DataFrame, table: str, mode: str) -> None:
-    """Write an external Parquet table in its database's folder.
+def overwrite_table(rows: DataFrame, table: str) -> None:
+    """Make `rows` the whole content of an external Parquet table, which is created if absent.
 
-    Dropping such a table leaves its files, and overwriting it works even if the catalog is one
-    that forgets its tables between runs.
+    The rows go to a new folder and the table is pointed at it afterwards. Spark's overwrite mode
+    would empty the table first, and leave it empty if the write failed.
     """
-    catalog = rows.sparkSession.catalog
+    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
+    exists = catalog.tableExists(quoted(table))
+    if exists and spark.table(quoted(table)).dtypes != rows.dtypes:
+        raise ValueError(f"The table {table} exists with other columns.")
     database, _, name = table.rpartition(".")
-    folder = unquote(catalog.getDatabase(quoted(database or catalog.currentDatabase())).locationUri)
-    rows.write.saveAsTable(quoted(table), format="parquet", mode=mode, path=f"{folder}/{name}")
+    folder = catalog.getDatabase(quoted(database or catalog.currentDatabase())).locationUri
+    with replacing(spark, unquote(folder), name) as path:
+        rows.write.parquet(path)
+    if exists:
+        spark.sql(f"ALTER TABLE {quoted(table)} SET {_location_clause(path)}")
+    else:
+        catalog.createTable(quoted(table), path, "parquet", rows.schema)
 
 
 def point_alias(spark: SparkSession, alias: str, table: str) -> None:

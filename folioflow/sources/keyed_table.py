@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,16 +66,17 @@ class KeyedTable:
         """Make `rows`, which hold each key once, the whole table."""
         self._write(rows, is_full=True, label=label)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Add or replace `rows`, which hold each key once.
 
-        When enough change sets have piled up to slow readers down, the table is compacted.
+        When enough change sets have piled up to slow readers down, the table is compacted, with
+        `keep` as in `compact`.
         """
         current = self.versions.current()
         is_empty = not current or (len(current) == 1 and self._scan(*current).isEmpty())
-        self._write(rows, is_full=is_empty)
+        self._write(rows, is_full=is_empty, label=label)
         if len(current) > self._max_change_sets:
-            self.compact()
+            self.compact(keep)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of `rows` whose non-null key is not stored yet.
@@ -92,10 +93,11 @@ class KeyedTable:
             rows = rows.join(stored, self._keys, "left_anti")
         self.upsert(rows)
 
-    def compact(self) -> None:
-        """Write the merged table as a new snapshot, if there are changes to merge."""
+    def compact(self, keep: Column | None = None) -> None:
+        """Merge any changes into a new snapshot, leaving out the rows that fail `keep`."""
         if len(self.versions.current()) > 1:
-            self.replace(self.read())
+            merged = self.read()
+            self.replace(merged if keep is None else merged.where(keep), self.label())
 
     def _scan(self, *versions: Version) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(each.path for each in versions))

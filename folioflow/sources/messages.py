@@ -54,10 +54,12 @@ def append_messages(messages: DataFrame, folder: str) -> None:
 
 
 def watch_messages(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """A folder's messages as a stream, from the earliest and in bounded batches."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    """A folder's messages as a stream, from the earliest and by default in bounded batches."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 

@@ -52,6 +52,13 @@ SCHEMAS = {
     ),
 }
 
+# What identifies a row, in the tables whose first column does not.
+_COMPOUND_KEYS = {
+    "exam_pages": ("file_id", "page"),
+    "exam_lines": ("file_id", "line_no"),
+    "metric_samples": ("metric", "instance", "label", "ts"),
+}
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 128 * 1024
 
@@ -60,30 +67,30 @@ def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def _spread(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal out a table that has fewer row groups than the cluster has cores.
 
     A Parquet row group is read by one task. Larger tables are parallel as they are and never pay
     for this shuffle.
     """
     spark = table.sparkSession
-    usage = disk_usage(spark, path)
+    usage = disk_usage(spark, _table_path(data_dir, name))
     row_groups = max(usage.files, math.ceil(usage.size_bytes / _ROW_GROUP_BYTES), 1)
     tasks = min(spark.sparkContext.defaultParallelism, usage.size_bytes // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks >= 2 * row_groups else table
+    row_key = _COMPOUND_KEYS.get(name, table.columns[:1])
+    return table.repartition(tasks, *row_key) if tasks >= 2 * row_groups else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table. Set `spread` before costly per-row work, to use every core."""
-    path = _table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+    table = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    return _spread(table, data_dir, name) if spread else table
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Replace one input table."""
+    """Write an input table that the folder does not have yet."""
     declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
-    declared.write.parquet(_table_path(data_dir, name), mode="overwrite")
+    declared.write.parquet(_table_path(data_dir, name))
 
 
 def stream_table(
@@ -100,4 +107,4 @@ def stream_table(
     # A file stream takes a folder or a glob but no single file, and a table may be either.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     stream = reader.parquet(_table_path(folder, f"{{{name}}}"))
-    return _spread(stream, _table_path(data_dir, name)) if spread else stream
+    return _spread(stream, data_dir, name) if spread else stream

@@ -7,7 +7,7 @@ the versions before it stay intact. One writer at a time is assumed. Nothing is
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -67,3 +67,16 @@ class VersionedFolder:
             for name in names
             if name
         ]
+
+
+def replacing(spark: SparkSession, output_dir: str, name: str) -> AbstractContextManager[str]:
+    """Give a fresh path that replaces the output `name` if the block ends without an error."""
+    return VersionedFolder(spark, f"{output_dir}/{name}").new_version(is_full=True)
+
+
+def current_output(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder that holds the output `name` now."""
+    versions = VersionedFolder(spark, f"{output_dir}/{name}").current()
+    if not versions:
+        raise FileNotFoundError(f"No output named {name} has been written to {output_dir}.")
+    return versions[0].path

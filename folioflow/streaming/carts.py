@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,31 +12,54 @@ from folioflow.operators.carts.replay import (
     final_carts,
     restoring_operations,
 )
+from folioflow.operators.joins import lookup
 from folioflow.sources.keyed_table import KeyedTable
+from folioflow.sources.versions import MAX_CHANGE_SETS
+from folioflow.sources.workspace import materialize
 from folioflow.streaming.runner import start_batches
 
 
-def cart_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The items of all live carts. Its label is the time and id of the last request applied."""
-    return KeyedTable(spark, path, CART_SCHEMA, ["user_id", "question_id"])
+def cart_table(
+    spark: SparkSession, path: str, max_change_sets: int = MAX_CHANGE_SETS
+) -> KeyedTable:
+    """Cart items with their cart's `expires_at`, which is null for an item that was taken out.
+
+    The table's label is the time and id of the last request applied.
+    """
+    keys = ["user_id", "question_id"]
+    return KeyedTable(spark, path, CART_SCHEMA, keys, max_change_sets=max_change_sets)
+
+
+def _last_applied(table: KeyedTable) -> Column:
+    """The (ts, request_id) of the last request applied; before any, nulls, which sort first."""
+    micros, _, request_id = (table.label() or "").partition("_")
+    time = F.timestamp_micros(F.lit(micros).try_cast("bigint"))
+    return F.struct(time.alias("ts"), F.lit(request_id).try_cast("bigint").alias("request_id"))
+
+
+def live_carts(table: KeyedTable) -> DataFrame:
+    """The items of the carts that were alive at the last request applied."""
+    return table.read().where(F.col("expires_at") > _last_applied(table)["ts"])
 
 
 def apply_requests(table: KeyedTable, requests: DataFrame, questions: DataFrame) -> None:
     """Advance the stored carts by the requests that come after the last one applied.
 
-    Carts and that position are committed together, so a repeated row or batch acts once. Any
-    request moves the clock, which also drops the expired carts of users who stay away.
+    Only the carts that these requests touch are replayed and written. They are committed together
+    with the new position, so a repeated row or batch acts once. Any request moves the clock, which
+    ends the carts of users who stay away; compaction then lets go of their rows.
     """
-    position = "struct(unix_micros(ts) AS at, request_id)"
-    if label := table.label():
-        at, request_id = map(int, label.split("_"))
-        requests = requests.where(f"{position} > struct({at}L AS at, {request_id}L AS request_id)")
-    reached = requests.selectExpr(f"max({position})").first()[0]
+    requests = requests.where(F.struct("ts", "request_id") > _last_applied(table))
+    reached = requests.selectExpr("max(struct(unix_micros(ts) AS at, request_id))").first()[0]
     if reached is None:
         return
-    operations = restoring_operations(table.read()).unionByName(cart_operations(requests))
-    carts = final_carts(operations, questions, F.timestamp_micros(F.lit(reached.at)))
-    table.replace(carts, label=f"{reached.at}_{reached.request_id}")
+    now, operations = F.timestamp_micros(F.lit(reached.at)), cart_operations(requests)
+    users = materialize(operations.select("user_id").distinct())
+    held = lookup(live_carts(table), users, ["user_id"], "question_id", "inner")
+    carts = final_carts(restoring_operations(held).unionByName(operations), questions, now)
+    # An item that is no longer in its cart comes out of this join with nothing but its key.
+    changes = carts.join(held.select("user_id", "question_id"), ["user_id", "question_id"], "full")
+    table.upsert(changes, f"{reached.at}_{reached.request_id}", keep=F.col("expires_at") > now)
 
 
 def start_carts(

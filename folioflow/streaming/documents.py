@@ -79,4 +79,6 @@ def start_kafka_relay(
     def write(batch: DataFrame) -> None:
         send_to_kafka(batch, servers)
 
-    return start_batches(watch_messages(spark, messages_dir), write, checkpoint_dir, poll_interval)
+    # Only the messages of one batch can be put in order, so batches are not cut short.
+    messages = watch_messages(spark, messages_dir, files_per_batch=None)
+    return start_batches(messages, write, checkpoint_dir, poll_interval)

@@ -94,7 +94,7 @@ def _payload(rng, ids):
 def question_feed(rng, stored):
     ids = [question["id"] for question in stored[:20]] + ["novo", "", "2030-novo-fg-q01"] * 5
     rejects = [{"id": "2030-novo-ce-q09", "motivo": "sem_gabarito"}, {"motivo": 3}, "{", " ", None]
-    rows, offsets = [], {}
+    rows, offsets, stray = [], {}, at(days=-20_000)
     for number in range(1, 360):
         topic = rng.choice(["questions"] * 8 + ["rejects", "other"])
         place = (topic, rng.choice([0, 0, 0, 1, 2]))
@@ -104,7 +104,7 @@ def question_feed(rng, stored):
             topic=[topic],
             partition_no=[place[1]],
             offset_no=[offsets[place]],
-            sent_at=[at(number), at(number // 50 * 50), at(number - 20.5)],
+            sent_at=[at(number), at(number // 50 * 50), at(number - 20.5)] * 30 + [stray],
             msg_key=[*ids, None],
         )
         payload = rng.choice(rejects) if topic == "rejects" else _payload(rng, ids)

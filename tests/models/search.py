@@ -43,7 +43,8 @@ def _term(tables, token):
 def field_texts(question):
     names = ("enunciado", "texto_base", "tabelas_texto", "padrao_resposta")
     texts = {name: getattr(question, name) for name in names}
-    texts |= {f"alternativas.{key}": text for key, text in question.alternativas or []}
+    options = dict(question.alternativas or [])
+    texts |= {f"alternativas.{key}": text for key, text in options.items()}
     return {name: text for name, text in texts.items() if text}
 
 

@@ -63,7 +63,7 @@ def test_from_exam_files_to_search_results(spark, run, tables, tmp_path):
     assert sorted(rows_of(stored.select("id"))) == expected
     run("build-index --data DATA --store ~/store --index ~/index")
     run("search --data DATA --store ~/store --index ~/index --output ~/out")
-    totals = spark.read.json(f"{tmp_path}/out/totals")
+    totals = spark.read.json(run("current --output ~/out --name answers").strip() + "/totals")
     assert rows_of(totals.selectExpr("count(*)", "max(total)")) == [(80, len(expected))]
 
 
@@ -74,7 +74,7 @@ def test_store_upkeep(spark, run, tmp_path):
     stored = document_store(spark, f"{tmp_path}/store").read()
     assert stored.where("id ILIKE 'bvz%'").isEmpty()
     assert stored.where("id LIKE '%-medicina-%'").select("curso").distinct().count() == 1
-    assert len(run("superseded --table ~/store").splitlines()) == 2
+    assert len(run("superseded --folder ~/store").splitlines()) == 2
 
 
 def test_a_download_folder_becomes_the_file_table(spark, run, tmp_path):

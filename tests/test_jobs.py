@@ -6,6 +6,7 @@ The broken files and lines are made up for the tests.
 import csv
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -22,12 +23,14 @@ from folioflow.sources.catalog_tables import create_database
 from folioflow.sources.messages import read_messages
 from folioflow.sources.rules import TextRules
 from folioflow.sources.stores import alert_table, document_store
+from folioflow.sources.versions import current_output
 from folioflow.sources.workspace import unique_name
 from tests.support.build import document, frame, message
 from tests.support.compare import assert_same_rows, rows_of
 
 
-def lines_in(folder):
+def lines_in(spark, output_dir, name):
+    folder = Path(current_output(spark, str(output_dir), name))
     return "".join(file.read_text() for file in sorted(folder.glob("part-*"))).splitlines()
 
 
@@ -122,17 +125,21 @@ def test_backfill_needs_ten_samples_and_runs_once(spark, tmp_path, samples, labe
 
 
 def test_the_manifest_is_sorted_and_replaces_the_earlier_one(spark, tmp_path):
+    foreign = tmp_path / "manifest" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.touch()
     for names in (["old"], ["2021_z", "2019_z", "2021_gab", "2021_ç", "2021_a"]):
         html = "".join(f"<a href='/{name}.pdf'></a>" for name in names)
         write_manifest(frame("listing_pages", [(1, 2020, "url", html)]), str(tmp_path))
-    written = [json.loads(line)["arquivo"] for line in lines_in(tmp_path / "manifest")]
+    written = [json.loads(line)["arquivo"] for line in lines_in(spark, tmp_path, "manifest")]
     assert written == ["2019_z.pdf", "2021_gab.pdf", "2021_a.pdf", "2021_z.pdf", "2021_ç.pdf"]
+    assert foreign.exists()
 
 
 def test_the_volume_report_is_sorted_with_the_total_last(spark, tmp_path):
     questions = [document(f"{year}-medicina-ce-q01", ano=year) for year in (2023, 2014, 2021)]
     write_volume_report(frame("questions", questions), frame("question_feed", []), str(tmp_path))
-    rows = [row for row in csv.reader(lines_in(tmp_path / "volume")) if row[0] != "ano"]
+    rows = [row for row in csv.reader(lines_in(spark, tmp_path, "volume")) if row[0] != "ano"]
     assert [row[0] or row[2] for row in rows] == ["2014", "2021", "2023", "Total"]
 
 

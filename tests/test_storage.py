@@ -73,7 +73,7 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
 def test_files_give_back_every_value(spark, tmp_path, write):
     values = [None, "", " ", '"', '""', "a,b", "\r\n", "\\", "#x", "null", "﻿😀", "x" * 2**21]
     rows = list(enumerate(values))
-    assert_same_rows(rows_of(write(frame("n INT, value STRING", rows), str(tmp_path), "out")), rows)
+    assert_same_rows(rows_of(write(frame("n INT, value STRING", rows), f"{tmp_path}/out")), rows)
 
 
 def test_messages_survive_the_columns_of_kafka(spark):

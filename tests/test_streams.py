@@ -13,7 +13,7 @@ from folioflow.sources.rules import read_rules
 from folioflow.sources.stores import alert_table, dead_letter_table, document_store
 from folioflow.sources.tables import read_table, stream_table
 from folioflow.streaming.cache import read_hit_rates, start_hit_rates
-from folioflow.streaming.carts import cart_table, start_carts
+from folioflow.streaming.carts import apply_requests, cart_table, live_carts, start_carts
 from folioflow.streaming.documents import INGEST_METRICS, start_index_updates, start_ingest
 from folioflow.streaming.landing import start_landing
 from folioflow.streaming.runner import await_all
@@ -21,7 +21,7 @@ from folioflow.streaming.shop import funnel_table, start_funnel, start_trend_ale
 from tests.awkward import write_awkward_tables
 from tests.expectations import assert_query_result
 from tests.models import ingest
-from tests.support.build import append_file, at, document, message
+from tests.support.build import append_file, at, document, frame, message
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -138,11 +138,28 @@ def test_carts_carry_over_from_batch_to_batch(spark, tables, tmp_path):
     # The stops fall within the last day, where the carts that they cut through are still alive.
     append_file(tmp_path, "api_log", map(vars, in_order[:-90]))
     run_in_parts(spark, tmp_path, "api_log", in_order[-90:], start)
-    carts = with_cart_positions(cart_table(spark, folder).read())
+    carts = with_cart_positions(live_carts(cart_table(spark, folder)))
     items = carts.select("user_id", "question_id", "cart_pos", "added_at")
     assert_query_result("stream_cart_state", tables, rows_of(items))
 
 
+def test_expired_carts_of_idle_users_are_let_go(spark, tmp_path):
+    def apply(hour, *operations):
+        requests = [
+            (10 * hour + number, at(hours=hour), user, None, op, question)
+            for number, (user, op, question) in enumerate(operations)
+        ]
+        apply_requests(table, frame("api_log", requests), frame("questions", map(document, "ab")))
+        return sorted(rows_of(live_carts(table).select("user_id", "question_id")))
+
+    table = cart_table(spark, str(tmp_path), max_change_sets=1)
+    assert len(apply(0, (1, "add", "a"), (2, "add", "a"), (3, "add", "a"))) == 3
+    later = apply(23, (1, "add", "a"), (2, "add", "b"), (3, "remove", "a"))
+    assert later == [(1, "a"), (2, "a"), (2, "b")]
+    assert apply(24, (None, "search", None)) == [(2, "a"), (2, "b")]
+    assert table.read().count() == 2
+
+
 def test_cache_lookups_count_once_however_late_their_copies_come(spark, tables, tmp_path):
     folder = str(tmp_path / "rates")
 
