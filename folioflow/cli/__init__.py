@@ -13,10 +13,12 @@ from typing import get_args
 
 from folioflow.cli import archive, general, service, shop
 from folioflow.discovery import public_functions
+from folioflow.jobs.migration import MigrationError
+from folioflow.jobs.warehouse import NothingToLoadError
 from folioflow.session import get_session
 from folioflow.sources.workspace import temporary_stages
 
-# What the options mean that several commands share.
+# What an option means, in whichever command it appears.
 _OPTION_HELP = {
     "data": "folder of the input tables",
     "output": "folder for the results; each run adds a version that replaces the one before",
@@ -25,6 +27,8 @@ _OPTION_HELP = {
     "alerts": "folder of the alert table",
     "archive": "folder of the raw log's archive",
     "feed": "folder of the live event feed",
+    "location": "folder for the database, should it have to be created",
+    "kafka": "Kafka bootstrap servers",
     "messages": "folder of published document messages",
     "dead_letters": "folder for refused messages",
     "progress": "folder in which the stream records its progress; reuse it to resume",
@@ -65,5 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    with temporary_stages():
-        command(get_session(), **options)
+    try:
+        with temporary_stages():
+            command(get_session(), **options)
+    except (FileNotFoundError, MigrationError, NothingToLoadError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -16,12 +16,16 @@ PRODUCT_FACTS = "fact_product_performance"
 LOGISTICS_FACTS = "fact_logistics_summary"
 
 
+class NothingToLoadError(LookupError):
+    """No line arrived on the days in question. The fact tables are as they were."""
+
+
 def pick_load_date(archive: DataFrame, as_of: date) -> date:
     """The day before `as_of` if any line arrived then, else `as_of` itself if any did."""
     for day in (as_of - timedelta(days=1), as_of):
         if not archive.where(F.col(ARRIVAL_DATE) == day).isEmpty():
             return day
-    raise LookupError(f"No events arrived on {as_of} or on the day before.")
+    raise NothingToLoadError(f"No events arrived on {as_of} or on the day before.")
 
 
 def load_warehouse(
@@ -38,7 +42,7 @@ def load_warehouse(
     """
     as_of = as_of or max(archive_days(spark, archive_dir), default=None)
     if as_of is None:
-        raise LookupError(f"The archive at {archive_dir} is empty.")
+        raise NothingToLoadError(f"The archive at {archive_dir} is empty.")
     archive = read_archive(spark, archive_dir, skip_unreadable=True)
     load_date = pick_load_date(archive, as_of)
     events = materialize(clean_events(archive.where(F.col(ARRIVAL_DATE) == load_date)))

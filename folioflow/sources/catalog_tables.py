@@ -4,6 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioflow.sources.filesystem import absolute_path
 from folioflow.sources.versions import replacing
 
 
@@ -19,7 +20,7 @@ def _location_clause(path: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent, by default in the catalog's warehouse folder."""
-    place = _location_clause(location) if location else ""
+    place = _location_clause(absolute_path(spark, location)) if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
 
 

@@ -8,6 +8,7 @@ import pytest
 from folioflow.cli import main
 from folioflow.sources.stores import alert_table, document_store
 from folioflow.sources.tables import read_table
+from folioflow.sources.versions import VersionedFolder
 from folioflow.sources.workspace import unique_name
 from folioflow.streaming.shop import funnel_table
 from tests.awkward import write_awkward_tables
@@ -91,3 +92,30 @@ def test_named_queries_can_be_listed_and_run(run):
     assert "2019,2021,2025" in run("query --name corpus_summary --data DATA")
     with pytest.raises(SystemExit, match="no query named"):
         run("query --name nothing --data DATA")
+
+
+def test_missing_input_ends_a_command_with_a_message(run):
+    with pytest.raises(SystemExit, match="No output named extraction"):
+        run("publish --extraction ~/out --messages ~/messages --dead-letters ~/dead")
+    with pytest.raises(SystemExit, match="no document store"):
+        run("build-index --data DATA --store ~/store --index ~/index")
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("build-manifest --output ~", "manifest"),
+        ("query --name training_set --output ~", "training_set"),
+        ("merge --store ~/store --dead-letters ~/dead", "dead"),
+        ("export-corpus --output ~", "corpus"),
+        ("export-carts --output ~", "cart_exports"),
+        ("report-volume --output ~", "volume"),
+        ("report-lag --output ~", "consumer_lag"),
+        ("report-load-tests --output ~", "load_tests"),
+        ("watch-carts --carts ~/carts --progress ~/p", "carts"),
+        ("watch-cache --rates ~/rates --progress ~/p", "rates/counts"),
+    ],
+)
+def test_a_command_commits_its_output(spark, run, tmp_path, command, written):
+    run(f"{command} --data DATA")
+    assert VersionedFolder(spark, f"{tmp_path}/{written}").current()
