@@ -36,7 +36,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # As one text, the listing reaches Python in one call instead of three for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def disk_usage(spark: SparkSession, path: str) -> DiskUsage:

@@ -1,7 +1,5 @@
 """The search index on disk, kept current without being rebuilt."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from folioflow.concurrency import concurrently
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.operators.search.index import SearchIndex, field_statistics, postings_of
 from folioflow.sources.rules import TextRules
-from folioflow.sources.versions import MAX_CHANGE_SETS, Version, VersionedFolder
+from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
 from folioflow.sources.workspace import materialize
 
 _TABLES = {
@@ -29,10 +27,10 @@ class IndexStore:
     `field_stats` always describes the whole index.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_change_sets: int = MAX_CHANGE_SETS):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
         self._spark = spark
         self._path = path
-        self._max_change_sets = max_change_sets
+        self._compact_every = compact_every
         self.versions = VersionedFolder(spark, path)
 
     def read(self) -> SearchIndex:
@@ -66,7 +64,7 @@ class IndexStore:
             "field", "-field_docs AS field_docs", "-total_length AS total_length"
         )
         self._write(newer, self._scan(versions[-1].path, "field_stats").unionByName(retired))
-        if len(versions) > self._max_change_sets:
+        if self.versions.needs_compaction(self._compact_every):
             self.compact()
 
     def compact(self) -> None:
@@ -83,11 +81,9 @@ class IndexStore:
         return self._spark.read.schema(_TABLES[table]).parquet(f"{folder}/{table}")
 
     def _stacked(self, versions: list[Version], table: str) -> DataFrame:
-        layers = (
-            self._scan(version.path, table).withColumn("version", F.lit(version.number))
-            for version in versions
-        )
-        return reduce(DataFrame.unionByName, layers)
+        paths = (f"{version.path}/{table}" for version in versions)
+        rows = self._spark.read.schema(_TABLES[table]).parquet(*paths)
+        return rows.withColumn("version", version_number(depth=2))
 
     def _live(self, versions: list[Version], table: str) -> DataFrame:
         rows = self._stacked(versions, table)

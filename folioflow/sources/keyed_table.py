@@ -1,14 +1,13 @@
 """Upserts on plain Parquet, which has no MERGE."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioflow.operators.ranking import first_per_key
-from folioflow.sources.versions import MAX_CHANGE_SETS, Version, VersionedFolder
+from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
 
 
 class KeyedTable:
@@ -27,13 +26,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         newest_by: str | None = None,
-        max_change_sets: int = MAX_CHANGE_SETS,
+        compact_every: int = COMPACT_EVERY,
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._newest_by = newest_by
-        self._max_change_sets = max_change_sets
+        self._compact_every = compact_every
         self.versions = VersionedFolder(spark, path)
 
     def read(self) -> DataFrame:
@@ -45,7 +44,7 @@ class KeyedTable:
         current = self.versions.current()
         if not current:
             return self._spark.range(0).select().to(self._schema)
-        snapshot, *changes = map(self._scan, current)
+        snapshot, changes = self._scan(current[0]), current[1:]
         if not changes:
             return snapshot
         old, new = snapshot.alias("old"), self._newest_rows(changes).alias("new")
@@ -69,13 +68,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Add or replace `rows`, which hold each key once.
 
-        When enough change sets have piled up to slow readers down, the table is compacted, with
-        `keep` as in `compact`.
+        When enough changes have piled up the table is compacted, with `keep` as in `compact`.
         """
         current = self.versions.current()
         is_empty = not current or (len(current) == 1 and self._scan(*current).isEmpty())
         self._write(rows, is_full=is_empty, label=label)
-        if len(current) > self._max_change_sets:
+        if self.versions.needs_compaction(self._compact_every):
             self.compact(keep)
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -106,10 +104,10 @@ class KeyedTable:
         with self.versions.new_version(is_full, label) as path:
             rows.to(self._schema).write.parquet(path)
 
-    def _newest_rows(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers))
-        order = [F.desc(name) for name in (self._newest_by, "_layer") if name]
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return first_per_key(stacked, self._keys, order).drop("_layer")
+    def _newest_rows(self, changes: list[Version]) -> DataFrame:
+        rows = self._scan(*changes)
+        if len(changes) == 1:
+            return rows
+        order = [F.desc(name) for name in (self._newest_by, "_version") if name]
+        numbered = rows.withColumn("_version", version_number())
+        return first_per_key(numbered, self._keys, order).drop("_version")

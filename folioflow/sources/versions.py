@@ -1,4 +1,4 @@
-"""Write-once numbered folders, which make a set of Parquet files visible in one step.
+"""Write-once numbered folders, which make a set of files visible in one step.
 
 A version counts only once its marker file exists, so a write that fails half-way is never read and
 the versions before it stay intact. One writer at a time is assumed. Nothing is ever deleted here:
@@ -10,17 +10,28 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from folioflow.sources.filesystem import child_names, create_marker, exists
+from folioflow.sources.filesystem import child_names, create_marker, disk_usage
 
-# Readers open every change since the last full version; beyond this many, a writer merges them.
-MAX_CHANGE_SETS = 64
+# After every so many changes a writer weighs them, and merges them into a new full version if they
+# have reached this share of the last one. Small batches therefore never rewrite a large table.
+COMPACT_EVERY = 64
+COMPACT_FROM_SHARE = 0.1
 
-_MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|change)(?:-(.+))?")
 
 
+def _marker(folder_name: str) -> str:
+    return f"_{folder_name}.committed"
+
+
+def version_number(depth: int = 1) -> Column:
+    """The version that each row of a scan comes from, for files `depth` levels below its folder."""
+    return F.substring_index("_metadata.file_path", "/", -depth - 1).substr(1, 10).cast("bigint")
+
+
 class Version(NamedTuple):
     """One write: all of the data if `is_full`, else what changed since the version before."""
 
@@ -28,6 +39,7 @@ class Version(NamedTuple):
     is_full: bool
     label: str | None
     path: str
+    is_committed: bool
 
 
 class VersionedFolder:
@@ -39,32 +51,42 @@ class VersionedFolder:
 
     def current(self) -> list[Version]:
         """The latest full version and the changes after it, oldest first."""
-        versions = []
-        for version in reversed(self._started()):
-            if exists(self._spark, f"{version.path}/{_MARKER}"):
-                versions.insert(0, version)
-                if version.is_full:
-                    break
-        return versions
+        committed = [version for version in self._started() if version.is_committed]
+        first = max((version.number for version in committed if version.is_full), default=0)
+        return [version for version in committed if version.number >= first]
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader will open."""
         current = self.current()
         return [old for old in self._started() if current and old.number < current[0].number]
 
+    def needs_compaction(self, every: int = COMPACT_EVERY) -> bool:
+        """Whether the changes are due to be weighed, and weigh enough to be merged."""
+        full, *changes = self.current()
+        if not changes or len(changes) % every:
+            return False
+        changed_bytes = sum(disk_usage(self._spark, change.path).size_bytes for change in changes)
+        return changed_bytes >= COMPACT_FROM_SHARE * disk_usage(self._spark, full.path).size_bytes
+
     @contextmanager
     def new_version(self, is_full: bool, label: str | None = None) -> Iterator[str]:
         """Give a fresh path to write to, and commit it if the block ends without an error."""
         number = max((version.number for version in self._started()), default=0) + 1
         name = "-".join(filter(None, [f"{number:010d}", "full" if is_full else "change", label]))
         yield f"{self._path}/{name}"
-        create_marker(self._spark, f"{self._path}/{name}/{_MARKER}")
+        create_marker(self._spark, f"{self._path}/{_marker(name)}")
 
     def _started(self) -> list[Version]:
-        names = map(_FOLDER_NAME.fullmatch, child_names(self._spark, self._path))
+        names = set(child_names(self._spark, self._path))
         return [
-            Version(int(name[1]), name[2] == "full", name[3], f"{self._path}/{name[0]}")
-            for name in names
+            Version(
+                number=int(name[1]),
+                is_full=name[2] == "full",
+                label=name[3],
+                path=f"{self._path}/{name[0]}",
+                is_committed=_marker(name[0]) in names,
+            )
+            for name in map(_FOLDER_NAME.fullmatch, sorted(names))
             if name
         ]
 

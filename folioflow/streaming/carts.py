@@ -14,20 +14,18 @@ from folioflow.operators.carts.replay import (
 )
 from folioflow.operators.joins import lookup
 from folioflow.sources.keyed_table import KeyedTable
-from folioflow.sources.versions import MAX_CHANGE_SETS
+from folioflow.sources.versions import COMPACT_EVERY
 from folioflow.sources.workspace import materialize
 from folioflow.streaming.runner import start_batches
 
 
-def cart_table(
-    spark: SparkSession, path: str, max_change_sets: int = MAX_CHANGE_SETS
-) -> KeyedTable:
+def cart_table(spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> KeyedTable:
     """Cart items with their cart's `expires_at`, which is null for an item that was taken out.
 
     The table's label is the time and id of the last request applied.
     """
     keys = ["user_id", "question_id"]
-    return KeyedTable(spark, path, CART_SCHEMA, keys, max_change_sets=max_change_sets)
+    return KeyedTable(spark, path, CART_SCHEMA, keys, compact_every=compact_every)
 
 
 def _last_applied(table: KeyedTable) -> Column:

@@ -21,7 +21,7 @@ SCHEMA = "key STRING, version INT, value STRING"
 
 
 def test_the_last_write_of_a_key_wins_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=3)
     assert table.read().isEmpty()
     expected = {}
     for number, keys in enumerate([["a", None], ["b"], ["a", "b"], [None], ["c"]]):
@@ -33,6 +33,13 @@ def test_the_last_write_of_a_key_wins_across_compactions(spark, tmp_path):
     assert len(table.versions.superseded()) == 4
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"], compact_every=1)
+    for rows, versions in [(100_000, 1), (1, 2), (1, 3), (50_000, 1)]:
+        table.upsert(spark.range(rows))
+        assert len(table.versions.current()) == versions
+
+
 def test_the_greatest_version_wins_whenever_it_is_written(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by="version")
     snapshot = [("a", 5, "kept"), ("b", None, "x"), ("c", 1, "x"), ("d", 1, "kept")]
@@ -60,7 +67,7 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
     rules = TextRules(search_stop_words=("de",))
     fresh = IndexStore(spark, str(tmp_path / "fresh"))
     fresh.rebuild(documents(0, a="de", b="rede rede", c="dados"), rules)
-    updated = IndexStore(spark, str(tmp_path / "updated"), max_change_sets=1)
+    updated = IndexStore(spark, str(tmp_path / "updated"), compact_every=2)
     updated.rebuild(documents(1, a="banco de dados", b="antigo"), rules)
     updated.update(documents(5, a="de", b="rede rede"), rules)
     for _ in range(2):

@@ -152,7 +152,7 @@ def test_expired_carts_of_idle_users_are_let_go(spark, tmp_path):
         apply_requests(table, frame("api_log", requests), frame("questions", map(document, "ab")))
         return sorted(rows_of(live_carts(table).select("user_id", "question_id")))
 
-    table = cart_table(spark, str(tmp_path), max_change_sets=1)
+    table = cart_table(spark, str(tmp_path), compact_every=2)
     assert len(apply(0, (1, "add", "a"), (2, "add", "a"), (3, "add", "a"))) == 3
     later = apply(23, (1, "add", "a"), (2, "add", "b"), (3, "remove", "a"))
     assert later == [(1, "a"), (2, "a"), (2, "b")]
