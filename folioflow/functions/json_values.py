@@ -1,7 +1,7 @@
 """Strict JSON reading.
 
 Spark's readers ignore whatever follows the first value, and one member of the wrong type can cost
-the others. These expressions refuse trailing text and judge each member by itself.
+the others. These expressions refuse trailing text and check each member by itself.
 """
 
 from collections.abc import Mapping

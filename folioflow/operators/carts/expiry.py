@@ -43,8 +43,8 @@ def expiries_by_refinement(adds: DataFrame) -> DataFrame:
     """
     expiries = materialize(_silences(adds.where("held_since IS NULL")))
     while True:
-        judged = lookup(adds, expiries, ["user_id"], "request_id")
-        refined = materialize(_silences(judged.where(f"NOT {STILL_HELD}")))
+        attempts = lookup(adds, expiries, ["user_id"], "request_id")
+        refined = materialize(_silences(attempts.where(f"NOT {STILL_HELD}")))
         if refined.subtract(expiries).isEmpty():
             return refined
         expiries = refined

@@ -29,7 +29,8 @@ from folioflow.sources.workspace import materialize
 MIN_SIMILARITY = Fraction(2, 5)
 MIN_LEAD = Fraction(1, 20)
 
-MAX_SUBSET_WORDS = 8
+# A name of this many words has about 3,000 subsets to look up; a usual one has a dozen.
+MAX_SUBSET_WORDS = 12
 
 
 def _at_least(numerator: str, denominator: str, bound: Fraction) -> str:

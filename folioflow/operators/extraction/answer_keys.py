@@ -1,6 +1,6 @@
 """Answer keys, printed either as number and answer pairs or as rows of numbers over answers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.text import has_text, regex, trim
@@ -63,15 +63,14 @@ def _readings(tokens: DataFrame, files: Sequences) -> DataFrame:
                 grid_number, grid_answer
         ) AS (layout, run_start, run_end, slot, numero, answer)""",
     )
-    whole_run = Window.partitionBy("file_id", "layout", "run_start")
-    return (
+    numbers = (
         halves.where("slot <= run_end")
         .groupBy("file_id", "layout", "run_start", "slot")
         .agg(*(F.max(name).alias(name) for name in ("numero", "answer", "line_no")))
         .where("numero IS NOT NULL")
-        .withColumn("is_complete", F.bool_and(F.isnotnull("answer")).over(whole_run))
-        .where("is_complete")
     )
+    runs = files.within("layout", "run_start")
+    return runs.scan(numbers, unanswered=overall.count(F.isnull("answer"))).where("unanswered = 0")
 
 
 def read_answer_keys(lines: DataFrame, min_grid_answers: int = MIN_GRID_ANSWERS) -> DataFrame:

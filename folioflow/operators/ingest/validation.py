@@ -112,7 +112,7 @@ def _unknown_members(value: Column, shape: Shape, path: str = "") -> Column:
 
 
 def check_documents(messages: DataFrame) -> DataFrame:
-    """Judge the JSON text in `payload`. Works on streams. Adds four columns:
+    """Check the JSON text in `payload`. Works on streams. Adds four columns:
 
     - `verdict`: valid, malformed JSON, or JSON that does not fit the document schema;
     - `fault`: the path of a member that does not fit, such as 'midia.tipo';
@@ -120,7 +120,7 @@ def check_documents(messages: DataFrame) -> DataFrame:
     - `document`: the typed document, if the verdict is valid.
     """
     parsed = F.col("parsed")
-    judged = evaluate_once(
+    checked = evaluate_once(
         evaluate_once(messages, parsed=json_value("payload")),
         fault=_first_fault(parsed),
         unknown_fields=F.array_except(
@@ -128,7 +128,7 @@ def check_documents(messages: DataFrame) -> DataFrame:
         ),
     )
     verdict = F.when(parsed.isNull(), MALFORMED).when(F.isnull("fault"), VALID).otherwise(INVALID)
-    return judged.select(
+    return checked.select(
         *messages.columns,
         verdict.alias("verdict"),
         F.expr("nullif(replace(fault, '[]', ''), '') AS fault"),

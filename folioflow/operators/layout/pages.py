@@ -45,7 +45,7 @@ def page_legibility(pages: DataFrame) -> DataFrame:
 
 
 def label_pages(pages: DataFrame) -> DataFrame:
-    """Add `is_draft` and `media`, judging each page by itself."""
+    """Add `is_draft` and `media`, looking at each page by itself."""
     has_image = F.expr(
         f"""exists(images, i ->
             (i.x1 - i.x0) * (i.y1 - i.y0) >= {MIN_IMAGE_SHARE}D * (width * height))"""

@@ -7,7 +7,7 @@ from folioflow.functions.values import constant
 from folioflow.operators.corpus.access import is_teacher
 from folioflow.operators.frames import evaluate_once
 from folioflow.operators.joins import lookup
-from folioflow.operators.search.analysis import RUBRIC_FIELD
+from folioflow.operators.search.analysis import RUBRIC_FIELD, SEARCHABLE_FIELDS
 from folioflow.operators.search.clauses import clause_parts
 from folioflow.operators.search.index import SearchIndex
 from folioflow.sources.workspace import materialize
@@ -73,13 +73,12 @@ def best_field_scores(clauses: DataFrame, index: SearchIndex) -> DataFrame:
     weights = materialize(_clause_weights(clauses, index))
     length_norm = f"{1 - B}D + {B}D * field_length / avg_length"
     score = f"weight * tf * {K1 + 1}D / (tf + {K1}D * ({length_norm})) AS score"
+    per_field = (F.expr(f"sum(IF(field = '{name}', score, 0))") for name in SEARCHABLE_FIELDS)
     return (
         lookup(occurrences, weights, ["clause", "field"], "id", "inner")
         .selectExpr("search_id", "id", "field", score)
-        # One shuffle by question serves both aggregations and the later join with the corpus.
+        # One shuffle by question serves both this aggregation and the later join with the corpus.
         .repartition("id")
-        .groupBy("search_id", "id", "field")
-        .agg(F.sum("score").alias("score"))
         .groupBy("search_id", "id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.greatest(*per_field).alias("score"))
     )

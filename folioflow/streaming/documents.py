@@ -41,11 +41,11 @@ def start_ingest(
     )
 
     def write(batch: DataFrame) -> None:
-        judged = materialize(batch)
+        checked = materialize(batch)
         concurrently(
             batch.sparkSession,
-            lambda: store.upsert(latest_documents(judged)),
-            lambda: quarantine.insert_new(refused_documents(judged)),
+            lambda: store.upsert(latest_documents(checked)),
+            lambda: quarantine.insert_new(refused_documents(checked)),
         )
 
     return start_batches(admitted, write, checkpoint_dir, poll_interval)

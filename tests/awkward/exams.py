@@ -15,6 +15,7 @@ _COURSES = [
     "artes_visuais",
     "artes_visuais_e_cenicas",
     "um_dois_tres_quatro_cinco_seis_sete_oito_nove_dez",
+    "um_dois_tres_quatro_cinco_seis_sete_oito_nove_dez_onze_doze_treze_catorze",
     "um_dois_tres_quatro_cinco",
     "de",
 ]

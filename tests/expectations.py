@@ -40,10 +40,10 @@ def _approx_latency_percentiles(tables, rows):
 
 
 def _validate_documents(tables, rows):
-    judged = {message.message_id: message for message in ingest.judged_messages(tables)}
-    assert_same_rows([row[:2] for row in rows], [(key, m.verdict) for key, m in judged.items()])
+    checked = {message.message_id: message for message in ingest.checked_messages(tables)}
+    assert_same_rows([row[:2] for row in rows], [(key, m.verdict) for key, m in checked.items()])
     for message_id, _, fault in rows:
-        assert fault in (list(filter(None, judged[message_id].faults)) or [None])
+        assert fault in (list(filter(None, checked[message_id].faults)) or [None])
 
 
 def _publish_documents(tables, rows):

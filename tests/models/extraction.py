@@ -268,7 +268,7 @@ def _documents(booklet):
     return docs
 
 
-def _judge(booklet):
+def _check(booklet):
     booklet.docs = _documents(booklet)
     passed = [doc for doc in booklet.docs if not doc.reason]
     booklet.ocr_pages = len({line.page for line in booklet.lines if line.is_ocr})
@@ -299,7 +299,7 @@ def _booklets(tables):
             booklet.rubrics = known.rubrics.get(known.companions[lead, "rubric"], {})
             booklet.matrix = matrices.get(lead)
             booklet.chosen = False
-            _judge(booklet)
+            _check(booklet)
         max(exam, key=lambda b: len(b.valid)).chosen = True
     return booklets
 

@@ -97,9 +97,9 @@ def _unknown(document):
 
 
 @cache
-def judged_messages(tables):
+def checked_messages(tables):
     """The distinct document messages, each with verdict, faults, unknown, refusal and document."""
-    judged = []
+    checked = []
     for message in _messages(tables, "questions"):
         m = SimpleNamespace(**vars(message), faults=[], unknown=set())
         try:
@@ -113,12 +113,12 @@ def judged_messages(tables):
         if m.verdict == "valid":
             m.unknown = _unknown(m.document)
             m.refusal = "es_recusou" if m.unknown else None
-        judged.append(m)
-    return sorted(judged, key=lambda m: m.message_id)
+        checked.append(m)
+    return sorted(checked, key=lambda m: m.message_id)
 
 
 def reject_unknown_fields(tables):
-    for m in judged_messages(tables):
+    for m in checked_messages(tables):
         yield from ((m.message_id, path, m.document["id"]) for path in m.unknown)
 
 
@@ -128,7 +128,7 @@ def _string_member(payload, name, fallback):
 
 
 def dead_letters(tables):
-    for m in judged_messages(tables):
+    for m in checked_messages(tables):
         if m.refusal:
             yield m.message_id, m.msg_key, m.payload, m.refusal, "consumidor"
     for m in _messages(tables, "rejects"):
@@ -142,7 +142,7 @@ def published(tables):
         (m, "questions", None, None)
         if m.verdict == "valid"
         else (m, "dead_letters", m.verdict, "questoes.jsonl")
-        for m in judged_messages(tables)
+        for m in checked_messages(tables)
     ]
     routes += [
         (m, "dead_letters", _string_member(m.payload, "motivo", "json_malformado"), "extrator")
@@ -157,7 +157,7 @@ def published(tables):
 def winners(tables):
     """The last accepted document of each id, as a row like those of `questions`."""
     latest = {}
-    for m in judged_messages(tables):
+    for m in checked_messages(tables):
         if not m.refusal:
             members = {name: m.document.get(name) for name in DOCUMENT.names}
             latest[members["id"]] = SimpleNamespace(**members, message_id=m.message_id)
@@ -179,7 +179,7 @@ def upsert_documents(tables):
 
 
 def ingest_metrics(tables):
-    messages = judged_messages(tables)
+    messages = checked_messages(tables)
     batches = sorted(
         (max(m.sent_at for m in own), *key, sum(not m.refusal for m in own), len(own))
         for key, own in grouped(messages, lambda m: (m.partition_no, m.offset_no // 100)).items()

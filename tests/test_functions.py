@@ -104,7 +104,7 @@ def test_instants_do_not_depend_on_the_session_zone(spark):
     assert set(printed.values()) == {"2026-03-08 12:00:00"}
 
 
-def test_a_json_record_is_one_whole_object_judged_member_by_member():
+def test_a_json_record_is_one_whole_object_checked_member_by_member():
     no_objects = ["", "null", "7", '[{"n": 1}]', '{"n": 1} x', '{"n": 1},{"n": 2}', '{"n": NaN}']
     cases = dict.fromkeys([*no_objects, r'{"s": "a\q", "n": 1}', '{"n": 1}]}', None]) | {
         ' {"n": 1, "s": "a", "other": []} ': {"n": 1, "s": "a"},

@@ -5,10 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from folioflow.operators.catalog.pairing import pair_files
 from folioflow.operators.joins import lookup, tiled_left_join
 from folioflow.operators.percentiles import exact_percentiles
 from folioflow.operators.ranking import deep_top_per_key, top_per_key
 from folioflow.operators.sequences import Sequences, after, before, overall, so_far
+from folioflow.sources.rules import TextRules
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import session_settings
@@ -126,3 +128,16 @@ def test_exact_percentiles_equal_those_of_spark(rows, column):
         exact_percentiles(rows, ["key"], column, fractions),
         expected.unpivot("key", list(fractions), "percentile", "value"),
     )
+
+
+@pytest.mark.parametrize("max_subset_words", [0, 3])
+def test_pairing_by_rare_words_equals_pairing_by_subsets(spark, max_subset_words):
+    rng, words = Random(2), [f"w{number}" for number in range(14)]
+    files = [
+        (number, 2021, rng.choice(["booklet", "key"]), " ".join(rng.sample(words, number % 7)))
+        for number in range(120)
+    ]
+    schema = "file_id BIGINT, ano INT, file_role STRING, norm STRING"
+    courses, rules = frame(f"{schema}, name STRING, slug STRING, origin STRING", files), TextRules()
+    by_rare_words = pair_files(courses, rules, max_subset_words=max_subset_words)
+    assert_same_frames(by_rare_words, pair_files(courses, rules))

@@ -1,6 +1,7 @@
 """Keyed tables, the stored index, file formats and intermediate results."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -103,6 +104,16 @@ def test_temporary_stages_remove_only_what_was_made_inside(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_cluster_has_to_name_a_shared_folder():
+    def cluster_session(settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "/shared"})) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster_session({}))
+
+
 def test_a_stage_is_computed_once_for_all_threads(spark):
     class Job:
         @stage

@@ -4,10 +4,11 @@ import json
 from itertools import batched
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from folioflow.operators.carts.replay import with_cart_positions
 from folioflow.operators.shop.alerts import rows_to_alerts
-from folioflow.sources.event_log import read_archive, read_feed
+from folioflow.sources.event_log import read_archive, read_feed, watch_inbox
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import read_rules
 from folioflow.sources.stores import alert_table, dead_letter_table, document_store
@@ -15,8 +16,8 @@ from folioflow.sources.tables import read_table, stream_table
 from folioflow.streaming.cache import read_hit_rates, start_hit_rates
 from folioflow.streaming.carts import apply_requests, cart_table, live_carts, start_carts
 from folioflow.streaming.documents import INGEST_METRICS, start_index_updates, start_ingest
-from folioflow.streaming.landing import start_landing
-from folioflow.streaming.runner import await_all
+from folioflow.streaming.landing import start_feed, start_landing
+from folioflow.streaming.runner import await_all, start_batches
 from folioflow.streaming.shop import funnel_table, start_funnel, start_trend_alerts
 from tests.awkward import write_awkward_tables
 from tests.expectations import assert_query_result
@@ -61,6 +62,25 @@ def test_landing_loses_and_doubles_no_line(spark, tables, tmp_path):
     assert_same_rows(rows_of(read_feed(spark, feed)), [(line,) for line, _ in dated])
 
 
+def test_a_polling_stream_takes_new_files_until_another_one_fails(spark, tmp_path):
+    def refuse_poison(batch):
+        assert batch.where("line = 'poison'").isEmpty(), "poisoned batch"
+
+    inbox, feed, interval = tmp_path / "inbox", f"{tmp_path}/feed", "100 milliseconds"
+    inbox.mkdir()
+    log = watch_inbox(spark, str(inbox))
+    copying = start_feed(log, feed, f"{tmp_path}/p1", interval)
+    checking = start_batches(log, refuse_poison, f"{tmp_path}/p2", interval)
+    for line in ("fine", "poison"):
+        (inbox / "_open").write_text(line)
+        (inbox / "_open").rename(inbox / line)
+        copying.processAllAvailable()
+    with pytest.raises(StreamingQueryException, match="poisoned batch"):
+        await_all([copying, checking])
+    assert not copying.isActive
+    assert sorted(rows_of(read_feed(spark, feed))) == [("fine",), ("poison",)]
+
+
 def test_trend_windows_close_by_event_time(spark, tmp_path):
     def deliver(name, *seconds, action="click"):
         events = [{"timestamp": at(second).isoformat(), "action": action} for second in seconds]
