@@ -1,6 +1,7 @@
 """Commands for named queries and for housekeeping."""
 
 import inspect
+import json
 
 from pyspark.sql import SparkSession
 
@@ -9,17 +10,24 @@ from folioflow.sources.versions import VersionedFolder, current_output, replacin
 
 
 def queries(_spark: SparkSession) -> None:
-    """List the named queries."""
+    """List the named queries, with the defaults of those that take parameters."""
     for name, function in named_queries().items():
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+            print(f"    {parameter.name} = {json.dumps(parameter.default)}")
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run a named query; write its result as Parquet, or else print its first rows."""
+def query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, parameters: str = "{}"
+) -> None:
+    """Run a named query; write its result as Parquet, or else print its first rows.
+
+    A query's own parameters are given as a JSON object, such as '{"year": 2021}'.
+    """
     known = named_queries()
     if name not in known:
         raise SystemExit(f"There is no query named {name}; the command 'queries' lists them.")
-    result = known[name](spark, data)
+    result = known[name](spark, data, **json.loads(parameters))
     if output:
         with replacing(spark, output, name) as path:
             result.write.parquet(path)

@@ -50,9 +50,15 @@ def pending_files(
     return manifest.pending_files(wanted, _files(spark, data_dir))
 
 
-def manifest_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_size(
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    kinds: Sequence[str] = manifest.ALL_KINDS,
+) -> DataFrame:
     """The number and size of the manifest's normal editions, per year and overall."""
-    wanted = manifest.wanted_entries(manifest.manifest_entries(_listing(spark, data_dir)))
+    entries = manifest.manifest_entries(_listing(spark, data_dir))
+    wanted = manifest.wanted_entries(entries, year, kinds)
     return manifest.manifest_size(wanted, _files(spark, data_dir))
 
 

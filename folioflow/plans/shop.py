@@ -60,24 +60,21 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _loaded_fact(spark: SparkSession, data_dir: str, table: str, as_of: date | None) -> DataFrame:
+def _loaded_fact(spark: SparkSession, data_dir: str, table: str, as_of: str | None) -> DataFrame:
     work, database = scratch_folder(spark, "warehouse"), unique_name("shop")
     log = stream_table(spark, data_dir, "shop_log")
     start_archive(log, f"{work}/archive", f"{work}/progress").awaitTermination()
-    load_date = load_warehouse(spark, f"{work}/archive", database, as_of, f"{work}/tables")
+    day = date.fromisoformat(as_of) if as_of else None
+    load_date = load_warehouse(spark, f"{work}/archive", database, day, f"{work}/tables")
     return spark.table(f"{database}.{table}").select(F.lit(load_date).alias("load_date"), "*")
 
 
-def daily_warehouse_load(
-    spark: SparkSession, data_dir: str, as_of: date | None = None
-) -> DataFrame:
+def daily_warehouse_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Archive the raw log, run the nightly load, and show its product fact table."""
     return _loaded_fact(spark, data_dir, PRODUCT_FACTS, as_of)
 
 
-def daily_logistics_load(
-    spark: SparkSession, data_dir: str, as_of: date | None = None
-) -> DataFrame:
+def daily_logistics_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Archive the raw log, run the nightly load, and show its logistics fact table."""
     return _loaded_fact(spark, data_dir, LOGISTICS_FACTS, as_of)
 

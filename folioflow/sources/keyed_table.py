@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from folioflow.operators.ranking import first_per_key
 from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
+from folioflow.sources.workspace import materialize
 
 
 class KeyedTable:
@@ -83,7 +84,7 @@ class KeyedTable:
         statistics skip nearly all of the table.
         """
         if current := self.versions.current():
-            leading = F.col(self._keys[0])
+            rows, leading = materialize(rows), F.col(self._keys[0])
             lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
             if lowest is None:
                 return

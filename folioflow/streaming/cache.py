@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folioflow.operators.monitoring.requests import cache_counts, cache_hit_rates, cache_lookups
 from folioflow.sources.keyed_table import KeyedTable
+from folioflow.sources.workspace import materialize
 from folioflow.streaming.runner import start_batches
 
 
@@ -39,11 +40,12 @@ def start_hit_rates(
 
     def write(batch: DataFrame) -> None:
         lookups = cache_lookups(batch)
-        earliest = lookups.selectExpr("unix_seconds(min(window_start))").first()[0]
+        touched = materialize(lookups.select("window_start").distinct())
+        earliest = touched.selectExpr("unix_seconds(min(window_start))").first()[0]
         if earliest is None:
             return
         seen.insert_new(lookups)
         recent = seen.read().where(F.col("window_start") >= F.timestamp_seconds(F.lit(earliest)))
-        counts.upsert(cache_counts(recent))
+        counts.upsert(cache_counts(recent).join(touched, "window_start", "left_semi"))
 
     return start_batches(requests, write, checkpoint_dir, poll_interval)

@@ -94,6 +94,22 @@ def test_named_queries_can_be_listed_and_run(run):
         run("query --name nothing --data DATA")
 
 
+@pytest.mark.parametrize(
+    ("name", "parameters", "holds_for_every_row"),
+    [
+        ("pending_files", {"year": 2021, "kinds": ["prova"]}, "target_path LIKE '2021/prova/%'"),
+        ("manifest_size", {"year": 2019}, "coalesce(ano, 2019) = 2019"),
+        ("competences_by_year", {"courses": ["Medicina"]}, "year_total < 15"),
+        ("compare_runs", {"runs": [4]}, "run_4 IS NOT NULL"),
+        ("daily_warehouse_load", {"as_of": "2026-02-26"}, "load_date = DATE '2026-02-26'"),
+    ],
+)
+def test_queries_take_parameters(spark, run, name, parameters, holds_for_every_row):
+    run(f"query --name {name} --data DATA --output ~ --parameters '{json.dumps(parameters)}'")
+    result = spark.read.parquet(run(f"current --output ~ --name {name}").strip())
+    assert rows_of(result.selectExpr(holds_for_every_row).distinct()) == [(True,)]
+
+
 def test_missing_input_ends_a_command_with_a_message(run):
     with pytest.raises(SystemExit, match="No output named extraction"):
         run("publish --extraction ~/out --messages ~/messages --dead-letters ~/dead")

@@ -138,6 +138,7 @@ def test_pairing_by_rare_words_equals_pairing_by_subsets(spark, max_subset_words
         for number in range(120)
     ]
     schema = "file_id BIGINT, ano INT, file_role STRING, norm STRING"
-    courses, rules = frame(f"{schema}, name STRING, slug STRING, origin STRING", files), TextRules()
+    courses = frame(f"{schema}, name STRING, slug STRING, origin STRING", files)
+    rules = TextRules()
     by_rare_words = pair_files(courses, rules, max_subset_words=max_subset_words)
     assert_same_frames(by_rare_words, pair_files(courses, rules))
