@@ -81,9 +81,14 @@ def _spread(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks, *row_key) if tasks >= 2 * row_groups else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table. Set `spread` before costly per-row work, to use every core."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Read one input table. Set `spread` before costly per-row work, to use every core.
+
+    A table that `SCHEMAS` does not declare needs its `schema`.
+    """
+    table = spark.read.schema(schema or SCHEMAS[name]).parquet(_table_path(data_dir, name))
     return _spread(table, data_dir, name) if spread else table
 
 

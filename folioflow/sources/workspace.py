@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioflow.sources.filesystem import locate
+from folioflow.sources.filesystem import absolute_path, locate
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -46,14 +46,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     removed when the enclosing `temporary_stages` block ends, or else with the application.
     """
     spark = frame.sparkSession
+    with _stage_folder(spark) as path:
+        frame.write.parquet(path, mode="errorifexists")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` for bulky rows that a later join on `key` should not have to shuffle.
+
+    Only a catalog table can have buckets, so one is registered for as long as it takes to open it.
+    """
+    spark = frame.sparkSession
+    table = unique_name("stage")
+    with _stage_folder(spark) as path:
+        frame.write.bucketBy(buckets, key).saveAsTable(
+            table, "parquet", "errorifexists", path=absolute_path(spark, path), compression="zstd"
+        )
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+@contextmanager
+def _stage_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh path for the block to write, whose removal is arranged once it has done so."""
     path = scratch_folder(spark, "stage")
-    frame.write.parquet(path, mode="errorifexists")
+    yield path
     filesystem, own_folder = locate(spark, path)
     if cleanup := _cleanup.get():
         cleanup.callback(filesystem.delete, own_folder, True)
     else:
         filesystem.deleteOnExit(own_folder)
-    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
