@@ -55,7 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, plan: WordShuffle = WordShuf
     context = docs.sparkSession.sparkContext
     ranks = context.broadcast(vocabulary.ranks)
     word_ids = per_row(lambda word: encode_word(ranks.value, word.encode()), "ARRAY<INT>")
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.split_pattern}"), 0)
+    words = F.regexp_extract_all(whole_text(), F.lit(vocabulary.java_pattern(docs.sparkSession)), 0)
     split = docs.select(F.col("doc_id").cast("long"), words.alias("words"))
 
     frequent = _encode_frequent_words(docs, words, word_ids, plan)
