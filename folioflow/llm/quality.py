@@ -31,10 +31,11 @@ _IN_CLASS = np.array([np.isin(range(256), list(each)) for each in _CHARACTER_CLA
 
 STATISTICS = ("n_words", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTER_CLASSES)
 
-# What the forest sees: shares from 0 to 1, as pairs of a part and its whole.
+# What the forest sees: the ratios of these pairs of statistics, each taken as 1 at most.
 RULE_SHARES = (
+    ("n_symbols", "n_words"),
+    ("n_punctuation", "n_words"),
     ("n_symbols", "word_chars"),
-    ("n_punctuation", "word_chars"),
     ("n_punctuation + n_digits", "word_chars"),
     ("n_capitals", "word_chars"),
     ("n_words", "word_chars"),
@@ -43,6 +44,8 @@ RULE_SHARES = (
 )
 
 _SCORE_STEPS = 1_000
+_MIN_GOOD_EXAMPLES = 32
+_USUAL_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class QualityRule:
     trees: int = 100
     tree_examples: int = 256
     margin: float = 0.01
-    default_threshold: float = 0.7
+    default_threshold: float = 0.75
 
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
@@ -79,7 +82,7 @@ def judge_quality(
     """Each row's `doc_id`, `doc_key`, `STATISTICS`, `base_failed`, `anomaly_score` and `kept`.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Null labels are ignored, and of
-    several for one document the worst counts. With too few good examples for one tree, the forest
+    several for one document the worst counts. With only a handful of good examples, the forest
     also learns from unlabelled documents. Null and empty texts fail the base rules. Repeated rows
     get equal verdicts, and a score that equals the threshold is kept.
     """
@@ -94,9 +97,7 @@ def judge_quality(
     passed = statistics.where("NOT base_failed").select("doc_id", _shares().alias("shares"))
     candidates = materialize(passed.join(materialize(verdicts), "doc_id", "left"))
 
-    forest = IsolationForest.grow(
-        _examples(candidates, rule), rule.trees, rule.tree_examples, rule.margin
-    )
+    forest = _grow_forest(candidates, rule)
 
     @F.arrow_udf("DOUBLE")
     def anomaly_score(shares: pa.Array) -> pa.Array:
@@ -144,17 +145,24 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _shares() -> Column:
-    return F.array(*(F.expr(f"({part}) / greatest({whole}, 1)") for part, whole in RULE_SHARES))
+    ratios = (f"least(({part}) / greatest({whole}, 1), 1)" for part, whole in RULE_SHARES)
+    return F.array(*map(F.expr, ratios))
 
 
-def _examples(candidates: DataFrame, rule: QualityRule) -> np.ndarray:
-    """The shares of at most `sample_rows` documents, drawn by hash so that reruns draw the same."""
+def _grow_forest(candidates: DataFrame, rule: QualityRule) -> IsolationForest:
+    """A forest on at most `sample_rows` documents, drawn by hash so that reruns draw the same."""
 
-    def sample(condition: str) -> list[list[float]]:
+    def sample(condition: str) -> np.ndarray:
         drawn = candidates.where(condition).orderBy(F.xxhash64("doc_id", "shares"))
-        return [row.shares for row in drawn.select("shares").take(rule.sample_rows)]
-
-    rows = sample("good")
-    if len(rows) < rule.tree_examples:
-        rows = sample("good IS NOT FALSE")
-    return np.array(rows).reshape(-1, len(RULE_SHARES))
+        rows = drawn.select("shares").take(rule.sample_rows)
+        return np.array([row.shares for row in rows]).reshape(-1, len(RULE_SHARES))
+
+    def grow(examples: np.ndarray) -> IsolationForest:
+        return IsolationForest.grow(examples, rule.trees, rule.tree_examples, rule.margin)
+
+    if len(good := sample("good")) >= _MIN_GOOD_EXAMPLES:
+        return grow(good)
+    # Junk among the examples would hide its like, so a first forest weeds out the unusual ones.
+    unsorted = sample("good IS NOT FALSE")
+    usual_first = np.argsort(grow(unsorted).score(unsorted), kind="stable")
+    return grow(unsorted[usual_first[: round(_USUAL_SHARE * len(unsorted))]])
