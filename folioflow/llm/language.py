@@ -37,9 +37,11 @@ class LanguageRule:
 
     N-grams have up to `gram_chars` characters. Each language's `centroids` are fitted on at most
     `sample_rows` of its examples. A centroid takes 256 KB on every executor, so more than
-    `max_languages` labels are refused. A text is rejected if its cosine distance is over
-    `max_distance`, or more than `max_deviations` standard deviations above the mean of the
-    language's examples.
+    `max_languages` labels are refused.
+
+    A text is rejected if its cosine distance exceeds the language's radius. That is the mean
+    distance of the language's examples plus `max_deviations` standard deviations, but no less than
+    `min_radius`, as few examples lie deceptively close, and no more than `max_radius`.
     """
 
     gram_chars: int = 3
@@ -47,8 +49,9 @@ class LanguageRule:
     sample_rows: int = 1_000
     iterations: int = 8
     max_languages: int = 500
-    max_distance: float = 0.9
     max_deviations: float = 5.0
+    min_radius: float = 0.5
+    max_radius: float = 0.9
 
 
 @dataclass(frozen=True)
@@ -146,9 +149,10 @@ def identify_languages(docs: DataFrame, rule: LanguageRule = LanguageRule()) ->
             "doc_id", "lang", "guess.*", "1 - guess.score AS distance"
         )
     )
-    radius = F.avg("distance") + rule.max_deviations * F.nullif(F.stddev("distance"), F.lit(0))
+    reach = F.avg("distance") + rule.max_deviations * F.stddev_pop("distance")
+    radius = F.greatest(reach, F.lit(rule.min_radius))
     radii = scored.where("lang = lang_pred").groupBy("lang_pred").agg(radius.alias("radius"))
-    rejected = F.col("distance") > F.least("radius", F.lit(rule.max_distance))
+    rejected = F.col("distance") > F.least("radius", F.lit(rule.max_radius))
     return lookup(scored, materialize(radii), ["lang_pred"], "doc_id").select(
         "doc_id",
         "lang_pred",
