@@ -17,7 +17,11 @@ NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 # The kinds of JSON value that a column of each type takes. Text takes any kind.
 _KINDS_OF_TYPE = {"BIGINT": ("BIGINT",), "DOUBLE": NUMBER_KINDS, "BOOLEAN": ("BOOLEAN",)}
 
+# Without these options the parser refuses strings of over 20 million characters.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STRICT_SYNTAX = {
+    **ANY_STRING_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "failure",
@@ -40,10 +44,10 @@ def _sealed(text: ColumnOrName) -> Column:
 def json_value(text: ColumnOrName) -> Column:
     """The text's one JSON value as a variant; null if it is malformed or repeats a member name."""
     return bind(
-        F.try_parse_json(_sealed(text)),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$.pair[1]._seal", "bigint") == F.xxhash64(text),
-            F.try_variant_get(parsed, "$.pair[0]", "variant"),
+        F.from_json(_sealed(text), "pair VARIANT", _STRICT_SYNTAX)["pair"],
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]._seal", "bigint") == F.xxhash64(text),
+            F.try_variant_get(pair, "$[0]", "variant"),
         ),
     )
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.functions.values import constant
 from folioflow.operators.classify.samples import stems
 from folioflow.operators.frames import evaluate_once
@@ -19,22 +20,57 @@ from folioflow.operators.ranking import top_per_key
 from folioflow.sources.rules import TextRules
 from folioflow.sources.workspace import materialize
 
-MAX_CLASSES = 10_000
 TIE_TOLERANCE = 1e-9
 
-_CLASSES = """ARRAY<STRUCT<
+_CLASS_COLUMNS = ("class_code", "label", "class_docs", "class_tokens", "first_ids")
+_WEIGHTED_CLASSES = """ARRAY<STRUCT<
     class_code: STRING, label: STRING, class_docs: BIGINT, class_tokens: BIGINT,
-    first_ids: ARRAY<STRING>>>"""
+    first_ids: ARRAY<STRING>, weight: DOUBLE>>"""
+
+
+def _class_totals(samples: DataFrame) -> DataFrame:
+    # Ties go to the class with the smallest sample id, or its second if that one is left out.
+    first_ids = (
+        top_per_key(samples.select("class_code", "id"), ["class_code"], ["id"], 2)
+        .groupBy("class_code")
+        .agg(F.collect_list("id").alias("first_ids"))
+    )
+    return (
+        samples.groupBy("class_code")
+        .agg(
+            F.max_by("label", "id").alias("label"),
+            F.count("*").alias("class_docs"),
+            F.sum(F.size("tokens")).alias("class_tokens"),
+        )
+        .join(first_ids, "class_code")
+    )
+
+
+def _contenders(classes: DataFrame) -> DataFrame:
+    """The classes that can win a document with which they share no token.
+
+    Of the classes with equally many samples, that is the one with the fewest tokens, or for a
+    document without tokens the one with the smallest id; and their runners-up, for when a sample is
+    left out. With n samples there are under sqrt(2n) class sizes, however many classes there are.
+    """
+    first_id = F.array_min("first_ids")
+    shortest, earliest = (
+        top_per_key(classes, ["class_docs"], order, 2)
+        for order in (["class_tokens", first_id], [first_id])
+    )
+    return shortest.union(earliest).select(*_CLASS_COLUMNS, F.lit(0.0).alias("weight"))
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A fitted model. Token counts stay distributed; only the totals per class are held here."""
+    """A fitted model. Its counts per token and per class stay distributed."""
 
     samples: DataFrame
     token_counts: DataFrame
-    classes: list[dict]
+    classes: DataFrame
     vocabulary: int
+    sample_count: int
+    majority_share: float | None  # the accuracy of always guessing the largest class
 
     @classmethod
     def fit(cls, training_set: DataFrame, rules: TextRules) -> NaiveBayes:
@@ -42,49 +78,25 @@ class NaiveBayes:
         samples = materialize(
             training_set.select("id", "class_code", "label", stems("text", rules).alias("tokens"))
         )
-        token_counts = materialize(
+        counts = (
             samples.select("class_code", F.explode_outer("tokens").alias("token"))
             .groupBy("class_code", "token")
             .agg(F.count("token").alias("token_count"))
         )
-        # Ties go to the class with the smallest sample id, or its second if that one is left out.
-        first_ids = (
-            top_per_key(samples.select("class_code", "id"), ["class_code"], ["id"], 2)
-            .groupBy("class_code")
-            .agg(F.collect_list("id").alias("first_ids"))
+        token_counts, classes = concurrently(
+            samples.sparkSession,
+            lambda: materialize(counts),
+            lambda: materialize(_class_totals(samples)),
         )
-        classes = (
-            samples.groupBy("class_code")
-            .agg(
-                F.max_by("label", "id").alias("label"),
-                F.count("*").alias("class_docs"),
-                F.sum(F.size("tokens")).alias("class_tokens"),
-            )
-            .join(first_ids, "class_code")
-            .withColumn("vocabulary", token_counts.agg(F.count_distinct("token")).scalar())
-            .take(MAX_CLASSES + 1)
-        )
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"The labels make more than {MAX_CLASSES} classes.")
-        vocabulary = classes[0].vocabulary if classes else 0
-        return cls(samples, token_counts, [row.asDict() for row in classes], vocabulary)
-
-    @property
-    def sample_count(self) -> int:
-        """The number of training samples."""
-        return sum(totals["class_docs"] for totals in self.classes)
-
-    @property
-    def majority_share(self) -> float | None:
-        """The accuracy of always guessing the largest class; None without samples."""
-        shares = (totals["class_docs"] / self.sample_count for totals in self.classes)
-        return max(shares, default=None)
+        sizes = classes.selectExpr("sum(class_docs) AS total", "max(class_docs) AS largest")
+        vocabulary = token_counts.agg(F.count_distinct("token")).scalar()
+        totals = sizes.select(vocabulary, F.zeroifnull("total"), F.expr("largest / total")).first()
+        return cls(samples, token_counts, classes, *totals)
 
     def parameters(self) -> DataFrame:
         """One row per class and token with the counts, the prior and the smoothed likelihood."""
-        classes = self.samples.sparkSession.range(1).select(F.inline(self._class_list()))
         return (
-            self.token_counts.join(F.broadcast(classes), "class_code")
+            lookup(self.token_counts, self.classes, ["class_code"], "token", "inner")
             .where("token IS NOT NULL OR class_tokens = 0")
             .selectExpr(
                 "class_code",
@@ -102,32 +114,17 @@ class NaiveBayes:
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """For each (id, tokens) the best class_code, its label and log_score; none if untrained."""
-        occurrences = documents.selectExpr(
-            "id",
-            "CAST(NULL AS STRING) AS own_class",
-            "size(tokens) AS length",
-            "explode_outer(tokens) AS token",
-            "1 AS repeats",
-        )
-        return self._classify(occurrences, self.sample_count).where(F.lit(bool(self.classes)))
+        unlabelled = documents.withColumn("own_class", F.lit(None).cast("string"))
+        return self._classify(unlabelled, self.sample_count).where(F.lit(self.sample_count > 0))
 
     def leave_one_out(self) -> DataFrame:
         """Each sample with the class `predicted` for it by a model of all the other samples.
 
         Every row also carries the overall `accuracy` and the majority `baseline`.
         """
-        occurrences = (
-            self.samples.selectExpr(
-                "id",
-                "class_code AS own_class",
-                "size(tokens) AS length",
-                "explode_outer(tokens) AS token",
-            )
-            .groupBy("id", "own_class", "length", "token")
-            .agg(F.count("*").alias("repeats"))
-        )
+        labelled = self.samples.withColumnRenamed("class_code", "own_class")
         tested = materialize(
-            self._classify(occurrences, self.sample_count - 1).selectExpr(
+            self._classify(labelled, self.sample_count - 1).selectExpr(
                 "id", "own_class AS class_code", "class_code AS predicted"
             )
         )
@@ -135,38 +132,44 @@ class NaiveBayes:
         baseline = F.lit(self.majority_share).cast("double")
         return tested.withColumns({"accuracy": accuracy, "baseline": baseline})
 
-    def _class_list(self) -> Column:
-        return constant(self.classes, _CLASSES)
-
-    def _evidence(self, occurrences: DataFrame) -> DataFrame:
-        """Per document, the sum of ln(count + 1) over its tokens for each class that has any.
+    def _evidence(self, documents: DataFrame) -> DataFrame:
+        """Per document, the `classes` that share a token with it, each with its `weight`.
 
-        A token that a class lacks adds ln 1 = 0, so the join stays sparse. A document with an
-        `own_class` is taken out of the counts, and its tokens that no other sample has are taken
-        out of the `vocabulary`.
+        That is the sum of ln(count + 1) over the document's tokens. A token that a class lacks adds
+        ln 1 = 0, so the join stays sparse. A document with an `own_class` is taken out of the
+        counts, and its tokens that no other sample has are taken out of the `vocabulary`.
         """
+        document = ["id", "own_class", "length"]
+        occurrences = (
+            documents.withColumn("length", F.size("tokens"))
+            .withColumn("token", F.explode_outer("tokens"))
+            .groupBy(*document, "token")
+            .agg(F.count("*").alias("repeats"))
+        )
         classes_with_token = F.count("*").over(Window.partitionBy("token"))
         counts = self.token_counts.withColumn("classes_with_token", classes_with_token)
         others = "(token_count - IF(class_code = own_class, repeats, 0))"
-        document = ["id", "own_class", "length"]
-        return (
+        weights = (
             lookup(occurrences, counts, ["token"], "id")
             .groupBy(*document, "class_code")
             .agg(
                 F.expr(f"sum(repeats * ln({others} + 1)) AS weight"),
                 F.expr(f"count_if({others} = 0 AND classes_with_token = 1) AS exclusive"),
             )
+        )
+        weighted = F.when(F.isnotnull("class_code"), F.struct(*_CLASS_COLUMNS, "weight"))
+        return (
+            lookup(weights, self.classes, ["class_code"], "id")
             .groupBy(*document)
             .agg(
-                F.expr(
-                    """map_from_entries(collect_list(struct(class_code, weight))
-                        FILTER (WHERE class_code IS NOT NULL)) AS weights"""
-                ),
+                F.collect_list(weighted).alias("classes"),
                 F.expr(f"{self.vocabulary} - sum(exclusive) AS vocabulary"),
             )
         )
 
-    def _classify(self, occurrences: DataFrame, sample_count: int) -> DataFrame:
+    def _classify(self, documents: DataFrame, sample_count: int) -> DataFrame:
+        contenders = {row.class_code: row.asDict() for row in _contenders(self.classes).collect()}
+        without_evidence = constant(list(contenders.values()), _WEIGHTED_CLASSES)
         docs = "(c.class_docs - IF(c.class_code = own_class, 1, 0))"
         tokens = "(c.class_tokens - IF(c.class_code = own_class, length, 0))"
         candidates = f"""transform(filter(classes, c -> {docs} > 0), c -> struct(
@@ -174,12 +177,12 @@ class NaiveBayes:
                 AS first_id,
             c.class_code,
             c.label,
-            ln({docs} / {sample_count}) + coalesce(weights[c.class_code], 0)
+            ln({docs} / {sample_count}) + c.weight
                 - IF(vocabulary = 0, 0, length * ln({tokens} + vocabulary)) AS log_score))"""
         winner = f"array_min(filter(candidates, c -> c.log_score >= best - {TIE_TOLERANCE}D))"
         scored = (
-            self._evidence(occurrences)
-            .withColumn("classes", self._class_list())
+            self._evidence(documents)
+            .withColumn("classes", F.concat("classes", without_evidence))
             .selectExpr("id", "own_class", f"{candidates} AS candidates")
         )
         return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.clock import parse_instant, utc_date
 from folioflow.functions.json_values import json_record
+from folioflow.functions.text import trim
 from folioflow.operators.frames import evaluate_once
 
 CLICK = "click"
@@ -31,7 +32,11 @@ def parse_events(log: DataFrame) -> DataFrame:
 
     A member of the wrong type becomes null and the rest of the event survives. Works on streams.
     """
-    objects = evaluate_once(log, line=json_record("line", _MEMBERS)).where("line IS NOT NULL")
+    line = F.col("line")
+    # JSON itself allows only four kinds of white space around the object.
+    is_bare = line.startswith("{") & line.endswith("}")
+    trimmed = log.withColumn("line", F.when(is_bare, line).otherwise(trim(line)))
+    objects = evaluate_once(trimmed, line=json_record("line", _MEMBERS)).where("line IS NOT NULL")
     timed = evaluate_once(objects, event_ts=parse_instant("line.timestamp"))
     return timed.select("*", "line.*").drop("line", "timestamp")
 

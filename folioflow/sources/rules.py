@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from folioflow.sources.tables import read_table
 
-MAX_RULES = 10_000
+# Rules become part of every plan that uses them. This session setting says how many to accept.
+MAX_RULES_SETTING = "spark.folioflow.maxRules"
+DEFAULT_MAX_RULES = 1_000_000
 
 # Besides its term, the columns without which a rule of that kind is ignored.
 _NEEDED_COLUMNS = {
@@ -63,12 +65,13 @@ class TextRules:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> TextRules:
-        """Load a rules table, refusing one that is too large to be configuration."""
-        rows = table.orderBy("rule_id").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"The rules table holds more than {MAX_RULES} rules.")
+        """Load a rules table, unless it has more rows than `MAX_RULES_SETTING` allows."""
+        limit = int(table.sparkSession.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+        rows = table.take(limit + 1)
+        if len(rows) > limit:
+            raise ValueError(f"There are more than {limit} rules; raise {MAX_RULES_SETTING}.")
         by_kind: dict[str, list[Row]] = defaultdict(list)
-        for row in rows:
+        for row in sorted(rows, key=lambda row: row.rule_id):
             if all(row[name] is not None for name in ("term", *_NEEDED_COLUMNS.get(row.kind, ()))):
                 by_kind[row.kind].append(row)
 

@@ -59,7 +59,7 @@ def _line(rng, number):
         del event[rng.choice(list(event))]
     text = json.dumps(event, ensure_ascii=rng.random() < 0.5)
     broken = [rng.choice(_NO_EVENTS), text[:-9], rng.choice(_DAMAGE).format(text)]
-    return rng.choice([text] * 9 + broken)
+    return rng.choice([text] * 8 + [f"\N{NO-BREAK SPACE}\f{text} \N{EM SPACE}", *broken])
 
 
 def shop_log(rng):

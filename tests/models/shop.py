@@ -35,7 +35,7 @@ def _instant(text):
 
 def _events(tables):
     for row in tables.shop_log:
-        if (members := json_object(row.line)) is None:
+        if (members := json_object(row.line.strip())) is None:
             continue
         texts = ("event_id", "product_name", "category", "action", "delivery_status")
         event = SimpleNamespace(line_id=row.line_id, **{name: members.get(name) for name in texts})
