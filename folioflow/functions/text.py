@@ -5,7 +5,9 @@ and digits are always Unicode's.
 """
 
 import re
+import sys
 from collections.abc import Iterable
+from functools import cache
 from itertools import groupby
 from os.path import commonprefix
 
@@ -13,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from folioflow.functions import ColumnOrName
+from folioflow.functions.values import bind
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = " \t\n\v\f\r" + "".join(
@@ -72,14 +75,27 @@ def count_characters(text: ColumnOrName, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, regex(f"[^[{character_class}]]+"), ""))
 
 
+def whole_number(digits: ColumnOrName) -> Column:
+    """The INT that decimal digits of any script spell; null if it is too large."""
+    every_digit = _decimal_digits()
+    values = "".join(str(int(digit)) for digit in every_digit)
+    return F.translate(digits, every_digit, values).try_cast("int")
+
+
+@cache
+def _decimal_digits() -> str:
+    return "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))
+
+
 def decompose(text: ColumnOrName, compatibility: bool = False) -> Column:
     """Unicode NFD, or NFKD with `compatibility`. Null becomes empty."""
-    return F.java_method(
-        F.lit(_ICU_NORMALIZER),
-        F.lit("decompose"),
-        F.coalesce(text, F.lit("")),
-        F.lit(compatibility),
-    )
+
+    def decomposed(value: Column) -> Column:
+        arguments = (F.lit(_ICU_NORMALIZER), F.lit("decompose"), value, F.lit(compatibility))
+        is_ascii = F.octet_length(value) == F.length(value)
+        return F.when(is_ascii, value).otherwise(F.java_method(*arguments))
+
+    return bind(F.coalesce(text, F.lit("")), decomposed)
 
 
 def matching_positions(texts: ColumnOrName, pattern: str) -> Column:

@@ -11,7 +11,7 @@ from folioflow.functions.markup import (
     strip_tags,
 )
 from folioflow.functions.names import file_name
-from folioflow.functions.text import collapse_space, regex
+from folioflow.functions.text import collapse_space, regex, whole_number
 from folioflow.operators.frames import evaluate_once
 from folioflow.operators.sequences import Sequences, so_far
 
@@ -78,12 +78,12 @@ def classify_links(links: DataFrame) -> DataFrame:
     version = F.coalesce(
         _number_in("address", _VERSION_IN_ADDRESS), _number_in("label", r"(\d+)\z")
     )
-    years = (_number_in("url", place).try_cast("int") for place in _YEAR_IN_ADDRESS)
+    years = (whole_number(_number_in("url", place)) for place in _YEAR_IN_ADDRESS)
     return links.withColumns({"address": F.lower("url"), "label": F.lower("rotulo")}).select(
         *links.columns,
         F.coalesce(*kinds, F.lit("prova")).alias("tipo"),
         F.coalesce(*variants, F.lit(NORMAL_VARIANT)).alias("variante"),
-        version.try_cast("int").alias("versao"),
+        whole_number(version).alias("versao"),
         F.coalesce(*years, "tab_year").alias("ano"),
         file_name(F.regexp_extract("url", _URL_PATH, 1)).alias("arquivo"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.text import collapse_space, regex
+from folioflow.functions.text import collapse_space, regex, whole_number
 from folioflow.functions.values import first_where
 from folioflow.operators.file_order import page_order
 from folioflow.operators.frames import evaluate_once
@@ -12,7 +12,7 @@ from folioflow.operators.sequences import Sequences, before, so_far
 # Items have one or two digits, so a version cannot hold more than this many.
 MAX_ITEMS = 100
 
-_ITEM = r"^[0-9]{1,2}\z"
+_ITEM = regex(r"^\d{1,2}\z")
 _ANSWER = regex(r"^(?:[A-E]|ANULAD[AO])\z", ignore_case=True)
 
 
@@ -43,7 +43,7 @@ def _typed_rows(matrices: DataFrame, files: Sequences) -> DataFrame:
     }
     typed = evaluate_once(
         rows.withColumn("cells", cleaned),
-        item=first_where(F.slice("cells", 1, 3), lambda cell: cell.rlike(_ITEM)).cast("int"),
+        item=whole_number(first_where(F.slice("cells", 1, 3), lambda cell: cell.rlike(_ITEM))),
         **{name: F.coalesce(value, F.lit("")) for name, value in values.items()},
     )
     return (

@@ -49,6 +49,11 @@ _RUBRIC_LINES = [
     "nir o tema. PADRÃO RESPOSTA",
     "QUESTÃO DISCURSIVA 2",
     " NOVEMBRO",
+    "novembro fica",
+    "QUESTÃO",
+    "discursiva",
+    "3 pontos. Pa\x07drão",
+    "de",
     "",
 ]
 
@@ -98,7 +103,7 @@ def _key(rng):
 
 
 def exam_lines(rng, files):
-    texts = {"prova": _booklet, "gabarito": _key, "padrao": lambda _: some(rng, _RUBRIC_LINES, 14)}
+    texts = {"prova": _booklet, "gabarito": _key, "padrao": lambda _: some(rng, _RUBRIC_LINES, 24)}
     for file in files:
         for kind in (kind for kind in texts if f"/{kind}/" in file["path"]):
             scanned_pages = some(rng, range(1, 5), 3)
@@ -148,7 +153,7 @@ def _matrix_page(rng):
         row(
             rng,
             lead=[None, "", "Item"],
-            item=[str(item)] * 9 + ["3", "100"],
+            item=[str(item)] * 8 + [chr(ord("٠") + item), "3", "100"],
             answer=[*"ABCDEa", "Anulado", None],
             competence=["FG_C01. Ler: texto", "sobra C02.  Agir", "FG C03.", ""],
             skill=["H04. Somar", "FG_H01. Ver", ""],

@@ -17,6 +17,7 @@ _TARGETS = [
 _LABELS = [
     "",
     "Prova",
+    "Caderno ١２",
     " Caderno&nbsp;<b>02</b>\n",
     "Padrão de resposta",
     "GABARITO &lt;final&gt; &amp;amp;",
