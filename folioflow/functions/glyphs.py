@@ -40,9 +40,14 @@ def _spell_out(text: Column, spellings: dict[str, str]) -> Column:
     return text
 
 
+def without_control_characters(text: ColumnOrName) -> Column:
+    """The text without control characters other than tabs and line ends."""
+    return F.regexp_replace(text, _CONTROL_CHARACTERS, "")
+
+
 def repair_ligatures(text: ColumnOrName) -> Column:
     """Rejoin words split after a ligature ('questi onario') and drop control characters."""
-    readable = F.regexp_replace(_spell_out(as_column(text), _STAND_INS), _CONTROL_CHARACTERS, "")
+    readable = without_control_characters(_spell_out(as_column(text), _STAND_INS))
     return F.regexp_replace(readable, _LIGATURE_GAP, "$1")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.glyphs import repair_ligatures
-from folioflow.functions.text import collapse_space, regex
+from folioflow.functions.glyphs import repair_ligatures, without_control_characters
+from folioflow.functions.text import collapse_space, has_text, regex
 from folioflow.operators.file_order import line_order
-from folioflow.operators.sequences import so_far
+from folioflow.operators.sequences import Sequences, after, so_far
 
 # The heading of a rubric, and what ends one: the next essay, then a page or section header.
 _HEADING = regex(r"PADR[ÃA]O\s+(?:DE\s+)?RESPOSTA", ignore_case=True)
@@ -15,22 +15,45 @@ _ENDINGS = (
     regex(r"\n\s*(?:NOVEMBRO|FORMA[ÇC][ÃA]O GERAL|COMPONENTE ESPEC)", ignore_case=True),
 )
 
+# The words that a heading and the first ending start with.
+_FIRST_WORD = regex(r"(?=(?:PADR|QUEST)[ÃA]O\s)", ignore_case=True)
+
+
+def _rubric_parts(lines: DataFrame, files: Sequences) -> DataFrame:
+    """The parts of lines that lie in a rubric, heading included, numbered by `section`.
+
+    Lines are cut before each word that may start a heading or an ending. Those have three words at
+    most, so the next two parts with any text show whether one does start there.
+    """
+    text = F.concat(without_control_characters("line"), F.lit("\n"))
+    parts = lines.select(
+        "file_id", "line_no", F.posexplode(F.split(text, _FIRST_WORD)).alias("part_no", "part")
+    )
+    parts = files.scan(parts, next=after.nearest(F.when(has_text("part"), F.col("part"))))
+    with_next = F.when(has_text("part"), F.concat_ws("", "part", "next"))
+    parts = files.scan(parts, next_two=after.nearest(with_next))
+
+    onward = F.concat_ws("", "part", "next_two")
+    opens, next_essay = onward.rlike(f"^{_HEADING}"), onward.rlike(f"^{_ENDINGS[0]}")
+    # Before a lower-case letter the ligature repair may take the line break, and so undo a header.
+    keeps_break = (F.col("part_no") == 0) & ~F.col("part").rlike("^[a-z]")
+    is_header = keeps_break & F.concat(F.lit("\n"), "part").rlike(_ENDINGS[1])
+    mark = F.when(opens, True).when(next_essay | is_header, False)
+    marked = parts.withColumn("opens", mark).drop("next", "next_two")
+    placed = files.scan(marked, section=so_far.count("opens"), inside=so_far.nearest("opens"))
+    return placed.where("inside")
+
 
 def split_rubrics(lines: DataFrame) -> DataFrame:
     """One row per rubric, with its `ordinal` in the file.
 
-    Headings and words may be broken across lines, so the patterns run on joined text. Nothing can
-    match across the start of a heading that stands whole on one line, so a file is joined only in
-    sections between such headings, never as a whole.
+    Words may be broken across lines, so the text is joined before it is repaired and cut. Only the
+    lines of one rubric are ever joined; what lies outside all rubrics is dropped before.
     """
     rubric_lines = lines.where("kind = 'padrao'")
     files = line_order(rubric_lines).then_by("part_no")
-    line_parts = F.split(F.concat("line", F.lit("\n")), f"(?={_HEADING})")
-    parts = rubric_lines.select(
-        "file_id", "line_no", F.posexplode(line_parts).alias("part_no", "part")
-    )
     sections = (
-        files.scan(parts, section=so_far.count(F.col("part").rlike(_HEADING)))
+        _rubric_parts(rubric_lines, files)
         .groupBy("file_id", "section")
         .agg(F.expr("sort_array(collect_list(struct(line_no, part_no, part))) AS parts"))
         .selectExpr("file_id", "parts[0] AS first", "array_join(parts.part, '') AS text")

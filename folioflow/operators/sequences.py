@@ -13,16 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from folioflow.functions import ColumnOrName
-from folioflow.functions.values import as_column
+from folioflow.functions.values import as_column, bind
 from folioflow.sources.workspace import materialize
 
 _BLOCK = "_block"
 _RANGE = "_range"
+_MAX_LISTED_KEYS = 1_000
+_TRACE_RUN = 128
 
 Step = Callable[[Column, Column], Column]
 
@@ -98,32 +101,32 @@ class Sequences:
     """Rows grouped by the non-null columns `keys` and ordered by the columns `order`.
 
     `block` numbers stretches that each fit one task, and must never fall along the order. Without
-    it every sequence is taken whole.
+    it every sequence is taken whole. `long`, a condition on the keys, limits the cutting to some.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column | None = None
+    long: Column | None = None
 
     @classmethod
     def numbered(cls, frame: DataFrame, key: str, number: str, block_size: int) -> Sequences:
         """Sequences ordered by an integer that is unique within each, such as a line number.
 
-        If every number falls in the first block no sequence can be long, and none is cut. Parquet
-        statistics usually settle that without reading any rows.
+        Only those with a number outside the first block can be long, and only they are cut. Parquet
+        statistics usually settle which they are without reading any rows.
         """
         beyond = frame.where(~F.col(number).between(0, block_size - 1))
-        block = None if beyond.isEmpty() else F.floor(F.col(number) / block_size)
-        return cls([key], [number], block)
+        return cls([key], [number])._cutting(beyond, F.floor(F.col(number) / block_size))
 
     def fitted_to(self, frame: DataFrame, max_rows: int) -> tuple[Sequences, DataFrame]:
-        """These sequences and their rows, cut by range if any has more than `max_rows` rows.
+        """These sequences and their rows, with those of more than `max_rows` rows cut by range.
 
         The rows then have one more column, which has to reach every scan.
         """
-        if frame.groupBy(*self.keys).count().where(F.col("count") > max_rows).isEmpty():
-            return self, frame
-        return replace(self, block=F.col(_RANGE)), materialize(self._in_ranges(frame))
+        oversized = frame.groupBy(*self.keys).count().where(F.col("count") > max_rows)
+        fitted = self._cutting(oversized, F.col(_RANGE))
+        return fitted, fitted._by_length(frame, Sequences._with_stored_ranges)
 
     def within(self, *keys: str) -> Sequences:
         """The finer sequences that further keys make."""
@@ -135,6 +138,43 @@ class Sequences:
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one new column for each scan."""
+        return self._by_length(frame, partial(Sequences._scan, scans=scans))
+
+    def scan_ranges(self, frame: DataFrame, **scans: Scan) -> DataFrame:
+        """`scan` in blocks of about equal size, for an order that suggests no blocks of its own."""
+        ranged = replace(self, block=F.col(_RANGE), long=None)
+        return ranged.scan(self._in_ranges(frame), **scans).drop(_RANGE)
+
+    def run_machine(self, frame: DataFrame, step: Step, states: int) -> DataFrame:
+        """Add `state`: the state in which a finite state machine meets each row.
+
+        The machine starts in state 0 and `step(state, row)` gives its next one, below `states`.
+        This covers rules that depend on what earlier rows *decided*, which no window can see.
+        """
+        return self._by_length(frame, partial(Sequences._run_machine, step=step, states=states))
+
+    def _cutting(self, long_ones: DataFrame, block: Column) -> Sequences:
+        """These sequences, cut if their first key is in `long_ones`; all, if too many are."""
+        if long_ones.isEmpty():
+            return self
+        key = F.col(self.keys[0])
+        listed = [row[0] for row in long_ones.select(key).distinct().take(_MAX_LISTED_KEYS + 1)]
+        long = key.isin(listed) if len(listed) <= _MAX_LISTED_KEYS else None
+        return replace(self, block=block, long=long)
+
+    def _by_length(
+        self, frame: DataFrame, work: Callable[[Sequences, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Do the work in blocks for the long sequences, and on the others whole."""
+        if self.long is None:
+            return work(self, frame)
+        short = work(replace(self, block=None), frame.where(~self.long))
+        return short.unionByName(work(self, frame.where(self.long)), allowMissingColumns=True)
+
+    def _with_stored_ranges(self, frame: DataFrame) -> DataFrame:
+        return frame if self.block is None else materialize(self._in_ranges(frame))
+
+    def _scan(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         if self.block is None:
             return frame.withColumns(
                 {name: self._local(scan, self.keys) for name, scan in scans.items()}
@@ -154,17 +194,7 @@ class Sequences:
         }
         return rows.join(carried, block_keys).withColumns(corrected).select(*frame.columns, *scans)
 
-    def scan_ranges(self, frame: DataFrame, **scans: Scan) -> DataFrame:
-        """`scan` in blocks of about equal size, for an order that suggests no blocks of its own."""
-        ranged = replace(self, block=F.col(_RANGE))
-        return ranged.scan(self._in_ranges(frame), **scans).drop(_RANGE)
-
-    def run_machine(self, frame: DataFrame, step: Step, states: int) -> DataFrame:
-        """Add `state`: the state in which a finite state machine meets each row.
-
-        The machine starts in state 0 and `step(state, row)` gives its next one, below `states`.
-        This covers rules that depend on what earlier rows *decided*, which no window can see.
-        """
+    def _run_machine(self, frame: DataFrame, step: Step, states: int) -> DataFrame:
         others = [name for name in frame.columns if name not in (*self.keys, *self.order)]
         rows = F.sort_array(F.collect_list(F.struct(*self.order, *others))).alias("rows")
         if self.block is None:
@@ -211,10 +241,28 @@ class Sequences:
 
 
 def _trace(items: Column, start: Column, step: Step) -> Column:
-    """Pair each array element with the state that a fold has reached just before it."""
+    """Pair each array element with the state that a fold has reached just before it.
+
+    A fold can only append to an array by copying it. So the states are listed first for short runs
+    of elements, and then within each run, and no long array is copied for every element.
+    """
+
+    def advance(state: Column, item: Column) -> Column:
+        return step(state, item).cast("int")
+
+    def within(runs: Column) -> Column:
+        entries = _states_before(runs, start, lambda state, run: F.aggregate(run, state, advance))
+        return F.zip_with(runs, entries, lambda run, entry: _states_before(run, entry, advance))
+
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_TRACE_RUN))
+    runs = F.transform(firsts, lambda first: F.slice(items, first, _TRACE_RUN))
+    return F.arrays_zip(items.alias("item"), F.flatten(bind(runs, within)).alias("state"))
+
+
+def _states_before(items: Column, start: Column, step: Step) -> Column:
     states = F.aggregate(
         items,
         F.array(start),
-        lambda seen, item: F.concat(seen, F.array(step(F.element_at(seen, -1), item).cast("int"))),
+        lambda seen, item: F.concat(seen, F.array(step(F.element_at(seen, -1), item))),
     )
-    return F.arrays_zip(items.alias("item"), F.slice(states, 1, F.size(items)).alias("state"))
+    return F.slice(states, 1, F.size(items))
