@@ -22,7 +22,7 @@ from folioflow.sources.workspace import temporary_stages
 _OPTION_HELP = {
     "data": "folder of the input tables",
     "output": "folder for the results; each run adds a version that replaces the one before",
-    "store": "folder of the document store",
+    "store": "folder of the document store, or of an alias for it",
     "index": "folder of the search index",
     "alerts": "folder of the alert table",
     "archive": "folder of the raw log's archive",
@@ -32,6 +32,8 @@ _OPTION_HELP = {
     "messages": "folder of published document messages",
     "dead_letters": "folder for refused messages",
     "progress": "folder in which the stream records its progress; reuse it to resume",
+    "batch_size": "most files, or Kafka messages, to take in one batch",
+    "metrics": "folder of the table of ingest metrics",
     "poll": "keep running, and look for input this often, such as '2 seconds'",
 }
 
@@ -72,5 +74,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_stages():
             command(get_session(), **options)
-    except (FileNotFoundError, MigrationError, NothingToLoadError) as refusal:
+    except (FileExistsError, FileNotFoundError, MigrationError, NothingToLoadError) as refusal:
         raise SystemExit(str(refusal)) from refusal

@@ -11,17 +11,25 @@ from folioflow.operators.classify.samples import LABELLED_YEAR
 from folioflow.operators.ingest.topics import QUESTIONS_TOPIC
 from folioflow.sources.downloads import list_downloads
 from folioflow.sources.index_store import IndexStore
-from folioflow.sources.messages import watch_kafka, watch_messages
+from folioflow.sources.messages import KAFKA_MESSAGES_PER_BATCH, watch_kafka, watch_messages
 from folioflow.sources.rules import read_rules
 from folioflow.sources.stores import read_corpus
-from folioflow.sources.tables import read_table, write_table
+from folioflow.sources.tables import FILES_PER_BATCH, read_table, write_table
 from folioflow.streaming.documents import start_index_updates, start_ingest, start_kafka_relay
 
 
-def _message_stream(spark: SparkSession, folder: str | None, servers: str | None) -> DataFrame:
+def _message_stream(
+    spark: SparkSession, folder: str | None, servers: str | None, batch_size: int | None
+) -> DataFrame:
     if bool(folder) == bool(servers):
         raise SystemExit("Give either --messages or --kafka.")
-    return watch_messages(spark, folder) if folder else watch_kafka(spark, servers, QUESTIONS_TOPIC)
+    if folder:
+        return watch_messages(spark, folder, batch_size or FILES_PER_BATCH)
+    return watch_kafka(spark, servers, QUESTIONS_TOPIC, batch_size or KAFKA_MESSAGES_PER_BATCH)
+
+
+def _indexing(spark: SparkSession, data: str, index: str | None) -> store_jobs.Indexing | None:
+    return store_jobs.Indexing(IndexStore(spark, index), read_rules(spark, data)) if index else None
 
 
 def build_manifest(spark: SparkSession, data: str, output: str) -> None:
@@ -60,27 +68,32 @@ def ingest(
     messages: str | None = None,
     kafka: str | None = None,
     poll: str | None = None,
+    batch_size: int | None = None,
+    metrics: str | None = None,
 ) -> None:
     """Consume document messages, from a folder or from Kafka servers, into the store."""
-    stream = _message_stream(spark, messages, kafka)
-    start_ingest(stream, store, dead_letters, progress, poll).awaitTermination()
+    stream = _message_stream(spark, messages, kafka, batch_size)
+    start_ingest(stream, store, dead_letters, progress, poll, metrics).awaitTermination()
 
 
-def load_store(spark: SparkSession, data: str, store: str) -> None:
-    """Make the questions table the store's whole content."""
-    store_jobs.load_documents(read_table(spark, data, "questions"), store)
+def load_store(spark: SparkSession, data: str, store: str, index: str | None = None) -> None:
+    """Make the questions table the whole content of the store, and of its index if one is named."""
+    questions = read_table(spark, data, "questions")
+    store_jobs.load_documents(questions, store, _indexing(spark, data, index))
 
 
-def merge(spark: SparkSession, data: str, store: str, dead_letters: str) -> None:
-    """Merge the question_feed table into the store in one batch, and quarantine what is refused."""
+def merge(
+    spark: SparkSession, data: str, store: str, dead_letters: str, index: str | None = None
+) -> None:
+    """Merge the question_feed table into store and index, and quarantine what is refused."""
     feed = read_table(spark, data, "question_feed", spread=True)
-    store_jobs.merge_messages(feed, store)
+    store_jobs.merge_messages(feed, store, _indexing(spark, data, index))
     store_jobs.quarantine_messages(feed, dead_letters)
 
 
-def purge(spark: SparkSession, store: str, prefixes: list[str]) -> None:
-    """Take the documents whose id starts with one of the prefixes out of the store."""
-    store_jobs.purge_prefixes(spark, store, prefixes)
+def purge(spark: SparkSession, store: str, prefixes: list[str], index: str | None = None) -> None:
+    """Take the documents whose id starts with one of the prefixes out of store and index."""
+    store_jobs.purge_prefixes(spark, store, prefixes, IndexStore(spark, index) if index else None)
 
 
 def unify_names(spark: SparkSession, store: str) -> None:
@@ -108,19 +121,22 @@ def watch_index(
     messages: str | None = None,
     kafka: str | None = None,
     poll: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Keep a search index current from document messages, in a folder or on Kafka servers."""
-    stream = _message_stream(spark, messages, kafka)
+    stream = _message_stream(spark, messages, kafka, batch_size)
     start_index_updates(stream, index, read_rules(spark, data), progress, poll).awaitTermination()
 
 
-def create_alias(
-    spark: SparkSession, data: str, table: str, alias: str, store: str | None = None
-) -> None:
-    """Put the store, or else the questions table, in the catalog behind an alias, if absent."""
-    migration.serve_if_absent(read_corpus(spark, data, store), table, alias)
+def create_alias(spark: SparkSession, table: str, alias: str, data: str | None = None) -> None:
+    """Put a store behind an alias, if that is absent. The alias then serves as any --store.
+
+    An absent store is created first: from the questions table if --data is given, or else empty.
+    """
+    documents = read_corpus(spark, data) if data else spark.range(0).select()
+    migration.serve_if_absent(documents, table, alias)
 
 
 def migrate(spark: SparkSession, old: str, new: str, alias: str, drop_old: bool = False) -> None:
-    """Copy a catalog table to a new one with a catch-all text, check it, and move the alias."""
+    """Copy a store to a new one with a catch-all text, check the copy, and move the alias."""
     print(f"Copied {migration.migrate(spark, old, new, alias, drop_old)} documents.")

@@ -42,5 +42,5 @@ def current(spark: SparkSession, output: str, name: str) -> None:
 
 def superseded(spark: SparkSession, folder: str) -> None:
     """List the old versions of a store, index, table or output, which no new reader will open."""
-    for version in VersionedFolder(spark, folder).superseded():
-        print(version.path)
+    for path in VersionedFolder(spark, folder).superseded():
+        print(path)

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from folioflow.jobs import reports
 from folioflow.jobs.search import answer_searches
+from folioflow.operators.ingest.audit import ingest_counters
 from folioflow.sources.rules import read_rules
-from folioflow.sources.stores import read_corpus
-from folioflow.sources.tables import read_table, stream_table
+from folioflow.sources.stores import ingest_metrics_table, read_corpus
+from folioflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from folioflow.streaming.cache import start_hit_rates
 from folioflow.streaming.carts import start_carts
 
@@ -31,9 +32,10 @@ def watch_carts(
     progress: str,
     store: str | None = None,
     poll: str | None = None,
+    batch_size: int = FILES_PER_BATCH,
 ) -> None:
     """Keep the table of live carts current as files are added to api_log."""
-    requests = stream_table(spark, data, "api_log")
+    requests = stream_table(spark, data, "api_log", batch_size)
     corpus = partial(read_corpus, spark, data, store)
     start_carts(requests, corpus, carts, progress, poll).awaitTermination()
 
@@ -50,10 +52,16 @@ def export_corpus(spark: SparkSession, data: str, output: str, store: str | None
 
 
 def watch_cache(
-    spark: SparkSession, data: str, rates: str, progress: str, poll: str | None = None
+    spark: SparkSession,
+    data: str,
+    rates: str,
+    progress: str,
+    poll: str | None = None,
+    batch_size: int = FILES_PER_BATCH,
 ) -> None:
     """Keep the table of the search cache's hits and misses current as api_log grows."""
-    start_hit_rates(stream_table(spark, data, "api_log"), rates, progress, poll).awaitTermination()
+    requests = stream_table(spark, data, "api_log", batch_size)
+    start_hit_rates(requests, rates, progress, poll).awaitTermination()
 
 
 def report_volume(spark: SparkSession, data: str, output: str, store: str | None = None) -> None:
@@ -62,6 +70,12 @@ def report_volume(spark: SparkSession, data: str, output: str, store: str | None
     reports.write_volume_report(read_corpus(spark, data, store), feed, output)
 
 
+def report_ingest(spark: SparkSession, metrics: str) -> None:
+    """Print what the ingest has stored and refused so far in each partition, and its position."""
+    counters = ingest_counters(ingest_metrics_table(spark, metrics).read())
+    print(counters.orderBy("partition_no").toPandas().convert_dtypes().to_csv(index=False), end="")
+
+
 def report_lag(spark: SparkSession, data: str, output: str) -> None:
     """Write how far the consumer was behind the message log over time, as CSV."""
     feed = read_table(spark, data, "question_feed")

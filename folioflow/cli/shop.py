@@ -10,17 +10,23 @@ from folioflow.jobs import warehouse
 from folioflow.operators.shop.events import parse_events
 from folioflow.operators.shop.trends import DEFAULT_RULE, TrendRule
 from folioflow.sources.event_log import watch_feed, watch_inbox
-from folioflow.sources.tables import read_table
+from folioflow.sources.tables import FILES_PER_BATCH, read_table
 from folioflow.streaming.landing import start_landing
 from folioflow.streaming.runner import await_all
 from folioflow.streaming.shop import start_funnel, start_trend_alerts
 
 
 def land(
-    spark: SparkSession, inbox: str, archive: str, feed: str, progress: str, poll: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    archive: str,
+    feed: str,
+    progress: str,
+    poll: str | None = None,
+    batch_size: int = FILES_PER_BATCH,
 ) -> None:
     """Copy the log files that arrive in an inbox folder to the archive and the live feed."""
-    await_all(start_landing(watch_inbox(spark, inbox), archive, feed, progress, poll))
+    await_all(start_landing(watch_inbox(spark, inbox, batch_size), archive, feed, progress, poll))
 
 
 def load_warehouse(
@@ -43,11 +49,12 @@ def watch_trends(
     alerts: str,
     progress: str,
     poll: str | None = None,
+    batch_size: int = FILES_PER_BATCH,
     threshold: int = DEFAULT_RULE.threshold,
 ) -> None:
     """Store a count and a trend flag for each product's sliding windows as they close."""
     rule = TrendRule(threshold=threshold)
-    start_trend_alerts(spark, feed, alerts, progress, poll, rule).awaitTermination()
+    start_trend_alerts(spark, feed, alerts, progress, poll, rule, batch_size).awaitTermination()
 
 
 def refresh_alerts(
@@ -69,7 +76,13 @@ def import_alerts(spark: SparkSession, lines: str, alerts: str) -> None:
 
 
 def watch_funnel(
-    spark: SparkSession, feed: str, funnel: str, progress: str, poll: str | None = None
+    spark: SparkSession,
+    feed: str,
+    funnel: str,
+    progress: str,
+    poll: str | None = None,
+    batch_size: int = FILES_PER_BATCH,
 ) -> None:
     """Keep the table of each product's daily funnel current from the live feed."""
-    start_funnel(parse_events(watch_feed(spark, feed)), funnel, progress, poll).awaitTermination()
+    events = parse_events(watch_feed(spark, feed, batch_size))
+    start_funnel(events, funnel, progress, poll).awaitTermination()

@@ -8,8 +8,10 @@ from folioflow.operators.shop import alerts
 from folioflow.operators.shop.trends import DEFAULT_RULE, TrendRule, revised_counts, sliding_counts
 from folioflow.sources.messages import numbered_lines
 from folioflow.sources.stores import alert_table
+from folioflow.sources.workspace import temporary_stages
 
 
+@temporary_stages()
 def refresh_alerts(
     events: DataFrame, alerts_dir: str, since: Column | None = None, rule: TrendRule = DEFAULT_RULE
 ) -> None:
@@ -22,6 +24,7 @@ def refresh_alerts(
     alert_table(events.sparkSession, alerts_dir).upsert(rows)
 
 
+@temporary_stages()
 def import_alerts(spark: SparkSession, lines_path: str, alerts_dir: str) -> None:
     """Merge alerts given as JSON lines. Bad lines are skipped, and a key's last good line wins."""
     complete = alerts.complete_alerts(alerts.parse_alerts(numbered_lines(spark, lines_path)))

@@ -1,5 +1,9 @@
-"""Writing the results of an extraction: documents, rejects and a report, each as JSON lines."""
+"""Writing the results of an extraction: documents, rejects and a report, each as JSON lines.
 
+A job frees its stages when it ends, so it works on a copy of the extraction that it is given.
+"""
+
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,7 @@ from folioflow.sources.formats import write_json_lines
 from folioflow.sources.rules import read_rules
 from folioflow.sources.tables import read_table
 from folioflow.sources.versions import replacing
+from folioflow.sources.workspace import temporary_stages
 
 EXTRACTION = "extraction"
 DOCUMENTS = "documents"
@@ -35,15 +40,17 @@ def open_extraction(spark: SparkSession, data_dir: str) -> Extraction:
     )
 
 
+@temporary_stages()
 def write_rejects(extraction: Extraction, output_dir: str) -> DataFrame:
     """Replace the quarantine of rejected questions in a folder, and return it as stored."""
     with replacing(extraction.files.sparkSession, output_dir, REJECTS) as path:
-        return write_json_lines(extraction.rejects(), path)
+        return write_json_lines(replace(extraction).rejects(), path)
 
 
+@temporary_stages()
 def write_extraction(extraction: Extraction, output_dir: str) -> ExtractionOutputs:
     """Run the whole extraction, and replace all three outputs in a folder at the same moment."""
-    spark = extraction.files.sparkSession
+    spark, extraction = extraction.files.sparkSession, replace(extraction)
     with replacing(spark, output_dir, EXTRACTION) as folder:
         outputs = concurrently(
             spark,

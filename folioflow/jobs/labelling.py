@@ -11,11 +11,13 @@ from folioflow.sources.formats import write_json_lines
 from folioflow.sources.rules import TextRules
 from folioflow.sources.stores import document_store
 from folioflow.sources.versions import replacing
+from folioflow.sources.workspace import temporary_stages
 
 MIN_SAMPLES = 10
 REPORT = "classification"
 
 
+@temporary_stages()
 def backfill_competences(
     spark: SparkSession,
     store_dir: str,
@@ -31,15 +33,13 @@ def backfill_competences(
     store = document_store(spark, store_dir)
     questions = store.read()
     model = NaiveBayes.fit(training_set(questions, year), rules)
-    can_infer = model.sample_count >= MIN_SAMPLES
+    inferred = questions.where(needs_label(year) & F.lit(model.sample_count >= MIN_SAMPLES))
 
     def write_labels() -> None:
-        if can_infer:
-            labelled = inferred_questions(questions, model, rules, year)
-            store.replace(questions.where(~needs_label(year)).unionByName(labelled))
+        if not inferred.isEmpty():
+            store.upsert(inferred_questions(questions, model, rules, year))
 
     _, tested = concurrently(spark, write_labels, model.leave_one_out)
-    inferred = questions.where(needs_label(year) & F.lit(can_infer))
     with replacing(spark, report_dir, REPORT) as path:
         return write_json_lines(_report(tested, inferred), path)
 

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from folioflow.operators.catalog.manifest import manifest_entries
 from folioflow.sources.formats import write_json_lines
 from folioflow.sources.versions import replacing
+from folioflow.sources.workspace import temporary_stages
 
 MANIFEST = "manifest"
 
 
+@temporary_stages()
 def write_manifest(pages: DataFrame, output_dir: str) -> DataFrame:
     """Replace the manifest in a folder by that of these listing pages, and return it as stored."""
     entries = manifest_entries(pages).orderBy("ano", "tipo", "arquivo", "url")

@@ -1,6 +1,6 @@
-"""Changing the schema of a served table without its readers noticing.
+"""Changing the schema of the document store without its readers or its ingest noticing.
 
-Readers use an alias. A migration copies the table, checks the copy, and only then moves the alias.
+Both use an alias. A migration copies the table, checks the copy, and only then moves the alias.
 """
 
 from collections.abc import Callable
@@ -8,47 +8,49 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from folioflow.concurrency import concurrently
-from folioflow.operators.corpus.upkeep import with_catch_all_text
-from folioflow.sources.catalog_tables import overwrite_table, point_alias, quoted
+from folioflow.sources.document_schema import CATCH_ALL_FIELD
+from folioflow.sources.stores import catch_all_store, document_store, point_alias, resolve_alias
 
 
 class MigrationError(RuntimeError):
     """A migration was refused or its copy was incomplete. The alias has not moved."""
 
 
-def serve_if_absent(documents: DataFrame, table: str, alias: str) -> None:
+def serve_if_absent(documents: DataFrame, table_dir: str, alias_dir: str) -> None:
     """Create the first table and its alias, unless the alias exists already."""
     spark = documents.sparkSession
-    if not spark.catalog.tableExists(quoted(alias)):
-        if not spark.catalog.tableExists(quoted(table)):
-            overwrite_table(documents, table)
-        point_alias(spark, alias, table)
+    if resolve_alias(spark, alias_dir) == alias_dir:
+        table = document_store(spark, table_dir)
+        if not table.versions.current():
+            table.replace(documents)
+        point_alias(spark, alias_dir, table_dir)
 
 
 def migrate(
     spark: SparkSession,
-    old_table: str,
-    new_table: str,
-    alias: str,
+    old_dir: str,
+    new_dir: str,
+    alias_dir: str,
     drop_old: bool = False,
-    convert: Callable[[DataFrame], DataFrame] = with_catch_all_text,
+    convert: Callable[[DataFrame], DataFrame] = lambda documents: documents,
 ) -> int:
-    """Copy the old table through `convert`, move the alias, and return the number of rows.
+    """Copy the old table to one with a catch-all text, move the alias, and return the row count.
 
-    `drop_old` then takes the old table out of the catalog. Its files stay, as a way back.
+    Documents pass through `convert` on the way. If ingest writes to the old table meanwhile, the
+    copy counts as incomplete. `drop_old` retires the old table, whose files stay as superseded.
     """
-    old, new = quoted(old_table), quoted(new_table)
-    if not spark.catalog.tableExists(old):
-        raise MigrationError(f"The table {old_table} does not exist.")
-    if spark.catalog.tableExists(new):
-        raise MigrationError(f"The table {new_table} exists already.")
-    if drop_old and spark.catalog.getTable(old).tableType != "EXTERNAL":
-        raise MigrationError(f"The table {old_table} is not external, so drop it yourself.")
-    overwrite_table(convert(spark.table(old)), new_table)
-    expected, copied = concurrently(spark, spark.table(old).count, spark.table(new).count)
+    old, new = document_store(spark, old_dir), catch_all_store(spark, new_dir)
+    if not (copied_versions := old.versions.current()):
+        raise MigrationError(f"The table {old_dir} does not exist.")
+    if new.versions.current():
+        raise MigrationError(f"The table {new_dir} exists already.")
+    new.replace(convert(old.read()), label=CATCH_ALL_FIELD)
+    expected, copied = concurrently(spark, old.read().count, new.read().count)
     if copied != expected:
-        raise MigrationError(f"{new_table} has {copied} rows, but {old_table} has {expected}.")
-    point_alias(spark, alias, new_table)
+        raise MigrationError(f"{new_dir} has {copied} rows, but {old_dir} has {expected}.")
+    if old.versions.current() != copied_versions:
+        raise MigrationError(f"{old_dir} changed while it was copied; pause the ingest first.")
+    point_alias(spark, alias_dir, new_dir)
     if drop_old:
-        spark.sql(f"DROP TABLE {old}")
+        old.versions.retire()
     return copied

@@ -5,13 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.concurrency import concurrently
 from folioflow.jobs.extraction import DOCUMENTS, EXTRACTION, REJECTS
-from folioflow.operators.ingest.routing import TOPIC_PARTITIONS, outgoing_messages
+from folioflow.operators.ingest.routing import FROM_EXTRACTOR, TOPIC_PARTITIONS, outgoing_messages
 from folioflow.operators.ingest.topics import DEAD_LETTERS_TOPIC, QUESTIONS_TOPIC, on_topic
-from folioflow.sources.messages import append_messages, last_message_id, numbered_lines
+from folioflow.sources.messages import numbered_lines, send_once
 from folioflow.sources.versions import current_output
-from folioflow.sources.workspace import materialize
+from folioflow.sources.workspace import materialize, temporary_stages
 
 
 class PublishCounts(NamedTuple):
@@ -21,48 +20,65 @@ class PublishCounts(NamedTuple):
     dead_lettered: int
 
 
+@temporary_stages()
 def publish_lines(
     documents: DataFrame,
     rejects: DataFrame,
     messages_dir: str,
     dead_letters_dir: str,
     partitions: int = TOPIC_PARTITIONS,
+    run_id: str | None = None,
+    rejects_after: int = 0,
 ) -> PublishCounts:
-    """Append valid documents to one folder of messages, and bad lines and rejects to the other.
+    """Add valid documents to one folder of messages, and bad lines and rejects to the other.
 
-    Lines are (line_no, payload). Message ids continue after those already published, so a later
-    run's version of a document wins over an earlier one's.
+    Lines are (line_no, payload). A message's id is its line number, plus `rejects_after` for a
+    reject, counted on from the ids already published; so a later run's version of a document wins.
+    A run is published once however often it is retried. Without a `run_id`, its lines identify it.
     """
     if messages_dir.rstrip("/") == dead_letters_dir.rstrip("/"):
         raise ValueError("Messages and dead letters need a folder each.")
-    already_used = last_message_id(documents.sparkSession, messages_dir, dead_letters_dir)
+    shift = F.when(F.col("origem") == FROM_EXTRACTOR, rejects_after).otherwise(0)
     messages = materialize(
         outgoing_messages(documents, rejects, partitions)
-        .withColumn("message_id", F.col("line_no") + already_used)
+        .withColumn("message_id", F.col("line_no") + shift)
         .drop("line_no")
     )
-    concurrently(
-        messages.sparkSession,
-        lambda: append_messages(on_topic(messages, QUESTIONS_TOPIC), messages_dir),
-        lambda: append_messages(on_topic(messages, DEAD_LETTERS_TOPIC), dead_letters_dir),
-    )
-    return PublishCounts(*messages.selectExpr("count_if(motivo IS NULL)", "count(motivo)").first())
+    *counts, ids_used, checksum = messages.selectExpr(
+        "count_if(motivo IS NULL)",
+        "count(motivo)",
+        "coalesce(max(message_id), 0)",
+        "hex(coalesce(bit_xor(xxhash64(message_id, origem, payload)), 0))",
+    ).first()
+    by_folder = {
+        messages_dir: on_topic(messages, QUESTIONS_TOPIC),
+        dead_letters_dir: on_topic(messages, DEAD_LETTERS_TOPIC),
+    }
+    send_once(messages.sparkSession, run_id or checksum, by_folder, ids_used)
+    return PublishCounts(*counts)
 
 
+@temporary_stages()
 def publish_files(
-    spark: SparkSession, folder: str, messages_dir: str, dead_letters_dir: str
+    spark: SparkSession,
+    folder: str,
+    messages_dir: str,
+    dead_letters_dir: str,
+    run_id: str | None = None,
 ) -> PublishCounts:
     """Publish the JSON lines under a folder's `documents` and then those under its `rejects`."""
     documents = numbered_lines(spark, f"{folder}/{DOCUMENTS}")
-    rejects = numbered_lines(spark, f"{folder}/{REJECTS}").withColumn(
-        "line_no", F.col("line_no") + documents.count()
+    rejects = numbered_lines(spark, f"{folder}/{REJECTS}")
+    destinations = (messages_dir, dead_letters_dir)
+    return publish_lines(
+        documents, rejects, *destinations, run_id=run_id, rejects_after=documents.count()
     )
-    return publish_lines(documents, rejects, messages_dir, dead_letters_dir)
 
 
 def publish_extraction(
     spark: SparkSession, output_dir: str, messages_dir: str, dead_letters_dir: str
 ) -> PublishCounts:
-    """Publish what `write_extraction` last wrote to a folder."""
+    """Publish what `write_extraction` last wrote to a folder, unless that has been done."""
     folder = current_output(spark, output_dir, EXTRACTION)
-    return publish_files(spark, folder, messages_dir, dead_letters_dir)
+    version = folder.rpartition("/")[2]
+    return publish_files(spark, folder, messages_dir, dead_letters_dir, run_id=version)

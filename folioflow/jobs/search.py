@@ -12,6 +12,7 @@ from folioflow.sources.formats import write_json_lines
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import TextRules
 from folioflow.sources.versions import replacing
+from folioflow.sources.workspace import temporary_stages
 
 ANSWERS = "answers"
 
@@ -25,6 +26,7 @@ class SearchAnswers(NamedTuple):
     highlights: DataFrame
 
 
+@temporary_stages()
 def answer_searches(
     searches: DataFrame,
     questions: DataFrame,

@@ -1,39 +1,67 @@
-"""Batch changes to the document store. Each becomes visible whole or not at all."""
+"""Batch changes to the document store and its search index.
 
-from collections.abc import Iterable
+Each write becomes visible whole or not at all. Every change can be repeated, so running it again
+mends a crash between the store's write and the index's.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioflow.operators.corpus.upkeep import LOAD_TEST_PREFIXES, canonical_names, without_prefixes
+from folioflow.operators.corpus.upkeep import LOAD_TEST_PREFIXES, canonical_names, has_prefix
 from folioflow.operators.ingest.routing import admit, dead_letters, latest_documents
+from folioflow.sources.index_store import IndexStore
+from folioflow.sources.rules import TextRules
 from folioflow.sources.stores import dead_letter_table, document_store
+from folioflow.sources.workspace import materialize, temporary_stages
+
+
+class Indexing(NamedTuple):
+    """A search index that has to follow the store, and the rules by which it analyses text."""
+
+    index: IndexStore
+    rules: TextRules
 
 
-def load_documents(questions: DataFrame, store_dir: str) -> None:
-    """Make these documents the store's whole content."""
-    document_store(questions.sparkSession, store_dir).replace(questions)
+def load_documents(questions: DataFrame, store_dir: str, indexing: Indexing | None = None) -> None:
+    """Make these documents the whole content of the store, and of its index."""
+    store = document_store(questions.sparkSession, store_dir)
+    store.replace(questions)
+    if indexing:
+        indexing.index.rebuild(store.read(), indexing.rules)
 
 
-def merge_messages(feed: DataFrame, store_dir: str) -> None:
-    """Validate a batch of messages and merge the accepted documents into the store."""
-    store = document_store(feed.sparkSession, store_dir)
-    store.upsert(latest_documents(admit(feed)))
-    store.compact()
+@temporary_stages()
+def merge_messages(feed: DataFrame, store_dir: str, indexing: Indexing | None = None) -> None:
+    """Validate a batch of messages and merge the accepted documents into store and index."""
+    accepted = latest_documents(admit(feed))
+    if indexing:
+        accepted = materialize(accepted)
+        indexing.index.update(accepted, indexing.rules)
+    document_store(feed.sparkSession, store_dir).upsert(accepted)
 
 
+@temporary_stages()
 def quarantine_messages(feed: DataFrame, dead_letters_dir: str) -> None:
     """Add the refused messages and extractor rejects that the quarantine does not hold yet."""
     dead_letter_table(feed.sparkSession, dead_letters_dir).insert_new(dead_letters(feed))
 
 
 def purge_prefixes(
-    spark: SparkSession, store_dir: str, prefixes: Iterable[str] = LOAD_TEST_PREFIXES
+    spark: SparkSession,
+    store_dir: str,
+    prefixes: Sequence[str] = LOAD_TEST_PREFIXES,
+    index: IndexStore | None = None,
 ) -> None:
-    """Take the documents whose id starts with one of the prefixes out of the store."""
+    """Take the documents whose id starts with one of the prefixes out of store and index."""
+    if index:
+        index.delete(has_prefix(prefixes))
     store = document_store(spark, store_dir)
-    store.replace(without_prefixes(store.read(), prefixes))
+    store.replace(store.read().where(~has_prefix(prefixes)))
 
 
+@temporary_stages()
 def unify_course_names(spark: SparkSession, store_dir: str) -> None:
     """Rewrite every course name in the store to the most frequent spelling for its slug."""
     store = document_store(spark, store_dir)

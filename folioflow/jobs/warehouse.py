@@ -10,7 +10,7 @@ from folioflow.operators.shop.events import clean_events
 from folioflow.operators.shop.facts import logistics_summary, product_performance
 from folioflow.sources.catalog_tables import create_database, overwrite_table
 from folioflow.sources.event_log import ARRIVAL_DATE, archive_days, read_archive
-from folioflow.sources.workspace import materialize
+from folioflow.sources.workspace import materialize, temporary_stages
 
 PRODUCT_FACTS = "fact_product_performance"
 LOGISTICS_FACTS = "fact_logistics_summary"
@@ -28,6 +28,7 @@ def pick_load_date(archive: DataFrame, as_of: date) -> date:
     raise NothingToLoadError(f"No events arrived on {as_of} or on the day before.")
 
 
+@temporary_stages()
 def load_warehouse(
     spark: SparkSession,
     archive_dir: str,

@@ -1,12 +1,14 @@
 """Rewrites of a whole corpus."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.ids import course_slug
-from folioflow.functions.text import any_of, regex
+from folioflow.functions.text import regex
 from folioflow.functions.values import values_by_key
 from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
@@ -41,11 +43,9 @@ def canonical_names(questions: DataFrame) -> DataFrame:
     )
 
 
-def without_prefixes(
-    questions: DataFrame, prefixes: Iterable[str] = LOAD_TEST_PREFIXES
-) -> DataFrame:
-    """The documents whose id starts with none of these literal prefixes."""
-    return questions.where(~F.col("id").rlike(f"^{any_of(prefixes)}"))
+def has_prefix(prefixes: Iterable[str] = LOAD_TEST_PREFIXES) -> Column:
+    """Whether the `id` starts with one of these literal prefixes."""
+    return reduce(or_, map(F.col("id").startswith, prefixes), F.lit(False))
 
 
 def with_catch_all_text(questions: DataFrame) -> DataFrame:

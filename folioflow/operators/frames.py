@@ -15,6 +15,17 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(row)))
 
 
+def among_values_of(rows: DataFrame, column: str, max_listed: int = 1_000) -> Column:
+    """A test that passes at least these rows' values of a column, and that reaches Parquet files.
+
+    It lists the values, or if they are too many for that, names their range.
+    """
+    listed = [row[0] for row in rows.select(column).distinct().take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def shuffle_tasks(frame: DataFrame) -> int:
     """The number of tasks over which the frame's session spreads a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

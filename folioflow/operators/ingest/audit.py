@@ -35,6 +35,34 @@ def batch_metrics(feed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     return totals.withColumn("docs_per_second", F.coalesce(rate, F.lit(0.0)))
 
 
+def delivery_counts(admitted: DataFrame, write_seconds: float) -> DataFrame:
+    """Per partition, a batch's stored and dead deliveries, its speed, and the offset it reached.
+
+    Messages in a folder have no offsets, so there the message id is the position.
+    """
+    position = "offset_no" if "offset_no" in admitted.columns else "message_id"
+    stored = F.count_if(F.isnull("motivo"))
+    return admitted.groupBy("partition_no").agg(
+        stored.alias("stored"),
+        F.count("motivo").alias("dead"),
+        (F.max(position) + 1).alias("next_offset"),
+        F.current_timestamp().alias("written_at"),
+        F.lit(write_seconds).alias("write_seconds"),
+        (stored / write_seconds).alias("docs_per_second"),
+    )
+
+
+def ingest_counters(batches: DataFrame) -> DataFrame:
+    """The `delivery_counts` of all batches per partition, and their sums under a null partition."""
+    counters = batches.groupBy("partition_no").agg(
+        F.sum("stored").alias("stored"),
+        F.sum("dead").alias("dead"),
+        F.max("next_offset").alias("next_offset"),
+    )
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in counters.columns[1:])
+    return counters.unionByName(counters.selectExpr(*sums), allowMissingColumns=True)
+
+
 def _offset_changes(feed: DataFrame, samples: DataFrame, step_seconds: int) -> DataFrame:
     """Per partition and `tick` in which either moved, the new `log_end` and the latest `commit`."""
     sent = on_topic(feed, QUESTIONS_TOPIC).select(

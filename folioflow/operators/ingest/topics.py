@@ -15,4 +15,4 @@ def on_topic(feed: DataFrame, topic: str) -> DataFrame:
 
 def distinct_messages(feed: DataFrame, topic: str) -> DataFrame:
     """Each message on one topic once. Deliveries with the same message_id are exact copies."""
-    return on_topic(feed, topic).distinct()
+    return on_topic(feed, topic).dropDuplicates(["message_id"])

@@ -1,7 +1,10 @@
 """Queries on the message log and on what it does to the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioflow.functions.clock import parse_instant
+from folioflow.jobs.migration import migrate, serve_if_absent
 from folioflow.jobs.publishing import publish_lines
 from folioflow.jobs.reports import write_lag_report
 from folioflow.jobs.store import load_documents, merge_messages, quarantine_messages
@@ -12,8 +15,9 @@ from folioflow.operators.ingest.topics import (
     distinct_messages,
     on_topic,
 )
-from folioflow.sources.messages import FILES_PER_BATCH, read_messages
-from folioflow.sources.stores import dead_letter_table, document_store
+from folioflow.sources.document_schema import CATCH_ALL_FIELD
+from folioflow.sources.messages import read_messages
+from folioflow.sources.stores import dead_letter_table, document_store, ingest_metrics_table
 from folioflow.sources.tables import read_table, stream_table
 from folioflow.sources.workspace import scratch_folder
 from folioflow.streaming.documents import start_ingest
@@ -85,7 +89,7 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the message stream into an empty store, and show the store."""
     work = scratch_folder(spark, "ingest")
-    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH, spread=True)
+    messages = stream_table(spark, data_dir, "question_feed", spread=True)
     start_ingest(messages, f"{work}/store", f"{work}/dead", f"{work}/progress").awaitTermination()
     stored = document_store(spark, f"{work}/store").read()
     return stored.select(
@@ -102,6 +106,53 @@ def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the message stream, and show the lasting counts and position of each partition."""
+    work = scratch_folder(spark, "ingest")
+    messages = stream_table(spark, data_dir, "question_feed", spread=True)
+    folders = (f"{work}/store", f"{work}/dead", f"{work}/progress")
+    start_ingest(messages, *folders, metrics_dir=f"{work}/metrics").awaitTermination()
+    return audit.ingest_counters(ingest_metrics_table(spark, f"{work}/metrics").read())
+
+
+def migrate_during_ingest(
+    spark: SparkSession, data_dir: str, cutover: str | None = None
+) -> DataFrame:
+    """Ingest through an alias, migrate the store midway, and show what the alias then serves.
+
+    The messages sent up to the instant `cutover` arrive before the migration. It defaults to the
+    middle of the log.
+    """
+    work, feed = scratch_folder(spark, "archive"), on_topic(_feed(spark, data_dir), QUESTIONS_TOPIC)
+    alias, old_dir, new_dir = (f"{work}/questions{suffix}" for suffix in ("", "_v1", "_v2"))
+    halfway = "timestamp_micros((unix_micros(min(sent_at)) + unix_micros(max(sent_at))) DIV 2)"
+    instant = parse_instant(F.lit(cutover)) if cutover else feed.selectExpr(halfway).scalar()
+
+    def ingest(arriving: DataFrame) -> None:
+        arriving.write.parquet(f"{work}/question_feed.parquet", mode="append")
+        messages = stream_table(spark, work, "question_feed")
+        start_ingest(messages, alias, f"{work}/dead", f"{work}/progress").awaitTermination()
+
+    serve_if_absent(read_table(spark, data_dir, "questions", spread=True), old_dir, alias)
+    ingest(feed.where(F.col("sent_at") <= instant))
+    migrate(spark, old_dir, new_dir, alias)
+    ingest(feed.where(F.col("sent_at") > instant))
+    old = document_store(spark, old_dir).read()
+    earlier = old.selectExpr("id", "true AS in_old", "message_id AS old_message_id")
+    served = document_store(spark, alias).read().join(earlier, "id", "left").fillna(False, "in_old")
+    return served.select(
+        "id",
+        "message_id",
+        "in_old",
+        "old_message_id",
+        "ano",
+        "curso",
+        "enunciado",
+        "padrao_resposta",
+        CATCH_ALL_FIELD,
+    )
+
+
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and dead-lettered messages per batch, with running totals and throughput."""
     return audit.batch_metrics(_feed(spark, data_dir))

@@ -9,10 +9,10 @@ from folioflow.functions.clock import DAY, floor_time, utc_date
 from folioflow.jobs.alerts import refresh_alerts
 from folioflow.jobs.warehouse import LOGISTICS_FACTS, PRODUCT_FACTS, load_warehouse
 from folioflow.operators.shop import alerts, events, facts, trends
-from folioflow.sources.event_log import ARRIVAL_DATE, read_archive, read_feed
+from folioflow.sources.event_log import ARRIVAL_DATE, read_archive, read_feed, with_byte_order_marks
 from folioflow.sources.stores import alert_table
 from folioflow.sources.tables import read_table, stream_table
-from folioflow.sources.workspace import scratch_folder, unique_name
+from folioflow.sources.workspace import materialize, scratch_folder, unique_name
 from folioflow.streaming.landing import start_archive, start_feed, start_landing
 from folioflow.streaming.runner import await_all
 from folioflow.streaming.shop import funnel_table, start_funnel, start_trend_alerts
@@ -27,19 +27,15 @@ def land_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "landing")
     log = stream_table(spark, data_dir, "shop_log")
     await_all(start_landing(log, f"{work}/archive", f"{work}/live", f"{work}/progress"))
-    archived = read_archive(spark, f"{work}/archive").selectExpr(
-        f"CAST({ARRIVAL_DATE} AS STRING) AS folder", "line"
-    )
-    live = read_feed(spark, f"{work}/live").selectExpr("'live' AS folder", "line")
-    return (
-        archived.unionByName(live)
-        .groupBy("folder")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("line").alias("distinct_lines"),
-            F.sum(F.length("line")).alias("characters"),
-        )
+    archived = with_byte_order_marks(read_archive(spark, f"{work}/archive"))
+    live = with_byte_order_marks(read_feed(spark, f"{work}/live"))
+    counts = (
+        F.count("*").alias("lines"),
+        F.count_distinct("line").alias("distinct_lines"),
+        F.zeroifnull(F.sum(F.length("line"))).alias("characters"),
     )
+    days = archived.groupBy(F.col(ARRIVAL_DATE).cast("string").alias("folder")).agg(*counts)
+    return days.unionByName(live.agg(F.lit("live").alias("folder"), *counts))
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +62,9 @@ def _loaded_fact(spark: SparkSession, data_dir: str, table: str, as_of: str | No
     start_archive(log, f"{work}/archive", f"{work}/progress").awaitTermination()
     day = date.fromisoformat(as_of) if as_of else None
     load_date = load_warehouse(spark, f"{work}/archive", database, day, f"{work}/tables")
-    return spark.table(f"{database}.{table}").select(F.lit(load_date).alias("load_date"), "*")
+    loaded = materialize(spark.table(f"{database}.{table}"))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return loaded.select(F.lit(load_date).alias("load_date"), "*")
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -129,7 +127,9 @@ def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_dir, alerts_dir = f"{work}/live", f"{work}/alerts"
     log = stream_table(spark, data_dir, "shop_log")
     start_feed(log, feed_dir, f"{work}/feed_progress").awaitTermination()
-    start_trend_alerts(spark, feed_dir, alerts_dir, f"{work}/progress").awaitTermination()
+    # The feed was filled in bulk, so its files are in no order of time and make up one batch.
+    job = start_trend_alerts(spark, feed_dir, alerts_dir, f"{work}/progress", files_per_batch=None)
+    job.awaitTermination()
     return alerts.rows_to_alerts(alert_table(spark, alerts_dir).read())
 
 

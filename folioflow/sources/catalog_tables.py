@@ -1,4 +1,4 @@
-"""Databases, tables and views in the session's catalog."""
+"""Databases and tables in the session's catalog."""
 
 from urllib.parse import unquote
 
@@ -42,13 +42,3 @@ def overwrite_table(rows: DataFrame, table: str) -> None:
         spark.sql(f"ALTER TABLE {quoted(table)} SET {_location_clause(path)}")
     else:
         catalog.createTable(quoted(table), path, "parquet", rows.schema)
-
-
-def point_alias(spark: SparkSession, alias: str, table: str) -> None:
-    """Make the view `alias` show the table.
-
-    An existing view is altered in one catalog call. Replacing it would drop it first, and a reader
-    could find nothing in between.
-    """
-    verb = "ALTER" if spark.catalog.tableExists(quoted(alias)) else "CREATE"
-    spark.sql(f"{verb} VIEW {quoted(alias)} AS SELECT * FROM {quoted(table)}")

@@ -2,21 +2,26 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from folioflow.sources.filesystem import child_names
+from folioflow.sources.tables import FILES_PER_BATCH, file_stream
 
 ARRIVAL_DATE = "arrival_date"
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-def watch_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
+
+def watch_inbox(
+    spark: SparkSession, inbox_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the log files put in a folder, as a stream of (line, arrived_at).
 
     A line arrives when its file was last written, so a replayed batch lands in the same day.
     """
-    return spark.readStream.text(inbox_dir).selectExpr(
-        "value AS line", "_metadata.file_modification_time AS arrived_at"
-    )
+    lines = file_stream(spark, files_per_batch).text(inbox_dir)
+    return lines.selectExpr("value AS line", "_metadata.file_modification_time AS arrived_at")
 
 
 def archive_days(spark: SparkSession, archive_dir: str) -> list[date]:
@@ -43,9 +48,35 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.read.schema("line STRING").text(feed_dir)
 
 
-def watch_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def with_byte_order_marks(landed: DataFrame) -> DataFrame:
+    """What `read_archive` or `read_feed` gives, with every line exactly as it was landed.
+
+    Hadoop drops a U+FEFF that opens a file. That suits a parser, but not an audit. Landed lines all
+    end in one newline, so the file's size shows whether it happened.
+    """
+    if not landed.inputFiles():
+        return landed
+    placed = landed.selectExpr(
+        "*", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
+    )
+    read_bytes = F.sum(F.octet_length("line") + 1).alias("read_bytes")
+    files = placed.groupBy("file_path", "file_size").agg(read_bytes)
+    marked = files.where(f"file_size - read_bytes = {len(_BYTE_ORDER_MARK.encode())}")
+    if marked.isEmpty():
+        return landed
+    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "at")
+    opening = F.when(F.row_number().over(in_order) == 1, _BYTE_ORDER_MARK).otherwise("")
+    restored = (
+        placed.withColumn("at", F.monotonically_increasing_id())
+        .join(marked, "file_path", "left_semi")
+        .withColumn("line", F.concat(opening, "line"))
+    )
+    others = placed.join(marked, "file_path", "left_anti")
+    return others.select(landed.columns).union(restored.select(landed.columns))
+
+
+def watch_feed(
+    spark: SparkSession, feed_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The live feed's lines as a stream. Files whose names start with '_' are unfinished."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(feed_dir).toDF("line")
+    return file_stream(spark, files_per_batch).text(feed_dir).toDF("line")

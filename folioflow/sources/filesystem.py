@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system, so that any path Spark can read works."""
 
+import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -49,7 +51,24 @@ def disk_usage(spark: SparkSession, path: str) -> DiskUsage:
     return DiskUsage(summary.getFileCount(), summary.getLength())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name, under which it appears in one step."""
     filesystem, location = locate(spark, path)
-    filesystem.create(location, False).close()
+    if not filesystem.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file, which no reader can see half-written."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, unfinished)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)

@@ -1,14 +1,18 @@
 """The search index on disk, kept current without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folioflow.concurrency import concurrently
+from folioflow.operators.frames import among_values_of
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.operators.search.index import SearchIndex, field_statistics, postings_of
 from folioflow.sources.rules import TextRules
 from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
-from folioflow.sources.workspace import materialize
+from folioflow.sources.workspace import materialize, temporary_stages
 
 _TABLES = {
     "fields": (
@@ -23,8 +27,11 @@ class IndexStore:
     """Versions of three Parquet tables, which always become visible together.
 
     `fields` holds the analysed documents and `postings` their inversion. A full version has all
-    documents; a change has those added or replaced, and retires their rows in earlier versions.
-    `field_stats` always describes the whole index.
+    documents; a change has those added, replaced or deleted, and retires their rows in earlier
+    versions. `field_stats` always describes the whole index.
+
+    Each file of `postings` holds one range of terms, and each file of `fields` one range of ids. A
+    search therefore reads only its terms' part of the index, and an update only its documents'.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
@@ -43,33 +50,50 @@ class IndexStore:
         """Replace the index by that of these documents, which may carry a `message_id`."""
         if "message_id" not in documents.columns:
             documents = documents.withColumn("message_id", F.lit(None).cast("bigint"))
-        self._write(analyze_fields(documents, rules, "message_id"))
+        self._write(analyze_fields(documents.repartitionByRange("id"), rules, "message_id"))
 
+    @temporary_stages()
     def update(self, documents: DataFrame, rules: TextRules) -> None:
         """Index those documents that are new or have a greater `message_id` than the indexed one.
 
         The others are skipped, so applying the same batch twice changes nothing.
         """
-        versions = self._current()
         incoming = materialize(analyze_fields(documents, rules, "message_id"))
-        indexed = materialize(
-            self._live(versions, "fields").drop("terms").join(incoming, "id", "left_semi")
-        )
+        indexed = materialize(self.fields_of(incoming))
         newer = incoming.join(
             indexed.selectExpr("id AS indexed_id", "message_id AS indexed_message_id"),
             F.expr("id = indexed_id AND message_id <= indexed_message_id"),
             "left_anti",
         )
-        retired = field_statistics(indexed.join(newer, "id", "left_semi")).selectExpr(
+        self._change(newer, retired=indexed.join(newer, "id", "left_semi"))
+
+    @temporary_stages()
+    def delete(self, unwanted_id: Column) -> None:
+        """Take out the documents that meet a condition on their `id`."""
+        indexed = self._live(self._current(), "fields").drop("terms")
+        retired = materialize(indexed.where(unwanted_id & F.isnotnull("field")))
+        # A row with nothing but an id retires the document and puts nothing in its place.
+        markers = retired.select("id").distinct().to(StructType.fromDDL(_TABLES["fields"]))
+        self._change(markers, retired)
+
+    def fields_of(self, documents: DataFrame) -> DataFrame:
+        """The indexed fields, without their terms, of the documents that have these ids."""
+        nearby = self._live(self._current(), "fields").where(among_values_of(documents, "id"))
+        return nearby.drop("terms").join(documents, "id", "left_semi")
+
+    def _change(self, fields: DataFrame, retired: DataFrame) -> None:
+        versions = self._current()
+        removed = field_statistics(retired).selectExpr(
             "field", "-field_docs AS field_docs", "-total_length AS total_length"
         )
-        self._write(newer, self._scan(versions[-1].path, "field_stats").unionByName(retired))
-        if self.versions.needs_compaction(self._compact_every):
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all changes into one full version."""
-        self._write(self._live(self._current(), "fields"))
+        earlier = self._scan(versions[-1].path, "field_stats")
+        statistics = earlier.unionByName(removed).unionByName(field_statistics(fields))
+        self._write(fields.repartitionByRange("id"), versions, statistics)
+        kept, due = self.versions.due_for_merge(self._compact_every)
+        if due:
+            merged = self._live(due, "fields").where(F.isnotnull("field") | F.lit(bool(kept)))
+            statistics = self._scan(due[-1].path, "field_stats")
+            self._write(merged.repartitionByRange("id"), kept, statistics)
 
     def _current(self) -> list[Version]:
         versions = self.versions.current()
@@ -96,19 +120,23 @@ class IndexStore:
             rows = rows.join(rewritten, F.expr("id = changed_id AND version < latest"), "left_anti")
         return rows.drop("version")
 
-    def _write(self, fields: DataFrame, other_statistics: DataFrame | None = None) -> None:
-        """Write a full version, or a change if statistics of other documents are to be added."""
-        with self.versions.new_version(is_full=other_statistics is None) as folder:
-            fields.write.parquet(f"{folder}/fields")
+    def _write(
+        self,
+        fields: DataFrame,
+        on_top_of: Sequence[Version] = (),
+        statistics: DataFrame | None = None,
+    ) -> None:
+        """Write a version. `statistics` add up to those of the index, or else the fields' do."""
+        with self.versions.new_version(on_top_of) as folder:
+            fields.sortWithinPartitions("id").write.parquet(f"{folder}/fields")
             written = self._scan(folder, "fields")
-            # Sorted files let Parquet skip every page that holds none of a search's terms.
-            postings = postings_of(written).sortWithinPartitions("term")
-            statistics = field_statistics(written)
-            if other_statistics is not None:
-                sums = (F.sum(name).alias(name) for name in ("field_docs", "total_length"))
-                statistics = statistics.unionByName(other_statistics).groupBy("field").agg(*sums)
+            # With the id in the order, a term that is in every document is split over tasks too.
+            postings = postings_of(written).orderBy("term", "id")
+            sums = (F.sum(name).alias(name) for name in ("field_docs", "total_length"))
+            parts = field_statistics(written) if statistics is None else statistics
+            totals = parts.groupBy("field").agg(*sums).where("field_docs > 0")
             concurrently(
                 self._spark,
                 lambda: postings.write.parquet(f"{folder}/postings"),
-                lambda: statistics.write.parquet(f"{folder}/field_stats"),
+                lambda: totals.write.parquet(f"{folder}/field_stats"),
             )

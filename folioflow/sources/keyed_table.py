@@ -1,11 +1,12 @@
 """Upserts on plain Parquet, which has no MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from folioflow.operators.frames import among_values_of
 from folioflow.operators.ranking import first_per_key
 from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
 from folioflow.sources.workspace import materialize
@@ -18,6 +19,9 @@ class KeyedTable:
     the greatest `newest_by` if that column is given, and of those the one written last. Writing
     the same rows again therefore changes nothing, which makes replayed stream batches harmless.
     The table is empty until its first write creates it.
+
+    A row that meets the SQL condition `deleted_when` deletes its key. `derive` adds computed
+    columns to all that is written. A `clustered` table is kept sorted by key, for `read_matching`.
     """
 
     def __init__(
@@ -27,12 +31,18 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         newest_by: str | None = None,
+        deleted_when: str = "false",
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        clustered: bool = False,
         compact_every: int = COMPACT_EVERY,
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._newest_by = newest_by
+        self._deleted_when = deleted_when
+        self._derive = derive
+        self._clustered = clustered
         self._compact_every = compact_every
         self.versions = VersionedFolder(spark, path)
 
@@ -45,65 +55,47 @@ class KeyedTable:
         current = self.versions.current()
         if not current:
             return self._spark.range(0).select().to(self._schema)
-        snapshot, changes = self._scan(current[0]), current[1:]
-        if not changes:
-            return snapshot
-        old, new = snapshot.alias("old"), self._newest_rows(changes).alias("new")
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._keys))
-        if not self._newest_by:
-            return old.join(new, same_key, "left_anti").unionByName(new)
-        # Inside a struct, null compares as the lowest value.
-        is_stale = F.expr(f"struct(new.{self._newest_by}) < struct(old.{self._newest_by})")
-        kept = old.join(new, same_key & ~is_stale, "left_anti")
-        return kept.unionByName(new.join(old, same_key & is_stale, "left_anti"))
+        rows = self._scan(current[0])
+        if changes := current[1:]:
+            rows = self._overlaid(rows, self._newest_rows(changes))
+        return rows.where(f"NOT ({self._deleted_when})")
 
-    def label(self) -> str | None:
-        """The label given with the latest write."""
-        current = self.versions.current()
-        return current[-1].label if current else None
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows whose first key occurs in `rows`, without reading the rest."""
+        return self.read().where(among_values_of(rows, self._keys[0]))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows`, which hold each key once, the whole table."""
-        self._write(rows, is_full=True, label=label)
+        self._write(self._derive(rows), label=label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
-        """Add or replace `rows`, which hold each key once.
-
-        When enough changes have piled up the table is compacted, with `keep` as in `compact`.
-        """
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add or replace `rows`, which hold each key once, and merge changes that have piled up."""
         current = self.versions.current()
-        is_empty = not current or (len(current) == 1 and self._scan(*current).isEmpty())
-        self._write(rows, is_full=is_empty, label=label)
-        if self.versions.needs_compaction(self._compact_every):
-            self.compact(keep)
+        is_empty = len(current) == 1 and self._scan(*current).isEmpty()
+        self._write(self._derive(rows), [] if is_empty else current, label)
+        kept, due = self.versions.due_for_merge(self._compact_every)
+        if due:
+            merged = self._newest_rows(due) if kept else self.read()
+            self._write(merged.repartitionByRange(*self._keys) if self._clustered else merged, kept)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add those of `rows` whose non-null key is not stored yet.
-
-        Only stored keys within the range of the new ones are read, so with rising keys Parquet's
-        statistics skip nearly all of the table.
-        """
-        if current := self.versions.current():
-            rows, leading = materialize(rows), F.col(self._keys[0])
-            lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
-            if lowest is None:
+        """Add those of `rows` whose non-null key is not stored yet."""
+        if self.versions.current():
+            rows = materialize(rows)
+            if rows.isEmpty():
                 return
-            stored = self._scan(*current).where(leading.between(lowest, highest))
-            rows = rows.join(stored, self._keys, "left_anti")
+            rows = rows.join(self.read_matching(rows), self._keys, "left_anti")
         self.upsert(rows)
 
-    def compact(self, keep: Column | None = None) -> None:
-        """Merge any changes into a new snapshot, leaving out the rows that fail `keep`."""
-        if len(self.versions.current()) > 1:
-            merged = self.read()
-            self.replace(merged if keep is None else merged.where(keep), self.label())
-
     def _scan(self, *versions: Version) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(each.path for each in versions))
 
-    def _write(self, rows: DataFrame, is_full: bool, label: str | None = None) -> None:
-        with self.versions.new_version(is_full, label) as path:
-            rows.to(self._schema).write.parquet(path)
+    def _write(
+        self, rows: DataFrame, on_top_of: Sequence[Version] = (), label: str | None = None
+    ) -> None:
+        rows = rows.to(self._schema)
+        with self.versions.new_version(on_top_of, label) as path:
+            (rows.sortWithinPartitions(self._keys) if self._clustered else rows).write.parquet(path)
 
     def _newest_rows(self, changes: list[Version]) -> DataFrame:
         rows = self._scan(*changes)
@@ -112,3 +104,14 @@ class KeyedTable:
         order = [F.desc(name) for name in (self._newest_by, "_version") if name]
         numbered = rows.withColumn("_version", version_number())
         return first_per_key(numbered, self._keys, order).drop("_version")
+
+    def _overlaid(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+        old, new = snapshot.alias("old"), changed.alias("new")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._keys))
+        if not self._newest_by:
+            return old.join(new, same_key, "left_anti").unionByName(new)
+        # Inside a struct, null compares as the lowest value.
+        is_stale = F.expr(f"struct(new.{self._newest_by}) < struct(old.{self._newest_by})")
+        kept = old.join(new, same_key & ~is_stale, "left_anti")
+        outranking = old.join(new, same_key & is_stale, "left_semi")
+        return kept.unionByName(new.join(outranking, same_key, "left_anti"))

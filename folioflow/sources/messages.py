@@ -4,18 +4,24 @@ Whatever the carrier, a message has a topic, a partition_no, a msg_key, a payloa
 that is unique and rises in send order within a partition.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.sequences import Sequences, so_far
-from folioflow.sources.filesystem import exists
+from folioflow.sources.commits import CommitLog
+from folioflow.sources.filesystem import absolute_path, exists, rename
+from folioflow.sources.tables import FILES_PER_BATCH, file_stream
+from folioflow.sources.workspace import unique_name
 
 MESSAGE_SCHEMA = (
     "message_id BIGINT, topic STRING, partition_no INT, msg_key STRING, payload STRING,"
     " motivo STRING, origem STRING"
 )
 
-FILES_PER_BATCH = 1_000
 KAFKA_MESSAGES_PER_BATCH = 1_000_000
 _MAX_KAFKA_PARTITIONS = 2**16
 
@@ -33,34 +39,47 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, *folders: str) -> DataFrame:
     """All messages in these folders."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(*folders)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
 
-def last_message_id(spark: SparkSession, *folders: str) -> int:
-    """The greatest message_id in those of the folders that exist, or 0."""
-    present = [folder for folder in folders if exists(spark, folder)]
-    if not present:
-        return 0
-    return read_messages(spark, *present).agg(F.max("message_id")).first()[0] or 0
+def send_once(
+    spark: SparkSession, run_id: str, by_folder: Mapping[str, DataFrame], ids_used: int
+) -> None:
+    """Add a run's messages to their folders, unless that has been done before.
 
+    Their ids, of which `ids_used` is the greatest, are moved up past those of earlier runs. All are
+    first written out of sight. One commit in the first folder then records the last id and what is
+    left to unveil, so whichever run comes next finishes the work if this one crashes.
+    """
+    folders = [absolute_path(spark, folder) for folder in by_folder]
+    log = CommitLog(spark, folders[0])
+    _unveil(spark, log)
+    if exists(spark, f"{folders[0]}/run-{run_id}"):
+        return
+    last_id = log.latest().get("last_id", 0)
+    moves = {f"{folder}/_{unique_name('run')}": f"{folder}/run-{run_id}" for folder in folders}
 
-def append_messages(messages: DataFrame, folder: str) -> None:
-    """Add messages to a folder, each partition in send order.
+    def write(messages: DataFrame, path: str) -> None:
+        numbered = messages.withColumn("message_id", F.col("message_id") + last_id)
+        numbered.orderBy("partition_no", "message_id").write.parquet(path)
 
-    Files are cut by range, so the number of writing tasks is not tied to the number of partitions.
-    """
-    ordered = messages.orderBy("partition_no", "message_id")
-    ordered.write.mode("append").parquet(folder)
+    concurrently(spark, *(partial(write, *each) for each in zip(by_folder.values(), moves)))
+    log.append({"last_id": last_id + ids_used, "moves": moves})
+    _unveil(spark, log)
+
+
+def _unveil(spark: SparkSession, log: CommitLog) -> None:
+    for hidden, visible in log.latest().get("moves", {}).items():
+        if exists(spark, hidden):
+            rename(spark, hidden, visible)
 
 
 def watch_messages(
     spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A folder's messages as a stream, from the earliest and by default in bounded batches."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = file_stream(spark, files_per_batch).schema(MESSAGE_SCHEMA)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -69,6 +88,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS message_id",
         "topic",
         "partition AS partition_no",
+        "offset AS offset_no",
         "CAST(key AS STRING) AS msg_key",
         "CAST(value AS STRING) AS payload",
     )

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioflow.sources.document_schema import DOCUMENT
+from folioflow.operators.corpus.upkeep import with_catch_all_text
+from folioflow.sources.commits import CommitLog
+from folioflow.sources.document_schema import CATCH_ALL_FIELD, DOCUMENT
+from folioflow.sources.filesystem import absolute_path
 from folioflow.sources.keyed_table import KeyedTable
 from folioflow.sources.tables import read_table
 
@@ -12,14 +15,36 @@ ALERT_FAMILIES = {
     "cf_alerts": ("is_trend",),
 }
 
+_STORED_DOCUMENT = f"{DOCUMENT.columns}, message_id BIGINT"
+
+
+def resolve_alias(spark: SparkSession, path: str) -> str:
+    """The table that an alias names now; any other path stands for itself."""
+    return CommitLog(spark, path).latest().get("alias_of", path)
+
+
+def point_alias(spark: SparkSession, alias_dir: str, table_dir: str) -> None:
+    """Make a folder an alias of a table, in one step."""
+    log = CommitLog(spark, alias_dir)
+    if "versions" in log.latest():
+        raise FileExistsError(f"{alias_dir} holds a table, so it cannot be an alias.")
+    log.append({"alias_of": absolute_path(spark, table_dir)})
+
 
 def document_store(spark: SparkSession, path: str) -> KeyedTable:
     """Whole documents by id, with the `message_id` that brought each one, if any did.
 
-    The greatest message_id wins, in whatever order messages are written.
+    The greatest message_id wins, in whatever order messages are written. `path` may be an alias.
     """
-    schema = f"{DOCUMENT.columns}, message_id BIGINT"
-    return KeyedTable(spark, path, schema, ["id"], newest_by="message_id")
+    path = resolve_alias(spark, path)
+    plain = KeyedTable(spark, path, _STORED_DOCUMENT, ["id"], newest_by="message_id")
+    return catch_all_store(spark, path) if plain.versions.label() == CATCH_ALL_FIELD else plain
+
+
+def catch_all_store(spark: SparkSession, path: str) -> KeyedTable:
+    """A document store that keeps a catch-all text for each document, and is labelled as such."""
+    schema = f"{_STORED_DOCUMENT}, {CATCH_ALL_FIELD} STRING"
+    return KeyedTable(spark, path, schema, ["id"], "message_id", derive=with_catch_all_text)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -35,7 +60,16 @@ def read_corpus(spark: SparkSession, data_dir: str, store_dir: str | None = None
 def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
     """Refused messages, untouched, with the reason (`motivo`) and who refused them (`origem`)."""
     schema = "message_id BIGINT, msg_key STRING, payload STRING, motivo STRING, origem STRING"
-    return KeyedTable(spark, path, schema, ["message_id"])
+    return KeyedTable(spark, path, schema, ["message_id"], clustered=True)
+
+
+def ingest_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
+    """What each batch of each ingest `stream` did in each partition, and how long it wrote."""
+    schema = (
+        "stream STRING, batch_no BIGINT, partition_no INT, stored BIGINT, dead BIGINT,"
+        " next_offset BIGINT, written_at TIMESTAMP, write_seconds DOUBLE, docs_per_second DOUBLE"
+    )
+    return KeyedTable(spark, path, schema, ["stream", "batch_no", "partition_no"])
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -4,6 +4,7 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from folioflow.sources.document_schema import DOCUMENT
@@ -59,6 +60,8 @@ _COMPOUND_KEYS = {
     "metric_samples": ("metric", "instance", "label", "ts"),
 }
 
+FILES_PER_BATCH = 1_000
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 128 * 1024
 
@@ -98,17 +101,20 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     declared.write.parquet(_table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes so many files for each batch, oldest first; None takes all there are."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     spread: bool = False,
 ) -> DataFrame:
     """Read one input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # A file stream takes a folder or a glob but no single file, and a table may be either.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     stream = reader.parquet(_table_path(folder, f"{{{name}}}"))

@@ -1,30 +1,29 @@
 """Write-once numbered folders, which make a set of files visible in one step.
 
-A version counts only once its marker file exists, so a write that fails half-way is never read and
-the versions before it stay intact. One writer at a time is assumed. Nothing is ever deleted here:
-`superseded` tells a retention policy what may go.
+A version counts only once a commit names it, so a write that fails half-way is never read and the
+versions before it stay intact. Nothing is ever deleted here: `superseded` tells a retention policy
+what may go.
 """
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.sources.filesystem import child_names, create_marker, disk_usage
+from folioflow.sources.commits import CommitLog
+from folioflow.sources.filesystem import child_names, disk_usage
 
-# After every so many changes a writer weighs them, and merges them into a new full version if they
-# have reached this share of the last one. Small batches therefore never rewrite a large table.
-COMPACT_EVERY = 64
-COMPACT_FROM_SHARE = 0.1
-
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|change)(?:-(.+))?")
+# A writer merges versions once there are this many changes, so no reader opens more.
+COMPACT_EVERY = 16
 
+# A merge takes in the full version only once the changes have reached this share of its size.
+COMPACT_FROM_SHARE = 0.1
 
-def _marker(folder_name: str) -> str:
-    return f"_{folder_name}.committed"
+_FOLDER_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 
 
 def version_number(depth: int = 1) -> Column:
@@ -33,13 +32,10 @@ def version_number(depth: int = 1) -> Column:
 
 
 class Version(NamedTuple):
-    """One write: all of the data if `is_full`, else what changed since the version before."""
+    """One write."""
 
-    number: int
-    is_full: bool
-    label: str | None
     path: str
-    is_committed: bool
+    size_bytes: int
 
 
 class VersionedFolder:
@@ -47,53 +43,63 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path.rstrip("/")
+        self._log = CommitLog(spark, path)
+        self.path = path.rstrip("/")
 
     def current(self) -> list[Version]:
-        """The latest full version and the changes after it, oldest first."""
-        committed = [version for version in self._started() if version.is_committed]
-        first = max((version.number for version in committed if version.is_full), default=0)
-        return [version for version in committed if version.number >= first]
-
-    def superseded(self) -> list[Version]:
-        """The versions that no new reader will open."""
+        """A full version and the changes on top of it, oldest first; none before any write."""
+        sizes = self._log.latest().get("versions", {})
+        return [Version(f"{self.path}/{name}", size) for name, size in sizes.items()]
+
+    def label(self) -> str | None:
+        """The label that was last given with a write."""
+        return self._log.latest().get("label")
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open."""
+        commits, in_use = self._log.count(), {version.path for version in self.current()}
+        names = map(_FOLDER_NAME.fullmatch, child_names(self._spark, self.path))
+        finished = (f"{self.path}/{name[0]}" for name in names if name and int(name[1]) <= commits)
+        return [path for path in finished if path not in in_use]
+
+    def due_for_merge(self, every: int = COMPACT_EVERY) -> tuple[list[Version], list[Version]]:
+        """The current versions, parted into those to keep and the newest ones to merge, if any.
+
+        A change is left alone while it outweighs all later ones together. A row is therefore
+        rewritten only a logarithmic number of times, and small batches never rewrite a large table.
+        """
         current = self.current()
-        return [old for old in self._started() if current and old.number < current[0].number]
-
-    def needs_compaction(self, every: int = COMPACT_EVERY) -> bool:
-        """Whether the changes are due to be weighed, and weigh enough to be merged."""
-        full, *changes = self.current()
-        if not changes or len(changes) % every:
-            return False
-        changed_bytes = sum(disk_usage(self._spark, change.path).size_bytes for change in changes)
-        return changed_bytes >= COMPACT_FROM_SHARE * disk_usage(self._spark, full.path).size_bytes
+        sizes = [version.size_bytes for version in current]
+        if len(current) <= every:
+            return current, []
+        if sum(sizes[1:]) >= COMPACT_FROM_SHARE * sizes[0]:
+            return [], current
+        outweighed = (at for at in range(1, len(sizes)) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        return (current[:first], current[first:]) if first else (current, [])
 
     @contextmanager
-    def new_version(self, is_full: bool, label: str | None = None) -> Iterator[str]:
-        """Give a fresh path to write to, and commit it if the block ends without an error."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:010d}", "full" if is_full else "change", label]))
-        yield f"{self._path}/{name}"
-        create_marker(self._spark, f"{self._path}/{_marker(name)}")
-
-    def _started(self) -> list[Version]:
-        names = set(child_names(self._spark, self._path))
-        return [
-            Version(
-                number=int(name[1]),
-                is_full=name[2] == "full",
-                label=name[3],
-                path=f"{self._path}/{name[0]}",
-                is_committed=_marker(name[0]) in names,
-            )
-            for name in map(_FOLDER_NAME.fullmatch, sorted(names))
-            if name
-        ]
+    def new_version(
+        self, on_top_of: Sequence[Version] = (), label: str | None = None
+    ) -> Iterator[str]:
+        """Give a fresh path to write to, and commit it if the block ends without an error.
+
+        It is a change if it goes `on_top_of` other versions, and otherwise replaces them all.
+        """
+        path = f"{self.path}/{self._log.count() + 1:010d}-{uuid.uuid4().hex[:8]}"
+        yield path
+        written = Version(path, disk_usage(self._spark, path).size_bytes)
+        sizes = {each.path.rpartition("/")[2]: each.size_bytes for each in (*on_top_of, written)}
+        self._log.append({"versions": sizes, "label": label or self.label()})
+
+    def retire(self) -> None:
+        """Supersede every version, as if none had been written."""
+        self._log.append({})
 
 
 def replacing(spark: SparkSession, output_dir: str, name: str) -> AbstractContextManager[str]:
     """Give a fresh path that replaces the output `name` if the block ends without an error."""
-    return VersionedFolder(spark, f"{output_dir}/{name}").new_version(is_full=True)
+    return VersionedFolder(spark, f"{output_dir}/{name}").new_version()
 
 
 def current_output(spark: SparkSession, output_dir: str, name: str) -> str:

@@ -11,9 +11,10 @@ from folioflow.streaming.runner import start_batches
 
 
 def _seen_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "request_id BIGINT, window_start TIMESTAMP, cache_hit BOOLEAN"
-    # With the window in the key, a filter on it reaches the files.
-    return KeyedTable(spark, f"{folder}/seen", schema, ["request_id", "window_start"])
+    """The searches by window, in epoch seconds: Parquet has no statistics on Spark's times."""
+    schema = "window_start BIGINT, request_id BIGINT, cache_hit BOOLEAN"
+    keys = ["window_start", "request_id"]
+    return KeyedTable(spark, f"{folder}/seen", schema, keys, clustered=True)
 
 
 def _counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -39,13 +40,12 @@ def start_hit_rates(
     counts = _counts_table(requests.sparkSession, folder)
 
     def write(batch: DataFrame) -> None:
-        lookups = cache_lookups(batch)
-        touched = materialize(lookups.select("window_start").distinct())
-        earliest = touched.selectExpr("unix_seconds(min(window_start))").first()[0]
-        if earliest is None:
+        in_seconds = cache_lookups(batch).withColumn("window_start", F.unix_seconds("window_start"))
+        lookups = materialize(in_seconds)
+        if lookups.isEmpty():
             return
-        seen.insert_new(lookups)
-        recent = seen.read().where(F.col("window_start") >= F.timestamp_seconds(F.lit(earliest)))
-        counts.upsert(cache_counts(recent).join(touched, "window_start", "left_semi"))
+        seen.upsert(lookups)
+        recounted = cache_counts(seen.read_matching(lookups))
+        counts.upsert(recounted.withColumn("window_start", F.timestamp_seconds("window_start")))
 
     return start_batches(requests, write, checkpoint_dir, poll_interval)

@@ -1,4 +1,4 @@
-"""Keeping every user's cart current from the stream of requests."""
+"""Keeping every user's cart current from the stream of requests, in whatever order they come."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from folioflow.concurrency import concurrently
 from folioflow.operators.carts.replay import (
     CART_SCHEMA,
     cart_operations,
@@ -14,50 +15,68 @@ from folioflow.operators.carts.replay import (
 )
 from folioflow.operators.joins import lookup
 from folioflow.sources.keyed_table import KeyedTable
-from folioflow.sources.versions import COMPACT_EVERY
 from folioflow.sources.workspace import materialize
 from folioflow.streaming.runner import start_batches
 
+_ITEM = ["user_id", "question_id"]
+_OPERATION_SCHEMA = (
+    "user_id BIGINT, request_id BIGINT, ts TIMESTAMP, user_role STRING, op STRING,"
+    " question_id STRING"
+)
+
 
-def cart_table(spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> KeyedTable:
-    """Cart items with their cart's `expires_at`, which is null for an item that was taken out.
+def cart_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The items of the live carts, with their cart's `expires_at`.
 
-    The table's label is the time and id of the last request applied.
+    The table's label is the time and id of the latest request applied.
     """
-    keys = ["user_id", "question_id"]
-    return KeyedTable(spark, path, CART_SCHEMA, keys, compact_every=compact_every)
+    removed = "expires_at IS NULL"
+    return KeyedTable(spark, path, CART_SCHEMA, _ITEM, deleted_when=removed, clustered=True)
 
 
-def _last_applied(table: KeyedTable) -> Column:
-    """The (ts, request_id) of the last request applied; before any, nulls, which sort first."""
-    micros, _, request_id = (table.label() or "").partition("_")
-    time = F.timestamp_micros(F.lit(micros).try_cast("bigint"))
-    return F.struct(time.alias("ts"), F.lit(request_id).try_cast("bigint").alias("request_id"))
+def _operation_table(spark: SparkSession, carts: KeyedTable) -> KeyedTable:
+    """Every cart operation so far, by user."""
+    path, keys = f"{carts.versions.path}/operations", ["user_id", "request_id"]
+    return KeyedTable(spark, path, _OPERATION_SCHEMA, keys, clustered=True)
 
 
-def live_carts(table: KeyedTable) -> DataFrame:
-    """The items of the carts that were alive at the last request applied."""
-    return table.read().where(F.col("expires_at") > _last_applied(table)["ts"])
+def _latest_applied(table: KeyedTable) -> Column:
+    """The greatest (ts, request_id) applied; before any, nulls, which sort first."""
+    micros, _, request_id = (table.versions.label() or "").partition("_")
+    time = F.timestamp_micros(F.lit(micros).try_cast("bigint"))
+    return F.struct(time.alias("ts"), F.lit(request_id).try_cast("bigint").alias("request_id"))
 
 
 def apply_requests(table: KeyedTable, requests: DataFrame, questions: DataFrame) -> None:
-    """Advance the stored carts by the requests that come after the last one applied.
+    """Bring the stored carts to what all requests so far give when they are taken in time order.
 
-    Only the carts that these requests touch are replayed and written. They are committed together
-    with the new position, so a repeated row or batch acts once. Any request moves the clock, which
-    ends the carts of users who stay away; compaction then lets go of their rows.
+    Only the carts that these requests touch are replayed. A user whose operations are all on time
+    goes on from the stored cart; one with a late or repeated operation is replayed from the stored
+    operations. Any request moves the clock, which deletes the carts of users who stay away.
     """
-    requests = requests.where(F.struct("ts", "request_id") > _last_applied(table))
-    reached = requests.selectExpr("max(struct(unix_micros(ts) AS at, request_id))").first()[0]
-    if reached is None:
+    position, applied = F.struct("ts", "request_id"), _latest_applied(table)
+    latest = requests.select(F.greatest(F.max(position), applied).alias("latest"))
+    micros, request_id = latest.selectExpr("unix_micros(latest.ts)", "latest.request_id").first()
+    if micros is None:
         return
-    now, operations = F.timestamp_micros(F.lit(reached.at)), cart_operations(requests)
-    users = materialize(operations.select("user_id").distinct())
-    held = lookup(live_carts(table), users, ["user_id"], "question_id", "inner")
-    carts = final_carts(restoring_operations(held).unionByName(operations), questions, now)
-    # An item that is no longer in its cart comes out of this join with nothing but its key.
-    changes = carts.join(held.select("user_id", "question_id"), ["user_id", "question_id"], "full")
-    table.upsert(changes, f"{reached.at}_{reached.request_id}", keep=F.col("expires_at") > now)
+    now = F.timestamp_micros(F.lit(micros))
+    operations = materialize(cart_operations(requests).distinct())
+    users = materialize(operations.groupBy("user_id").agg(F.max(position <= applied).alias("late")))
+    late_users, history = users.where("late"), _operation_table(requests.sparkSession, table)
+
+    held = lookup(table.read_matching(users), users, ["user_id"], "question_id", "inner")
+    past = history.read_matching(late_users).join(late_users, "user_id", "left_semi")
+    earlier = restoring_operations(held.where("NOT late")).unionByName(cart_operations(past))
+    carts = final_carts(earlier.unionByName(operations), questions, now)
+
+    expired = table.read().where(F.col("expires_at") <= now)
+    # An item that is no longer in a live cart comes out of this join with nothing but its key.
+    changes = carts.join(held.select(_ITEM).union(expired.select(_ITEM)).distinct(), _ITEM, "full")
+    concurrently(
+        requests.sparkSession,
+        lambda: history.upsert(operations),
+        lambda: table.upsert(changes, f"{micros}_{request_id}"),
+    )
 
 
 def start_carts(
@@ -67,7 +86,7 @@ def start_carts(
     checkpoint_dir: str,
     poll_interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `cart_table` current. Batches have to come in time order; rows within one need not.
+    """Keep `cart_table` current.
 
     The carts live in the table rather than in per-key state, which would hand all operations of a
     shared account to one task. `read_questions` is called for every batch, so that questions added

@@ -1,17 +1,20 @@
 """Consuming document messages into the store and into the search index."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folioflow.concurrency import concurrently
+from folioflow.operators.ingest.audit import delivery_counts
 from folioflow.operators.ingest.routing import admit, latest_documents, refused_documents
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.messages import send_to_kafka, watch_messages
 from folioflow.sources.rules import TextRules
-from folioflow.sources.stores import dead_letter_table, document_store
+from folioflow.sources.stores import dead_letter_table, document_store, ingest_metrics_table
 from folioflow.sources.workspace import materialize
-from folioflow.streaming.runner import start_batches
+from folioflow.streaming.runner import start_batches, start_numbered_batches
 
 INGEST_METRICS = "ingest"
 
@@ -22,14 +25,18 @@ def start_ingest(
     dead_letters_dir: str,
     checkpoint_dir: str,
     poll_interval: str | None = None,
+    metrics_dir: str | None = None,
 ) -> StreamingQuery:
     """Upsert accepted documents by id and divert refused messages, without ever stopping for one.
 
-    Both writes are keyed, so a replayed batch or a replay of the whole topic adds nothing. Each
-    batch's counts appear in the query's progress, under `INGEST_METRICS`.
+    Both writes are keyed, so a replayed batch or a replay of the whole topic adds nothing. If
+    `store_dir` is an alias, each batch goes to the table that it names at that time.
+
+    Each batch's counts appear in the query's progress, under `INGEST_METRICS`. To keep them beyond
+    a restart, give `metrics_dir`, the folder of an `ingest_metrics_table`.
     """
-    store = document_store(messages.sparkSession, store_dir)
-    quarantine = dead_letter_table(messages.sparkSession, dead_letters_dir)
+    spark = messages.sparkSession
+    quarantine = dead_letter_table(spark, dead_letters_dir)
     admitted = (
         admit(messages)
         .withColumn("payload", F.expr("IF(motivo IS NULL, NULL, payload)"))
@@ -40,15 +47,19 @@ def start_ingest(
         )
     )
 
-    def write(batch: DataFrame) -> None:
-        checked = materialize(batch)
+    def write(batch: DataFrame, batch_no: int) -> None:
+        checked, started = materialize(batch), time.perf_counter()
         concurrently(
             batch.sparkSession,
-            lambda: store.upsert(latest_documents(checked)),
+            lambda: document_store(spark, store_dir).upsert(latest_documents(checked)),
             lambda: quarantine.insert_new(refused_documents(checked)),
         )
+        if metrics_dir:
+            counts = delivery_counts(checked, write_seconds=time.perf_counter() - started)
+            this_batch = {"stream": F.lit(checkpoint_dir), "batch_no": F.lit(batch_no)}
+            ingest_metrics_table(spark, metrics_dir).upsert(counts.withColumns(this_batch))
 
-    return start_batches(admitted, write, checkpoint_dir, poll_interval)
+    return start_numbered_batches(admitted, write, checkpoint_dir, poll_interval)
 
 
 def start_index_updates(

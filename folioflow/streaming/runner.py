@@ -26,22 +26,30 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def start_batches(
+def start_numbered_batches(
     stream: DataFrame,
-    write: Callable[[DataFrame], None],
+    write: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     poll_interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to `write`.
+    """Hand each micro-batch and its number to `write`.
 
     Progress is recorded only after `write` returns, so after a crash it gets the same batch again
     and has to be idempotent.
     """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(temporary_stages()(write))
+    return start(writer, checkpoint_dir, poll_interval)
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with temporary_stages():
-            write(batch)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    return start(writer, checkpoint_dir, poll_interval)
+def start_batches(
+    stream: DataFrame,
+    write: Callable[[DataFrame], None],
+    checkpoint_dir: str,
+    poll_interval: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """`start_numbered_batches` for a `write` that needs no numbers."""
+    return start_numbered_batches(
+        stream, lambda batch, _: write(batch), checkpoint_dir, poll_interval, output_mode
+    )

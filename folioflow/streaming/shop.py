@@ -10,6 +10,7 @@ from folioflow.operators.shop.trends import DEFAULT_RULE, TrendRule, live_slidin
 from folioflow.sources.event_log import watch_feed
 from folioflow.sources.keyed_table import KeyedTable
 from folioflow.sources.stores import alert_table
+from folioflow.sources.tables import FILES_PER_BATCH
 from folioflow.streaming.runner import start_batches
 
 _FUNNEL_SCHEMA = (
@@ -25,9 +26,14 @@ def start_trend_alerts(
     checkpoint_dir: str,
     poll_interval: str | None = None,
     rule: TrendRule = DEFAULT_RULE,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Watch a folder of JSON-lines events and store each product's windows as they close."""
-    counts = live_sliding_counts(parse_events(watch_feed(spark, feed_dir)), rule)
+    """Watch a folder of JSON-lines events and store each product's windows as they close.
+
+    Files are taken oldest first. If a backlog's files are not in order of arrival, as after a bulk
+    copy, pass None as `files_per_batch`, or one batch would make the next one's events late.
+    """
+    counts = live_sliding_counts(parse_events(watch_feed(spark, feed_dir, files_per_batch)), rule)
     rows = alerts_to_rows(alert_records(counts))
     return start_batches(rows, alert_table(spark, alerts_dir).upsert, checkpoint_dir, poll_interval)
 

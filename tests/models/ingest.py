@@ -178,6 +178,28 @@ def upsert_documents(tables):
         yield d.id, outcome, getattr(d, "message_id", None), int(d.ano), *members
 
 
+def stream_ingest_counters(tables):
+    refusals = {m.message_id: m.refusal for m in checked_messages(tables)}
+    deliveries = [m for m in tables.question_feed if m.topic == "questions"]
+    rows = []
+    for partition, own in grouped(deliveries, lambda m: m.partition_no).items():
+        dead = sum(bool(refusals[m.message_id]) for m in own)
+        rows.append((partition, len(own) - dead, dead, max(m.offset_no for m in own) + 1))
+    return [*rows, (None, *(sum(row[at] for row in rows) for at in (1, 2, 3)))]
+
+
+def migrate_during_ingest(tables):
+    times = [m.sent_at for m in checked_messages(tables)]
+    cutover = times and min(times) + (max(times) - min(times)) / 2
+    early = (m for m in checked_messages(tables) if not m.refusal and m.sent_at <= cutover)
+    old = {q.id: None for q in tables.questions} | {m.document["id"]: m.message_id for m in early}
+    for d in ({q.id: q for q in tables.questions} | winners(tables)).values():
+        options = [text for _, text in sorted(dict(d.alternativas or []).items())]
+        catch_all = " ".join(filter(None, [d.texto_base, d.enunciado, *options, d.tabelas_texto]))
+        members = (int(d.ano), d.curso, d.enunciado, d.padrao_resposta, catch_all)
+        yield d.id, getattr(d, "message_id", None), d.id in old, old.get(d.id), *members
+
+
 def ingest_metrics(tables):
     messages = checked_messages(tables)
     batches = sorted(

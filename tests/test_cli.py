@@ -6,6 +6,7 @@ import shlex
 import pytest
 
 from folioflow.cli import main
+from folioflow.sources.index_store import IndexStore
 from folioflow.sources.stores import alert_table, document_store
 from folioflow.sources.tables import read_table
 from folioflow.sources.versions import VersionedFolder
@@ -59,7 +60,13 @@ def test_from_exam_files_to_search_results(spark, run, tables, tmp_path):
     run("extract --data DATA --output ~/out")
     report = run("publish --extraction ~/out --messages ~/messages --dead-letters ~/rejected")
     assert report == f"Published {len(expected)}, dead-lettered {rejects}.\n"
-    run("ingest --messages ~/messages --store ~/store --dead-letters ~/dead --progress ~/p")
+    run("create-alias --table ~/first --alias ~/store")
+    run(
+        "ingest --messages ~/messages --store ~/store --dead-letters ~/dead --progress ~/p"
+        " --metrics ~/metrics --batch-size 5"
+    )
+    assert run("report-ingest --metrics ~/metrics").split()[1].startswith(f",{len(expected)},0,")
+    run("migrate --old ~/first --new ~/second --alias ~/store --drop-old")
     stored = document_store(spark, f"{tmp_path}/store").read()
     assert sorted(rows_of(stored.select("id"))) == expected
     run("build-index --data DATA --store ~/store --index ~/index")
@@ -69,8 +76,9 @@ def test_from_exam_files_to_search_results(spark, run, tables, tmp_path):
 
 
 def test_store_upkeep(spark, run, tmp_path):
-    run("load-store --data DATA --store ~/store")
-    run("purge --store ~/store --prefixes bvz BVZ")
+    run("load-store --data DATA --store ~/store --index ~/index")
+    run("purge --store ~/store --prefixes bvz BVZ --index ~/index")
+    assert IndexStore(spark, f"{tmp_path}/index").read().postings.where("id ILIKE 'bvz%'").isEmpty()
     run("unify-names --store ~/store")
     stored = document_store(spark, f"{tmp_path}/store").read()
     assert stored.where("id ILIKE 'bvz%'").isEmpty()

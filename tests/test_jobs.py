@@ -7,6 +7,7 @@ import csv
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,17 +15,17 @@ from folioflow.jobs.alerts import import_alerts
 from folioflow.jobs.labelling import backfill_competences
 from folioflow.jobs.manifest import write_manifest
 from folioflow.jobs.migration import MigrationError, migrate, serve_if_absent
-from folioflow.jobs.publishing import publish_lines
+from folioflow.jobs.publishing import publish_files, publish_lines
 from folioflow.jobs.reports import write_volume_report
 from folioflow.jobs.store import load_documents, merge_messages, purge_prefixes
 from folioflow.jobs.warehouse import LOGISTICS_FACTS, PRODUCT_FACTS, load_warehouse
 from folioflow.operators.shop.alerts import rows_to_alerts
-from folioflow.sources.catalog_tables import create_database
+from folioflow.sources.filesystem import child_names, rename
 from folioflow.sources.messages import read_messages
 from folioflow.sources.rules import TextRules
-from folioflow.sources.stores import alert_table, document_store
+from folioflow.sources.stores import alert_table, document_store, resolve_alias
 from folioflow.sources.versions import current_output
-from folioflow.sources.workspace import unique_name
+from folioflow.sources.workspace import shared_folder, unique_name
 from tests.support.build import document, frame, message
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -59,9 +60,12 @@ def test_the_warehouse_holds_one_arrival_day(spark, tmp_path):
 
 
 def test_the_alias_moves_only_to_a_complete_copy(spark, tmp_path):
-    database = unique_name("archive")
-    create_database(spark, database, str(tmp_path))
-    alias, first, lossy, second = (f"{database}.{name}" for name in ("live", "v1", "lossy", "v2"))
+    def revise_meanwhile(documents):
+        merge_messages(frame("question_feed", [message(1, document("a"))]), alias)
+        return documents
+
+    names = ("live", "v1", "lossy", "outdated", "v2")
+    alias, first, lossy, outdated, second = (str(tmp_path / name) for name in names)
     serve_if_absent(frame("questions", [document("a"), document("b")]), first, alias)
     serve_if_absent(frame("questions", []), first, alias)
     with pytest.raises(MigrationError, match="does not exist"):
@@ -70,24 +74,53 @@ def test_the_alias_moves_only_to_a_complete_copy(spark, tmp_path):
         migrate(spark, first, first, alias)
     with pytest.raises(MigrationError, match="has 1 rows"):
         migrate(spark, first, lossy, alias, drop_old=True, convert=lambda old: old.limit(1))
-    assert spark.table(alias).count() == 2
+    with pytest.raises(MigrationError, match="changed while"):
+        migrate(spark, first, outdated, alias, convert=revise_meanwhile)
+    assert resolve_alias(spark, alias).endswith(first)
     assert migrate(spark, first, second, alias, drop_old=True) == 2
-    assert "texto_completo" in spark.table(alias).columns
-    assert not spark.catalog.tableExists(first)
+    assert "texto_completo" in document_store(spark, alias).read().columns
+    assert not document_store(spark, first).versions.current()
+
 
+def lines(*payloads):
+    return frame("line_no BIGINT, payload STRING", enumerate(payloads, 1))
 
-def test_a_later_publication_outranks_an_earlier_one(spark, tmp_path):
-    def lines(*payloads):
-        return frame("line_no BIGINT, payload STRING", enumerate(payloads, 1))
 
+def test_a_later_publication_outranks_an_earlier_one_without_reading_it(spark, tmp_path):
     folders = (str(tmp_path / "messages"), str(tmp_path / "dead"))
     old, new = (json.dumps(document("a", enunciado=text)) for text in ("old", "new"))
     assert publish_lines(lines(" {cut", "", old), lines(), *folders) == (1, 1)
+    unreadable = tmp_path / "messages" / "unreadable.parquet"
+    unreadable.write_text("not Parquet")
     assert publish_lines(lines(new), lines(), *folders) == (1, 0)
+    unreadable.unlink()
     published = read_messages(spark, *folders).select("message_id", "msg_key", "payload")
     assert sorted(rows_of(published)) == [(1, "linha-1", " {cut"), (3, "a", old), (4, "a", new)]
 
 
+def test_a_retried_publication_leaves_each_line_once(spark, tmp_path):
+    def crash_before_dead_letters(spark, path, new_path):
+        if "/dead/" in path:
+            raise OSError("crash")
+        rename(spark, path, new_path)
+
+    (tmp_path / "documents").write_text(f"{json.dumps(document('a'))}\n{{cut\n")
+    (tmp_path / "rejects").write_text('{"motivo": "sem id"}\n')
+    folders = (str(tmp_path / "messages"), str(tmp_path / "dead"))
+    crashing = patch("folioflow.sources.messages.rename", crash_before_dead_letters)
+    with crashing, pytest.raises(OSError, match="crash"):
+        publish_files(spark, str(tmp_path), *folders)
+    assert publish_files(spark, str(tmp_path), *folders) == (1, 2)
+    published = read_messages(spark, *folders).select("message_id", "msg_key")
+    assert sorted(rows_of(published)) == [(1, "a"), (2, "linha-2"), (3, "linha-1")]
+
+
+def test_a_job_frees_its_stages(spark, tmp_path):
+    before = child_names(spark, shared_folder(spark))
+    publish_lines(lines("{cut"), lines(), str(tmp_path / "messages"), str(tmp_path / "dead"))
+    assert child_names(spark, shared_folder(spark)) == before
+
+
 def test_a_merge_replaces_documents_whole_and_can_be_repeated(spark, tmp_path):
     store = str(tmp_path)
     load_documents(frame("questions", [document(name, grau="Tecnólogo") for name in "ab"]), store)
@@ -122,6 +155,7 @@ def test_backfill_needs_ten_samples_and_runs_once(spark, tmp_path, samples, labe
         assert (report.samples, report.accuracy, report.inferred_per_year) == (samples, 1, inferred)
         stored = document_store(spark, store).read().where("id = 'target'")
         assert rows_of(stored.select("competencias")) == [(label,)]
+    assert len(document_store(spark, store).versions.current()) == (2 if label else 1)
 
 
 def test_the_manifest_is_sorted_and_replaces_the_earlier_one(spark, tmp_path):

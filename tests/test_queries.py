@@ -22,9 +22,9 @@ def case(request):
 
 
 @pytest.fixture(scope="module")
-def tables(spark, case, data_root, tmp_path_factory):
+def tables(request, spark, case, tmp_path_factory):
     if case == "sample":
-        return Tables(data_root / "sf0.01")
+        return Tables(request.getfixturevalue("data_root") / "sf0.01")
     folder = tmp_path_factory.mktemp(case)
     return write_tables(folder) if case == "empty" else write_awkward_tables(folder, seed=case)
 

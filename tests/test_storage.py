@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -14,6 +15,7 @@ from folioflow.sources.index_store import IndexStore
 from folioflow.sources.keyed_table import KeyedTable
 from folioflow.sources.messages import MESSAGE_SCHEMA, from_kafka_records, to_kafka_records
 from folioflow.sources.rules import TextRules
+from folioflow.sources.versions import COMPACT_EVERY, VersionedFolder
 from folioflow.sources.workspace import materialize, shared_folder, temporary_stages
 from tests.support.build import document, frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -34,11 +36,38 @@ def test_the_last_write_of_a_key_wins_across_compactions(spark, tmp_path):
     assert len(table.versions.superseded()) == 4
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"], compact_every=1)
-    for rows, versions in [(100_000, 1), (1, 2), (1, 3), (50_000, 1)]:
-        table.upsert(spark.range(rows))
-        assert len(table.versions.current()) == versions
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    schema = "id BIGINT, gone BOOLEAN"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], deleted_when="gone", compact_every=2)
+    table.upsert(spark.range(100_000).withColumn("gone", F.lit(False)))
+    (snapshot,) = table.versions.current()
+    for change in [(1, True), (2, True), (1, False), (3, True)]:
+        table.upsert(frame(schema, [change]))
+        assert table.versions.current()[:-1] == [snapshot]
+    assert sorted(rows_of(table.read().where("id < 5").select("id"))) == [(0,), (1,), (4,)]
+    table.upsert(spark.range(50_000).withColumn("gone", F.lit(True)))
+    (rewritten,) = table.versions.current()
+    assert spark.read.parquet(rewritten.path).count() == 50_000
+
+
+def test_hundreds_of_small_writes_leave_few_versions_and_list_no_folder(spark, tmp_path):
+    def write(on_top_of, size):
+        with VersionedFolder(spark, str(tmp_path)).new_version(on_top_of) as path:
+            Path(path).write_bytes(bytes(size))
+        return size
+
+    folder, rewritten = VersionedFolder(spark, str(tmp_path)), 0
+    with patch("folioflow.sources.versions.child_names", side_effect=AssertionError):
+        write([], 100_000)
+        for _ in range(200):
+            with folder.new_version(folder.current()) as path:
+                Path(path).write_bytes(b"x")
+            kept, due = folder.due_for_merge()
+            assert len(kept) + bool(due) <= COMPACT_EVERY
+            if due:
+                rewritten += write(kept, sum(version.size_bytes for version in due))
+    assert sum(version.size_bytes for version in folder.current()) == 100_200
+    assert rewritten < 4 * 200
 
 
 def test_the_greatest_version_wins_whenever_it_is_written(spark, tmp_path):
@@ -60,7 +89,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [("a", 1, "old"), ("b", 2, "new")])
 
 
-def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
+@pytest.mark.parametrize("share", [0, 100], ids=["whole merges", "merged changes"])
+def test_an_updated_index_equals_a_fresh_one(spark, tmp_path, share):
     def documents(message_id, **texts):
         rows = [document(identifier, enunciado=text) for identifier, text in texts.items()]
         return frame("questions", rows).withColumn("message_id", F.lit(message_id).cast("bigint"))
@@ -69,10 +99,13 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
     fresh = IndexStore(spark, str(tmp_path / "fresh"))
     fresh.rebuild(documents(0, a="de", b="rede rede", c="dados"), rules)
     updated = IndexStore(spark, str(tmp_path / "updated"), compact_every=2)
-    updated.rebuild(documents(1, a="banco de dados", b="antigo"), rules)
-    updated.update(documents(5, a="de", b="rede rede"), rules)
-    for _ in range(2):
-        updated.update(documents(3, b="atrasado", c="dados"), rules)
+    updated.rebuild(documents(1, a="banco de dados", b="antigo", c="velho", d="apagado"), rules)
+    with patch("folioflow.sources.versions.COMPACT_FROM_SHARE", share):
+        updated.update(documents(5, a="de", b="rede rede", c="novo"), rules)
+        updated.delete(F.col("id") >= "c")
+        for _ in range(2):
+            updated.update(documents(3, b="atrasado", c="dados"), rules)
+    assert len(updated.versions.current()) <= 2
     assert_same_rows(rows_of(updated.read().postings), rows_of(fresh.read().postings))
     assert_same_rows(rows_of(updated.read().field_stats), [("enunciado", 2, 3)])
 
@@ -89,7 +122,7 @@ def test_messages_survive_the_columns_of_kafka(spark):
     records = to_kafka_records(frame(MESSAGE_SCHEMA, [sent]))
     assert rows_of(records.select("headers.key")) == [(["motivo"],)]
     delivered = records.withColumns({"value": F.col("value").cast("binary"), "offset": F.lit(0)})
-    assert rows_of(from_kafka_records(delivered)) == [(2, "dead_letters", 2, "chave", "{ação")]
+    assert rows_of(from_kafka_records(delivered)) == [(2, "dead_letters", 2, 0, "chave", "{ação")]
 
 
 def test_temporary_stages_remove_only_what_was_made_inside(spark):

@@ -2,19 +2,27 @@
 
 import json
 from itertools import batched
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from folioflow.operators.carts.replay import with_cart_positions
+from folioflow.operators.ingest.audit import ingest_counters
 from folioflow.operators.shop.alerts import rows_to_alerts
-from folioflow.sources.event_log import read_archive, read_feed, watch_inbox
+from folioflow.sources.event_log import read_archive, read_feed, watch_inbox, with_byte_order_marks
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.rules import read_rules
-from folioflow.sources.stores import alert_table, dead_letter_table, document_store
+from folioflow.sources.stores import (
+    alert_table,
+    dead_letter_table,
+    document_store,
+    ingest_metrics_table,
+)
 from folioflow.sources.tables import read_table, stream_table
+from folioflow.sources.versions import VersionedFolder
 from folioflow.streaming.cache import read_hit_rates, start_hit_rates
-from folioflow.streaming.carts import apply_requests, cart_table, live_carts, start_carts
+from folioflow.streaming.carts import apply_requests, cart_table, start_carts
 from folioflow.streaming.documents import INGEST_METRICS, start_index_updates, start_ingest
 from folioflow.streaming.landing import start_feed, start_landing
 from folioflow.streaming.runner import await_all, start_batches
@@ -62,6 +70,17 @@ def test_landing_loses_and_doubles_no_line(spark, tables, tmp_path):
     assert_same_rows(rows_of(read_feed(spark, feed)), [(line,) for line, _ in dated])
 
 
+def test_a_byte_order_mark_that_opens_a_file_is_read_back(spark, tmp_path):
+    lines = ["\ufeffa", "\ufeffa", "a"]
+    for first in (0, 2):
+        append_file(tmp_path, "shop_log", [(1, at(), line) for line in lines[first:]])
+    log = stream_table(spark, str(tmp_path), "shop_log", files_per_batch=1)
+    archive, feed = str(tmp_path / "archive"), str(tmp_path / "feed")
+    await_all(start_landing(log, archive, feed, str(tmp_path / "progress")))
+    for landed in (read_archive(spark, archive), read_feed(spark, feed)):
+        assert_same_rows(rows_of(with_byte_order_marks(landed).select("line")), zip([*lines, "a"]))
+
+
 def test_a_polling_stream_takes_new_files_until_another_one_fails(spark, tmp_path):
     def refuse_poison(batch):
         assert batch.where("line = 'poison'").isEmpty(), "poisoned batch"
@@ -115,9 +134,12 @@ def test_ingest_survives_disorder_crashes_and_a_full_replay(spark, tables, tmp_p
     store, dead = str(tmp_path / "store"), str(tmp_path / "dead")
 
     def start(messages, progress):
-        return start_ingest(messages, store, dead, progress)
+        return start_ingest(messages, store, dead, progress, metrics_dir=f"{tmp_path}/metrics")
 
     run_in_parts(spark, tmp_path, "question_feed", tables.question_feed, start)
+    batches = ingest_metrics_table(spark, f"{tmp_path}/metrics").read()
+    assert_query_result("stream_ingest_counters", tables, rows_of(ingest_counters(batches)))
+    assert batches.where("NOT docs_per_second <=> stored / write_seconds").isEmpty()
     replay = stream_table(spark, tables.folder, "question_feed")
     start(replay, str(tmp_path / "replay")).awaitTermination()
     stored = document_store(spark, store).read().select("id", "message_id")
@@ -148,17 +170,21 @@ def test_index_updates_apply_each_batch_once(spark, tables, tmp_path):
     assert_query_result("stream_index_updates", tables, rows_of(index.read().term_statistics()))
 
 
-def test_carts_carry_over_from_batch_to_batch(spark, tables, tmp_path):
+@pytest.mark.parametrize("delivery", ["in order", "shuffled"])
+def test_carts_do_not_depend_on_how_requests_arrive(spark, tables, tmp_path, delivery):
     folder, questions = str(tmp_path / "carts"), read_table(spark, tables.folder, "questions")
 
     def start(requests, progress):
         return start_carts(requests, lambda: questions, folder, progress)
 
-    in_order = sorted(tables.api_log, key=lambda request: (request.ts, request.request_id))
-    # The stops fall within the last day, where the carts that they cut through are still alive.
-    append_file(tmp_path, "api_log", map(vars, in_order[:-90]))
-    run_in_parts(spark, tmp_path, "api_log", in_order[-90:], start)
-    carts = with_cart_positions(live_carts(cart_table(spark, folder)))
+    requests = Random(1).sample(tables.api_log, len(tables.api_log))
+    if delivery == "in order":
+        requests.sort(key=lambda request: (request.ts, request.request_id))
+        # The stops fall within the last day, where the carts that they cut through are still alive.
+        append_file(tmp_path, "api_log", map(vars, requests[:-90]))
+        del requests[:-90]
+    run_in_parts(spark, tmp_path, "api_log", requests, start)
+    carts = with_cart_positions(cart_table(spark, folder).read())
     items = carts.select("user_id", "question_id", "cart_pos", "added_at")
     assert_query_result("stream_cart_state", tables, rows_of(items))
 
@@ -170,14 +196,14 @@ def test_expired_carts_of_idle_users_are_let_go(spark, tmp_path):
             for number, (user, op, question) in enumerate(operations)
         ]
         apply_requests(table, frame("api_log", requests), frame("questions", map(document, "ab")))
-        return sorted(rows_of(live_carts(table).select("user_id", "question_id")))
+        return sorted(rows_of(table.read().select("user_id", "question_id")))
 
-    table = cart_table(spark, str(tmp_path), compact_every=2)
+    table = cart_table(spark, str(tmp_path))
     assert len(apply(0, (1, "add", "a"), (2, "add", "a"), (3, "add", "a"))) == 3
     later = apply(23, (1, "add", "a"), (2, "add", "b"), (3, "remove", "a"))
     assert later == [(1, "a"), (2, "a"), (2, "b")]
     assert apply(24, (None, "search", None)) == [(2, "a"), (2, "b")]
-    assert table.read().count() == 2
+    assert apply(1, (1, "add", "b")) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
 
 
 def test_cache_lookups_count_once_however_late_their_copies_come(spark, tables, tmp_path):
@@ -188,3 +214,16 @@ def test_cache_lookups_count_once_however_late_their_copies_come(spark, tables,
 
     run_in_parts(spark, tmp_path, "api_log", tables.api_log, start)
     assert_query_result("cache_hit_rate", tables, rows_of(read_hit_rates(spark, folder)))
+
+
+def test_a_late_search_recounts_only_its_own_window(spark, tmp_path):
+    def deliver(*minutes):
+        searches = [{"request_id": n, "ts": at(minutes=n), "op": "search"} for n in minutes]
+        append_file(tmp_path, "api_log", [search | {"cache_hit": True} for search in searches])
+        requests = stream_table(spark, str(tmp_path), "api_log")
+        start_hit_rates(requests, f"{tmp_path}/rates", f"{tmp_path}/progress").awaitTermination()
+
+    deliver(*range(1, 100))
+    deliver(0)
+    written = VersionedFolder(spark, f"{tmp_path}/rates/counts").current()[-1]
+    assert rows_of(spark.read.parquet(written.path)) == [(at(), 5, 0)]
