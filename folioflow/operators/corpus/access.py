@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.operators.joins import lookup
+from folioflow.sources.document_schema import DOCUMENT
 
 TEACHER_ROLE = "professor"
 RESTRICTED_FIELDS = ("gabarito", "padrao_resposta")
 
+# What serves only indexing and extraction, and all the rest, which users are given.
+INTERNAL_FIELDS = ("tabelas_texto", "extracao", "extrator_versao")
+PUBLIC_FIELDS = tuple(name for name in DOCUMENT.members if name not in INTERNAL_FIELDS)
+
 # What a list of questions shows of each.
 SUMMARY_FIELDS = ("id", "ano", "curso", "enunciado", *RESTRICTED_FIELDS)
 
@@ -24,7 +29,10 @@ def mask_by_role(rows: DataFrame) -> DataFrame:
 
 
 def answer_lookups(requests: DataFrame, questions: DataFrame) -> DataFrame:
-    """Answer every 'get' request: 401 if not signed in, 404 for an unknown id, else 200."""
+    """Answer every 'get' request with a `status` and what its user may see of the whole question.
+
+    The status is 401 if the user is not signed in, 404 for an unknown id, and otherwise 200.
+    """
     gets = (
         requests.where("op = 'get'")
         .selectExpr(
@@ -35,9 +43,9 @@ def answer_lookups(requests: DataFrame, questions: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    summaries = questions.selectExpr("id AS question_id", *SUMMARY_FIELDS)
-    return mask_by_role(lookup(gets, summaries, ["question_id"], "request_id")).selectExpr(
+    documents = questions.selectExpr("id AS question_id", *PUBLIC_FIELDS)
+    return mask_by_role(lookup(gets, documents, ["question_id"], "request_id")).selectExpr(
         "request_id",
         "CASE WHEN NOT signed_in THEN 401 WHEN id IS NULL THEN 404 ELSE 200 END AS status",
-        *SUMMARY_FIELDS,
+        *PUBLIC_FIELDS,
     )

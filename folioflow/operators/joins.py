@@ -27,8 +27,12 @@ def lookup(
     `spread_by`, and its details are copied to each salt. `how` is 'left' or 'inner'.
     """
     keys = list(keys)
-    if is_small(details) or is_small(rows):
+    if is_small(details):
         return rows.join(details, keys, how)
+    if is_small(rows):
+        # The left side of a left join cannot be broadcast, but its keys can.
+        needed = details.join(rows.select(keys), keys, "left_semi") if how == "left" else details
+        return rows.join(needed, keys, how)
     hot = materialize(_hot_keys(rows, keys))
     if hot.isEmpty():
         return rows.join(details, keys, how)

@@ -10,6 +10,9 @@ from folioflow.operators.frames import shuffle_tasks
 
 MERGED_SHARES = 64
 
+# Up to this constant limit, Spark cuts every group before it shuffles the rows.
+MAX_EARLY_CUT = 1_000
+
 
 def top_per_key(
     frame: DataFrame,
@@ -20,8 +23,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows per key, numbered from 1 in the column `rank`.
 
-    For a constant limit of up to 1,000 Spark cuts every group before the shuffle, so a hot key
-    costs no more than any other. For deeper or per-key limits use `deep_top_per_key`.
+    With a constant limit of up to `MAX_EARLY_CUT`, a hot key costs no more than any other. For
+    deeper or per-key limits use `deep_top_per_key`.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= limit)

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from folioflow.concurrency import stage
-from folioflow.operators.corpus.access import SUMMARY_FIELDS
+from folioflow.operators.corpus.access import PUBLIC_FIELDS, mask_by_role
 from folioflow.operators.search import highlights, hits, scoring
-from folioflow.operators.search.analysis import TEXT_COLUMNS
 from folioflow.operators.search.clauses import clause_parts, search_clauses
 from folioflow.operators.search.index import SearchIndex, term_filter
+from folioflow.sources.document_schema import DOCUMENT
 from folioflow.sources.rules import TextRules
 from folioflow.sources.workspace import materialize
 
@@ -21,6 +22,9 @@ class SearchBatch:
     They are scored from the corpus's stored `index`, or else from one pass over its text. Each
     stage is shared by the results, and each method is a lazy result. An invalid search has no hits
     and does not disturb the others.
+
+    Equal searches are evaluated once. The hits of a search without text are never stored: they are
+    counted on the corpus grouped by its filter columns, and cut to their page as they are found.
     """
 
     searches: DataFrame
@@ -40,30 +44,39 @@ class SearchBatch:
         return SearchIndex.of_corpus(self.questions, self.rules, needed)
 
     @stage
-    def _hits(self) -> DataFrame:
-        valid = hits.validate_searches(self.searches).where("is_valid")
-        return materialize(hits.search_hits(valid, self.scores(), self.questions))
+    def _plan(self) -> hits.SearchPlan:
+        return hits.SearchPlan.of(self.searches)
+
+    @stage
+    def _text_hits(self) -> DataFrame:
+        index = self._needed_index
+        clauses = self._clauses.join(self._plan.leaders, "search_id", "left_semi")
+        scores = scoring.best_field_scores(clauses, index)
+        return materialize(self._plan.filtered(scores, self.questions))
 
     @stage
     def _page(self) -> DataFrame:
-        shown = self.questions.select(*dict.fromkeys((*SUMMARY_FIELDS, *TEXT_COLUMNS)))
-        return materialize(materialize(hits.requested_page(self._hits)).join(shown, "id"))
+        browsed = self._plan.browsed(self.questions).withColumn("score", F.lit(1.0))
+        candidates = self._text_hits.union(browsed.select(self._text_hits.columns))
+        page = materialize(self._plan.requested_pages(candidates))
+        return materialize(page.join(self.questions.select(*DOCUMENT.members), "id"))
 
     def scores(self) -> DataFrame:
         """The score of every question that a search's text matches, before any filter."""
         return scoring.best_field_scores(self._clauses, self._needed_index)
 
     def pages(self) -> DataFrame:
-        """The ranked hits on each search's page, with answers and rubrics for teachers only."""
-        return hits.page_summaries(self._page)
+        """The whole questions on each search's page, with answers and rubrics for teachers only."""
+        return mask_by_role(self._page).select("search_id", "hit_rank", "score", *PUBLIC_FIELDS)
 
     def totals(self) -> DataFrame:
         """Whether each search is valid, and its number of hits and pages."""
-        return hits.hit_totals(hits.validate_searches(self.searches), self._hits)
+        return self._plan.totals(self._counted(self._text_hits))
 
     def facets(self) -> DataFrame:
         """The leading values of seven facets over all hits of each search."""
-        return hits.hit_facets(self._hits)
+        described = self._text_hits.join(self.questions.select("id", *hits.FACETS), "id")
+        return self._plan.facets(self._counted(described))
 
     def fragments(self) -> DataFrame:
         """Marked excerpts of every field in which a returned question matched."""
@@ -73,5 +86,11 @@ class SearchBatch:
         """The statement and passage of each returned question as marked HTML."""
         return highlights.marked_full_texts(self._page, self._matched_fields())
 
+    def _counted(self, text_hits: DataFrame) -> DataFrame:
+        """All hits, as rows that each stand for `count` questions."""
+        browsed = self._plan.browsed(self.questions.groupBy(*hits.FILTERS).count())
+        single = text_hits.withColumn("count", F.lit(1))
+        return single.unionByName(browsed, allowMissingColumns=True)
+
     def _matched_fields(self) -> DataFrame:
         return highlights.matched_fields(self._page, self._clauses, self._needed_index.postings)

@@ -1,16 +1,18 @@
 """Filtering, counting, faceting and paging the questions that searches match."""
 
 from collections.abc import Collection
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.text import has_text
 from folioflow.functions.values import constant
-from folioflow.operators.corpus.access import SUMMARY_FIELDS, mask_by_role
+from folioflow.operators.corpus.access import is_teacher
 from folioflow.operators.joins import lookup
-from folioflow.operators.ranking import deep_top_per_key, top_per_key
+from folioflow.operators.ranking import MAX_EARLY_CUT, deep_top_per_key, top_per_key
+from folioflow.sources.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 50
@@ -36,7 +38,7 @@ FACETS = {
     "tipo_questao": Facet("tipo", 5),
     "componente": Facet("componente", 5),
 }
-_FILTERS = (*FACETS, "anulada")
+FILTERS = (*FACETS, "anulada")
 _LIST_COLUMNS = ("objetos_conhecimento", "competencias")
 
 
@@ -79,85 +81,135 @@ def validate_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def _browsed(searches: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each search with the questions that pass its most selective filter.
-
-    That is an equi-join on the filter's values, so a narrow filter is not tried on every question.
-    """
-    first_filter = ", ".join(
+def _anchor() -> str:
+    """SQL for a search's most selective filter, as its `attribute` and `values`."""
+    filters = (
         f"""IF(wanted.{column} IS NULL, NULL,
             struct('{column}' AS attribute, {_as_texts(f"wanted.{column}")} AS values))"""
-        for column in _FILTERS
-    )
-    anchored = searches.selectExpr("*", f"coalesce({first_filter}) AS anchor").selectExpr(
-        "*", "anchor.attribute", "explode(anchor.values) AS value"
+        for column in FILTERS
     )
-    pairs = lookup(_by_value(questions, _FILTERS), anchored, ["attribute", "value"], "id", "inner")
-    # A question with several of the filter's values was joined through each of them.
-    return pairs.where(
-        "size(own_values) = 1 OR value = array_min(array_intersect(anchor.values, own_values))"
-    )
-
+    return f"coalesce({', '.join(filters)})"
 
-def search_hits(valid: DataFrame, scores: DataFrame, questions: DataFrame) -> DataFrame:
-    """One row per valid search and question that it matches and that passes its filters.
 
-    A search without text matches everything, with score 1.
-    """
-    attributes = questions.select("id", *_FILTERS)
-    passes = " AND ".join(
+def _passes_filters() -> str:
+    return " AND ".join(
         f"(wanted.{column} IS NULL OR arrays_overlap(wanted.{column}, {_as_list(column)}))"
-        for column in _FILTERS
-    )
-    columns = ("search_id", "user_role", "page_no", "page_size", "id", "score", *FACETS)
-    scored = lookup(scores.join(attributes, "id"), valid, ["search_id"], "id", "inner")
-    browsed = _browsed(valid.where("NOT has_text"), attributes).withColumn("score", F.lit(1.0))
-    return scored.where(passes).select(*columns).union(browsed.where(passes).select(*columns))
-
-
-def hit_totals(validated: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each search's exact number of hits and pages; null for an invalid one."""
-    return validated.join(hits.groupBy("search_id").count(), "search_id", "left").selectExpr(
-        "search_id",
-        "is_valid",
-        "IF(is_valid, coalesce(count, 0), NULL) AS total",
-        "IF(is_valid, (total + page_size - 1) DIV page_size, NULL) AS pages",
+        for column in FILTERS
     )
 
 
-def hit_facets(hits: DataFrame) -> DataFrame:
-    """The leading values of every facet over all hits of each search; years go newest first."""
-    counts = _by_value(hits, FACETS).groupBy("search_id", "attribute", "value").count()
-    weight = F.expr("IF(attribute = 'ano', try_cast(value AS BIGINT), count)")
-    deepest = max(facet.limit for facet in FACETS.values())
-    facets = constant(
-        {column: facet._asdict() for column, facet in FACETS.items()},
-        "MAP<STRING, STRUCT<name: STRING, limit: INT>>",
-    )
-    return (
-        top_per_key(counts, ["search_id", "attribute"], [weight.desc(), "value"], deepest)
-        .withColumn("facet", facets[F.col("attribute")])
-        .where("rank <= facet.limit")
-        .select("search_id", "facet.name", "value", "count", "rank")
-        .toDF("search_id", "facet", "facet_value", "total", "facet_rank")
-    )
-
+@dataclass(frozen=True)
+class SearchPlan:
+    """Validated searches, of which those that differ only in their page share a `leader`.
 
-def requested_page(hits: DataFrame) -> DataFrame:
-    """The hits on each search's page, with their `hit_rank`.
-
-    Scores are compared rounded and ties go by id, so the order in which a cluster happens to add
-    floating-point numbers cannot make two pages overlap.
+    Only leaders are evaluated, each down to the `depth` of the last rank that anyone asks for.
+    `anchors` are the columns by which searches without text find their questions.
     """
-    best_first = [F.round("score", SCORE_DECIMALS).desc(), "id"]
-    depth = F.expr("page_no * page_size")
-    return (
-        deep_top_per_key(hits, ["search_id"], best_first, depth, "id", "hit_rank")
-        .where("hit_rank > (page_no - 1) * page_size")
-        .select("search_id", "user_role", "hit_rank", "id", "score")
-    )
-
 
-def page_summaries(page: DataFrame) -> DataFrame:
-    """What the searching user may see of each hit, given with all columns of its question."""
-    return mask_by_role(page).select("search_id", "hit_rank", "id", "score", *SUMMARY_FIELDS[1:])
+    searches: DataFrame
+    anchors: list[str]
+    max_depth: int
+
+    @classmethod
+    def of(cls, searches: DataFrame) -> Self:
+        """Plan a table of searches."""
+        text = F.when(F.col("has_text"), F.struct("q", is_teacher()))
+        request = F.when(F.col("is_valid"), F.struct(text, "wanted"))
+        validated = validate_searches(searches).withColumn("request", request)
+        leaders = (
+            validated.where("is_valid")
+            .groupBy("request")
+            .agg(F.min("search_id").alias("leader"), F.expr("max(page_no * page_size) AS depth"))
+        )
+        planned = materialize(
+            lookup(validated, leaders, ["request"], "search_id")
+            .drop("request")
+            .withColumn("anchor", F.expr(f"IF(is_valid AND NOT has_text, {_anchor()}, NULL)"))
+        )
+        summary = planned.selectExpr("collect_set(anchor.attribute)", "coalesce(max(depth), 1)")
+        return cls(planned, *summary.first())
+
+    @property
+    def leaders(self) -> DataFrame:
+        """The searches that are evaluated."""
+        return self.searches.where("search_id = leader").select(
+            "search_id", "depth", "wanted", "anchor"
+        )
+
+    def filtered(self, scores: DataFrame, questions: DataFrame) -> DataFrame:
+        """The scored questions that pass their search's filters, as narrow rows."""
+        described = scores.join(questions.select("id", *FILTERS), "id")
+        return (
+            lookup(described, self.leaders, ["search_id"], "id", "inner")
+            .where(_passes_filters())
+            .select("search_id", "depth", "id", "score")
+        )
+
+    def browsed(self, questions: DataFrame) -> DataFrame:
+        """Each leader without text with the questions, or groups of them, that pass its filters.
+
+        That is an equi-join on its anchor's values, so a narrow filter is not tried on every row.
+        """
+        anchored = self.leaders.selectExpr(
+            "*", "anchor.attribute", "explode(anchor.values) AS value"
+        )
+        by_value = _by_value(questions, self.anchors or FILTERS[-1:])
+        spread_by = "id" if "id" in questions.columns else ", ".join(FILTERS)
+        # A question with several of the filter's values was joined through each of them.
+        first = "value = array_min(array_intersect(anchor.values, own_values))"
+        return (
+            lookup(by_value, anchored, ["attribute", "value"], spread_by, "inner")
+            .where(F.lit(bool(self.anchors)))
+            .where(f"(size(own_values) = 1 OR {first}) AND {_passes_filters()}")
+            .select("search_id", "depth", *questions.columns)
+        )
+
+    def totals(self, counted: DataFrame) -> DataFrame:
+        """Each search's exact number of hits and pages; null for an invalid one."""
+        sums = counted.groupBy(F.col("search_id").alias("leader")).agg(F.sum("count").alias("hits"))
+        return self.searches.join(sums, "leader", "left").selectExpr(
+            "search_id",
+            "is_valid",
+            "IF(is_valid, coalesce(hits, 0), NULL) AS total",
+            "IF(is_valid, (total + page_size - 1) DIV page_size, NULL) AS pages",
+        )
+
+    def facets(self, counted: DataFrame) -> DataFrame:
+        """The leading values of every facet over all hits of each search; years go newest first."""
+        by_value = _by_value(counted, FACETS).groupBy("search_id", "attribute", "value")
+        counts = by_value.agg(F.sum("count").alias("total"))
+        weight = F.expr("IF(attribute = 'ano', try_cast(value AS BIGINT), total)")
+        deepest = max(facet.limit for facet in FACETS.values())
+        facets = constant(
+            {column: facet._asdict() for column, facet in FACETS.items()},
+            "MAP<STRING, STRUCT<name: STRING, limit: INT>>",
+        )
+        return (
+            top_per_key(counts, ["search_id", "attribute"], [weight.desc(), "value"], deepest)
+            .withColumn("facet", facets[F.col("attribute")])
+            .where("rank <= facet.limit")
+            .transform(self._for_every_search)
+            .select("search_id", "facet.name", "value", "total", "rank")
+            .toDF("search_id", "facet", "facet_value", "total", "facet_rank")
+        )
+
+    def requested_pages(self, hits: DataFrame) -> DataFrame:
+        """The hits on each search's page, with their `hit_rank`.
+
+        Scores are compared rounded and ties go by id, so the order in which a cluster happens to
+        add floating-point numbers cannot make two pages overlap.
+        """
+        keys, best_first = ["search_id"], [F.round("score", SCORE_DECIMALS).desc(), "id"]
+        shallow = min(self.max_depth, MAX_EARLY_CUT)
+        ranked = top_per_key(hits.where(f"depth <= {shallow}"), keys, best_first, shallow)
+        if self.max_depth > shallow:
+            deep = hits.where(f"depth > {shallow}")
+            ranked = ranked.union(deep_top_per_key(deep, keys, best_first, F.col("depth"), "id"))
+        return (
+            self._for_every_search(ranked.drop("depth"))
+            .where("(rank - 1) DIV greatest(page_size, 1) + 1 = page_no")
+            .selectExpr("search_id", "user_role", "rank AS hit_rank", "id", "score")
+        )
+
+    def _for_every_search(self, of_leaders: DataFrame) -> DataFrame:
+        return of_leaders.withColumnRenamed("search_id", "leader").join(self.searches, "leader")

@@ -1,13 +1,17 @@
 """Queries on indexing the corpus and answering the saved searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioflow.functions.values import values_by_key
 from folioflow.jobs.search import answer_searches
+from folioflow.jobs.store import Indexing, load_documents, merge_messages, purge_prefixes
+from folioflow.operators.corpus.access import PUBLIC_FIELDS, SUMMARY_FIELDS, answer_lookups
 from folioflow.operators.search import analysis, clauses
 from folioflow.operators.search.batch import SearchBatch
 from folioflow.sources.index_store import IndexStore
-from folioflow.sources.messages import FILES_PER_BATCH
 from folioflow.sources.rules import read_rules
+from folioflow.sources.stores import document_store
 from folioflow.sources.tables import read_table, stream_table
 from folioflow.sources.workspace import scratch_folder
 from folioflow.streaming.documents import start_index_updates
@@ -26,6 +30,10 @@ def _answers(spark: SparkSession, data_dir: str) -> SearchBatch:
     return SearchBatch(_searches(spark, data_dir), _questions(spark, data_dir), rules)
 
 
+def _summaries(hits: DataFrame) -> DataFrame:
+    return hits.select("search_id", "hit_rank", "id", "score", *SUMMARY_FIELDS[1:])
+
+
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's searchable text as positioned terms."""
     fields = analysis.analyze_fields(_questions(spark, data_dir), read_rules(spark, data_dir))
@@ -55,7 +63,7 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work, rules = scratch_folder(spark, "index"), read_rules(spark, data_dir)
     store = IndexStore(spark, f"{work}/index")
     store.rebuild(_questions(spark, data_dir), rules)
-    messages = stream_table(spark, data_dir, "question_feed", FILES_PER_BATCH, spread=True)
+    messages = stream_table(spark, data_dir, "question_feed", spread=True)
     start_index_updates(messages, f"{work}/index", rules, f"{work}/progress").awaitTermination()
     return store.read().term_statistics()
 
@@ -74,7 +82,7 @@ def rank_best_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full answer to every search, and show its page of ranked, filtered, masked hits."""
     inputs = (_searches(spark, data_dir), _questions(spark, data_dir), read_rules(spark, data_dir))
-    return answer_searches(*inputs, scratch_folder(spark, "answers")).hits
+    return _summaries(answer_searches(*inputs, scratch_folder(spark, "answers")).hits)
 
 
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +90,49 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     questions, rules = _questions(spark, data_dir), read_rules(spark, data_dir)
     store = IndexStore(spark, scratch_folder(spark, "index"))
     store.rebuild(questions, rules)
-    return SearchBatch(_searches(spark, data_dir), questions, rules, store.read()).pages()
+    batch = SearchBatch(_searches(spark, data_dir), questions, rules, store.read())
+    return _summaries(batch.pages())
+
+
+def serve_current_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge into and purge both store and index, then answer searches and lookups in full."""
+    work, rules = scratch_folder(spark, "archive"), read_rules(spark, data_dir)
+    store_dir, index = f"{work}/store", IndexStore(spark, f"{work}/index")
+    feed = read_table(spark, data_dir, "question_feed", spread=True)
+    load_documents(_questions(spark, data_dir), store_dir, Indexing(index, rules))
+    merge_messages(feed, store_dir, Indexing(index, rules))
+    purge_prefixes(spark, store_dir, index=index)
+
+    questions = document_store(spark, store_dir).read()
+    batch = SearchBatch(_searches(spark, data_dir), questions, rules, index.read())
+    hits = (
+        batch.pages()
+        .join(batch.totals(), "search_id")
+        .selectExpr("*", "'search' AS route", "search_id AS request_id", "200 AS status")
+    )
+    lookups = answer_lookups(read_table(spark, data_dir, "api_log"), questions)
+    answers = hits.unionByName(lookups.withColumn("route", F.lit("get")), allowMissingColumns=True)
+    return answers.select(
+        "route",
+        "request_id",
+        "hit_rank",
+        "status",
+        "score",
+        "total",
+        "id",
+        "ano",
+        "curso",
+        "anulada",
+        "texto_base",
+        "enunciado",
+        F.array_join(values_by_key("alternativas"), "\n").alias("alternativas"),
+        "gabarito",
+        "padrao_resposta",
+        "fonte_metadados",
+        F.array_size("midia").alias("media_items"),
+        "origem.pdf",
+        F.when(F.col("status") == 200, F.to_json(F.struct(*PUBLIC_FIELDS))).alias("question_json"),
+    )
 
 
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:

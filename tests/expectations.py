@@ -8,7 +8,7 @@ from folioflow.plans import named_queries
 from folioflow.plans.sql import equivalent_sql
 from tests.models import carts, ingest, search
 from tests.support.compare import assert_same_rows
-from tests.support.tables import grouped
+from tests.support.tables import Tables, grouped
 
 QUERIES = named_queries()
 
@@ -71,6 +71,49 @@ def _export_carts(tables, rows):
         assert (export and json.loads(export)) == expected
 
 
+def _without_nulls(value):
+    if isinstance(value, dict):
+        return {name: _without_nulls(item) for name, item in value.items() if item is not None}
+    return [_without_nulls(item) for item in value] if isinstance(value, list) else value
+
+
+def _serve_current_archive(tables, rows):
+    merged = {question.id: question for question in tables.questions} | ingest.winners(tables)
+    served = {key: q for key, q in merged.items() if key[:3] not in ("bvz", "bfc", "bfk", "bfe")}
+    current = Tables(tables.folder)
+    current.questions = list(served.values())
+    totals = {row[0]: row[2] for row in search.search_totals(current)}
+    roles = {("search", each.search_id): each.user_role for each in tables.searches}
+    expected = [
+        ("search", number, rank, 200, score, totals[number], key)
+        for number, rank, key, score, *_ in search.search_questions(current)
+    ]
+    for request in {r.request_id: r for r in tables.api_log if r.op == "get"}.values():
+        status = 401 if request.user_id is None else 200 if request.question_id in served else 404
+        found = request.question_id if status == 200 else None
+        expected.append(("get", request.request_id, None, status, None, None, found))
+        roles["get", request.request_id] = request.user_role
+    assert_same_rows([row[:7] for row in rows], expected)
+
+    for row in rows:
+        if row[6] is None:
+            assert set(row[7:]) == {None}
+            continue
+        hidden = {"message_id", "tabelas_texto", "extracao", "extrator_versao"}
+        hidden |= set() if roles[row[:2]] == "professor" else {"gabarito", "padrao_resposta"}
+        members = _without_nulls(_as_json(served[row[6]]))
+        whole = {name: value for name, value in members.items() if name not in hidden}
+        assert json.loads(row[-1]) == whole
+        options = whole.get("alternativas")
+        assert row[7:-1] == (
+            *map(whole.get, ["ano", "curso", "anulada", "texto_base", "enunciado"]),
+            None if options is None else "\n".join(options[key] for key in sorted(options)),
+            *map(whole.get, ["gabarito", "padrao_resposta", "fonte_metadados"]),
+            len(whole["midia"]) if "midia" in whole else None,
+            whole["origem"]["pdf"],
+        )
+
+
 def _stretches(fragment, text, matched):
     """The places in the text that a fragment can stand for, with exactly the matches marked."""
     plain, tokens = re.sub("</?mark>", "", fragment), search.token_spans(text)
@@ -108,6 +151,7 @@ _LAWS = {
     "validate_documents": _validate_documents,
     "publish_documents": _publish_documents,
     "export_carts": _export_carts,
+    "serve_current_archive": _serve_current_archive,
     "highlight_fragments": _highlight_fragments,
 }
 
