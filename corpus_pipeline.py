@@ -5,6 +5,8 @@ the tables `labels` and `benchmark`. All stages but the last return the columns
 leave out any others.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from folioflow.llm.quality import drop_low_quality
 from folioflow.llm.simhash import drop_near_duplicates
 from folioflow.llm.tables import read_corpus_table
 from folioflow.llm.vocabulary import Vocabulary
+from folioflow.session import get_session
+from folioflow.sources.versions import VersionedFolder, current_output
 from folioflow.sources.workspace import scratch_folder, temporary_stages
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,16 +71,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents` and return the last one's result.
 
-    Each result is written as Parquet under `spark.checkpoint.dir` and read back for the next stage.
+    Each result is written as Parquet, in a folder named for its stage, and read back for the next.
+    They go under `spark.checkpoint.dir`, or to `output_dir`; given the same one again, a run that
+    was cut short goes on after its last finished stage. An empty table gives an empty result.
     """
-    folder = scratch_folder(spark, "corpus")
+    folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with temporary_stages():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        stored = VersionedFolder(spark, f"{folder}/{name}")
+        if not stored.current():
+            with temporary_stages(), stored.new_version() as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(stored.current()[0].path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job, and print how many documents each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for results; reuse it to resume")
+    options, spark = parser.parse_args(), get_session()
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        path = current_output(spark, options.output, name)
+        print(f"{name}: {spark.read.parquet(path).count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()

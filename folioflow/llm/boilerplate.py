@@ -14,6 +14,7 @@ from folioflow.functions import ColumnOrName
 from folioflow.functions.values import as_column
 from folioflow.llm.batches import per_row
 from folioflow.llm.documents import text_bytes
+from folioflow.operators.frames import evaluate_once
 from folioflow.operators.joins import lookup
 from folioflow.sources.workspace import materialize
 
@@ -70,6 +71,7 @@ def remove_boilerplate(
 
     Other columns are kept, except any that have the two new names. The remaining lines keep their
     order, spacing and repeats. A null text stays null; a page of only boilerplate becomes empty.
+    Long texts are cleaned whole, repeated rows alike, and an empty table stays empty.
     """
     # However many pages a host has, its list is shorter than 1 / max_ratio average pages.
     lists = boilerplate_lines(docs, host, rule).groupBy("host")
@@ -83,7 +85,7 @@ def remove_boilerplate(
         .withField("n_lines", F.col("cut.n_lines"))
         .withField("n_dropped", F.col("cut.n_dropped"))
     )
-    with_cut = rows.select("row", cut(text_bytes("row.text"), "unwanted").alias("cut"))
+    with_cut = evaluate_once(rows, cut=cut(text_bytes("row.text"), "unwanted"))
     return with_cut.select(cleaned.alias("row")).select("row.*")
 
 

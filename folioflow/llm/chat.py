@@ -61,6 +61,7 @@ def format_conversations(
 
     Messages are ordered by turn, then role, then text, with nulls first. Repeated rows count once.
     A null text is empty, a null role unknown, and rows without an id make up one conversation.
+    Long texts are rendered whole, other columns are ignored, and no rows give no rows.
     """
     if part_messages < 2:
         raise ValueError("part_messages must be at least 2.")

@@ -142,6 +142,7 @@ def identify_languages(docs: DataFrame, rule: LanguageRule = LanguageRule()) ->
     `rejected` as too far from it, and `language`, which is then 'und'. A text that is null or has
     no letter is 'und' with the score zero, as are all if there is nothing to learn from. Repeated
     rows get equal results. Document frequencies and the limits for rejection cover all examples.
+    Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     guess = fit_languages(docs, rule).predict(text_bytes())
     scored = materialize(

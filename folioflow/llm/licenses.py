@@ -59,6 +59,7 @@ def scan_licenses(
     and `score` is the best similarity. Without a find these are zero, null, empty and zero.
 
     A null text has no words. Rows with the same id, null included, and text are one document.
+    Long texts are scanned whole, other columns are ignored, and no rows give no rows.
     """
     lengths, spans = _scan(docs, templates, rule)
     base_start = F.when(F.col("is_base"), F.col("first_word"))

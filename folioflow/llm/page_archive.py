@@ -38,7 +38,8 @@ def archive_pages(
     decides between equal ones. Rows that are equal in all three columns are one record.
 
     Null html is an empty payload. A null or empty URL is written as `about:blank`, and control
-    characters are left out of URLs. Records are dated `captured_at`, or else now.
+    characters are left out of URLs. Records are dated `captured_at`, or else now. A long page
+    reaches its file in chunks, other columns are ignored, and no rows give no files.
     """
     records = (
         pages.select(

@@ -84,7 +84,8 @@ def judge_quality(
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Null labels are ignored, and of
     several for one document the worst counts. With only a handful of good examples, the forest
     also learns from unlabelled documents. Null and empty texts fail the base rules. Repeated rows
-    get equal verdicts, and a score that equals the threshold is kept.
+    get equal verdicts, and a score that equals the threshold is kept. Long texts are counted whole,
+    other columns are ignored, and no rows give no rows.
     """
     counted = per_row(text_statistics, ", ".join(f"{name} BIGINT" for name in STATISTICS))
     too_repetitive = f"100 * n_repeat_words > {rule.max_repeat_percent} * n_words"

@@ -45,6 +45,7 @@ def near_duplicate_groups(
     A group is all that can be reached over links of at most `join.max_distance` bits, and its id is
     its smallest `doc_id`. Null and blank texts have the fingerprint zero and link like any other.
     Repeated rows stay repeated. A null id names no group, so a group of only those has a null id.
+    Long texts are hashed whole, other columns are ignored, and no rows give no rows.
     """
     members = materialize(_members(docs, shingle_words, join))
     groups = members.groupBy("group").agg(

@@ -120,6 +120,7 @@ class ToxicityModel:
 
         `score` is the highest probability, and `categories` lists those above `threshold`, joined
         by commas. A text that is null or has no word scores zero. Repeated rows score alike.
+        Long texts are read whole, other columns are ignored, and no rows give no rows.
         """
 
         @F.arrow_udf("ARRAY<DOUBLE>")

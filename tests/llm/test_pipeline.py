@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 pytestmark = pytest.mark.usefixtures("vocabulary")
 
 
-def test_each_stage_takes_effect(spark, tmp_path, tiktoken_ids):
+def test_each_stage_takes_effect_and_a_finished_one_is_not_redone(spark, tmp_path, tiktoken_ids):
     clean = {number: prose(number, 100 + number) for number in range(300)}
     item, banner = prose("item", 30), "Subscribe to our newsletter\n"
     texts = {number: banner * (number % 3 == 0) + text for number, text in clean.items()}
@@ -30,8 +30,9 @@ def test_each_stage_takes_effect(spark, tmp_path, tiktoken_ids):
         labels=[*((number, 1) for number in clean), (-2, 0)],
         benchmark=[(1, item)],
     )
-    result = corpus_pipeline.run(spark, folder).select("doc_id", "ids")
+    result = corpus_pipeline.run(spark, folder, f"{tmp_path}/out").select("doc_id", "ids")
     assert_same_rows(rows_of(result), [(key, tiktoken_ids(text)) for key, text in clean.items()])
+    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").inputFiles() == result.inputFiles()
 
 
 def test_each_stage_on_odd_rows(spark, tmp_path):
