@@ -54,10 +54,15 @@ def publish(spark: SparkSession, extraction: str, messages: str, dead_letters: s
 
 
 def relay(
-    spark: SparkSession, messages: str, kafka: str, progress: str, poll: str | None = None
+    spark: SparkSession,
+    messages: str,
+    kafka: str,
+    progress: str,
+    poll: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Send a folder's messages or dead letters on to the Kafka servers given."""
-    start_kafka_relay(spark, messages, kafka, progress, poll).awaitTermination()
+    start_kafka_relay(spark, messages, kafka, progress, poll, batch_size).awaitTermination()
 
 
 def ingest(

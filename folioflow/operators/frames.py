@@ -21,9 +21,11 @@ def among_values_of(rows: DataFrame, column: str, max_listed: int = 1_000) -> Co
     It lists the values, or if they are too many for that, names their range.
     """
     listed = [row[0] for row in rows.select(column).distinct().take(max_listed + 1)]
-    if len(listed) <= max_listed:
-        return F.col(column).isin(listed)
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+    if len(listed) > max_listed:
+        extremes = rows.agg(F.min(column), F.max(column)).first()
+        return F.col(column).between(*extremes) | F.isnull(column)
+    is_listed = F.col(column).isin([value for value in listed if value is not None])
+    return is_listed | F.isnull(column) if None in listed else is_listed
 
 
 def shuffle_tasks(frame: DataFrame) -> int:

@@ -58,7 +58,7 @@ def product_performance(events: DataFrame) -> DataFrame:
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:
-    """The funnel of each product on each UTC day. Works on streams."""
+    """The funnel of each product on each UTC day."""
     return (
         identified(events)
         .groupBy(utc_date("event_ts").alias("dt"), "product_id")
@@ -67,6 +67,19 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def added_funnels(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of the `daily_funnel` `new`, with what `earlier` has for their day and product."""
+    sums = (F.sum(name).alias(name) for name in (*_FUNNEL_STEPS, "total_revenue"))
+    return (
+        earlier.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .groupBy("dt", "product_id")
+        .agg(*sums, F.max("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+        .transform(_with_conversion_rate)
+    )
+
+
 def approx_unique_buyers(events: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Estimated distinct users per product, per category and overall, told apart by `level`.
 

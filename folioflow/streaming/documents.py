@@ -84,12 +84,15 @@ def start_kafka_relay(
     servers: str,
     checkpoint_dir: str,
     poll_interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Send a folder's messages on to Kafka, each at least once."""
+    """Send a folder's messages on to Kafka, each at least once.
+
+    Only the messages of one batch can be put in order, so by default batches are not cut short.
+    """
 
     def write(batch: DataFrame) -> None:
         send_to_kafka(batch, servers)
 
-    # Only the messages of one batch can be put in order, so batches are not cut short.
-    messages = watch_messages(spark, messages_dir, files_per_batch=None)
+    messages = watch_messages(spark, messages_dir, files_per_batch)
     return start_batches(messages, write, checkpoint_dir, poll_interval)

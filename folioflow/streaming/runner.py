@@ -31,14 +31,13 @@ def start_numbered_batches(
     write: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     poll_interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to `write`.
 
     Progress is recorded only after `write` returns, so after a crash it gets the same batch again
     and has to be idempotent.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(temporary_stages()(write))
+    writer = stream.writeStream.foreachBatch(temporary_stages()(write))
     return start(writer, checkpoint_dir, poll_interval)
 
 
@@ -47,9 +46,8 @@ def start_batches(
     write: Callable[[DataFrame], None],
     checkpoint_dir: str,
     poll_interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """`start_numbered_batches` for a `write` that needs no numbers."""
     return start_numbered_batches(
-        stream, lambda batch, _: write(batch), checkpoint_dir, poll_interval, output_mode
+        stream, lambda batch, _: write(batch), checkpoint_dir, poll_interval
     )

@@ -5,13 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folioflow.operators.shop.alerts import alert_records, alerts_to_rows
 from folioflow.operators.shop.events import parse_events
-from folioflow.operators.shop.facts import daily_funnel
+from folioflow.operators.shop.facts import added_funnels, daily_funnel
 from folioflow.operators.shop.trends import DEFAULT_RULE, TrendRule, live_sliding_counts
 from folioflow.sources.event_log import watch_feed
 from folioflow.sources.keyed_table import KeyedTable
 from folioflow.sources.stores import alert_table
 from folioflow.sources.tables import FILES_PER_BATCH
-from folioflow.streaming.runner import start_batches
+from folioflow.sources.workspace import materialize
+from folioflow.streaming.runner import start_batches, start_numbered_batches
 
 _FUNNEL_SCHEMA = (
     "dt DATE, product_id BIGINT, total_clicks BIGINT, total_cart_additions BIGINT,"
@@ -40,7 +41,7 @@ def start_trend_alerts(
 
 def funnel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored funnel of each day and product."""
-    return KeyedTable(spark, path, _FUNNEL_SCHEMA, ["dt", "product_id"])
+    return KeyedTable(spark, path, _FUNNEL_SCHEMA, ["dt", "product_id"], clustered=True)
 
 
 def start_funnel(
@@ -48,8 +49,17 @@ def start_funnel(
 ) -> StreamingQuery:
     """Keep `funnel_table` current, writing only the rows that a batch changes.
 
-    An event counts however late it is, so there is no watermark. The state is one row of counters
-    per day and product and does not grow with the number of events.
+    An event counts however late it is, so stream state could never let go of a day. The table holds
+    the counters instead. They are committed together with the batch's number, so a batch that is
+    redone after a crash adds nothing, and a stream that starts afresh replaces them.
     """
-    changes, table = daily_funnel(events), funnel_table(events.sparkSession, funnel_dir)
-    return start_batches(changes, table.upsert, checkpoint_dir, poll_interval, "update")
+    table = funnel_table(events.sparkSession, funnel_dir)
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if batch_no == 0:
+            table.replace(daily_funnel(batch), label="0")
+        elif table.versions.label() != str(batch_no):
+            new = materialize(daily_funnel(batch))
+            table.upsert(added_funnels(table.read_matching(new), new), label=str(batch_no))
+
+    return start_numbered_batches(events, write, checkpoint_dir, poll_interval)
