@@ -32,10 +32,15 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_documents_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `doc_key` among `wanted`."""
-    order = [F.xxhash64(F.to_json(F.col("row").dropFields("text")))]
-    single = first_per_key(_keyed(docs), ["doc_key"], order)
-    return single.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
+    """One row of `docs`, with all its columns, for each `doc_key` among `wanted`.
+
+    `wanted` has the `count` of rows with that key, so texts are sorted only if any is repeated.
+    """
+    rows = _keyed(docs)
+    if not wanted.where("count > 1").isEmpty():
+        order = [F.xxhash64(F.to_json(F.col("row").dropFields("text")))]
+        rows = first_per_key(rows, ["doc_key"], order)
+    return rows.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -66,10 +66,10 @@ def drop_near_duplicates(
 
     Null ids come last, and the hash of the text decides between equal ids.
     """
-    rank = F.struct(F.isnull("doc_key.doc_id"), "doc_key")
-    members = _members(docs, shingle_words, join)
-    leaders = members.groupBy("group").agg(F.min_by("doc_key", rank).alias("doc_key"))
-    return keep_documents_once(docs, leaders)
+    ranked = F.struct(F.isnull("doc_key.doc_id").alias("unnumbered"), "doc_key", "count")
+    members = _members(docs, shingle_words, join).groupBy("group", "doc_key").count()
+    leaders = members.groupBy("group").agg(F.min(ranked).alias("leader"))
+    return keep_documents_once(docs, materialize(leaders.select("leader.*")))
 
 
 def _members(docs: DataFrame, shingle_words: int, join: TrieJoin) -> DataFrame:
