@@ -13,7 +13,7 @@ Done literally, that moves several times the corpus and sends every "the" to one
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.llm.batches import per_row
 from folioflow.llm.documents import whole_text
 from folioflow.llm.vocabulary import Vocabulary, encode_word
 from folioflow.operators.frames import shuffle_tasks
@@ -31,6 +30,7 @@ from folioflow.sources.workspace import materialize_bucketed
 
 _BLOCK = "doc_ids ARRAY<BIGINT>, n_words ARRAY<INT>, numbers BINARY, rare_words ARRAY<STRING>"
 _FREQUENT_WORD_BYTES = 32
+_POSITION_BYTES = 4
 _ROWS_PER_DECODE = 256
 
 
@@ -39,7 +39,8 @@ class WordShuffle:
     """Sizes that shape the plan. The ids never depend on them.
 
     Up to `frequent_words` words of at most 32 bytes are broadcast. They are picked from about
-    `probe_documents` documents. A block holds about `block_words` words, and whole documents.
+    `probe_documents` documents. A block holds about `block_words` words, and whole documents. With
+    thousands of shuffle partitions nearly every block is a file, so large clusters want large ones.
     """
 
     frequent_words: int = 2**18
@@ -51,10 +52,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, plan: WordShuffle = WordShuf
     """`doc_id` and the token `ids` of each row's text, without special tokens.
 
     Null and empty texts have no ids. Rows with null or repeated ids are encoded like any other.
+    Long texts and words are encoded whole, other columns are ignored, and no rows give no rows.
     """
     context = docs.sparkSession.sparkContext
-    ranks = context.broadcast(vocabulary.ranks)
-    word_ids = per_row(lambda word: encode_word(ranks.value, word.encode()), "ARRAY<INT>")
+    id_type = np.min_scalar_type(max(vocabulary.ranks.values()))
+    word_ids = partial(_encode_distinct_words, context.broadcast(vocabulary.ranks), id_type)
     words = F.regexp_extract_all(whole_text(), F.lit(vocabulary.java_pattern(docs.sparkSession)), 0)
     split = docs.select(F.col("doc_id").cast("long"), words.alias("words"))
 
@@ -67,7 +69,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, plan: WordShuffle = WordShuf
 
     rare_ids = _encode_rare_words(blocks, word_ids).hint("merge")
     complete = blocks.drop("rare_words").join(rare_ids, "block", "left")
-    return complete.mapInArrow(partial(_reassemble, frequent_ids), "doc_id BIGINT, ids ARRAY<INT>")
+    reassemble = partial(_reassemble, frequent_ids, id_type)
+    return complete.mapInArrow(reassemble, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -109,7 +112,7 @@ def with_digests(decoded: DataFrame) -> DataFrame:
 
 
 def _encode_frequent_words(
-    docs: DataFrame, words: Column, word_ids: Callable[[str], Column], plan: WordShuffle
+    docs: DataFrame, words: Column, word_ids: Callable, plan: WordShuffle
 ) -> list[pa.ChunkedArray]:
     """The hot words and their ids. A hot word that the probe misses is simply treated as rare."""
     probe = docs.sample(min(1.0, plan.probe_documents / max(docs.count(), 1)), seed=0)
@@ -122,7 +125,7 @@ def _encode_frequent_words(
         .orderBy(F.desc("count"))
         .limit(plan.frequent_words)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("ids", word_ids("word"))
+        .mapInArrow(word_ids, "word STRING, count BIGINT, ids BINARY")
         .toArrow()
         .sort_by([("count", "descending")])
         .select(["word", "ids"])
@@ -130,19 +133,35 @@ def _encode_frequent_words(
     )
 
 
-def _encode_rare_words(blocks: DataFrame, word_ids: Callable[[str], Column]) -> DataFrame:
-    """For each block `rare_ids`: the ids of its rare words, by their position in its list."""
-    tasks = shuffle_tasks(blocks)
-    places = blocks.select("block", F.posexplode("rare_words").alias("position", "word"))
-    # A stated number of partitions keeps Spark from merging the small but costly ones.
-    distinct = places.select("word").repartition(tasks, "word").distinct()
+def _encode_rare_words(blocks: DataFrame, word_ids: Callable) -> DataFrame:
+    """For each block `rare_ids`: the position and the ids of each of its rare words, in order."""
+    position = F.unhex(F.lpad(F.hex("position"), 2 * _POSITION_BYTES, "0"))
     return (
-        places.join(distinct.withColumn("ids", word_ids("word")).hint("merge"), "word")
+        blocks.select("block", F.posexplode("rare_words").alias("position", "word"))
+        # A stated number of partitions keeps Spark from merging the small but costly ones.
+        .repartition(shuffle_tasks(blocks), "word")
+        .sortWithinPartitions("word")
+        .mapInArrow(word_ids, "block BIGINT, position INT, word STRING, ids BINARY")
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids"))
+        .agg(F.sort_array(F.collect_list(F.concat(position, "ids"))).alias("rare_ids"))
     )
 
 
+def _encode_distinct_words(
+    ranks: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Encode each distinct `word`, whose rows are adjacent, and join its packed `ids` to them."""
+
+    @lru_cache(maxsize=1)  # for the word whose rows go on in the next batch
+    def packed_ids(word: str) -> bytes:
+        return np.array(encode_word(ranks.value, word.encode()), id_type).tobytes()
+
+    for batch in batches:
+        words = batch["word"].dictionary_encode()
+        ids = pa.array(map(packed_ids, words.dictionary.to_pylist()), pa.binary())
+        yield batch.append_column("ids", ids.take(words.indices))
+
+
 def _pack(
     frequent_words: Broadcast, block_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -169,7 +188,7 @@ def _pack(
 
 
 def _reassemble(
-    frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]
+    frequent_ids: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Put each word's ids at the word's positions, and part the result into documents."""
     for batch in batches:
@@ -177,10 +196,12 @@ def _reassemble(
         for doc_ids, n_words, numbers, rare_ids in zip(*columns):
             by_number = frequent_ids.value
             if rare_ids.is_valid:
-                by_number = pa.concat_arrays([by_number, rare_ids.values.cast(by_number.type)])
+                own = pc.binary_replace_slice(rare_ids.values, 0, _POSITION_BYTES, b"")
+                by_number = pa.concat_arrays([by_number, own])
             by_position = by_number.take(_from_byte_planes(numbers.as_buffer()))
-            first_ids = by_position.offsets.take(_starts(n_words.values))
-            ids = pa.ListArray.from_arrays(first_ids, by_position.values)
+            by_document = pa.ListArray.from_arrays(_starts(n_words.values), by_position)
+            packed = pc.binary_join(by_document, b"").to_pylist()
+            ids = [np.frombuffer(each, id_type).astype(np.int32) for each in packed]
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})
 
 
