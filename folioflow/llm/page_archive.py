@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folioflow.llm.documents import text_bytes
 from folioflow.llm.warc import ARCHIVE_BYTES, CHUNK_BYTES, write_archives
+from folioflow.operators.frames import evaluate_once
 from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import first_per_key
 from folioflow.sources.workspace import materialize
@@ -51,7 +52,8 @@ def archive_pages(
         .withColumn("content", F.sha2("payload", 256))
         .withColumn("record_id", _record_id())
     )
-    originals = materialize(_originals(records, min_revisit_bytes))
+    listing = materialize(records.withColumn("size", F.length("payload")).drop("payload"))
+    originals = materialize(_originals(listing.where(F.col("size") >= min_revisit_bytes)))
     revisited = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
     decided = lookup(records, originals, ["content"], spread_by="record_id").select(
         "record_id",
@@ -62,10 +64,11 @@ def archive_pages(
         F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary").alias("http_head"),
         F.when(revisited.isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
     )
+    if not listing.groupBy("record_id").count().where("count > 1").isEmpty():
+        decided = first_per_key(decided, ["record_id"], ["page_id"])
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
     chunks = (
-        first_per_key(decided, ["record_id"], ["page_id"])
-        .withColumn("headers", _headers(captured_at or datetime.now(UTC)))
+        evaluate_once(decided, headers=_headers(captured_at or datetime.now(UTC)))
         .select("*", F.posexplode(starts).alias("chunk_no", "start"))
         .withColumn("data", F.substring("payload", F.col("start"), chunk_bytes))
     )
@@ -99,12 +102,11 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     return responses.unionByName(revisits.join(payloads, "response_id", "left")).drop("response_id")
 
 
-def _originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _originals(listing: DataFrame) -> DataFrame:
     """For each payload that several rows have, the record that stores it."""
     record = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "record_id", "url")
     return (
-        records.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
+        listing.groupBy("content")
         .agg(F.min(record).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")

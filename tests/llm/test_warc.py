@@ -72,8 +72,9 @@ def test_equal_payloads_are_stored_once(spark, folder):
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
+    pages = frame(SCHEMAS["pages"], set(PAGES))
     with as_if_large(spark):
-        archives = archive_pages(frame(SCHEMAS["pages"], PAGES), str(tmp_path), min_revisit_bytes=3)
+        archives = archive_pages(pages, str(tmp_path), min_revisit_bytes=3)
         found = rows_of(archived_pages(read_archives(archives)).drop("url"))
     assert_same_rows(found, expected_pages(3))
 
