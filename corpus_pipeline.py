@@ -89,12 +89,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     """Run the pipeline as a job, and print how many documents each stage left."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for results; reuse it to resume")
-    options, spark = parser.parse_args(), get_session()
+    options, spark = parser.parse_args(arguments), get_session()
     run(spark, options.data, options.output)
     for name, _ in STAGES:
         path = current_output(spark, options.output, name)

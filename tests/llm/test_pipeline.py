@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 pytestmark = pytest.mark.usefixtures("vocabulary")
 
 
-def test_each_stage_takes_effect_and_a_finished_one_is_not_redone(spark, tmp_path, tiktoken_ids):
+def test_each_stage_takes_effect_and_is_done_only_once(spark, tmp_path, tiktoken_ids, capsys):
     clean = {number: prose(number, 100 + number) for number in range(300)}
     item, banner = prose("item", 30), "Subscribe to our newsletter\n"
     texts = {number: banner * (number % 3 == 0) + text for number, text in clean.items()}
@@ -32,7 +32,10 @@ def test_each_stage_takes_effect_and_a_finished_one_is_not_redone(spark, tmp_pat
     )
     result = corpus_pipeline.run(spark, folder, f"{tmp_path}/out").select("doc_id", "ids")
     assert_same_rows(rows_of(result), [(key, tiktoken_ids(text)) for key, text in clean.items()])
-    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").inputFiles() == result.inputFiles()
+    corpus_pipeline.main(["--data", folder, "--output", f"{tmp_path}/out"])
+    report = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert [int(words[1]) for words in report] == [303, 303, 301, 300, 300]
+    assert report[-1][-1] in result.inputFiles()[0]
 
 
 def test_each_stage_on_odd_rows(spark, tmp_path):
