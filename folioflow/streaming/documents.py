@@ -12,7 +12,12 @@ from folioflow.operators.ingest.routing import admit, latest_documents, refused_
 from folioflow.sources.index_store import IndexStore
 from folioflow.sources.messages import send_to_kafka, watch_messages
 from folioflow.sources.rules import TextRules
-from folioflow.sources.stores import dead_letter_table, document_store, ingest_metrics_table
+from folioflow.sources.stores import (
+    dead_letter_table,
+    document_store,
+    ingest_metrics_table,
+    resolve_alias,
+)
 from folioflow.sources.workspace import materialize
 from folioflow.streaming.runner import start_batches, start_numbered_batches
 
@@ -51,7 +56,7 @@ def start_ingest(
         checked, started = materialize(batch), time.perf_counter()
         concurrently(
             batch.sparkSession,
-            lambda: document_store(spark, store_dir).upsert(latest_documents(checked)),
+            lambda: _store(latest_documents(checked), store_dir),
             lambda: quarantine.insert_new(refused_documents(checked)),
         )
         if metrics_dir:
@@ -62,6 +67,14 @@ def start_ingest(
     return start_numbered_batches(admitted, write, checkpoint_dir, poll_interval)
 
 
+def _store(documents: DataFrame, store_dir: str) -> None:
+    """Upsert the documents, and do so again if a migration has moved the alias meanwhile."""
+    spark, written_to = documents.sparkSession, None
+    while (table_dir := resolve_alias(spark, store_dir)) != written_to:
+        document_store(spark, table_dir).upsert(documents)
+        written_to = table_dir
+
+
 def start_index_updates(
     messages: DataFrame,
     index_dir: str,

@@ -3,10 +3,12 @@
 import json
 from itertools import batched
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from folioflow.jobs.migration import migrate, serve_if_absent
 from folioflow.operators.carts.replay import with_cart_positions
 from folioflow.operators.ingest.audit import ingest_counters
 from folioflow.operators.shop.alerts import rows_to_alerts
@@ -158,6 +160,21 @@ def test_ingest_reports_the_counts_of_each_bounded_batch(spark, tmp_path):
     assert sorted(counts) == [(1, 1), (2, 0)]
 
 
+def test_a_batch_that_a_migration_overtakes_reaches_the_new_table(spark, tmp_path):
+    def open_then_migrate(session, path):
+        if path.endswith(old):
+            migrate(session, old, new, alias)
+        return document_store(session, path)
+
+    alias, old, new = (str(tmp_path / name) for name in ("live", "v1", "v2"))
+    serve_if_absent(frame("questions", []), old, alias)
+    append_file(tmp_path, "question_feed", [message(1, document("a", enunciado="Olá"))])
+    messages = stream_table(spark, str(tmp_path), "question_feed")
+    with patch("folioflow.streaming.documents.document_store", open_then_migrate):
+        start_ingest(messages, alias, f"{tmp_path}/dead", f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(document_store(spark, new).read().select("texto_completo")) == [("Olá",)]
+
+
 def test_index_updates_apply_each_batch_once(spark, tables, tmp_path):
     folder, rules = str(tmp_path / "index"), read_rules(spark, tables.folder)
     index = IndexStore(spark, folder)
