@@ -171,7 +171,8 @@ def _letters() -> np.ndarray:
 
 def _sample(examples: DataFrame, rule: LanguageRule) -> DataFrame:
     """At most `sample_rows` distinct texts of each language, thinned out before any shuffle."""
-    sizes = materialize(examples.groupBy("lang").count())
+    distinct_texts = F.approx_count_distinct("text").alias("count")
+    sizes = materialize(examples.groupBy("lang").agg(distinct_texts))
     if sizes.count() > rule.max_languages:
         raise ValueError(f"The column lang has over max_languages={rule.max_languages} values.")
     draw = F.xxhash64("text") / 2.0**64 + 0.5

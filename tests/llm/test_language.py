@@ -52,6 +52,12 @@ def test_each_script_of_a_language_gets_a_centroid(spark, examples):
     assert several.nearest(text)[1] > single.nearest(text)[1] + 0.15
 
 
+def test_a_language_of_nothing_but_copies_is_learned(spark):
+    copies = [(number, prose(number % 5), f"l{number % 5}") for number in range(1_000)]
+    model = fit_languages(documents(copies), LanguageRule(sample_rows=2))
+    assert model.languages == ["l0", "l1", "l2", "l3", "l4"]
+
+
 def test_odd_rows_and_rejection(spark, examples):
     unknown = [(-1, invented("αβγδε", 1)), (-2, "12 + ² = ½ _"), (-3, "?!", "cc")]
     result = identify_languages(documents([*examples, *unknown, *odd_rows()])).collect()
