@@ -1,6 +1,6 @@
 """Operators that turn a crawl into training data for language models.
 
-Most take a frame of documents with the columns `doc_id` and `text`. Unless an operator says
+Most take a frame of documents with an integer `doc_id` and a `text`. Unless an operator says
 otherwise it reads only the columns that it names, so others do no harm whatever they are called.
 Texts are always processed whole, and an empty input gives an empty result.
 

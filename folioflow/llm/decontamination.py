@@ -48,11 +48,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     The columns are `doc_id`, `doc_key`, `item_id`, the item's `matched_words`, their `coverage` of
     the item, and `changed_slots`, which is zero for a plain copy. Case, spacing and punctuation do
-    not matter. Null and wordless texts match nothing. Repeated rows on either side count once.
-    Long texts are searched whole, other columns are ignored, and an empty side gives no rows.
+    not matter. Null and wordless texts match nothing. Repeated rows count once, and items with the
+    same text are one item under their smallest id. Long texts are searched whole, other columns are
+    ignored, and an empty side gives no rows.
     """
     item_key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_key")
-    items = canonicalize(benchmark.select("item_id", "text").distinct(), item_key)
+    items = canonicalize(benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")), item_key)
     items = materialize(items.where(F.size("words") >= rule.min_item_words))
     windows = Windows.covering(items, rule.window_words)
     index = materialize(_item_windows(items, windows, rule))

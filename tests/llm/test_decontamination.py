@@ -62,9 +62,9 @@ def rows():
 def test_leaks_are_flagged_and_lookalikes_are_not(spark, rows):
     leaks, clean = rows
     flagged = flag_contaminated(documents([*leaks, *clean]), benchmark())
-    expected = [(doc_id, True, item, changed) for doc_id, (_, item, changed) in enumerate(LEAKS)]
-    expected += [(doc_id, False, None, 0) for doc_id, _ in clean]
-    shown = flagged.select("doc_id", "contaminated", "item_id", "changed_slots")
+    expected = [(doc_id, True, 1, item, changed) for doc_id, (_, item, changed) in enumerate(LEAKS)]
+    expected += [(doc_id, False, 0, None, 0) for doc_id, _ in clean]
+    shown = flagged.select("doc_id", "contaminated", "n_items", "item_id", "changed_slots")
     assert_same_rows(rows_of(shown), expected)
 
 
