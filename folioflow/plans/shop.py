@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.concurrency import concurrently
 from folioflow.functions.clock import DAY, floor_time, utc_date
 from folioflow.jobs.alerts import refresh_alerts
 from folioflow.jobs.warehouse import LOGISTICS_FACTS, PRODUCT_FACTS, load_warehouse
@@ -27,8 +28,11 @@ def land_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "landing")
     log = stream_table(spark, data_dir, "shop_log")
     await_all(start_landing(log, f"{work}/archive", f"{work}/live", f"{work}/progress"))
-    archived = with_byte_order_marks(read_archive(spark, f"{work}/archive"))
-    live = with_byte_order_marks(read_feed(spark, f"{work}/live"))
+    archived, live = concurrently(
+        spark,
+        lambda: with_byte_order_marks(read_archive(spark, f"{work}/archive")),
+        lambda: with_byte_order_marks(read_feed(spark, f"{work}/live")),
+    )
     counts = (
         F.count("*").alias("lines"),
         F.count_distinct("line").alias("distinct_lines"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioflow.concurrency import concurrently
-from folioflow.operators.frames import among_values_of
+from folioflow.operators.frames import among_values_of, shuffle_tasks
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.operators.search.index import SearchIndex, field_statistics, postings_of
 from folioflow.sources.rules import TextRules
@@ -50,7 +50,9 @@ class IndexStore:
         """Replace the index by that of these documents, which may carry a `message_id`."""
         if "message_id" not in documents.columns:
             documents = documents.withColumn("message_id", F.lit(None).cast("bigint"))
-        self._write(analyze_fields(documents.repartitionByRange("id"), rules, "message_id"))
+        # A stated number of ranges keeps Spark from merging those that are small but costly.
+        by_id = documents.repartitionByRange(shuffle_tasks(documents), "id")
+        self._write(analyze_fields(by_id, rules, "message_id"))
 
     @temporary_stages()
     def update(self, documents: DataFrame, rules: TextRules) -> None:

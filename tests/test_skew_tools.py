@@ -89,6 +89,13 @@ def test_a_state_machine_equals_a_loop(rows, block_size):
     assert_same_rows(rows_of(traced), expected)
 
 
+def test_a_state_machine_does_not_copy_its_states_for_every_row(spark):
+    """Doing so for this many rows would take minutes."""
+    rows = spark.range(200_000).selectExpr("0 AS key", "id AS number")
+    traced = Sequences(["key"], ["number"]).run_machine(rows, lambda state, _: (state + 1) % 7, 7)
+    assert traced.where("state = number % 7").count() == 200_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_spreads_hot_and_null_keys(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END")
