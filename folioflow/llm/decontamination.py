@@ -105,7 +105,7 @@ def flag_contaminated(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of `docs`, with all their columns, that hold no item of the benchmark."""
-    return drop_documents(docs, materialize(find_leaks(docs, benchmark, rule).select("doc_key")))
+    return drop_documents(docs, find_leaks(docs, benchmark, rule))
 
 
 def _item_windows(items: DataFrame, windows: Windows, rule: LeakRule) -> DataFrame:

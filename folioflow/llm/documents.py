@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.operators.ranking import first_per_key
+from folioflow.sources.workspace import materialize
+
+# Not shuffling all texts is worth a larger broadcast than Spark would choose. A key has 16 bytes.
+BROADCAST_KEYS = 1_000_000
 
 
 def document_key() -> Column:
@@ -26,21 +30,22 @@ def text_bytes(column: str = "text") -> Column:
     return whole_text(column).cast("binary")
 
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_key` is not among `unwanted`."""
-    return _keyed(docs).join(unwanted.select("doc_key"), "doc_key", "left_anti").select("row.*")
+def drop_documents(
+    docs: DataFrame, unwanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `doc_key` is not among `unwanted`.
 
+    Up to `broadcast_keys` keys are sent to the documents. With more, the texts are shuffled.
+    """
+    keys = materialize(unwanted.select("doc_key"))
+    join = "broadcast" if keys.count() <= broadcast_keys else "merge"
+    return _keyed(docs).join(keys.hint(join), "doc_key", "left_anti").select("row.*")
 
-def keep_documents_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `doc_key` among `wanted`.
 
-    `wanted` has the `count` of rows with that key, so texts are sorted only if any is repeated.
-    """
-    rows = _keyed(docs)
-    if not wanted.where("count > 1").isEmpty():
-        order = [F.xxhash64(F.to_json(F.col("row").dropFields("text")))]
-        rows = first_per_key(rows, ["doc_key"], order)
-    return rows.join(wanted.select("doc_key"), "doc_key", "left_semi").select("row.*")
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One of the rows that have the same id and text; the hash of their other columns picks it."""
+    order = [F.xxhash64(F.to_json(F.col("row").dropFields("text")))]
+    return first_per_key(_keyed(docs), ["doc_key"], order).select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

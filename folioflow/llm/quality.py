@@ -114,8 +114,7 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    rejected = judge_quality(docs, labels, rule).where("NOT kept")
-    return drop_documents(docs, materialize(rejected.select("doc_key")))
+    return drop_documents(docs, judge_quality(docs, labels, rule).where("NOT kept"))
 
 
 def calibrate_threshold(labelled: DataFrame, default: float) -> float:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from folioflow.llm.batches import per_row
 from folioflow.llm.components import component_roots
-from folioflow.llm.documents import document_key, keep_documents_once, text_bytes
+from folioflow.llm.documents import document_key, drop_documents, one_row_each, text_bytes
 from folioflow.llm.trie_join import BITS, TrieJoin
 from folioflow.operators.joins import lookup
 from folioflow.sources.workspace import materialize
@@ -66,10 +66,11 @@ def drop_near_duplicates(
 
     Null ids come last, and the hash of the text decides between equal ids.
     """
-    ranked = F.struct(F.isnull("doc_key.doc_id").alias("unnumbered"), "doc_key", "count")
-    members = _members(docs, shingle_words, join).groupBy("group", "doc_key").count()
-    leaders = members.groupBy("group").agg(F.min(ranked).alias("leader"))
-    return keep_documents_once(docs, materialize(leaders.select("leader.*")))
+    rank = F.struct(F.isnull("doc_key.doc_id"), "doc_key")
+    keys = materialize(_members(docs, shingle_words, join).groupBy("group", "doc_key").count())
+    leaders = keys.groupBy("group").agg(F.min_by("doc_key", rank).alias("doc_key"))
+    kept = drop_documents(docs, keys.join(leaders, "doc_key", "left_anti"))
+    return kept if keys.where("count > 1").isEmpty() else one_row_each(kept)
 
 
 def _members(docs: DataFrame, shingle_words: int, join: TrieJoin) -> DataFrame:
