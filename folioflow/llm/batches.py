@@ -4,17 +4,33 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limits on Arrow batches, unless its user has set them.
+
+    A task holds several copies of a batch outside the heap, and texts fill Spark's usual 64 MB.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that calls `function` with each row's values and has the type `returns`.
 
     Values are converted a row at a time, so a batch of texts is never held as Python objects.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.llm.batches import use_small_batches
 from folioflow.llm.documents import whole_text
 from folioflow.llm.vocabulary import Vocabulary, encode_word
 from folioflow.operators.frames import shuffle_tasks
@@ -54,6 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, plan: WordShuffle = WordShuf
     Null and empty texts have no ids. Rows with null or repeated ids are encoded like any other.
     Long texts and words are encoded whole, other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     id_type = np.min_scalar_type(max(vocabulary.ranks.values()))
     word_ids = partial(_encode_distinct_words, context.broadcast(vocabulary.ranks), id_type)
@@ -79,6 +81,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The ids are joined to the table of token bytes. That table is as large as the vocabulary, so it
     is broadcast and the tokens stay in order. Null ids, or one the table lacks, give null.
     """
+    use_small_batches(encoded.sparkSession)
     ids, tokens = list(vocabulary.ranks.values()), list(vocabulary.ranks)
     table = pa.record_batch({"id": pa.array(ids, pa.int32()), "bytes": tokens})
     shared = encoded.sparkSession.sparkContext.broadcast(table)
