@@ -11,20 +11,22 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-FEATURES = 2**22
+# Weights that have fallen to zero mostly stay there, and are tried again only this often.
+_FULL_SWEEP_EVERY = 5
 
 
 @dataclass(frozen=True)
 class Training:
     """How each link is fitted.
 
-    Of the features that are more common among positive rows, the `candidates` with the highest
-    G-statistic are kept, if that is `min_evidence` at least. Their weights are found in `sweeps`
-    passes of coordinate descent under the penalties `l1` and `l2`.
+    Of the features that multiply the odds of a positive row by over `min_odds_ratio`, the
+    `candidates` with the highest G-statistic are kept, if that is `min_evidence` at least. Their
+    weights are found in `sweeps` passes of coordinate descent under the penalties `l1` and `l2`.
     """
 
     folds: int = 4
     candidates: int = 1_000
+    min_odds_ratio: float = 4.0
     min_evidence: float = 12.0
     l1: float = 0.1
     l2: float = 0.003
@@ -32,17 +34,30 @@ class Training:
 
 
 class Rows(NamedTuple):
-    """Rows of binary features, as the row and the feature of each one that is present."""
+    """Rows of binary features, inverted: for each of the sorted `features`, a run of `row`s."""
 
     count: int
+    features: np.ndarray
+    starts: np.ndarray  # of each run, and then the end of the last
     row: np.ndarray
-    feature: np.ndarray
 
     @classmethod
     def of(cls, features: Sequence[np.ndarray]) -> Self:
         """The rows that have these distinct features."""
-        row = np.repeat(np.arange(len(features), dtype=np.int32), list(map(len, features)))
-        return cls(len(features), row, np.concatenate([np.empty(0, np.int32), *features]))
+        keyed = [each.astype(np.int64) << 32 | row for row, each in enumerate(features)]
+        pairs = np.sort(np.concatenate([np.empty(0, np.int64), *keyed]))
+        feature = (pairs >> 32).astype(np.int32)
+        starts = np.flatnonzero(np.diff(feature, prepend=-1, append=-2))
+        return cls(len(features), feature[starts[:-1]], starts, pairs.astype(np.int32))
+
+    def having(self, features: np.ndarray) -> list[np.ndarray]:
+        """For each of these features, the rows that have it."""
+        first, end = (self.features.searchsorted(features, side) for side in ("left", "right"))
+        return [self.row[a:b] for a, b in zip(self.starts[first], self.starts[end])]
+
+    def counts_among(self, chosen: np.ndarray) -> np.ndarray:
+        """For each of `features`, how many of the chosen rows have it."""
+        return np.add.reduceat(chosen.take(self.row), self.starts[:-1], dtype=np.int32)
 
 
 class Link(NamedTuple):
@@ -55,10 +70,10 @@ class Link(NamedTuple):
 
     def predict(self, rows: Rows, earlier: np.ndarray) -> np.ndarray:
         """The probability of each row, given its probabilities from the earlier links."""
-        used = np.isin(rows.feature, self.features, kind="table")
-        weights = self.weights[np.searchsorted(self.features, rows.feature[used])]
-        evidence = np.bincount(rows.row[used], weights, rows.count)
-        return _sigmoid(self.bias + evidence + earlier @ self.earlier_weights)
+        log_odds = self.bias + earlier @ self.earlier_weights
+        for members, weight in zip(rows.having(self.features), self.weights):
+            log_odds[members] += weight
+        return _sigmoid(log_odds)
 
 
 @dataclass(frozen=True)
@@ -105,24 +120,22 @@ def _fit_link(
     features = _telling_features(rows, positive & (weights > 0), weights > 0, training)
     if not weights[positive].any():
         return Link(features, np.zeros(len(features)), -np.inf, np.zeros(earlier.shape[1]))
-    used = np.flatnonzero(np.isin(rows.feature, features, kind="table"))
-    used = used[np.argsort(rows.feature[used], kind="stable")]
-    members = np.split(rows.row[used], np.searchsorted(rows.feature[used], features))[1:]
     everyone = slice(None)
-    columns = [(everyone, 1.0), *((each, 1.0) for each in members)]
+    columns = [(everyone, 1.0), *((each, 1.0) for each in rows.having(features))]
     columns += [(everyone, probabilities) for probabilities in earlier.T]
     fitted = _coordinate_descent(columns, positive, weights, training)
-    return Link(features, fitted[1 : 1 + len(features)], fitted[0], fitted[1 + len(features) :])
+    (bias,), own, earlier_weights = np.split(fitted, [1, 1 + len(features)])
+    return Link(features[own != 0], own[own != 0], bias, earlier_weights)
 
 
 def _telling_features(
     rows: Rows, positive: np.ndarray, known: np.ndarray, training: Training
 ) -> np.ndarray:
     """The sorted features whose presence speaks most for the positive class."""
-    seen, hits = np.unique(rows.feature[positive[rows.row]], return_counts=True)
-    total = np.bincount(rows.feature[known[rows.row]], minlength=FEATURES)[seen]
+    hits, total = rows.counts_among(positive), rows.counts_among(known)
     usual = positive.sum() / max(known.sum(), 1)
-    seen, hits, total = (values[hits > usual * total] for values in (seen, hits, total))
+    telling = hits * (1 - usual) > training.min_odds_ratio * (total - hits) * usual
+    seen, hits, total = rows.features[telling], hits[telling], total[telling]
     misses = total - hits
     evidence = 2 * (
         hits * np.log(hits / (total * usual))
@@ -139,8 +152,9 @@ def _coordinate_descent(
     fitted = np.zeros(len(columns))
     fitted[0] = np.log((weights[positive].sum() + 0.5) / (weights[~positive].sum() + 0.5))
     log_odds = np.full(len(positive), fitted[0])
-    for _ in range(training.sweeps):
-        for at, (members, values) in enumerate(columns):
+    for sweep in range(training.sweeps):
+        for at in np.flatnonzero(fitted) if sweep % _FULL_SWEEP_EVERY else range(len(columns)):
+            members, values = columns[at]
             l1, l2 = (training.l1, training.l2) if at else (0.0, 1e-9)
             probability, weighted = _sigmoid(log_odds[members]), weights[members] * values
             slope = weighted @ (probability - positive[members]) + l2 * fitted[at]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.text import any_of, regex
 from folioflow.llm.batches import per_row
-from folioflow.llm.classifier_chain import FEATURES, Chain, Rows, Training
+from folioflow.llm.classifier_chain import Chain, Rows, Training
 from folioflow.llm.documents import text_bytes, whole_text
 from folioflow.sources.workspace import materialize
 
@@ -25,13 +25,14 @@ from folioflow.sources.workspace import materialize
 CATEGORY_SEEDS = {
     "insult": "clown dumb fool idiot imbecile jerk loser moron pathetic stupid".split(),
     "degradation": "disgusting filth garbage parasite scum subhuman trash vermin worthless".split(),
-    "threat": "destroy die hurt kill murder shoot stab strangle".split(),
+    "threat": "destroy hurt kill murder shoot slaughter strangle torture".split(),
 }
 
 SAMPLE_ROWS = 20_000
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 5
+_FEATURES = 2**22
 _ROWS_PER_STEP = 1_000
 
 
@@ -40,7 +41,7 @@ def word_features(text: bytes) -> np.ndarray:
     words = set(_WORD.findall(text.decode(errors="replace").lower()))
     words.update([word[:_STEM_LETTERS] for word in words])
     hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words))
-    features = np.sort(hashes % FEATURES).astype(np.int32)
+    features = np.sort(hashes % _FEATURES).astype(np.int32)
     return features[np.diff(features, prepend=-1) > 0]
 
 
