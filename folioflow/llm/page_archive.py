@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.functions.values import bind
 from folioflow.llm.documents import text_bytes
 from folioflow.llm.warc import ARCHIVE_BYTES, CHUNK_BYTES, write_archives
 from folioflow.operators.frames import evaluate_once
@@ -66,11 +67,9 @@ def archive_pages(
     )
     if not listing.groupBy("record_id").count().where("count > 1").isEmpty():
         decided = first_per_key(decided, ["record_id"], ["page_id"])
-    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    chunks = (
-        evaluate_once(decided, headers=_headers(captured_at or datetime.now(UTC)))
-        .select("*", F.posexplode(starts).alias("chunk_no", "start"))
-        .withColumn("data", F.substring("payload", F.col("start"), chunk_bytes))
+    parts = bind(F.col("payload"), lambda payload: _cut(payload, chunk_bytes))
+    chunks = evaluate_once(decided, headers=_headers(captured_at or datetime.now(UTC))).select(
+        "record_id", "headers", "http_head", F.posexplode(parts).alias("chunk_no", "data")
     )
     return write_archives(chunks, folder, archive_bytes, in_order=True)
 
@@ -113,6 +112,12 @@ def _originals(listing: DataFrame) -> DataFrame:
     )
 
 
+def _cut(payload: Column, chunk_bytes: int) -> Column:
+    """A payload's chunks. Cut only after the explode, it would be copied whole into every row."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
+    return F.transform(starts, lambda start: F.substring(payload, start, chunk_bytes))
+
+
 def _record_id() -> Column:
     """A version 8 UUID made from the row, so that a task which runs again gives the same ids."""
     digits = F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256)

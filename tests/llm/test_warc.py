@@ -136,6 +136,14 @@ def test_a_large_record_is_never_held_whole(tmp_path):
     assert sizes[-1] == len(piece) * count > 20 * peak
 
 
+def test_a_page_of_thousands_of_chunks(spark, tmp_path):
+    html = "repeat('<p>é</p>', id * 3000000) AS html"
+    pages = spark.range(1, 2).selectExpr("id AS page_id", "'' AS url", html)
+    found = archived_pages(read_archives(archive_pages(pages, str(tmp_path), chunk_bytes=8_192)))
+    payload = "<p>é</p>".encode() * 3_000_000
+    assert rows_of(found.drop("url")) == [(1, len(payload), digest(payload), "response", None)]
+
+
 def test_records_of_other_writers():
     ((chunk, progress),) = read_records(io.BytesIO(FOREIGN), 100)
     assert (chunk.record_id, chunk.data, progress.intact) == ("<urn:x:1>", b"hello", False)
