@@ -8,7 +8,7 @@ language of the centroid with the highest cosine, and is rejected if it lies unu
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, reduce
 from typing import Self
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from folioflow.llm.batches import per_row
 from folioflow.llm.documents import text_bytes
+from folioflow.llm.pieces import pieces_of
 from folioflow.operators.joins import lookup
 from folioflow.operators.ranking import top_per_key
 from folioflow.sources.workspace import materialize
@@ -64,15 +65,7 @@ class Vectorizer:
 
     def counts(self, text: bytes) -> SparseVector:
         """The buckets of the text's n-grams and how often each occurs; none without a letter."""
-        padded = f" {text.decode(errors='replace').lower()} "
-        points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-        letters = self.is_letter[points]
-        after_letter = np.concatenate([[letters.any()], letters[:-1]])
-        characters = np.where(letters, points, ord(" "))[letters | after_letter]
-        grams = [characters * _GOLDEN_RATIO]
-        for size in range(1, self.gram_chars):
-            grams.append((grams[-1][:-1] + characters[size:]) * _GOLDEN_RATIO)
-        return np.unique(np.concatenate(grams) >> (32 - _HASH_BITS), return_counts=True)
+        return reduce(_added, (np.unique(part, return_counts=True) for part in self._buckets(text)))
 
     def vector(self, text: bytes) -> SparseVector:
         """The buckets with their TF-IDF weights, whose squares add up to one."""
@@ -98,6 +91,23 @@ class Vectorizer:
         documents[buckets.to_numpy()] += totals.to_numpy()
         return replace(self, idf=1 + np.log(documents[-1] / documents[:-1]))
 
+    def _buckets(self, text: bytes) -> Iterator[np.ndarray]:
+        """For each piece of the text, the buckets of the n-grams that end in it."""
+        before = np.empty(0, np.uint32)
+        for piece in pieces_of(text):
+            padded = f" {piece.decode(errors='replace').lower()} "
+            points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+            letters = self.is_letter[points]
+            after_letter = np.concatenate([[not len(before) and letters.any()], letters[:-1]])
+            own = np.where(letters, points, ord(" "))[letters | after_letter]
+            characters = np.concatenate([before, own])
+            grams = [characters * _GOLDEN_RATIO]
+            for reach in range(1, self.gram_chars):
+                grams.append((grams[-1][:-1] + characters[reach:]) * _GOLDEN_RATIO)
+            new = [each[max(len(before) - reach, 0) :] for reach, each in enumerate(grams)]
+            yield np.concatenate(new) >> (32 - _HASH_BITS)
+            before = characters[-self.gram_chars :]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -169,6 +179,11 @@ def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
+def _added(first: SparseVector, second: SparseVector) -> SparseVector:
+    totals = np.bincount(*map(np.concatenate, zip(first, second)))
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
 def _sample(examples: DataFrame, rule: LanguageRule) -> DataFrame:
     """At most `sample_rows` distinct texts of each language, thinned out before any shuffle."""
     distinct_texts = F.approx_count_distinct("text").alias("count")

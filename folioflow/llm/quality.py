@@ -6,7 +6,6 @@ which a document goes is calibrated on all labelled ones.
 """
 
 import string
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from folioflow.llm.batches import per_row
 from folioflow.llm.documents import document_key, drop_documents, text_bytes
 from folioflow.llm.isolation_forest import IsolationForest
+from folioflow.llm.pieces import pieces_of, words_of
 from folioflow.sources.workspace import materialize
 
 # What each statistic counts, as bytes of UTF-8. In that, 0x80 to 0xBF start no character.
@@ -69,9 +69,10 @@ class QualityRule:
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
     """The `STATISTICS` of a text. ASCII white space parts words; blank lines do not count."""
-    words = text.split()
+    words = _word_numbers(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    characters = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    pieces = (np.frombuffer(piece, np.uint8) for piece in pieces_of(text))
+    characters = _IN_CLASS @ sum(np.bincount(piece, minlength=256) for piece in pieces)
     repeated_lines = len(lines) - len(set(lines))
     return len(words), _repeated_words(words), len(lines), repeated_lines, *characters.tolist()
 
@@ -134,14 +135,23 @@ def calibrate_threshold(labelled: DataFrame, default: float) -> float:
     return float(best[len(best) // 2] / _SCORE_STEPS)
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _word_numbers(text: bytes) -> np.ndarray:
+    """For each word, the position at which it stands first."""
+    first_seen: dict[bytes, int] = {}
+    return np.fromiter(map(first_seen.setdefault, words_of(text), range(len(text))), np.int64)
+
+
+def _repeated_words(words: np.ndarray) -> int:
     """How many words lie in a run of three that stands in the text more than once."""
-    runs = list(zip(words, words[1:], words[2:]))
-    counts = Counter(runs)
-    if len(counts) == len(runs):
-        return 0
-    repeated = np.fromiter(map(counts.get, runs), np.int64, len(runs)) > 1
-    return int(np.count_nonzero(np.convolve(repeated, [1, 1, 1])))
+    pairs, thirds = words[:-2] << 32 | words[1:-1], words[2:]
+    starts = np.lexsort((thirds, pairs))
+    pairs, thirds = pairs[starts], thirds[starts]
+    equals_next = (pairs[:-1] == pairs[1:]) & (thirds[:-1] == thirds[1:])
+    repeated = np.concatenate([starts[:-1][equals_next], starts[1:][equals_next]])
+    covered = np.zeros(len(words), bool)
+    for offset in range(3):
+        covered[repeated + offset] = True
+    return int(np.count_nonzero(covered))
 
 
 def _shares() -> Column:

@@ -1,7 +1,8 @@
 """Near-duplicate documents, found by the Hamming distance of their SimHash fingerprints."""
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from xxhash import xxh64_intdigest
 from folioflow.llm.batches import per_row
 from folioflow.llm.components import component_roots
 from folioflow.llm.documents import document_key, drop_documents, one_row_each, text_bytes
+from folioflow.llm.pieces import words_of
 from folioflow.llm.trie_join import BITS, TrieJoin
 from folioflow.operators.joins import lookup
 from folioflow.sources.workspace import materialize
@@ -26,9 +28,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are parted by ASCII white space and have A-Z in lower case. Repeated shingles all count.
     A text with too few words is one shingle, and a text with none has the fingerprint zero.
     """
-    words = text.lower().split()
-    size = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    shingles = _shingles(words_of(text.lower()), shingle_words)
     hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     votes, total = np.zeros(BITS, np.int64), 0
     while len(step := np.fromiter(islice(hashes, _SHINGLES_PER_STEP), "<u8")):
@@ -73,6 +73,12 @@ def drop_near_duplicates(
     return kept if keys.where("count > 1").isEmpty() else one_row_each(kept)
 
 
+def _shingles(words: Iterator[bytes], size: int) -> Iterator[bytes]:
+    opening = list(islice(words, size))
+    copies = tee(chain(opening, words), len(opening))
+    return map(b" ".join, zip(*(islice(copy, skip, None) for skip, copy in enumerate(copies))))
+
+
 def _members(docs: DataFrame, shingle_words: int, join: TrieJoin) -> DataFrame:
     """Each row's fingerprint and `group`. Copies share one leaf of the trie, however many."""
     simhash = per_row(partial(fingerprint, shingle_words=shingle_words), "BIGINT")

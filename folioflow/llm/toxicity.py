@@ -19,6 +19,7 @@ from folioflow.functions.text import any_of, regex
 from folioflow.llm.batches import per_row
 from folioflow.llm.classifier_chain import Chain, Rows, Training
 from folioflow.llm.documents import text_bytes, whole_text
+from folioflow.llm.pieces import pieces_of
 from folioflow.sources.workspace import materialize
 
 # Everyday English words that hint at what kind of toxicity a toxic text holds.
@@ -38,7 +39,9 @@ _ROWS_PER_STEP = 1_000
 
 def word_features(text: bytes) -> np.ndarray:
     """The distinct hashes of the text's lower-case words and of their first five letters."""
-    words = set(_WORD.findall(text.decode(errors="replace").lower()))
+    words = set()
+    for piece in pieces_of(text):
+        words.update(_WORD.findall(piece.decode(errors="replace").lower()))
     words.update([word[:_STEM_LETTERS] for word in words])
     hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words))
     features = np.sort(hashes % _FEATURES).astype(np.int32)
