@@ -19,7 +19,8 @@ from folioflow.operators.ranking import first_per_key
 from folioflow.sources.workspace import materialize
 
 # Words consist of ASCII letters and digits and all that is not ASCII. Only A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Written as the three ranges that part words, the same class is over ten times slower on Java 17.
+WORD = r"[a-z0-9\P{ASCII}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

@@ -39,6 +39,7 @@ def test_every_place_of_a_base_phrase_counts(spark):
         for length in [*range(12), 300, 1_500] * 3
     ]
     texts += ["x " * before + "general public license" for before in range(252, 258)]
+    texts += [f"mit{chr(point)}license" for point in range(0x82)]
     rows = [*enumerate(texts), *odd_rows(), (-1, prose("long", 100_000) + " MIT License")]
     found = rows_of(scan_licenses(documents(rows)))
     assert_same_rows([row[:6] for row in found], [plain_scan(*row) for row in set(rows)])
