@@ -9,8 +9,9 @@ NUMBER, UNIT, NAME = PLACEHOLDERS = ("<number>", "<unit>", "<name>")
 
 # Scripts that are written without spaces, in which every character is taken as a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^0-9{_UNSPACED}]]"
-_WORD = rf"{_LETTER}+|[0-9]+(?:[.,/:][0-9]+){{0,5}}|[{_UNSPACED}%$€£¥°]"
+# Java 17 is slow on classes of many ranges, so these have two at most and try ASCII letters first.
+_LETTER = rf"[\p{{Alpha}}[\P{{ASCII}}&&[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]]"
+_WORD = rf"{_LETTER}+|[0-9]+(?:[.,/:][0-9]+){{0,5}}|[{_UNSPACED}]|[%$€£¥°]"
 
 # Numbers that are written out.
 NUMBER_WORDS = """

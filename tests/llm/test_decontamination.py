@@ -7,6 +7,7 @@ import pytest
 
 from folioflow.llm import queries
 from folioflow.llm.decontamination import LeakRule, decontaminate, flag_contaminated
+from folioflow.llm.placeholders import canonicalize
 from folioflow.llm.tables import SCHEMAS
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support.build import frame
@@ -59,6 +60,13 @@ def rows():
     return leaks, [*enumerate(map(embedded, CLEAN), 100), *odd_rows()]
 
 
+def test_words_and_their_placeholders(spark):
+    docs = documents([(1, "The Zoë's 1,200.5km—€3 x² cafe\u0301_a1b 漢字かな. 𐐨𐐩 😀")])
+    ((_, words, template),) = rows_of(canonicalize(docs, docs.doc_id))
+    assert words == "the zoë s 1,200.5 km € 3 x² cafe\u0301 a 1 b 漢 字 か な 𐐨𐐩".split()
+    assert template[:8] == "the <name> s <number> <unit> <unit> <number> x²".split()
+
+
 def test_leaks_are_flagged_and_lookalikes_are_not(spark, rows):
     leaks, clean = rows
     flagged = flag_contaminated(documents([*leaks, *clean]), benchmark())
