@@ -81,16 +81,16 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     `url`. Size and digest are those of the bytes that were read; for a revisit, those of its
     response, whose page id is `refers_to`. They are null if that response is not in the table.
     """
-    field = F.col("headers")
     records = materialize(
         chunks.where("is_last").select(
-            field[PAGE_ID_FIELD].try_cast("long").alias("page_id"),
+            _field(PAGE_ID_FIELD).try_cast("long").alias("page_id"),
             "payload_bytes",
             "payload_digest",
-            field["WARC-Type"].alias("record_type"),
+            _field("WARC-Type").alias("record_type"),
             F.lit(None).cast("long").alias("refers_to"),
-            field["WARC-Target-URI"].alias("url"),
-            F.coalesce(field["WARC-Refers-To"], "record_id").alias("response_id"),
+            _field("WARC-Target-URI").alias("url"),
+            F.coalesce(_field("WARC-Refers-To"), "record_id").alias("response_id"),
+            F.xxhash64("record_id").alias("record_hash"),
         )
     )
     responses = records.where("record_type = 'response'")
@@ -98,7 +98,14 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         "response_id", "payload_bytes", "payload_digest", "page_id AS refers_to"
     )
     revisits = records.where("record_type = 'revisit'").drop(*payloads.columns[1:])
-    return responses.unionByName(revisits.join(payloads, "response_id", "left")).drop("response_id")
+    resolved = lookup(revisits, payloads, ["response_id"], spread_by="record_hash")
+    return responses.unionByName(resolved).drop("response_id", "record_hash")
+
+
+def _field(name: str) -> Column:
+    """The value of a WARC field, in whatever case its writer spelled the name."""
+    named = F.map_filter("headers", lambda key, _: F.lower(key) == name.lower())
+    return F.get(F.map_values(named), 0)
 
 
 def _originals(listing: DataFrame) -> DataFrame:

@@ -150,6 +150,15 @@ def test_records_of_other_writers():
     assert (chunk.headers["X-Folded"], chunk.headers["X-Twice"]) == ("a b", "1\n2")
 
 
+def test_revisits_of_other_writers_find_their_response(spark, tmp_path):
+    revisit = b"WARC/1.0\r\nWARC-TYPE: revisit\r\nwarc-refers-to: %s\r\ncontent-length: 0\r\n\r\n"
+    records = [FOREIGN.replace(b"resource", b"response"), revisit % b"<urn:x:1>", revisit % b"<?>"]
+    (tmp_path / "other.warc").write_bytes(b"".join(records))
+    found = archived_pages(read_archives(list_archives(spark, str(tmp_path))))
+    expected = [("response", 5), ("revisit", 5), ("revisit", None)]
+    assert_same_rows(rows_of(found.select("record_type", "payload_bytes")), expected)
+
+
 @pytest.mark.parametrize("damaged", [FOREIGN[:-6], FOREIGN[:40], b"<html>" + FOREIGN])
 def test_damaged_archives_are_an_error(damaged):
     with pytest.raises(ValueError):
