@@ -12,7 +12,7 @@ from folioflow.session import get_session
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[*]",
+        "local[*,2]",  # a failed task runs once more, as it would on a cluster
         {
             "spark.driver.memory": "6g",
             # Tests run much code on few rows, which the JVM's optimizing compiler only slows down.
