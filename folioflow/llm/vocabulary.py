@@ -3,22 +3,19 @@
 import base64
 import heapq
 import os
-import sys
-import unicodedata
 from dataclasses import dataclass
-from functools import cache
-from itertools import groupby
 from pathlib import Path
 from typing import Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # The pattern that cuts a text into words for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_JAVA_17_UNICODE = "13.0"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -41,22 +38,17 @@ class Vocabulary:
     def java_pattern(self, spark: SparkSession) -> str:
         """The split pattern for Spark, whose JVM may not know the newest letters and digits."""
         pattern = f"(?U){self.split_pattern}"
-        for category in "LN":
-            known = rf"\p{{{category}}}"
-            if newer := _unknown_to_jvm(spark, category):
-                pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{newer}]]]")
+        for category in (r"\p{L}", r"\p{N}"):
+            newer = _newer_than_java(spark, category)
+            pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{newer}]]]")
         return pattern
 
 
-@cache
-def _unknown_to_jvm(spark: SparkSession, category: str) -> str:
-    """The ranges of a pattern for the characters that only Python puts in a Unicode category."""
-    candidates = filter(str.isalnum, map(chr, range(sys.maxunicode + 1)))
-    members = "".join(each for each in candidates if unicodedata.category(each)[0] == category)
-    unmatched = F.regexp_replace(F.lit(members), rf"\p{{{category}}}+", "").alias("unmatched")
-    points = map(ord, spark.range(1, numPartitions=1).select(unmatched).first()[0])
-    runs = (list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0]))
-    return "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs)
+def _newer_than_java(spark: SparkSession, category: str) -> str:
+    """The ranges that a category has gained since Java 17, by the ICU library that Spark ships."""
+    added = spark._jvm.com.ibm.icu.text.UnicodeSet(rf"[{category}-\p{{Age={_JAVA_17_UNICODE}}}]")
+    ranges = range(added.getRangeCount())
+    return "".join(f"{chr(added.getRangeStart(at))}-{chr(added.getRangeEnd(at))}" for at in ranges)
 
 
 def encode_word(ranks: dict[bytes, int], word: bytes) -> list[int]:

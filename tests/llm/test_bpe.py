@@ -5,8 +5,10 @@ import struct
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from folioflow.llm import bpe, queries
 from folioflow.llm.vocabulary import Vocabulary, encode_word
@@ -40,6 +42,18 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary, tiktoken_id
     assert_same_rows(rows_of(result), expected)
 
 
+def test_letters_and_digits_of_every_script_are_split_like_tiktoken(spark, vocabulary):
+    scripts = "".join(map(chr, [*range(0x21, 0xD800), *range(0xE000, 0x33000)]))
+    for category in (r"\p{L}", r"\p{N}"):
+        matcher = tiktoken.Encoding(
+            "own", pat_str=category, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
+        pattern = Vocabulary(vocabulary.ranks, category).java_pattern(spark)
+        matches = F.array_join(F.regexp_extract_all("text", F.lit(pattern), 0), "")
+        found = documents([(1, scripts)]).select(matches).first()[0]
+        assert not set(found) ^ set(matcher.decode(matcher.encode_ordinary(scripts)))
+
+
 def test_blocks_are_not_shuffled(spark, vocabulary, capsys):
     bpe.encode(documents([(1, prose(1))]), vocabulary).explain()
     (scan,) = (line for line in capsys.readouterr().out.splitlines() if "numbers:binary" in line)
