Count n-grams with less CPU in language_predictions

Symptom: language_predictions took 264 CPU seconds per GB over 0.51 GB, 230 of them in Python.
Evidence: The prediction stage took 81 task seconds and the document frequency stage 48. Both spend most of that turning a text into n-gram counts: several passes to lower and classify its characters, then a 32-bit comparison sort, although frequencies need no counts at all.
Fix: Lower and classify characters with one table lookup, only mark which n-grams are present for the frequencies, and count them for scoring with NumPy's 16-bit radix sort. N-grams, weights and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 474 -> 344 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2711 -> 1332 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 24.26 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 313 -> 270 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -8,7 +8,7 @@ language of the centroid with the highest cosine, and is rejected if it lies unu
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -27,7 +27,10 @@ UNDETERMINED = "und"
 
 _HASH_BITS = 16
 _BUCKETS = 2**_HASH_BITS
+_BUCKET_TYPE = np.min_scalar_type(_BUCKETS - 1)
+_BYTE_MAX = np.iinfo(np.uint8).max
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_SPACE = ord(" ")
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
@@ -65,12 +68,12 @@ class Vectorizer:
 
     def counts(self, text: bytes) -> SparseVector:
         """The buckets of the text's n-grams and how often each occurs; none without a letter."""
-        return reduce(_added, (np.unique(part, return_counts=True) for part in self._buckets(text)))
+        return reduce(_added, map(_tallied, self._buckets(text)))
 
     def vector(self, text: bytes) -> SparseVector:
         """The buckets with their TF-IDF weights, whose squares add up to one."""
         buckets, counts = self.counts(text)
-        weights = (1 + np.log(counts, dtype=np.float32)) * self.idf[buckets]
+        weights = (1 + np.log(counts, dtype=np.float32)) * self.idf.take(buckets)
         return buckets, weights / np.linalg.norm(weights)
 
     def fitted_to(self, examples: DataFrame) -> Self:
@@ -79,8 +82,10 @@ class Vectorizer:
         def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             documents = np.zeros(_BUCKETS + 1, np.int64)  # the last entry counts all of them
             for batch in batches:
-                for text in batch["text"]:
-                    documents[self.counts(text.as_py())[0]] += 1
+                # Bytes are the quickest to add, so texts are summed in groups that fit one.
+                for start in range(0, len(batch), _BYTE_MAX):
+                    texts = batch["text"].slice(start, _BYTE_MAX)
+                    documents[:-1] += sum(self._presence(text.as_py()) for text in texts)
                 documents[-1] += len(batch)
             used = np.flatnonzero(documents)
             yield pa.record_batch({"bucket": used, "documents": documents[used]})
@@ -91,21 +96,45 @@ class Vectorizer:
         documents[buckets.to_numpy()] += totals.to_numpy()
         return replace(self, idf=1 + np.log(documents[-1] / documents[:-1]))
 
+    def _presence(self, text: bytes) -> np.ndarray:
+        """For each bucket, one if the text has an n-gram in it, and otherwise zero."""
+        present = np.zeros(_BUCKETS, np.uint8)
+        for buckets in self._buckets(text):
+            present[buckets.astype(np.intp)] = 1
+        return present
+
+    @cached_property
+    def _folded(self) -> np.ndarray:
+        """For each code point, its lower case if it is a letter, and otherwise a space."""
+        letters = np.flatnonzero(self.is_letter).astype("<u4")
+        alphabet = str(letters, "utf-32-le").replace("İ", "I")
+        folded = np.full(len(self.is_letter), _SPACE, np.uint32)
+        folded[letters] = _code_points(alphabet.lower())
+        return folded
+
+    def _characters(self, piece: bytes) -> np.ndarray:
+        """The lower-case words with one space around and between them; none without a letter."""
+        padded = f" {piece.decode(errors='replace')} "
+        # A table cannot lower these two: sigma depends on its neighbours, and İ becomes a pair.
+        if "Σ" in padded or "İ" in padded:
+            padded = padded.lower()
+        characters = self._folded.take(_code_points(padded))
+        kept = characters != _SPACE
+        kept[1:] = kept[1:] | kept[:-1]
+        kept[0] = kept.any()
+        return characters[kept]
+
     def _buckets(self, text: bytes) -> Iterator[np.ndarray]:
         """For each piece of the text, the buckets of the n-grams that end in it."""
         before = np.empty(0, np.uint32)
         for piece in pieces_of(text):
-            padded = f" {piece.decode(errors='replace').lower()} "
-            points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-            letters = self.is_letter[points]
-            after_letter = np.concatenate([[not len(before) and letters.any()], letters[:-1]])
-            own = np.where(letters, points, ord(" "))[letters | after_letter]
-            characters = np.concatenate([before, own])
+            own = self._characters(piece)
+            characters = np.concatenate([before, own[1:]]) if len(before) else own
             grams = [characters * _GOLDEN_RATIO]
             for reach in range(1, self.gram_chars):
                 grams.append((grams[-1][:-1] + characters[reach:]) * _GOLDEN_RATIO)
             new = [each[max(len(before) - reach, 0) :] for reach, each in enumerate(grams)]
-            yield np.concatenate(new) >> (32 - _HASH_BITS)
+            yield (np.concatenate(new) >> (32 - _HASH_BITS)).astype(_BUCKET_TYPE)
             before = characters[-self.gram_chars :]
 
 
@@ -123,7 +152,8 @@ class LanguageModel:
         if not (len(buckets) and self.languages):
             return UNDETERMINED, 0.0
         cosines = weights @ self.centroids.take(buckets, axis=0)
-        return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
+        best = cosines.argmax()
+        return self.languages[best], min(float(cosines[best]), 1.0)
 
     def predict(self, text: Column) -> Column:
         """`nearest` for a column of UTF-8 bytes, as a struct of `lang_pred` and `score`."""
@@ -179,6 +209,19 @@ def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _tallied(buckets: np.ndarray) -> SparseVector:
+    """Like `np.unique` with counts, but quicker: a stable sort of 16 bits is a radix sort."""
+    ordered = np.sort(buckets, kind="stable")
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    (edges,) = is_edge.nonzero()
+    return ordered.take(edges[:-1]), edges[1:] - edges[:-1]
+
+
 def _added(first: SparseVector, second: SparseVector) -> SparseVector:
     totals = np.bincount(*map(np.concatenate, zip(first, second)))
     return np.flatnonzero(totals), totals[totals > 0]

@@ -1,12 +1,18 @@
 """Language identification on held-out documents and on invented languages."""
 
 import random
+import sys
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from folioflow.llm import queries
-from folioflow.llm.language import LanguageRule, fit_languages, identify_languages
+from folioflow.llm.documents import text_bytes
+from folioflow.llm.language import LanguageRule, Vectorizer, fit_languages, identify_languages
 from folioflow.llm.tables import read_corpus_table
 from tests.llm.support import documents, odd_rows, prose, write_corpus
 from tests.support.compare import rows_of
@@ -17,6 +23,24 @@ def invented(letters, seed):
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(60))
 
 
+def plain_counts(text, gram_chars=3):
+    """The (bucket, count) of a text's n-grams, worked out one n-gram at a time."""
+    lowered = text.decode(errors="replace").lower()
+    words = "".join(each if each.isalpha() else " " for each in lowered).split()
+    spaced, counts = f" {' '.join(words)} " if words else "", Counter()
+    for start in range(len(spaced)):
+        gram = 0
+        for character in spaced[start : start + gram_chars]:
+            gram = (gram + ord(character)) * 0x9E3779B1 % 2**32
+            counts[gram >> 16] += 1
+    return sorted(counts.items())
+
+
+@pytest.fixture(scope="module")
+def is_letter():
+    return np.array([chr(point).isalpha() for point in range(sys.maxunicode + 1)])
+
+
 @pytest.fixture(scope="module")
 def examples():
     """Two languages, of which the second is written in two scripts."""
@@ -24,6 +48,37 @@ def examples():
     return first + [(100 + n, invented(("kwxyz", "жщюяф")[n % 2], n), "bb") for n in range(40)]
 
 
+@settings(deadline=None)
+@given(
+    text=st.text("aBÉßẞİıǅΣσςЖ𐐀漢\u0307'.1 \n", max_size=30).map(str.encode) | st.binary(),
+    gram_chars=st.integers(1, 5),
+)
+def test_n_grams_equal_their_plain_definition(is_letter, text, gram_chars):
+    counts = Vectorizer(gram_chars, is_letter).counts(text)
+    assert list(zip(*counts)) == plain_counts(text, gram_chars)
+
+
+def test_every_character_is_lowered_as_python_does(is_letter):
+    vectorizer = Vectorizer(3, is_letter)
+    cased = (each for each in map(chr, range(sys.maxunicode + 1)) if each.lower() != each.upper())
+    for each in cased:
+        for text in (f"{each}a a{each}".encode(), f"{each}Σ".encode()):
+            assert list(zip(*vectorizer.counts(text))) == plain_counts(text)
+
+
+def test_document_frequencies_take_each_row_once_without_counting_its_n_grams(spark, is_letter):
+    class WithoutCounts(Vectorizer):
+        counts = None
+
+    rows = [*odd_rows(), *[(1, "eco eco eco")] * 600]
+    examples = documents(rows).select(text_bytes().alias("text")).coalesce(1)
+    frequencies = np.ones(2**16, np.float32)
+    for _, text in rows:
+        frequencies[[bucket for bucket, _ in plain_counts((text or "").encode())]] += 1
+    fitted = WithoutCounts(3, is_letter).fitted_to(examples)
+    np.testing.assert_array_equal(fitted.idf, 1 + np.log((len(rows) + 1) / frequencies))
+
+
 def test_accuracy_on_held_out_documents(spark, sample):
     docs = read_corpus_table(spark, str(sample), "documents")
     truth = dict(rows_of(docs.select("doc_id", "lang")))
