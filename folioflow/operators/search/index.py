@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.operators.frames import seeking_listed_values
 from folioflow.operators.joins import lookup
 from folioflow.operators.search.analysis import analyze_fields
 from folioflow.sources.rules import TextRules
@@ -83,8 +84,10 @@ class SearchIndex:
         return cls(_unnested(inverted), field_statistics(inverted))
 
     def of_terms(self, keep: TermFilter) -> SearchIndex:
-        """The part of a stored index that some terms need. The filter reaches its files."""
-        return SearchIndex(materialize(self.postings.where(keep(F.col("term")))), self.field_stats)
+        """The part of a stored index that some terms need. The filter reaches its pages."""
+        with seeking_listed_values(self.postings.sparkSession):
+            needed = materialize(self.postings.where(keep(F.col("term"))))
+        return SearchIndex(needed, self.field_stats)
 
     def term_statistics(self) -> DataFrame:
         """Per field and term, in how many questions it occurs and how often in all."""

@@ -22,6 +22,9 @@ _TABLES = {
     "field_stats": "field STRING, field_docs BIGINT, total_length BIGINT",
 }
 
+# A page is the least that Parquet reads, and most terms fill far less than its usual 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class IndexStore:
     """Versions of three Parquet tables, which always become visible together.
@@ -139,6 +142,6 @@ class IndexStore:
             totals = parts.groupBy("field").agg(*sums).where("field_docs > 0")
             concurrently(
                 self._spark,
-                lambda: postings.write.parquet(f"{folder}/postings"),
+                lambda: postings.write.options(**_SMALL_PAGES).parquet(f"{folder}/postings"),
                 lambda: totals.write.parquet(f"{folder}/field_stats"),
             )

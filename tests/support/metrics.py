@@ -1,5 +1,10 @@
 """What computing a frame costs, by the metrics of its executed plan."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+
 
 def _nodes(plan):
     yield plan
@@ -25,3 +30,16 @@ def shuffled_rows(frame):
 
 def scanned_rows(frame):
     return summed_metric(frame, "Scan parquet", "numOutputRows")
+
+
+@contextmanager
+def measured_writes(measure):
+    """A list that gets the `measure` of every frame that the block writes as Parquet."""
+    measures, write = [], DataFrameWriter.parquet
+
+    def measured(writer, *arguments, **options):
+        measures.append(measure(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield measures
