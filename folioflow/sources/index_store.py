@@ -1,6 +1,6 @@
 """The search index on disk, kept current without being rebuilt."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from folioflow.concurrency import concurrently
 from folioflow.operators.frames import among_values_of, shuffle_tasks
-from folioflow.operators.search.analysis import analyze_fields
+from folioflow.operators.search.analysis import SEARCHABLE_FIELDS, TEXT_COLUMNS, analyze_fields
 from folioflow.operators.search.index import SearchIndex, field_statistics, postings_of
 from folioflow.sources.rules import TextRules
 from folioflow.sources.versions import COMPACT_EVERY, Version, VersionedFolder, version_number
@@ -55,22 +55,25 @@ class IndexStore:
             documents = documents.withColumn("message_id", F.lit(None).cast("bigint"))
         # A stated number of ranges keeps Spark from merging those that are small but costly.
         by_id = documents.repartitionByRange(shuffle_tasks(documents), "id")
-        self._write(analyze_fields(by_id, rules, "message_id"))
+        self._write(analyze_fields(by_id.sortWithinPartitions("id"), rules, "message_id"))
 
     @temporary_stages()
     def update(self, documents: DataFrame, rules: TextRules) -> None:
         """Index those documents that are new or have a greater `message_id` than the indexed one.
 
-        The others are skipped, so applying the same batch twice changes nothing.
+        The others are skipped before their text is analysed, so applying the same batch twice
+        changes nothing. A document without any searchable field is skipped as well.
         """
-        incoming = materialize(analyze_fields(documents, rules, "message_id"))
+        searchable = documents.where(F.coalesce(*SEARCHABLE_FIELDS).isNotNull())
+        incoming = materialize(searchable.select("id", "message_id", *TEXT_COLUMNS))
         indexed = materialize(self.fields_of(incoming))
         newer = incoming.join(
             indexed.selectExpr("id AS indexed_id", "message_id AS indexed_message_id"),
             F.expr("id = indexed_id AND message_id <= indexed_message_id"),
             "left_anti",
         )
-        self._change(newer, retired=indexed.join(newer, "id", "left_semi"))
+        fields = analyze_fields(newer.orderBy("id"), rules, "message_id")
+        self._change(fields, retired=indexed.join(newer, "id", "left_semi"))
 
     @temporary_stages()
     def delete(self, unwanted_id: Column) -> None:
@@ -79,26 +82,27 @@ class IndexStore:
         retired = materialize(indexed.where(unwanted_id & F.isnotnull("field")))
         # A row with nothing but an id retires the document and puts nothing in its place.
         markers = retired.select("id").distinct().to(StructType.fromDDL(_TABLES["fields"]))
-        self._change(markers, retired)
+        self._change(markers.orderBy("id"), retired, has_terms=False)
 
     def fields_of(self, documents: DataFrame) -> DataFrame:
         """The indexed fields, without their terms, of the documents that have these ids."""
         nearby = self._live(self._current(), "fields").where(among_values_of(documents, "id"))
         return nearby.drop("terms").join(documents, "id", "left_semi")
 
-    def _change(self, fields: DataFrame, retired: DataFrame) -> None:
+    def _change(self, fields: DataFrame, retired: DataFrame, has_terms: bool = True) -> None:
         versions = self._current()
         removed = field_statistics(retired).selectExpr(
             "field", "-field_docs AS field_docs", "-total_length AS total_length"
         )
-        earlier = self._scan(versions[-1].path, "field_stats")
-        statistics = earlier.unionByName(removed).unionByName(field_statistics(fields))
-        self._write(fields.repartitionByRange("id"), versions, statistics)
+        remaining = self._scan(versions[-1].path, "field_stats").unionByName(removed)
+        self._write(
+            fields, versions, lambda new: remaining.unionByName(field_statistics(new)), has_terms
+        )
         kept, due = self.versions.due_for_merge(self._compact_every)
         if due:
             merged = self._live(due, "fields").where(F.isnotnull("field") | F.lit(bool(kept)))
             statistics = self._scan(due[-1].path, "field_stats")
-            self._write(merged.repartitionByRange("id"), kept, statistics)
+            self._write(merged.orderBy("id"), kept, lambda _: statistics)
 
     def _current(self) -> list[Version]:
         versions = self.versions.current()
@@ -129,17 +133,21 @@ class IndexStore:
         self,
         fields: DataFrame,
         on_top_of: Sequence[Version] = (),
-        statistics: DataFrame | None = None,
+        statistics: Callable[[DataFrame], DataFrame] = field_statistics,
+        has_terms: bool = True,
     ) -> None:
-        """Write a version. `statistics` add up to those of the index, or else the fields' do."""
+        """Write a version from fields that are ordered by id.
+
+        `statistics` gets the fields as written, and gives rows that add up to those of the index.
+        Without `has_terms` the fields only retire documents, and are not read back.
+        """
         with self.versions.new_version(on_top_of) as folder:
-            fields.sortWithinPartitions("id").write.parquet(f"{folder}/fields")
-            written = self._scan(folder, "fields")
+            fields.write.parquet(f"{folder}/fields")
+            written = self._scan(folder, "fields").where(F.lit(has_terms))
             # With the id in the order, a term that is in every document is split over tasks too.
             postings = postings_of(written).orderBy("term", "id")
             sums = (F.sum(name).alias(name) for name in ("field_docs", "total_length"))
-            parts = field_statistics(written) if statistics is None else statistics
-            totals = parts.groupBy("field").agg(*sums).where("field_docs > 0")
+            totals = statistics(written).groupBy("field").agg(*sums).where("field_docs > 0")
             concurrently(
                 self._spark,
                 lambda: postings.write.options(**_SMALL_PAGES).parquet(f"{folder}/postings"),

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -110,6 +111,24 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path, share):
     assert_same_rows(rows_of(updated.read().field_stats), [("enunciado", 2, 3)])
 
 
+def test_an_index_update_takes_odd_rows_and_keeps_its_files_ordered(spark, tmp_path):
+    def documents(*rows):
+        made = [document(key, numero=number, enunciado=text) for key, number, text in rows]
+        return frame("questions", made).withColumn("message_id", F.col("numero").cast("bigint"))
+
+    store, rules = IndexStore(spark, str(tmp_path)), TextRules()
+    store.rebuild(documents(("c", 5, "velho"), ("b", 1, "velho"), ("a", 1, "velho")), rules)
+    store.update(documents(), rules)
+    repeated = [("d", 1, "eco"), ("d", 1, "eco"), ("c", 4, "atrasado"), ("c", 6, "novo")]
+    store.update(documents(*repeated, ("b", 2, ""), ("a", 2, None), (None, None, "solto")), rules)
+    index = store.read()
+    expected = [("a", "velho"), ("c", "novo"), ("d", "eco"), ("d", "eco"), (None, "solto")]
+    assert_same_rows(rows_of(index.postings.select("id", "term")), expected)
+    assert rows_of(index.field_stats) == [("enunciado", 5, 5)]
+    files = [pq.read_table(file)["id"].drop_null() for file in tmp_path.glob("*/fields/part-*")]
+    assert files and all(ids.equals(ids.sort()) for ids in files)
+
+
 @pytest.mark.parametrize("write", [write_csv, write_json_lines])
 def test_files_give_back_every_value(spark, tmp_path, write):
     values = [None, "", " ", '"', '""', "a,b", "\r\n", "\\", "#x", "null", "﻿😀", "x" * 2**21]
