@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.operators.frames import is_small
 from folioflow.operators.joins import lookup
 from folioflow.sources.document_schema import DOCUMENT
+from folioflow.sources.workspace import materialize
 
 TEACHER_ROLE = "professor"
 RESTRICTED_FIELDS = ("gabarito", "padrao_resposta")
@@ -44,6 +46,9 @@ def answer_lookups(requests: DataFrame, questions: DataFrame) -> DataFrame:
         .distinct()
     )
     documents = questions.selectExpr("id AS question_id", *PUBLIC_FIELDS)
+    if not (is_small(documents) or is_small(gets)):
+        # The join then counts its keys first, which would read the whole request log twice.
+        gets = materialize(gets)
     return mask_by_role(lookup(gets, documents, ["question_id"], "request_id")).selectExpr(
         "request_id",
         "CASE WHEN NOT signed_in THEN 401 WHEN id IS NULL THEN 404 ELSE 200 END AS status",
